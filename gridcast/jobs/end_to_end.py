@@ -37,7 +37,10 @@ def feeds_to_pole_picks(
     holdout: int = DEFAULT_HOLDOUT,
     trees: int = TREES,
 ) -> None:
-    """Go on from :func:`feeds_to_features` to fit the four models, predict the holdout season and pick its poles."""
+    """Load the feeds, build the features, fit the four models, predict the holdout season and pick its poles.
+
+    Called again with the same ``run_id``, it starts at the first unfinished stage.
+    """
     feeds_to_features(inputs, warehouse, run_id, seasons)
     progress, table = Progress(warehouse, run_id), warehouse.table("features").read()
     progress.run("models", partial(modelling.train_models, table, warehouse, standard_ensembles(trees), holdout))

@@ -8,18 +8,24 @@ from gridcast.scratch import materialize
 from gridcast.warehouse import Warehouse
 
 
-def load_lap_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Replace ``file_laps`` with the laps of undamaged sessions, and ``quarantined_lines`` with every bad line."""
+def load_lap_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``file_laps`` with the laps of undamaged sessions, and return the verdict on every file.
+
+    Bad lines go to ``quarantined_lines`` with their file and text, the files of their sessions to ``quarantined_files``.
+    """
     lines = materialize(lap_files.parse_lines(files), "lines")
+    verdicts = lap_files.file_verdicts(lines)
     together(
         warehouse.spark,
-        lambda: warehouse.table("file_laps").replace(lap_files.sound_laps(lines, lap_files.file_verdicts(lines))),
+        lambda: warehouse.table("file_laps").replace(lap_files.sound_laps(lines, verdicts)),
         lambda: warehouse.table("quarantined_lines").replace(lap_files.bad_lines(lines)),
+        lambda: warehouse.table("quarantined_files").replace(lap_files.quarantined(verdicts)),
     )
+    return lap_files.withhold(verdicts)
 
 
 def quarantine_lap_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace ``quarantined_files`` with all files of damaged sessions, and return the verdict on every file."""
+    """Check the files without loading them: replace ``quarantined_files``, and return the verdict on every file."""
     verdicts = materialize(lap_files.file_verdicts(lap_files.parse_lines(files)), "verdicts")
     warehouse.table("quarantined_files").replace(lap_files.quarantined(verdicts))
     return lap_files.withhold(verdicts)

@@ -30,7 +30,7 @@ def load_standings(
     together(
         warehouse.spark,
         lambda: warehouse.table(championship.table).replace(_rows(rounds, championship), keep_if_empty=True),
-        lambda: warehouse.table(f"skipped_{championship.kind}_rounds").replace(skipped),
+        lambda: warehouse.table(championship.skipped_table).replace(skipped),
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from gridcast.concurrency import together
 from gridcast.models.ensembles import RankModel, TrainingSet, forest, predict_all, with_vector
-from gridcast.operators.reshape import from_records
+from gridcast.operators.reshape import from_records, union_all
 from gridcast.plans import scoring
-from gridcast.plans.matrix import FEATURES, TARGET, split
+from gridcast.plans.matrix import FEATURES, LATE_FEATURES, TARGET, split
 from gridcast.racing import DEFAULT_HOLDOUT, FEATURE_KEY, WEEKEND
 
 # Rules of thumb and the feature that each one takes for the qualifying rank.
@@ -21,14 +21,6 @@ BASELINE_RULES = {"recent_form": "recent_q_form", "first_practice": "session_ran
 UNKNOWN_RANK = 99.0
 
 
-def holdout_predictions(
-    matrix: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Fit the models on the training rows, and return their predictions for the test rows."""
-    train, test = split(matrix)
-    return predict_all(TrainingSet(train, features).fit_all(estimators), test)
-
-
 def compare_models(
     matrix: DataFrame, estimators: Mapping[str, Estimator], features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -40,6 +32,13 @@ def compare_models(
     return accuracy.select("model_name", train_rows, *accuracy.columns[1:]).orderBy(F.desc("hit_pct"), "model_name")
 
 
+def leakage_check(matrix: DataFrame, estimator: Estimator) -> DataFrame:
+    """One model's accuracy with all features, and without those that may be measured after qualifying starts."""
+    feature_sets = {"all_features": FEATURES, "early_features": [name for name in FEATURES if name not in LATE_FEATURES]}
+    trials = (partial(compare_models, matrix, {name: estimator.copy()}, kept) for name, kept in feature_sets.items())
+    return union_all(together(matrix.sparkSession, *trials))
+
+
 def predicted_grids(matrix: DataFrame, estimator: Estimator) -> DataFrame:
     """One model's prediction for each test row, and the row's place in its weekend's predicted order."""
     train, test = split(matrix)

@@ -36,6 +36,10 @@ class Groups(ABC):
     def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Lay the rows out so that later steps grouped by ``keys``, or by more, can share one shuffle."""
 
+    @abstractmethod
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Make sure that costly rows are computed only once, however many of the steps below follow."""
+
     @abstractmethod
     def spread(self, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
@@ -59,6 +63,9 @@ class WholeGroups(Groups):
     def gather(self, rows, keys):
         return rows.repartition(*keys)
 
+    def pin(self, rows):
+        return rows
+
     def spread(self, rows, keys, aggregates):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
@@ -83,8 +90,9 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """The same columns for groups too large for a task.
 
-    Ordered steps cut the sorted rows into slices of equal size, work within each slice, and then correct
-    the result from a summary that has one row per group and slice.
+    Aggregates are written out before they are joined back, so that Spark knows their size and spares the
+    rows a shuffle when they are small. Ordered steps cut the sorted rows into slices of equal size, work
+    within each slice, and then correct the result from a summary that has one row per group and slice.
     """
 
     _within_slice = WholeGroups()
@@ -92,8 +100,10 @@ class SlicedGroups(Groups):
     def gather(self, rows, keys):
         return rows
 
+    def pin(self, rows):
+        return materialize(rows, "crowded")
+
     def spread(self, rows, keys, aggregates):
-        rows = materialize(rows, "crowded")
         totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         return attach(rows, materialize(totals, "totals"), keys)
 
@@ -105,10 +115,9 @@ class SlicedGroups(Groups):
         return numbered.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop(_SLICE, "_offset")
 
     def dense_rank(self, rows, keys, value, name):
-        rows = materialize(rows, "crowded")
         values = rows.where(F.isnotnull(value)).select(*keys, value).distinct()
         ranks = self.row_number(values, keys, [value], name).withColumn(name, F.col(name).cast("int"))
-        return attach(rows, ranks, [*keys, value])
+        return attach(rows, materialize(ranks, "ranks"), [*keys, value])
 
     def neighbours(self, rows, keys, order, value):
         sliced, piece = self._slice(rows, keys, order), [*keys, _SLICE]

@@ -24,7 +24,8 @@ def widen(values: Sequence[str], by: str, categories: Sequence[str]) -> list[Col
     Every listed category gets its columns whether or not it occurs, so the schema never depends on the
     data. Unlike ``pivot``, this takes a single aggregation and mixes freely with other aggregates.
     """
-    is_category = {category: F.col(by) == category for category in categories}
+    column = F.col(by)
+    is_category = {category: column == category for category in categories}
     columns = {value: F.col(value) for value in values}
     return [
         F.max(F.when(is_category[category], columns[value])).alias(wide_name(value, category))

@@ -64,6 +64,11 @@ def feature_table(sources: FeatureSources, *, keep_incomplete: bool = False) ->
     return weekends.with_track_flags(rows, sources.track_types).select(*FEATURE_TABLE_TYPES)
 
 
+def preview(features: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of a feature table, in the order of its key columns."""
+    return features.orderBy(*(name for name in features.columns if name in FEATURE_KEY)).limit(rows)
+
+
 def dropped_feature_rows(laps: DataFrame) -> DataFrame:
     """The rows that :func:`feature_table` leaves out, with every reason and whether a pole sitter is lost."""
     gaps = _gaps()
@@ -77,7 +82,7 @@ def dropped_feature_rows(laps: DataFrame) -> DataFrame:
 
 def _lap_features(laps: DataFrame) -> DataFrame:
     """Every feature that the laps alone determine."""
-    rows = pace.per_weekend(pace.stints(laps), _weekend_rows, laps)
+    rows = pace.over_stints(pace.stints(laps), _weekend_rows, laps)
     return _with_history(attach(rows, weekends.weekend_rounds(laps), WEEKEND))
 
 

@@ -17,7 +17,7 @@ def driver_season_summary(laps: DataFrame) -> DataFrame:
     """Each driver's qualifying season: poles, mean rank, median gap to pole, and duels with teammates."""
 
     def plan(stints: DataFrame, groups: Groups) -> DataFrame:
-        timed = pace.entries(pace.with_leader_gap(stints, groups)).where(F.isnotnull("best_lap"))
+        timed = pace.with_leader_gap(stints, groups).where("is_entry AND best_lap IS NOT NULL")
         rows = groups.spread(timed, [*TEAM_SESSION, "best_lap"], {"on_same_time": F.count("*")})
         rows = groups.spread(rows, TEAM_SESSION, {"team_size": F.count("*"), "team_best": F.min("best_lap")})
         return pace.with_rank(rows, groups)
@@ -26,7 +26,7 @@ def driver_season_summary(laps: DataFrame) -> DataFrame:
     duel = F.isnotnull("team_name") & (F.col("team_size") > 1)
     alone_in_front = (F.col("best_lap") == F.col("team_best")) & (F.col("on_same_time") == 1)
     return (
-        pace.per_weekend(pace.stints(qualifying), plan, qualifying)
+        pace.over_stints(pace.stints(qualifying), plan, qualifying)
         .groupBy(*SEASON, "driver")
         .agg(
             F.count("*").alias("qualifyings"),

@@ -53,7 +53,7 @@ def lap_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each lap, once, with its session and the sample taken during it, or else the last one before it."""
 
     def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
-        matched = _with_weather(stacked, groups).where(F.isnotnull("lap_id"))
+        matched = _with_weather(groups.gather(stacked, SESSION), groups).where(F.isnotnull("lap_id"))
         readings = (f"matched.{name}" for name in ("sample_id", *WEATHER_READINGS))
         return matched.select(*SESSION, "lap_id", "match_kind", *readings)
 
@@ -75,10 +75,13 @@ def storable_laps(
     """
 
     def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
-        facts = {**_lap_facts(), "samples": F.count("sample"), "round_number": F.min("scheduled_round")}
-        rows = groups.spread(_with_weather(stacked, groups), SESSION, facts)
+        facts = {**_best_times(), "laps": F.count("lap_id"), "samples": F.count("sample")}
+        rows = groups.gather(stacked, SESSION)
+        rows = groups.spread(rows, SESSION, {**facts, "round_number": F.min("scheduled_round")})
         sound = F.isnotnull("round_number") & (_session_status(percent) == LOADED)
-        return rows.where(sound & _is_quick("lap_time_ms", percent)).select(*_stored_columns())
+        needed = rows.where(sound & (_is_quick("lap_time_ms", percent) | F.isnotnull("sample")))
+        matched = _with_weather(needed.drop(*facts, "scheduled_round"), groups)
+        return matched.where(F.isnotnull("lap_id")).select(*_stored_columns())
 
     laps, weather = _requested(laps, seasons), _requested(weather, seasons)
     calendar = scheduled_sessions(schedule, seasons).withColumnRenamed("round_number", "scheduled_round")
@@ -97,9 +100,10 @@ def session_load_report(
     """Every scheduled session with its counts, and whether :func:`storable_laps` takes it or why not."""
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
-        facts = _lap_facts()
-        rows = groups.spread(groups.gather(rows, SESSION).distinct(), SESSION, facts)
-        return rows.groupBy(*SESSION, *facts).agg(F.count_if(_is_quick("lap_time_ms", percent)).alias("quick_laps"))
+        bests = _best_times()
+        rows = groups.spread(groups.gather(rows, SESSION), SESSION, bests).distinct()
+        quick = F.count_if(_is_quick("lap_time_ms", percent))
+        return rows.groupBy(*SESSION, *bests).agg(F.count("*").alias("laps"), quick.alias("quick_laps"))
 
     delivered = _requested(laps, seasons).select(*SESSION, "lap_id", "lap_time_ms", "fresh_tyre")
     samples = _requested(weather, seasons).groupBy(*SESSION).agg(F.count_distinct("sample_id").alias("samples"))
@@ -116,7 +120,7 @@ def leaderboard(laps: DataFrame) -> DataFrame:
     """A timing board per session from laps without copies: best and ideal lap, rank and gap, in milliseconds."""
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
-        ranked = groups.dense_rank(rows, SESSION, "best_lap_ms", "session_rank")
+        ranked = groups.dense_rank(groups.pin(rows), SESSION, "best_lap_ms", "session_rank")
         led = groups.spread(ranked, SESSION, {"leader_ms": F.min("best_lap_ms")})
         return led.withColumn("gap_ms", F.col("best_lap_ms") - F.col("leader_ms")).drop("leader_ms")
 
@@ -159,7 +163,7 @@ def _stack(laps: DataFrame, weather: DataFrame) -> DataFrame:
 
 def _with_weather(stacked: DataFrame, groups: Groups) -> DataFrame:
     # Copies of a lap are equal in every column, so removing them needs no choice among them.
-    return _TIMELINE.match(groups.gather(stacked, SESSION).distinct(), groups)
+    return _TIMELINE.match(stacked.distinct(), groups)
 
 
 def _is_quick(time_ms: str, percent: int) -> Column:
@@ -167,10 +171,9 @@ def _is_quick(time_ms: str, percent: int) -> Column:
     return F.col(time_ms) * 100 < F.col("best_ms") * percent
 
 
-def _lap_facts() -> dict[str, Column]:
+def _best_times() -> dict[str, Column]:
     # If any quick lap lacks its tyre flag, the fastest lap without a flag is quick; so one minimum settles it.
     return {
-        "laps": F.count("lap_id"),
         "best_ms": F.min("lap_time_ms"),
         "best_unflagged_ms": F.min(F.when(F.isnull("fresh_tyre"), F.col("lap_time_ms"))),
     }

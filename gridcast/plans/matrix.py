@@ -24,6 +24,15 @@ FEATURES = (
     *(name for name in FEATURE_TABLE_TYPES if name not in FEATURE_KEY and not name.endswith("_q")),
 )
 
+# Features that can still see qualifying or what follows it: whole-weekend readings, and the sprint sessions,
+# which in some seasons were run afterwards.
+LATE_FEATURES = (
+    "max_speed_st",
+    "weekend_rain_flag",
+    "avg_pre_quali_temp",
+    *(name for name in FEATURES if name.endswith(("_sq", "_ss"))),
+)
+
 
 def label_codes(features: DataFrame) -> DataFrame:
     """A code from 0, in code point order, for every driver, team and event name.

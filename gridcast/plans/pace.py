@@ -5,7 +5,7 @@ The laps are condensed to stints before anything is shuffled, and all later step
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import nan_to_null, without_nan
@@ -47,29 +47,26 @@ def best_laps(laps: DataFrame) -> DataFrame:
 def per_weekend(condensed: DataFrame, plan: WeekendPlan, laps: DataFrame | None = None) -> DataFrame:
     """Apply a plan whose steps all stay within a weekend, and so share one shuffle.
 
-    ``laps`` are the rows that ``condensed`` was made from; counting them is the cheapest way to find crowded weekends.
+    ``laps`` are the rows that ``condensed`` was made from. Counting them is the cheap way to find crowded weekends.
     """
-    return by_group_size(
-        condensed, WEEKEND, lambda part, groups: plan(groups.gather(part, WEEKEND), groups), sized_by=laps
-    )
 
+    def gathered(rows: DataFrame, groups: Groups) -> DataFrame:
+        return plan(groups.pin(groups.gather(rows, WEEKEND)), groups)
 
-def entries(stint_rows: DataFrame) -> DataFrame:
-    """One row per named driver and session: the fastest stint, with the best sectors and speed of them all."""
-    entry = Window.partitionBy(*ENTRY).orderBy(F.asc_nulls_last("best_lap"), F.asc_nulls_last("team_name"))
-    whole_entry = entry.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        stint_rows.where(F.isnotnull("driver"))
-        .withColumns(
-            {
-                **{best: F.min(best).over(whole_entry) for best in BEST_SECTORS},
-                "top_speed": F.max("top_speed").over(whole_entry),
-                "_is_fastest": F.row_number().over(entry) == 1,
-            }
-        )
-        .where("_is_fastest")
-        .drop("_is_fastest")
-    )
+    return by_group_size(condensed, WEEKEND, gathered, sized_by=laps)
+
+
+def over_stints(stint_rows: DataFrame, plan: WeekendPlan, laps: DataFrame | None = None) -> DataFrame:
+    """:func:`per_weekend` for stints, which reach the plan with their entries marked.
+
+    ``is_entry`` marks the one stint that stands for a named driver's session: the fastest, which also decides
+    the driver's team. Its best sectors and top speed are those of all the driver's stints.
+    """
+
+    def marked(rows: DataFrame, groups: Groups) -> DataFrame:
+        return plan(groups.pin(_mark_entries(groups.gather(rows, WEEKEND))), groups)
+
+    return by_group_size(stint_rows, WEEKEND, marked, sized_by=laps)
 
 
 def with_leader_gap(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -85,9 +82,8 @@ def with_team_gap(stint_rows: DataFrame, groups: Groups) -> DataFrame:
     return rows.withColumn("delta_to_teammate", F.col("best_lap") - F.col("team_best"))
 
 
-def with_ideal_gap(entry_rows: DataFrame, groups: Groups) -> DataFrame:
-    """Add ``ideal_lap``, ``session_ideal`` and ``theoretical_delta``. Sectors never mix across drivers."""
-    rows = entry_rows.withColumn("ideal_lap", F.expr(" + ".join(BEST_SECTORS)))
+def with_ideal_gap(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``session_ideal``, the lowest ``ideal_lap`` of any one driver, and ``theoretical_delta``."""
     rows = groups.spread(rows, SESSION, {"session_ideal": F.min("ideal_lap")})
     return rows.withColumn("theoretical_delta", F.col("ideal_lap") - F.col("session_ideal"))
 
@@ -97,11 +93,10 @@ def with_rank(rows: DataFrame, groups: Groups) -> DataFrame:
     return groups.dense_rank(rows.where(F.isnotnull("driver")), SESSION, "best_lap", "session_rank")
 
 
-def session_metrics(stint_rows: DataFrame, groups: Groups) -> DataFrame:
-    """One row per entry with all four session metrics as doubles."""
-    entry_rows = entries(with_team_gap(with_leader_gap(stint_rows, groups), groups))
-    ranked = with_rank(with_ideal_gap(entry_rows, groups), groups)
-    return ranked.withColumn("session_rank", F.col("session_rank").cast("double"))
+def session_metrics(marked: DataFrame, groups: Groups) -> DataFrame:
+    """From the stints of :func:`over_stints`, one row per entry with all four session metrics as doubles."""
+    gaps = with_team_gap(with_ideal_gap(with_leader_gap(marked, groups), groups), groups)
+    return with_rank(gaps.where("is_entry"), groups).withColumn("session_rank", F.col("session_rank").cast("double"))
 
 
 def qualifying_laps(laps: DataFrame) -> DataFrame:
@@ -122,7 +117,7 @@ def session_ranking(laps: DataFrame) -> DataFrame:
 
 def teammate_gaps(laps: DataFrame) -> DataFrame:
     """Each entry's gap to the best lap of the team that the driver set their own best lap for."""
-    gaps = per_weekend(stints(laps), lambda rows, groups: entries(with_team_gap(rows, groups)), laps)
+    gaps = over_stints(stints(laps), with_team_gap, laps).where("is_entry")
     return gaps.select(*ENTRY, "team_name", "best_lap", "team_best", "delta_to_teammate")
 
 
@@ -133,17 +128,17 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
         .groupBy(*ENTRY)
         .agg(*(F.min(nan_to_null(sector)).alias(best) for sector, best in zip(SECTOR_TIMES, BEST_SECTORS)))
     )
-    return per_weekend(sectors, with_ideal_gap, laps)
+    return per_weekend(sectors.withColumn("ideal_lap", _ideal_lap()), with_ideal_gap, laps)
 
 
 def session_metrics_wide(laps: DataFrame) -> DataFrame:
     """One row per driver and weekend with a column per metric and session type. No row is dropped."""
 
-    def plan(stint_rows: DataFrame, groups: Groups) -> DataFrame:
-        metrics = session_metrics(stint_rows, groups)
+    def plan(marked: DataFrame, groups: Groups) -> DataFrame:
+        metrics = session_metrics(marked, groups)
         return metrics.groupBy(*DRIVER_WEEKEND).agg(*widen(SESSION_METRICS, "session_type", SESSION_TYPES))
 
-    return per_weekend(stints(laps), plan, laps)
+    return over_stints(stints(laps), plan, laps)
 
 
 def weekend_top_speed(laps: DataFrame) -> DataFrame:
@@ -192,3 +187,24 @@ def pole_sitters(laps: DataFrame) -> DataFrame:
             F.count("*").alias("drivers"),
         )
     )
+
+
+def _mark_entries(stint_rows: DataFrame) -> DataFrame:
+    named = F.isnotnull("driver")
+    # Stints without a driver belong to no entry. Keeping them apart by team stops them from forming one huge group.
+    apart = stint_rows.withColumn("_apart", F.when(~named, F.col("team_name")))
+    entry = Window.partitionBy(*ENTRY, "_apart")
+    fastest_first = entry.orderBy(F.asc_nulls_last("best_lap"), F.asc_nulls_last("team_name"))
+    whole_entry = fastest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = apart.withColumns(
+        {
+            "is_entry": named & (F.row_number().over(fastest_first) == 1),
+            **{best: F.min(best).over(whole_entry) for best in BEST_SECTORS},
+            "top_speed": F.max("top_speed").over(whole_entry),
+        }
+    )
+    return marked.withColumn("ideal_lap", F.when(named, _ideal_lap())).drop("_apart")
+
+
+def _ideal_lap() -> Column:
+    return F.expr(" + ".join(BEST_SECTORS))

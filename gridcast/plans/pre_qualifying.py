@@ -35,7 +35,7 @@ def pre_qualifying_features(laps: DataFrame, driver_standings: DataFrame) -> Dat
 
 def labelled_features(stints: DataFrame, driver_standings: DataFrame, laps: DataFrame | None = None) -> DataFrame:
     """The same rows built from stints, with the qualifying rank as ``target`` where there is one."""
-    rows = _with_history(pace.per_weekend(stints, _weekend_rows, laps)).where("ran_early")
+    rows = _with_history(pace.over_stints(stints, _weekend_rows, laps)).where("ran_early")
     return momentum.with_driver_points_asof(rows, driver_standings).select(
         *DRIVER_WEEKEND, "upcoming", *EARLY_FEATURES, F.col("q_rank").cast("double").alias("target")
     )
@@ -59,7 +59,7 @@ def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
     rows = groups.spread(stints, WEEKEND, calendar)
     rows = rows.withColumn("early_session", F.when(_is_early(), F.col("session_type")))
     rows = groups.spread(rows, WEEKEND, weather)
-    entries = pace.with_rank(pace.entries(pace.with_leader_gap(rows, groups)), groups)
+    entries = pace.with_rank(pace.with_leader_gap(rows, groups).where("is_entry"), groups)
     return entries.groupBy(*DRIVER_WEEKEND).agg(
         *widen(_METRICS, "early_session", _EARLY_SESSION_TYPES),
         *(F.max(name).alias(name) for name in ("is_sprint", "upcoming", "rain_flag")),

@@ -24,6 +24,10 @@ class Championship:
     table: str
     competitor: str
 
+    @property
+    def skipped_table(self) -> str:
+        return f"skipped_{self.kind}_rounds"
+
 
 DRIVERS = Championship(kind="driver", table="driver_standings", competitor="driver")
 CONSTRUCTORS = Championship(kind="constructor", table="constructor_standings", competitor="team_slug")

@@ -21,11 +21,11 @@ def driver_pace_ratings(laps: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     """
 
     def plan(stints: DataFrame, groups: Groups) -> DataFrame:
-        used = pace.entries(stints).where(F.isnotnull("team_name") & (F.col("best_lap") > 0))
+        used = stints.where("is_entry AND team_name IS NOT NULL AND best_lap > 0")
         return groups.spread(used, SESSION, {"field_mean": F.avg("best_lap")})
 
     qualifying = pace.qualifying_laps(laps)
-    observations = pace.per_weekend(pace.stints(qualifying), plan, qualifying).select(
+    observations = pace.over_stints(pace.stints(qualifying), plan, qualifying).select(
         *DRIVER,
         F.concat_ws(" ", "season", "team_name").alias("car"),
         (100 * (F.col("best_lap") / F.col("field_mean") - 1)).alias("off_mean"),

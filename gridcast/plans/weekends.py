@@ -1,6 +1,6 @@
 """What holds for a whole weekend: its format, weather, track class and place in the season."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import flag, nan_to_null, one_hot
@@ -69,6 +69,12 @@ def weekend_rounds(laps: DataFrame) -> DataFrame:
     )
 
 
+def weekend_calendar(laps: DataFrame) -> DataFrame:
+    """The weekends that have laps, with their ``place`` in the season by round and then by name."""
+    place = F.row_number().over(Window.partitionBy(*SEASON).orderBy("round_number", "event_name"))
+    return weekend_rounds(laps).withColumn("place", place)
+
+
 def with_track_flags(rows: DataFrame, track_types: DataFrame) -> DataFrame:
     """Add ``track_type`` and a flag per class. An unlisted event gets null and all zeros."""
     return attach(rows, track_types, ["event_name"]).withColumns(one_hot("track_type", TRACK_TYPES, "track"))

@@ -16,6 +16,16 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(features.FeatureSources.read(Inputs(spark, data_dir)))
 
 
+def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the wide table, for a look at a fresh build."""
+    return features.preview(feature_table(spark, data_dir))
+
+
+def feature_table_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table without its drop rule: debuts and weekends before qualifying stay, with their nulls."""
+    return features.feature_table(features.FeatureSources.read(Inputs(spark, data_dir)), keep_incomplete=True)
+
+
 def dropped_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver weekends that the wide table leaves out, and why."""
     return features.dropped_feature_rows(Inputs(spark, data_dir).table("raw_laps"))

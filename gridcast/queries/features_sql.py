@@ -10,7 +10,7 @@ _WEEKEND_FEATURES = (
     "max_speed_st, track_high_aero, track_high_speed, track_street, track_technical"
 )
 
-ALL_FEATURE_ROWS = f"""
+FEATURE_TABLE_WITH_GAPS = f"""
 SELECT * REPLACE (coalesce(team_points_last_3, 0) AS team_points_last_3)
 FROM (
     SELECT series_id, driver, team_name, season, event_name, {_WEEKEND_FEATURES}, {_METRICS},
@@ -31,13 +31,15 @@ team_name IS NULL OR recent_q_form IS NULL OR avg_pre_quali_temp IS NULL OR max_
 OR coalesce({_METRICS}) IS NULL
 """
 
-FEATURE_TABLE = f"SELECT * FROM ({ALL_FEATURE_ROWS}) WHERE NOT ({_INCOMPLETE})"
+FEATURE_TABLE = f"SELECT * FROM ({FEATURE_TABLE_WITH_GAPS}) WHERE NOT ({_INCOMPLETE})"
+
+FEATURE_PREVIEW = f"SELECT * FROM ({FEATURE_TABLE}) ORDER BY series_id, driver, team_name, season, event_name LIMIT 5"
 
 DROPPED_FEATURE_ROWS = f"""
 SELECT {_KEY}, team_name IS NULL AS no_team, recent_q_form IS NULL AS no_form,
        avg_pre_quali_temp IS NULL AS no_temperature, max_speed_st IS NULL AS no_speed,
        coalesce({_METRICS}) IS NULL AS no_metrics, coalesce(session_rank_q = 1, false) AS was_pole
-FROM ({ALL_FEATURE_ROWS}) WHERE {_INCOMPLETE}
+FROM ({FEATURE_TABLE_WITH_GAPS}) WHERE {_INCOMPLETE}
 """
 
 FEEDS_TO_FEATURES = f"""

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.plans import form, momentum
+from gridcast.plans import form, momentum, weekends
 from gridcast.sources.inputs import Inputs
 
 
+def weekend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's weekends in the order they were run, renumbered so that cancelled rounds leave no gap."""
+    return weekends.weekend_calendar(Inputs(spark, data_dir).table("raw_laps"))
+
+
 def driver_round_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers' cumulative standings as points per round, with a rolling sum over three rounds."""
     return momentum.round_points(Inputs(spark, data_dir).table("driver_standings"), "driver")

@@ -31,6 +31,11 @@ JOIN (
 ) USING (series_id, season, round_number)
 """
 
+WEEKEND_CALENDAR = f"""
+SELECT *, row_number() OVER (PARTITION BY series_id, season ORDER BY round_number, event_name)::INT AS place
+FROM ({WEEKEND_ROUNDS})
+"""
+
 _DRIVER_WEEKENDS = f"""
 SELECT * FROM (SELECT DISTINCT {WEEKEND}, driver FROM raw_laps WHERE driver IS NOT NULL)
 JOIN ({WEEKEND_ROUNDS}) USING ({WEEKEND})

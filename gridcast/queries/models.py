@@ -103,6 +103,11 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.explain_predictions(TrainingSet(train, FEATURES).fit(forest()), test)
 
 
+def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the forest's holdout accuracy rests on features that may be measured during or after qualifying."""
+    return backtests.leakage_check(_matrix(spark, data_dir), forest())
+
+
 def baseline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout accuracy of three rules of thumb: recent form, first practice and last year's result."""
     return backtests.baseline_scorecard(feature_table(spark, data_dir))

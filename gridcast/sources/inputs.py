@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gridcast.filesystem import Location
+from gridcast.sources.landing import landed_files
 from gridcast.sources.schemas import INPUT_SCHEMAS
+from gridcast.sources.tables import SHARD
 
 # Supported formats in order of preference, with their reader options. Text that breaks its schema is an error.
 _FORMATS = {
@@ -17,33 +20,38 @@ _FORMATS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder in which each table is a file or a (partitioned) folder named ``<table>.<format>``."""
+    """A folder in which each table is a file or a (partitioned) folder named ``<table>.<format>``.
+
+    In place of a ``lap_files`` table there may be a folder of that name with the landed files themselves.
+    """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
 
     def table(self, name: str) -> DataFrame:
-        path, file_format = self._locate(name)
-        return self.spark.read.load(path, file_format, INPUT_SCHEMAS[name], **_FORMATS[file_format]).drop("shard")
+        return self._load(self.spark.read, name)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: the files it has now, then those that arrive."""
-        path, file_format = self._locate(name)
-        if Location(self.spark, path).is_file():
-            # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{self.folder}/{{{name}.{file_format}}}"
-        reader = self.spark.readStream.options(**_FORMATS[file_format])
+        reader = self.spark.readStream
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.load(path, file_format, INPUT_SCHEMAS[name]).drop("shard")
+        return self._load(reader, name)
 
-    def _locate(self, name: str) -> tuple[str, str]:
-        for file_format in _FORMATS:
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        for file_format, options in _FORMATS.items():
             path = f"{self.folder}/{name}.{file_format}"
-            if Location(self.spark, path).exists():
-                return path, file_format
+            location = Location(self.spark, path)
+            if not location.exists():
+                continue
+            if isinstance(reader, DataStreamReader) and location.is_file():
+                # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
+                path = f"{self.folder}/{{{name}.{file_format}}}"
+            return reader.load(path, file_format, INPUT_SCHEMAS[name], **options).drop(SHARD)
+        if name == "lap_files" and Location(self.spark, f"{self.folder}/{name}").exists():
+            return landed_files(reader, f"{self.folder}/{name}")
         raise FileNotFoundError(f"{self.folder} has no table {name} in any of the formats {', '.join(_FORMATS)}.")
