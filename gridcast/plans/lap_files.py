@@ -53,7 +53,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     parsed = lines.withColumn("values", _json_values("text")).withColumn("lap", F.get("values", 0))
     fields = {column: _read_field(F.col("lap")[field], kind) for field, column, kind in _FIELDS}
-    one_object = (F.array_size("values") == 2) & F.isnotnull("lap") & F.get("values", 1).isNull()
+    one_object = (F.array_size("values") == 2) & F.get("values", 1).isNull() & F.col("text").rlike(r"\}\s*\z")
     good = F.coalesce(reduce(and_, (is_valid for is_valid, _ in fields.values()), one_object), F.lit(False))
     return parsed.select(
         *_FILE,

@@ -1,18 +1,21 @@
 """Starting a stream whose batches are merged into tables."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import scratch
 from gridcast.warehouse import Warehouse
 
+Merge = Callable[[DataFrame, int], None]
+
 
 def start(
     stream: DataFrame,
     state: Warehouse,
-    merge: Callable[[DataFrame, int], None],
+    merge: Merge,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -21,15 +24,19 @@ def start(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it ends once it has
     caught up with what had arrived at its start.
     """
-    spark = state.spark
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch.scope(spark):
-            # The batch is computed once, then read by the application's own session, which plans adaptively.
-            folder = scratch.new_folder(spark, "batch")
-            batch.write.parquet(folder)
-            merge(spark.read.schema(batch.schema).parquet(folder), batch_id)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(merge_batch)
-    return writer.option("checkpointLocation", f"{state.folder}/checkpoint").start()
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .trigger(**trigger)
+        .foreachBatch(partial(merge_batch, state.spark, merge))
+        .option("checkpointLocation", f"{state.folder}/checkpoint")
+        .start()
+    )
+
+
+def merge_batch(spark: SparkSession, merge: Merge, batch: DataFrame, batch_id: int) -> None:
+    """Compute a batch once, and hand it over as a table of the application's own session, which plans adaptively."""
+    with scratch.scope(spark):
+        folder = scratch.new_folder(spark, "batch")
+        batch.write.parquet(folder)
+        merge(spark.read.schema(batch.schema).parquet(folder), batch_id)

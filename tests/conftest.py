@@ -40,6 +40,11 @@ def odd_dir(spark, odd_rows, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
