@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import session
 from gridcast.jobs import end_to_end, features, lap_files, laps, modelling, reports, standings
@@ -21,7 +20,7 @@ from gridcast.racing import DEFAULT_HOLDOUT, DEFAULT_SEASONS
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming.catalog import STREAMS
-from gridcast.warehouse import Warehouse
+from gridcast.warehouse import TABLE_SCHEMAS, Warehouse
 
 Command = Callable[..., None]
 
@@ -41,6 +40,7 @@ _OPTIONS = {
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running at this pace, such as '1 minute'"}),
     "max_files": ("--max-files", {"type": int, "help": "the most input files per batch"}),
     "query_name": ("--name", {"required": True, "choices": QUERIES, "metavar": "QUERY"}),
+    "table": ("--table", {"required": True, "choices": TABLE_SCHEMAS, "metavar": "TABLE"}),
     "save_to": ("--save-to", {"metavar": "FOLDER", "help": "write the result to this new Parquet folder"}),
 }
 
@@ -117,6 +117,11 @@ def query(query_name: str, inputs: Inputs, save_to: str | None) -> None:
         result.show(truncate=False)
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Merge the small files of a table that is appended to. Nothing else may be writing to it."""
+    warehouse.table(table).compact()
+
+
 def list_queries() -> None:
     """List the ready-made queries."""
     for name, function in QUERIES.items():
@@ -142,6 +147,7 @@ COMMANDS: dict[str, Command] = {
     "score": score,
     "judge-forecasts": judge_forecasts,
     "stream": stream,
+    "compact": compact,
     "query": query,
     "list-queries": list_queries,
 }

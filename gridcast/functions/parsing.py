@@ -19,12 +19,11 @@ def is_duration(text: Column) -> Column:
 def duration_to_seconds(text: Column) -> Column:
     """The seconds in a duration such as ``PT1M31.204S``; null for any other text.
 
-    The parts are added as decimals, so the result is the very double that ``91.204`` stands for and
+    The sum is rounded to the nanosecond, so the result is the very double that ``91.204`` stands for and
     ties with the same lap time from another feed.
     """
-    minutes = F.regexp_extract(text, _DURATION, 1).try_cast("decimal(15,0)")
-    seconds = F.regexp_extract(text, _DURATION, 2).try_cast("decimal(33,18)")
-    return (minutes * 60 + seconds).cast("double")
+    minutes, seconds = (F.regexp_extract(text, _DURATION, part).try_cast("double") for part in (1, 2))
+    return F.round(minutes * 60 + seconds, 9)
 
 
 def plain_decimal(text: Column) -> Column:

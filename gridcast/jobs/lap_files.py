@@ -11,7 +11,8 @@ from gridcast.warehouse import Warehouse
 def load_lap_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``file_laps`` with the laps of undamaged sessions, and return the verdict on every file.
 
-    Bad lines go to ``quarantined_lines`` with their file and text, the files of their sessions to ``quarantined_files``.
+    Bad lines go to ``quarantined_lines`` with their file and text, and all files of damaged sessions to
+    ``quarantined_files``.
     """
     lines = materialize(lap_files.parse_lines(files), "lines")
     verdicts = lap_files.file_verdicts(lines)

@@ -50,8 +50,7 @@ def load_laps(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEF
         warehouse.table("raw_laps").replace(incoming_laps(inputs, seasons), keep_if_empty=True)
 
     def write_report() -> None:
-        report = lap_feed.session_load_report(*inputs.tables(*FEEDS), seasons)
-        warehouse.table("skipped_sessions").replace(report.where(F.col("status") != lap_feed.LOADED))
+        warehouse.table("skipped_sessions").replace(lap_feed.skipped_sessions(*inputs.tables(*FEEDS), seasons))
 
     together(warehouse.spark, write_laps, write_report)
 
@@ -71,8 +70,13 @@ def reload_season(inputs: Inputs, warehouse: Warehouse, season: int) -> None:
     warehouse.table("raw_laps").upsert(incoming_laps(inputs, [season]), SEASON)
 
 
+def load_season(inputs: Inputs, warehouse: Warehouse, season: int) -> None:
+    """Make the feeds' laps of one season all that the table holds of that season."""
+    warehouse.table("raw_laps").replace(incoming_laps(inputs, [season]), season=season, keep_if_empty=True)
+
+
 def load_by_season(inputs: Inputs, warehouse: Warehouse, run_id: str, seasons: Sequence[int] = DEFAULT_SEASONS) -> None:
     """Load the seasons in ascending order. Called again with the same ``run_id``, it goes on where it stopped."""
     progress = Progress(warehouse, run_id)
     for season in sorted(seasons):
-        progress.run(f"season-{season}", partial(reload_season, inputs, warehouse, season))
+        progress.run(f"season-{season}", partial(load_season, inputs, warehouse, season))

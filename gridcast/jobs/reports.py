@@ -19,6 +19,7 @@ _SCORECARD_FIGURES = (
     ("top3_pct", "Top 3 %", 1),
 )
 _SCORECARD_LAYOUT = "%5s  %-16s" + "%10s" * len(_SCORECARD_FIGURES)
+_PICK_LAYOUT = "    %-16s %-5s picked %s, who qualified %s"
 
 
 def publish_scorecard(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -48,7 +49,7 @@ def pole_report_lines(report: DataFrame) -> DataFrame:
     opens_weekend = F.row_number().over(Window.partitionBy(*WEEKEND).orderBy("model_name")) == 1
     heading = F.format_string("Series %d, %d, %s: pole for %s", "series_id", "season", "event_title", "pole_driver")
     verdict = F.when(F.col("hit") == 1, "hit").otherwise("miss")
-    line = F.format_string("    %-16s%-6spicked %s, who qualified %s", "model_name", verdict, "pick_driver", "pick_label")
+    line = F.format_string(_PICK_LAYOUT, "model_name", verdict, "pick_driver", "pick_label")
     ordered = report.withColumn("heading", F.when(opens_weekend, heading)).orderBy(*WEEKEND, "model_name")
     return ordered.select(_lines(F.col("heading"), line))
 

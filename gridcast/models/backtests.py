@@ -34,7 +34,8 @@ def compare_models(
 
 def leakage_check(matrix: DataFrame, estimator: Estimator) -> DataFrame:
     """One model's accuracy with all features, and without those that may be measured after qualifying starts."""
-    feature_sets = {"all_features": FEATURES, "early_features": [name for name in FEATURES if name not in LATE_FEATURES]}
+    early = [name for name in FEATURES if name not in LATE_FEATURES]
+    feature_sets = {"all_features": FEATURES, "early_features": early}
     trials = (partial(compare_models, matrix, {name: estimator.copy()}, kept) for name, kept in feature_sets.items())
     return union_all(together(matrix.sparkSession, *trials))
 
@@ -116,7 +117,7 @@ def boosting_error_curve(matrix: DataFrame, estimator: Estimator) -> DataFrame:
     records = []
     if baseline is not None:
         regressor = training.fit(estimator).regressor
-        train_mse = regressor.evaluateEachIteration(training.vectors, "squared")
+        train_mse = regressor.evaluateEachIteration(with_vector(train, FEATURES), "squared")
         test_mae = regressor.evaluateEachIteration(with_vector(test, FEATURES), "absolute")
         records = [(n, mse**0.5, mae, baseline) for n, (mse, mae) in enumerate(zip(train_mse, test_mae), start=1)]
     schema = "tree_count int, train_rmse double, test_mae double, baseline_mae double"

@@ -1,6 +1,7 @@
 """Tree ensembles, fitted across the cluster by MLlib."""
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.concurrency import together
 from gridcast.operators.reshape import union_all
 from gridcast.racing import FEATURE_KEY
-from gridcast.scratch import checkpoint_root
+from gridcast.scratch import checkpoint
 
 TREES = 150
 DEPTH = 4
@@ -23,8 +24,10 @@ LEARNING_RATE = 0.05
 # Stands in for an unknown feature. It is below every rank and gap, so one split can set the unknown apart.
 MISSING = -1
 
-# Every tree level is a job, so a task should have enough rows to outweigh its own start, yet fit in memory.
+# A task should have enough work to outweigh its own start, and few enough rows to keep them in memory. A pass
+# serves all trees of a forest but a single boosted tree, so boosting needs more rows to be worth a task.
 _MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_BOOSTING_TASK = 6_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -43,7 +46,7 @@ def booster(trees: int = TREES, seed: int = 1, **variation) -> GBTRegressor:
 
 
 def standard_ensembles(trees: int = TREES) -> dict[str, Estimator]:
-    """The four models that are compared: a forest, and boosting that is plain, on row samples, or with larger leaves."""
+    """The four models that are compared: a forest, and boosting that is plain, subsampled or has larger leaves."""
     return {
         "forest": forest(trees),
         "boost_a": booster(trees, seed=67),
@@ -79,27 +82,34 @@ class TrainingSet:
     """Rows with a ``target``, laid out once for any number of fits."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
-        self._spark = rows.sparkSession
         self.features = tuple(features)
         self.size, self.mean_target = rows.agg(F.count("*"), F.avg("target")).first()
-        # MLlib samples rows by position. A fixed order makes fits repeatable, also when a lost task is run again.
-        key = [name for name in FEATURE_KEY if name in rows.columns]
-        self.vectors = with_vector(rows.repartition(self._tasks(), *key).sortWithinPartitions(*key), features)
+        self._rows = rows
+        self._layouts: dict[int, DataFrame] = {}
+        self._layouts_lock = threading.Lock()
 
     def fit(self, estimator: Estimator) -> RankModel:
-        # Boosting cuts its growing lineage only if the session has a checkpoint folder.
-        checkpoint_root(self._spark)
-        return RankModel(estimator.fit(self.vectors) if self.size else None, self.features)
+        return RankModel(estimator.fit(self._vectors(self._tasks(estimator))) if self.size else None, self.features)
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, RankModel]:
         """Fit the models side by side; one alone leaves the cluster idle between its many short jobs."""
-        models = together(self._spark, *(partial(self.fit, estimator) for estimator in estimators.values()))
-        return dict(zip(estimators, models))
+        fits = (partial(self.fit, estimator) for estimator in estimators.values())
+        return dict(zip(estimators, together(self._rows.sparkSession, *fits)))
 
-    def _tasks(self) -> int:
-        worthwhile = min(self._spark.sparkContext.defaultParallelism, self.size // _MIN_ROWS_PER_TASK)
+    def _tasks(self, estimator: Estimator) -> int:
+        min_rows = _MIN_ROWS_PER_BOOSTING_TASK if isinstance(estimator, GBTRegressor) else _MIN_ROWS_PER_TASK
+        worthwhile = min(self._rows.sparkSession.sparkContext.defaultParallelism, self.size // min_rows)
         return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
 
+    def _vectors(self, tasks: int) -> DataFrame:
+        """MLlib samples rows by position, so a fixed order makes fits repeatable, also when a lost task is rerun."""
+        with self._layouts_lock:
+            if tasks not in self._layouts:
+                key = [name for name in FEATURE_KEY if name in self._rows.columns]
+                in_order = self._rows.repartition(tasks, *key).sortWithinPartitions(*key)
+                self._layouts[tasks] = checkpoint(with_vector(in_order, self.features).select("features", "target"))
+            return self._layouts[tasks]
+
 
 def predict_all(models: Mapping[str, RankModel], rows: DataFrame) -> DataFrame:
     """Every model's predictions for the rows, in the shape that :mod:`gridcast.plans.scoring` judges."""

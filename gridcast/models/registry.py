@@ -23,7 +23,9 @@ class ModelBundle:
     def save(self, versions: Versions) -> None:
         """Write a new version. Each model is an MLlib pipeline whose first stage lists its features."""
         with versions.new() as folder:
-            writes = [partial(_as_pipeline(model).save, f"{folder}/models/{name}") for name, model in self.models.items()]
+            writes = [
+                partial(_as_pipeline(model).save, f"{folder}/models/{name}") for name, model in self.models.items()
+            ]
             if self.codes is not None:
                 writes.append(partial(self.codes.write.parquet, f"{folder}/codes"))
             together(versions.spark, *writes)

@@ -31,8 +31,7 @@ def ridge_predictions(matrix: DataFrame, penalty: float = 1.0) -> DataFrame:
         return constant.where(F.isnotnull("prediction"))
 
     # MLlib minimises the mean squared error and divides its penalty by the spread of the target.
-    regression = LinearRegression(
-        labelCol="target", solver="normal", standardization=False, regParam=penalty * summary.target.spread / summary.size
-    )
-    model = regression.fit(with_vector(train.withColumns(scaled), list(scaled)))
-    return model.transform(with_vector(test.withColumns(scaled), list(scaled))).select(*FEATURE_KEY, "target", "prediction")
+    strength = penalty * summary.target.spread / summary.size
+    regression = LinearRegression(labelCol="target", solver="normal", standardization=False, regParam=strength)
+    train, test = (with_vector(rows.withColumns(scaled), list(scaled)) for rows in (train, test))
+    return regression.fit(train).transform(test).select(*FEATURE_KEY, "target", "prediction")

@@ -87,5 +87,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("graph", "node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    by_node = _both_ways(links).groupBy("graph", "node")
+    degrees = by_node.agg(F.count("*").alias("degree"), F.min("other").alias("least"))
     return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

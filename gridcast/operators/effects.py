@@ -5,6 +5,8 @@ have one unknown per subject and per context, and one pair of entries per combin
 sparse and positive definite, so conjugate gradients, scaled by the diagonal, solve them without a matrix.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,11 +75,9 @@ def _solve_in_task(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
 
 def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
     """The same iteration with the vectors as a table. All problems are solved as one block-diagonal system."""
-    sides = (
-        cells.select("problem", F.lit(is_subject), own, other, "weight", "total").toDF(*_UNKNOWN, "other", "weight", "total")
-        for is_subject, own, other in ((True, "subject", "context"), (False, "context", "subject"))
-    )
-    entries = materialize(next(sides).union(next(sides)), "equations")
+    of_subjects = cells.select("problem", F.lit(True), "subject", "context", "weight", "total")
+    of_contexts = cells.select("problem", F.lit(False), "context", "subject", "weight", "total")
+    entries = materialize(of_subjects.union(of_contexts).toDF(*_UNKNOWN, "other", "weight", "total"), "equations")
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     image, diagonal = F.col("image"), F.col("observations") + penalty
     state = (
@@ -108,7 +108,7 @@ def _neighbour_pull(entries: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _steps():
+def _steps() -> Iterator[int]:
     """Counts the steps of a solver, and fails rather than letting it return an unconverged answer."""
     yield from range(MAX_STEPS)
     raise ArithmeticError(f"The effects did not converge in {MAX_STEPS} steps; are all values finite?")

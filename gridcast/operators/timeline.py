@@ -14,7 +14,7 @@ class Timeline:
     """Gives each interval the earliest sample from its start to its end, else the latest before its start.
 
     Intervals and samples are stacked in order of time, so the only candidates of an interval are its two
-    neighbours. Of several samples at one instant, the one with the lowest identifier counts.
+    neighbours. The steps are :meth:`stack`, :meth:`deduplicate` and :meth:`match`; the last two share one sort.
     """
 
     keys: Sequence[str]
@@ -25,26 +25,33 @@ class Timeline:
     sample_time: str
 
     def stack(self, intervals: DataFrame, samples: DataFrame) -> DataFrame:
-        """The intervals, and one row per sampled instant that holds its readings in the struct ``sample``."""
-        readings = [name for name in samples.columns if name not in self.keys]
-        instants = first_rows(samples, [*self.keys, self.sample_time], [self.sample_id]).select(
-            *self.keys,
-            F.col(self.sample_time).alias("_at"),
-            F.lit(True).alias("_is_sample"),
-            F.struct(*readings).alias("sample"),
+        """The intervals, and the samples with their other columns in the struct ``sample``."""
+        readings = F.struct(*(name for name in samples.columns if name not in self.keys))
+        instants = samples.select(
+            *self.keys, F.col(self.sample_time).alias("_at"), F.lit(True).alias("_is_sample"), readings.alias("sample")
         )
         starts = intervals.withColumns({"_at": F.col(self.start), "_is_sample": F.lit(False)})
         return starts.unionByName(instants, allowMissingColumns=True)
 
+    def deduplicate(self, stacked: DataFrame, groups: Groups) -> DataFrame:
+        """One of the copies of each interval, and of the samples of one instant the one with the lowest identifier."""
+        gathered = groups.gather(stacked, self.keys)
+        return groups.pin(first_rows(gathered, [*self.keys, *self._order], [f"sample.{self.sample_id}"]))
+
     def match(self, stacked: DataFrame, groups: Groups) -> DataFrame:
-        """Add the struct ``matched`` and ``match_kind`` (``within``, ``before`` or ``none``) to stacked rows."""
-        around = groups.neighbours(stacked, self.keys, ["_at", "_is_sample", self.interval_id], "sample")
+        """The intervals with the struct ``sample`` and ``match_kind``: ``within``, ``before`` or ``none``."""
+        around = groups.neighbours(stacked, self.keys, self._order, "sample")
         started = F.isnotnull(self.start)
         within = started & (F.col("next_sample")[self.sample_time] <= F.col(self.end))
         before = started & F.isnotnull("previous_sample")
-        return around.withColumns(
-            {
-                "match_kind": F.when(within, "within").when(before, "before").otherwise("none"),
-                "matched": F.when(within, F.col("next_sample")).when(before, F.col("previous_sample")),
-            }
-        ).drop("_at", "_is_sample", "previous_sample", "next_sample")
+        matches = {
+            "match_kind": F.when(within, "within").when(before, "before").otherwise("none"),
+            "sample": F.when(within, F.col("next_sample")).when(before, F.col("previous_sample")),
+        }
+        intervals = around.where(F.isnotnull(self.interval_id))
+        return intervals.withColumns(matches).drop("_at", "_is_sample", "previous_sample", "next_sample")
+
+    @property
+    def _order(self) -> list[str]:
+        # An interval sorts before a sample of the same instant, which therefore counts as within it.
+        return ["_at", "_is_sample", self.interval_id]

@@ -17,7 +17,12 @@ LOADED = "loaded"
 
 _SECTORS_MS = ("sector1_ms", "sector2_ms", "sector3_ms")
 _TIMELINE = Timeline(
-    keys=SESSION, interval_id="lap_id", start="lap_start", end="lap_end", sample_id="sample_id", sample_time="sample_time"
+    keys=SESSION,
+    interval_id="lap_id",
+    start="lap_start",
+    end="lap_end",
+    sample_id="sample_id",
+    sample_time="sample_time",
 )
 
 
@@ -53,9 +58,8 @@ def lap_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each lap, once, with its session and the sample taken during it, or else the last one before it."""
 
     def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
-        matched = _with_weather(groups.gather(stacked, SESSION), groups).where(F.isnotnull("lap_id"))
-        readings = (f"matched.{name}" for name in ("sample_id", *WEATHER_READINGS))
-        return matched.select(*SESSION, "lap_id", "match_kind", *readings)
+        matched = _TIMELINE.match(_TIMELINE.deduplicate(stacked, groups), groups)
+        return matched.select(*SESSION, "lap_id", "match_kind", "sample.*").drop("sample_time")
 
     stacked = _stack(laps.select(*SESSION, "lap_id", "lap_start", "lap_end"), weather)
     return by_group_size(stacked, SESSION, plan, sized_by=_deliveries(laps, weather))
@@ -75,13 +79,12 @@ def storable_laps(
     """
 
     def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
-        facts = {**_best_times(), "laps": F.count("lap_id"), "samples": F.count("sample")}
-        rows = groups.gather(stacked, SESSION)
+        facts = {**_lap_facts(), "samples": F.count("sample")}
+        rows = _TIMELINE.deduplicate(stacked, groups)
         rows = groups.spread(rows, SESSION, {**facts, "round_number": F.min("scheduled_round")})
         sound = F.isnotnull("round_number") & (_session_status(percent) == LOADED)
         needed = rows.where(sound & (_is_quick("lap_time_ms", percent) | F.isnotnull("sample")))
-        matched = _with_weather(needed.drop(*facts, "scheduled_round"), groups)
-        return matched.where(F.isnotnull("lap_id")).select(*_stored_columns())
+        return _TIMELINE.match(needed.drop(*facts, "scheduled_round"), groups).select(*_stored_columns())
 
     laps, weather = _requested(laps, seasons), _requested(weather, seasons)
     calendar = scheduled_sessions(schedule, seasons).withColumnRenamed("round_number", "scheduled_round")
@@ -90,6 +93,24 @@ def storable_laps(
     return by_group_size(stacked, SESSION, plan, sized_by=_deliveries(laps, weather))
 
 
+def skipped_sessions(
+    schedule: DataFrame,
+    laps: DataFrame,
+    weather: DataFrame,
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+    percent: int = QUICK_LAP_PERCENT,
+) -> DataFrame:
+    """The scheduled sessions that :func:`storable_laps` leaves out, and why.
+
+    Copies cannot change a verdict, so this shuffles one row per session and no laps.
+    """
+    facts = (aggregate.alias(name) for name, aggregate in _lap_facts().items())
+    delivered = _requested(laps, seasons).groupBy(*SESSION).agg(*facts)
+    sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count("*").alias("samples"))
+    judged = _judge(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
+    return judged.where(F.col("status") != LOADED).select(*SESSION, "round_number", "status")
+
+
 def session_load_report(
     schedule: DataFrame,
     laps: DataFrame,
@@ -100,20 +121,14 @@ def session_load_report(
     """Every scheduled session with its counts, and whether :func:`storable_laps` takes it or why not."""
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
-        bests = _best_times()
-        rows = groups.spread(groups.gather(rows, SESSION), SESSION, bests).distinct()
-        quick = F.count_if(_is_quick("lap_time_ms", percent))
-        return rows.groupBy(*SESSION, *bests).agg(F.count("*").alias("laps"), quick.alias("quick_laps"))
-
-    delivered = _requested(laps, seasons).select(*SESSION, "lap_id", "lap_time_ms", "fresh_tyre")
-    samples = _requested(weather, seasons).groupBy(*SESSION).agg(F.count_distinct("sample_id").alias("samples"))
-    sessions = attach(scheduled_sessions(schedule, seasons), by_group_size(delivered, SESSION, plan), SESSION)
-    counts = ["laps", "quick_laps", "samples"]
-    return (
-        attach(sessions, samples, SESSION)
-        .fillna(0, counts)
-        .select(*SESSION, "round_number", *counts, _session_status(percent).alias("status"))
-    )
+        facts = _lap_facts()
+        rows = groups.spread(groups.pin(groups.gather(rows, SESSION).distinct()), SESSION, facts)
+        return rows.groupBy(*SESSION, *facts).agg(F.count_if(_is_quick("lap_time_ms", percent)).alias("quick_laps"))
+
+    timing = _requested(laps, seasons).select(*SESSION, "lap_id", "lap_time_ms", "fresh_tyre")
+    sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count_distinct("sample_id").alias("samples"))
+    judged = _judge(scheduled_sessions(schedule, seasons), by_group_size(timing, SESSION, plan), sampled, percent)
+    return judged.fillna({"quick_laps": 0}).select(*SESSION, "round_number", "laps", "quick_laps", "samples", "status")
 
 
 def leaderboard(laps: DataFrame) -> DataFrame:
@@ -161,9 +176,9 @@ def _stack(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return _TIMELINE.stack(laps, without_nan(weather.select(*SESSION, "sample_id", "sample_time", *WEATHER_READINGS)))
 
 
-def _with_weather(stacked: DataFrame, groups: Groups) -> DataFrame:
-    # Copies of a lap are equal in every column, so removing them needs no choice among them.
-    return _TIMELINE.match(stacked.distinct(), groups)
+def _judge(sessions: DataFrame, lap_facts: DataFrame, sample_counts: DataFrame, percent: int) -> DataFrame:
+    known = attach(attach(sessions, lap_facts, SESSION), sample_counts, SESSION)
+    return known.fillna(0, ["laps", "samples"]).withColumn("status", _session_status(percent))
 
 
 def _is_quick(time_ms: str, percent: int) -> Column:
@@ -171,9 +186,10 @@ def _is_quick(time_ms: str, percent: int) -> Column:
     return F.col(time_ms) * 100 < F.col("best_ms") * percent
 
 
-def _best_times() -> dict[str, Column]:
+def _lap_facts() -> dict[str, Column]:
     # If any quick lap lacks its tyre flag, the fastest lap without a flag is quick; so one minimum settles it.
     return {
+        "laps": F.count("lap_id"),
         "best_ms": F.min("lap_time_ms"),
         "best_unflagged_ms": F.min(F.when(F.isnull("fresh_tyre"), F.col("lap_time_ms"))),
     }
@@ -205,6 +221,6 @@ def _stored_columns() -> list[Column | str]:
         nan_to_null("tyre_life").alias("tyre_life"),
         F.col("fresh_tyre").cast("int").alias("fresh_tyre"),
         nan_to_null("speed_st").alias("speed_st"),
-        *(f"matched.{name}" for name in WEATHER_READINGS if name != "pressure"),
-        F.col("matched.pressure").alias("air_pressure"),
+        *(f"sample.{name}" for name in WEATHER_READINGS if name != "pressure"),
+        F.col("sample.pressure").alias("air_pressure"),
     ]

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast import settings
 from gridcast.functions.parsing import duration_to_seconds, is_duration
 from gridcast.operators.joins import attach, lacking_key
 
@@ -41,16 +42,16 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     path = F.col("file_path")
     used = path.rlike(_PATH)
-    located = files.withColumns(
+    # Lap text compresses so well that one split of the scan would be many tasks' worth of parsing.
+    located = files.repartition(settings.compute_tasks(files.sparkSession), "file_id").withColumns(
         {
             "season": F.when(used, F.regexp_extract(path, _PATH, 1).try_cast("int")),
             "round_number": F.when(used, F.regexp_extract(path, _PATH, 2).try_cast("int")),
             "session_type": F.when(used, F.regexp_extract(path, _PATH, 3)),
+            "unreadable": F.isnull("file_text"),
         }
     )
-    lines = located.select(
-        *_FILE, F.isnull("file_text").alias("unreadable"), F.inline_outer(F.when(used, _numbered_lines("file_text")))
-    )
+    lines = located.select(*_FILE, "unreadable", F.inline_outer(F.when(used, _numbered_lines("file_text"))))
     parsed = lines.withColumn("values", _json_values("text")).withColumn("lap", F.get("values", 0))
     fields = {column: _read_field(F.col("lap")[field], kind) for field, column, kind in _FIELDS}
     one_object = (F.array_size("values") == 2) & F.get("values", 1).isNull() & F.col("text").rlike(r"\}\s*\z")

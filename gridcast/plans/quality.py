@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.statistics import varies
 from gridcast.functions.values import nan_to_null, without_nan
-from gridcast.operators.joins import attach, lacking_key
+from gridcast.operators.joins import lacking_key
 from gridcast.operators.reshape import union_all
 from gridcast.plans.standings_feed import CHAMPIONSHIPS, KINDS
 from gridcast.racing import ENTRY, SEASON, WEEKEND
@@ -108,7 +108,9 @@ def round_alignment(laps: DataFrame, driver_standings: DataFrame, constructor_st
     )
     in_order = Window.partitionBy(*SEASON).orderBy("round_number")
     whole_season = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinals = {f"{table}_ordinal": F.when(F.isnotnull(table), F.count(table).over(in_order).cast("int")) for table in tables}
+    ordinals = {
+        f"{table}_ordinal": F.when(F.isnotnull(table), F.count(table).over(in_order).cast("int")) for table in tables
+    }
     sources = {
         f"{kind}_source_round": F.get(F.sort_array(F.collect_list(kind).over(whole_season)), F.col("lap_ordinal") - 2)
         for kind in KINDS

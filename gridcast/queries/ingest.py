@@ -94,7 +94,7 @@ def resume_lap_ingest(spark: SparkSession, data_dir: str, stopped_in: int = 2024
     """
     inputs, warehouse, run_id = Inputs(spark, data_dir), Warehouse.temporary(spark), "drill"
     laps.load_by_season(inputs, warehouse, run_id, [season for season in DEFAULT_SEASONS if season < stopped_in])
-    laps.reload_season(inputs, warehouse, stopped_in)
+    laps.load_season(inputs, warehouse, stopped_in)
 
     laps.load_by_season(inputs, warehouse, run_id)
     count, *times = _session_totals()

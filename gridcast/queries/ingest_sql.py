@@ -3,11 +3,12 @@
 from gridcast.queries.quality_sql import STACKED_STANDINGS, STORED_STANDINGS
 from gridcast.queries.shared_sql import ENTRY, SESSION, SESSION_TYPES, WEEKEND, nan_as_null
 
-DELIVERED_LAPS = "(SELECT DISTINCT ON (lap_id) * FROM lap_feed)"
+DELIVERED_LAPS = "(SELECT DISTINCT * FROM lap_feed)"
 
 _QUICK = f"""
-SELECT *, min(lap_time_ms) OVER (PARTITION BY {SESSION}) AS best_ms FROM {DELIVERED_LAPS}
-QUALIFY 100 * lap_time_ms < 107 * best_ms
+SELECT * FROM {DELIVERED_LAPS}
+JOIN (SELECT {SESSION}, min(lap_time_ms) AS best_ms FROM lap_feed GROUP BY ALL) USING ({SESSION})
+WHERE 100 * lap_time_ms < 107 * best_ms
 """
 
 QUICK_LAPS = f"SELECT lap_id, {ENTRY}, lap_time_ms / 1000 AS lap_time, best_ms / 1000 AS session_best FROM ({_QUICK})"
@@ -50,7 +51,7 @@ SELECT lap_id, series_id, season, round_number, event_name, session_type, driver
        sector3_ms / 1000 AS sector3_time, compound, {nan_as_null("tyre_life")}, fresh_tyre::INT AS fresh_tyre,
        {nan_as_null("speed_st")}, track_temp, humidity, air_temp, wind_speed, wind_direction, rainfall,
        pressure AS air_pressure
-FROM ({_QUICK}) JOIN ({SESSION_LOAD_REPORT}) USING ({SESSION}) JOIN ({LAP_WEATHER}) USING (lap_id)
+FROM ({_QUICK}) JOIN ({SESSION_LOAD_REPORT}) USING ({SESSION}) LEFT JOIN ({LAP_WEATHER}) USING (lap_id)
 WHERE status = 'loaded'
 """
 

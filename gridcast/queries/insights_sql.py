@@ -44,7 +44,9 @@ GROUP BY 1, 2
 
 TEAMMATE_COMPONENTS = f"""
 WITH RECURSIVE
-    seats AS (SELECT DISTINCT {WEEKEND}, team_name, driver FROM raw_laps WHERE session_type = 'Q' AND driver IS NOT NULL),
+    seats AS (
+        SELECT DISTINCT {WEEKEND}, team_name, driver FROM raw_laps WHERE session_type = 'Q' AND driver IS NOT NULL
+    ),
     links AS (
         SELECT DISTINCT series_id, a.driver AS reached, b.driver AS teammate
         FROM seats a JOIN seats b USING ({WEEKEND}, team_name)

@@ -12,7 +12,8 @@ FROM {DELIVERED_LAPS} GROUP BY ALL
 """
 
 FILE_SESSIONS = f"""
-SELECT {FILE_SESSION}, CASE WHEN bad_files > 0 THEN 'skipped' WHEN lines IS NULL THEN 'empty' ELSE 'loaded' END AS status,
+SELECT {FILE_SESSION},
+       CASE WHEN bad_files > 0 THEN 'skipped' WHEN lines IS NULL THEN 'empty' ELSE 'loaded' END AS status,
        file_count, bad_files, coalesce(lines, 0) AS laps, best_lap
 FROM (
     SELECT {FILE_SESSION}, count(*) AS file_count, count(*) FILTER (damaged) AS bad_files
@@ -35,7 +36,8 @@ FROM (
 
 WEATHER_WINDOWS = f"""
 SELECT {SESSION}, time_bucket(INTERVAL 10 MINUTE, sample_time) AS window_start, count(*) AS samples,
-       avg(if(isnan(track_temp), NULL, track_temp)) AS avg_track_temp, max(if(isnan(wind_speed), NULL, wind_speed)) AS max_wind_speed,
+       avg(track_temp) FILTER (NOT isnan(track_temp)) AS avg_track_temp,
+       max(wind_speed) FILTER (NOT isnan(wind_speed)) AS max_wind_speed,
        max((rainfall IS TRUE)::INT) AS rain_flag
 FROM (SELECT DISTINCT ON (sample_id) * FROM weather_feed) GROUP BY ALL
 """
@@ -56,7 +58,8 @@ SELECT series_id, driver, count(*) AS qualifyings, arg_min(season, age) AS last_
        avg(q_rank) FILTER (age <= 3) AS current_form
 FROM (
     SELECT *, dense_rank() OVER (PARTITION BY {WEEKEND} ORDER BY best_ms)::INT AS q_rank,
-           row_number() OVER (PARTITION BY series_id, driver ORDER BY season DESC, first_round DESC, event_name DESC) AS age
+           row_number() OVER (
+               PARTITION BY series_id, driver ORDER BY season DESC, first_round DESC, event_name DESC) AS age
     FROM (
         SELECT {WEEKEND}, driver, min(lap_time_ms) AS best_ms, min(round_number) AS first_round
         FROM lap_feed JOIN event_schedule USING ({WEEKEND})

@@ -60,8 +60,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     before = modelling.predict(fitted, features).select(
         *FEATURE_KEY, F.col("prediction").alias("prediction_before_saving")
     )
-    written = warehouse.table("predictions").read()
-    return written.select(*FEATURE_KEY, F.col("true_rank").alias("target"), "prediction").join(before, list(FEATURE_KEY))
+    written = warehouse.table("predictions").read().withColumnRenamed("true_rank", "target")
+    return written.select(*FEATURE_KEY, "target", "prediction").join(before, list(FEATURE_KEY))
 
 
 def upcoming_pole_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ SELECT {WEEKEND}, driver, max(speed_st) AS max_speed_st FROM {LAPS} WHERE driver
 """
 
 _LAP_DETAILS = (
-    "lap_time, team_name, sector1_time, sector2_time, sector3_time, compound, tyre_life, fresh_tyre, speed_st, track_temp"
+    "lap_time, team_name, sector1_time, sector2_time, sector3_time, "
+    "compound, tyre_life, fresh_tyre, speed_st, track_temp"
 )
 
 FASTEST_LAP_ROWS = f"""

@@ -75,7 +75,10 @@ FROM (
 CONSENSUS_PICKS = f"""
 SELECT {WEEKEND}, sum(votes) OVER weekend::BIGINT AS models, count(*) OVER weekend AS distinct_picks,
        driver AS pick_driver, votes, true_rank AS pick_rank, (true_rank = 1)::INT AS hit
-FROM (SELECT {WEEKEND}, driver, true_rank, count(*) AS votes FROM ({PREDICTED_ORDER}) WHERE predicted_rank = 1 GROUP BY ALL)
+FROM (
+    SELECT {WEEKEND}, driver, true_rank, count(*) AS votes
+    FROM ({PREDICTED_ORDER}) WHERE predicted_rank = 1 GROUP BY ALL
+)
 WINDOW weekend AS (PARTITION BY {WEEKEND})
 QUALIFY row_number() OVER (PARTITION BY {WEEKEND} ORDER BY votes DESC, driver) = 1
 """

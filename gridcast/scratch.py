@@ -49,6 +49,12 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for when the partitions and the order of their rows must stay exactly as they are."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch tables made inside the block when it ends, so that a stream does not pile them up."""

@@ -8,6 +8,7 @@ RECOMMENDED_SETTINGS = {
     # Joins on a hot key rely on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative steps run the same plans again and again; the default of 100 classes holds barely one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.

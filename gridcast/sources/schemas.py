@@ -2,6 +2,8 @@
 
 _SESSION = "series_id bigint, season int, event_name string, session_type string"
 
+STANDINGS_ITEM = "struct<place: int, points: string, wins: int, driver_code: string, constructor_id: string>"
+
 INPUT_SCHEMAS = {
     "event_schedule": "series_id bigint, season int, round_number int, event_name string, event_date date",
     "lap_feed": f"""
@@ -15,9 +17,9 @@ INPUT_SCHEMAS = {
         track_temp double, humidity double, air_temp double, wind_speed double, wind_direction double,
         rainfall boolean, pressure double, sent_at timestamp_ntz
     """,
-    "standings_feed": """
+    "standings_feed": f"""
         response_id bigint, series_id bigint, season int, round_number int, kind string, fetched_at timestamp_ntz,
-        listings array<array<struct<place: int, points: string, wins: int, driver_code: string, constructor_id: string>>>
+        listings array<array<{STANDINGS_ITEM}>>
     """,
     "lap_files": "file_id bigint, series_id bigint, file_path string, landed_at timestamp_ntz, file_text string",
     "raw_laps": """

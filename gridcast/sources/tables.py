@@ -51,9 +51,17 @@ class StoredTable:
         folders = self._folders_of(rows)
         self.append(lacking_key(rows, self._scan(folders).select(*keys).distinct(), keys) if folders else rows)
 
-    def replace(self, rows: DataFrame, *, keep_if_empty: bool = False) -> None:
-        """Make ``rows`` the whole table. With ``keep_if_empty``, no rows at all leave it as it was."""
-        self._overwrite([self.path] if self._shard_count() else [], rows, keep_if_empty)
+    def replace(self, rows: DataFrame, *, season: int | None = None, keep_if_empty: bool = False) -> None:
+        """Make ``rows`` the whole table, or the whole of one season. With ``keep_if_empty``, no rows change nothing."""
+        folder = self.path
+        if season is not None:
+            folder, rows = f"{self.path}/season={season}", rows.where(F.col("season") == season)
+        written = self._shard_count() and Location(self.spark, folder).exists()
+        self._overwrite([folder] if written else [], rows, keep_if_empty)
+
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind as few large ones."""
+        self.replace(self.read(), keep_if_empty=True)
 
     def replace_units(self, rows: DataFrame, keys: Sequence[str], units: DataFrame) -> None:
         """Make ``rows`` the only rows of the given units. A unit without a new row disappears."""

@@ -26,7 +26,8 @@ def keep_file_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = Non
         files = verdicts.read_units(sessions, FILE_SESSION)
 
         def update_laps() -> None:
-            earlier = lacking_key(laps.read_units(sessions, FILE_SESSION), lines.select("file_id").distinct(), ["file_id"])
+            arrivals = lines.select("file_id").distinct()
+            earlier = lacking_key(laps.read_units(sessions, FILE_SESSION), arrivals, ["file_id"])
             kept = lacking_key(earlier, lap_files.damaged_sessions(files), FILE_SESSION)
             laps.replace_units(kept.unionByName(lap_files.sound_laps(lines, files)), FILE_SESSION, sessions)
 

@@ -80,7 +80,9 @@ def _keep_sessions(
             return landed.read_units(sessions, SESSION)
 
         laps, weather = together(
-            warehouse.spark, partial(all_rows, "landed_laps", "lap_id"), partial(all_rows, "landed_weather", "sample_id")
+            warehouse.spark,
+            partial(all_rows, "landed_laps", "lap_id"),
+            partial(all_rows, "landed_weather", "sample_id"),
         )
         warehouse.table(table).replace_units(plan(laps, weather), SESSION, sessions)
 

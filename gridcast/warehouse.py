@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from gridcast.plans.features import FEATURE_TABLE_TYPES
 from gridcast.scratch import new_folder
-from gridcast.sources.schemas import INPUT_SCHEMAS
+from gridcast.sources.schemas import INPUT_SCHEMAS, STANDINGS_ITEM
 from gridcast.sources.tables import StoredTable
 from gridcast.sources.versions import Versions
 
@@ -27,7 +27,7 @@ TABLE_SCHEMAS = {
     "raw_laps": f"lap_id bigint, {INPUT_SCHEMAS['raw_laps']}, origin string",
     "driver_standings": f"{INPUT_SCHEMAS['driver_standings']}, origin string",
     "constructor_standings": f"{INPUT_SCHEMAS['constructor_standings']}, origin string",
-    "skipped_sessions": f"{_SESSION}, round_number int, laps bigint, quick_laps bigint, samples bigint, status string",
+    "skipped_sessions": f"{_SESSION}, round_number int, status string",
     **dict.fromkeys(
         ("skipped_driver_rounds", "skipped_constructor_rounds"),
         f"{_SEASON}, round_number int, responses bigint, response_id bigint, item_count bigint, status string",
@@ -69,8 +69,7 @@ TABLE_SCHEMAS = {
         rain_flag int
     """,
     "standings_answers": f"""
-        {_SEASON}, round_number int, kind string, response_id bigint,
-        items array<struct<place: int, points: string, wins: int, driver_code: string, constructor_id: string>>
+        {_SEASON}, round_number int, kind string, response_id bigint, items array<{STANDINGS_ITEM}>
     """,
     "current_standings": f"""
         kind string, {_SEASON}, competitor string, round_after int, place int, points double, wins int

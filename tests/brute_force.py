@@ -5,7 +5,9 @@ import numpy as np
 
 def dense_effects(observations, penalty):
     """(problem, subject, observations, effect) from the normal equations written out in full."""
-    factors = [((problem, "subject", subject), (problem, "context", context)) for problem, subject, context, _ in observations]
+    factors = [
+        ((problem, "subject", subject), (problem, "context", context)) for problem, subject, context, _ in observations
+    ]
     unknowns = sorted({unknown for pair in factors for unknown in pair})
     design = np.array([[unknown in pair for unknown in unknowns] for pair in factors], dtype=float)
     values = np.array([value for *_, value in observations])

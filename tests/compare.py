@@ -13,7 +13,7 @@ from gridcast.sources.schemas import INPUT_SCHEMAS
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

@@ -23,7 +23,8 @@ _EVENTS = ("North Cup", "north cup", "Île, d'Été", "Zenith")
 _DRIVERS = ("ANA", "ana", "BOB", "ÉVA", "", "ZED", "ＡQ", "\U0001d538Q")
 _TEAMS = ("Red", "Red ", "Blue", "Blue Works", "Ønyx")
 _SLUGS = {"Red": "red", "Blue": "blue", "Blue Works": "blue"}
-_FORMATS = (("FP1", "FP2", "FP3", "Q"), ("FP1", "Q", "R"), ("FP1", "SQ", "Q"), ("FP1", "FP2", "SS", "Q"), ("FP1", "FP3"))
+_FORMATS = ("FP1 FP2 FP3 Q", "FP1 Q R", "FP1 SQ Q", "FP1 FP2 SS Q", "FP1 FP3")
+_BAD_POINTS = ("n/a", "12,5", "1e3", "5.", "7\n")
 _BAD_LINES = ('{"Driver": "ANA"', "[]", "null", '{"Driver": 7}', '{"LapTime": "91.2"}', '{"SpeedST": "300"}', "{} {}")
 
 
@@ -42,7 +43,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
             tables["event_schedule"] += [weekend] * dice.choice((0, 1, 1, 1, 1, 2))
             if dice.chance(0.2):
                 tables["event_schedule"].append({**weekend, "round_number": dice.randint(0, 5)})
-            for session_type in dice.choice(_FORMATS):
+            for session_type in dice.choice(_FORMATS).split():
                 _add_session(tables, {**weekend, "session_type": session_type}, dice, ids)
             tables["model_scores"] += _scores(weekend, dice, ids)
         for round_number in range(7):
@@ -127,8 +128,10 @@ def _add_session(tables: dict, session: dict, dice: _Dice, ids: count) -> None:
     if dice.chance(0.2):
         tables["raw_laps"] = [lap for lap in tables["raw_laps"] if not session.items() <= lap.items()]
     for _ in range(dice.randint(0, 8)):
-        readings = {name: dice.reading(1.5, 20.0, 31.25) for name in ("track_temp", "humidity", "wind_speed", "pressure")}
-        sample = {"sample_id": next(ids), "sample_time": minute(), "sent_at": minute(), "rainfall": dice.maybe(True, False)}
+        gauges = ("track_temp", "humidity", "wind_speed", "pressure")
+        readings = {name: dice.reading(1.5, 20.0, 31.25) for name in gauges}
+        sample = {"sample_id": next(ids), "sample_time": minute(), "sent_at": minute()}
+        readings["rainfall"] = dice.maybe(True, False)
         tables["weather_feed"].append({**session, **readings, **sample})
     for number in range(dice.choice((0, 0, 0, 1, 3))):
         folder = "season={season}/round={round_number}/session={session_type}".format(**session)
@@ -171,17 +174,20 @@ def _scores(weekend: dict, dice: _Dice, ids: count) -> list[dict]:
 
 def _add_standings(tables: dict, request: dict, dice: _Dice, ids: count) -> None:
     slugs = (*_SLUGS.values(), "onyx")
-    for table, column, names in (("driver_standings", "driver", _DRIVERS), ("constructor_standings", "team_slug", slugs)):
+    championships = (("driver_standings", "driver", _DRIVERS), ("constructor_standings", "team_slug", slugs))
+    for table, column, names in championships:
         for _ in range(dice.choice((0, len(names), len(names), len(names) + 2))):
             standing = {"round_after": request["round_number"], column: dice.maybe(*names), "place": dice.maybe(1, 2)}
-            tables[table].append({**request, **standing, "points": dice.reading(-2.0, 0.0, 12.5, 25.0, 43.0), "wins": 0})
+            points = dice.reading(-2.0, 0.0, 12.5, 25.0, 43.0)
+            tables[table].append({**request, **standing, "points": points, "wins": 0})
 
     def item() -> dict | None:
-        points = dice.choice(("n/a", "12,5", "1e3", "5.", "7\n")) if dice.chance(0.04) else dice.maybe("25", " -1.5 ", "", " ")
+        points = dice.choice(_BAD_POINTS) if dice.chance(0.04) else dice.maybe("25", " -1.5 ", "", " ")
         names = {"driver_code": dice.maybe(*_DRIVERS), "constructor_id": dice.maybe(*slugs)}
         return dice.maybe({"place": dice.maybe(1, 2, 3), "points": points, "wins": dice.randint(0, 2), **names})
 
     for kind in dice.choices(("driver", "constructor", "Driver"), (5, 5, 1), k=dice.randint(0, 5)):
-        lists = [dice.maybe([item() for _ in range(dice.randint(0, 6))]) for _ in range(dice.choice((0, 1, 1, 1, 1, 2)))]
+        list_count = dice.choice((0, 1, 1, 1, 1, 2))
+        lists = [dice.maybe([item() for _ in range(dice.randint(0, 6))]) for _ in range(list_count)]
         response = {"response_id": next(ids), "kind": kind, "fetched_at": datetime(2025, 1, 1)}
         tables["standings_feed"].append({**request, **response, "listings": dice.maybe(lists, missing=0.2)})

@@ -32,7 +32,9 @@ def test_approx_participation(spark, any_dir):
     sql = f"""
         SELECT season, class, count(*), count(DISTINCT (series_id, driver)) FILTER (driver IS NOT NULL),
                count(DISTINCT ({ENTRY})) FILTER (driver IS NOT NULL)
-        FROM (SELECT *, coalesce(track_type, 'unmapped') AS class FROM raw_laps LEFT JOIN track_types USING (event_name))
+        FROM (
+            SELECT *, coalesce(track_type, 'unmapped') AS class FROM raw_laps LEFT JOIN track_types USING (event_name)
+        )
         GROUP BY ROLLUP (season, class)
     """
     exact = {row[:2]: row[2:] for row in rows_of(duck(any_dir, sql))}
@@ -61,7 +63,8 @@ def test_feature_profile(spark, any_dir):
 
 def test_driver_pace_ratings(spark, any_dir):
     sql = f"""
-        SELECT series_id, driver, season || team_name, 100 * (best_lap / avg(best_lap) OVER (PARTITION BY {SESSION}) - 1)
+        SELECT series_id, driver, season || team_name,
+               100 * (best_lap / avg(best_lap) OVER (PARTITION BY {SESSION}) - 1)
         FROM ({TEAMMATE_GAPS}) WHERE session_type = 'Q' AND team_name IS NOT NULL AND best_lap > 0
     """
     expected = [(*driver, 100 + effect) for *driver, effect in dense_effects(rows_of(duck(any_dir, sql)), penalty=5.0)]

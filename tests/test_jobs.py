@@ -29,12 +29,14 @@ def test_a_full_load_can_be_repeated_and_survives_a_bad_or_empty_one(run, wareho
     for line in ("load-laps --seasons 2021 2022", "load-laps"):
         run(line)
     assert "bad_tyre_flag" in capsys.readouterr().out
-    skipped = f"SELECT * FROM ({ingest_sql.SESSION_LOAD_REPORT}) WHERE status <> 'loaded'"
+    skipped = f"""
+        SELECT * EXCLUDE (laps, quick_laps, samples) FROM ({ingest_sql.SESSION_LOAD_REPORT}) WHERE status <> 'loaded'
+    """
     assert_matches_sql(warehouse.table("skipped_sessions").read(), odd_dir, skipped)
 
     run("load-laps --seasons 1999")
     storable = lap_feed.storable_laps
-    monkeypatch.setattr(lap_feed, "storable_laps", lambda *feeds: storable(*feeds).withColumn("lap_time", -F.col("lap_time")))
+    monkeypatch.setattr(lap_feed, "storable_laps", lambda *feeds: storable(*feeds).withColumn("lap_time", F.lit(0.0)))
     with pytest.raises(Exception, match="unsound lap"):
         run("load-laps")
     assert_matches_sql(warehouse.table("raw_laps").read().drop("origin"), odd_dir, ingest_sql.INGEST_LAPS)
@@ -49,15 +51,15 @@ def test_standings_survive_a_load_that_brings_nothing(run, warehouse, odd_dir):
 
 
 def test_a_restarted_load_redoes_only_the_unfinished_seasons(run, warehouse, odd_dir, monkeypatch):
-    loaded, reload_season = [], laps.reload_season
+    loaded, load_season = [], laps.load_season
 
     def stop_after_first_2024(inputs, target, season):
-        reload_season(inputs, target, season)
+        load_season(inputs, target, season)
         loaded.append(season)
         if loaded == [2023, 2024]:
             raise InterruptedError
 
-    monkeypatch.setattr(laps, "reload_season", stop_after_first_2024)
+    monkeypatch.setattr(laps, "load_season", stop_after_first_2024)
     line = "load-by-season --run-id night --seasons 2025 2023 2024"
     with pytest.raises(InterruptedError):
         run(line)
@@ -81,17 +83,21 @@ def test_a_whole_run_restarts_at_the_first_unfinished_stage(run, warehouse, data
     def stop(*_):
         raise InterruptedError
 
+    def early_output():
+        return files_of(warehouse, "raw_laps"), files_of(warehouse, "features"), warehouse.models("qualifying").latest()
+
     line = "run --run-id night --trees 5"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(modelling, "score_features", stop)
         run(line, data_dir)
-    finished = files_of(warehouse, "raw_laps"), files_of(warehouse, "features"), warehouse.models("qualifying").latest()
+    finished = early_output()
     run(line, data_dir)
-    assert finished == (files_of(warehouse, "raw_laps"), files_of(warehouse, "features"), warehouse.models("qualifying").latest())
+    assert early_output() == finished
 
     picks = warehouse.table("pole_picks").read()
     weekends = f"""
-        SELECT series_id, season, event_name, count(*) AS candidates, min(driver) FILTER (session_rank_q = 1) AS pole_driver
+        SELECT series_id, season, event_name, count(*) AS candidates,
+               min(driver) FILTER (session_rank_q = 1) AS pole_driver
         FROM ({features_sql.FEEDS_TO_FEATURES}) WHERE season = 2025 AND session_rank_q IS NOT NULL GROUP BY ALL
     """
     assert_matches_sql(picks.where("model_name = 'boost_b'").select(picks.columns[1:6]), data_dir, weekends)
@@ -118,7 +124,8 @@ def test_reports_list_models_by_place_and_weekends_by_name(run, warehouse, data_
     assert [line.split() for line in report("scorecard")[1:]] == [layout.format(**model).split() for model in models]
 
     sql = f"SELECT DISTINCT series_id, season, event_name, event_title, pole_driver FROM ({scoring_sql.POLE_REPORT})"
-    headings = [f"Series {row[0]}, {row[1]}, {row[3]}: pole for {row[4]}" for row in sorted(rows_of(duck(data_dir, sql)))]
+    weekends = sorted(rows_of(duck(data_dir, sql)))
+    headings = [f"Series {series}, {season}, {title}: pole for {pole}" for series, season, _, title, pole in weekends]
     assert [line for line in report("poles") if not line.startswith(" ")] == headings
 
 

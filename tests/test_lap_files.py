@@ -38,7 +38,10 @@ BAD_LINES = (
 
 
 def parse(spark, *files):
-    rows = [{"file_id": index, "series_id": 1, "file_path": path, "file_text": text} for index, (path, text) in enumerate(files)]
+    rows = [
+        {"file_id": index, "series_id": 1, "file_path": path, "file_text": text}
+        for index, (path, text) in enumerate(files)
+    ]
     return lap_files.parse_lines(spark.createDataFrame(as_arrow("lap_files", rows)))
 
 
@@ -46,14 +49,16 @@ def test_only_a_single_object_with_the_right_types_is_a_good_line(spark):
     lines = parse(spark, (PATH, "\n".join((*GOOD_LINES, "", " \t", *BAD_LINES))))
     expected = enumerate(BAD_LINES, start=len(GOOD_LINES) + 3)
     assert_same_rows(rows_of(lap_files.bad_lines(lines).select("line_number", "bad_text")), expected)
-    values = lines.where("line_number = 3").select("driver", "tyre_life", "speed_st", "fresh_tyre", "lap_time", "compound")
+    fields = ("driver", "tyre_life", "speed_st", "fresh_tyre", "lap_time", "compound")
+    values = lines.where("line_number = 3").select(*fields)
     assert rows_of(values) == [("ÉVA", 3.0, 310.0, 1, 91.204, None)]
 
 
 def test_only_exact_paths_name_a_session(spark):
-    ignored = (f"{PATH}.tmp", f"{PATH}\n", f"old/{PATH}", PATH.replace("2024", "2024000000"), PATH.replace("laps-0", ""))
+    ignored = [f"{PATH}.tmp", f"{PATH}\n", f"old/{PATH}", PATH.replace("2024", "2" * 10), PATH.replace("laps-0", "")]
     verdicts = lap_files.file_verdicts(parse(spark, (PATH, ""), *((path, None) for path in ignored)))
-    assert_same_rows(rows_of(verdicts.select("file_path", "status")), [(PATH, "empty"), *((p, "ignored") for p in ignored)])
+    expected = [(PATH, "empty"), *((path, "ignored") for path in ignored)]
+    assert_same_rows(rows_of(verdicts.select("file_path", "status")), expected)
 
 
 def test_files_load_from_the_folders_they_land_in(spark, tmp_path, warehouse):
@@ -67,6 +72,9 @@ def test_files_load_from_the_folders_they_land_in(spark, tmp_path, warehouse):
     keep_file_laps(inputs, streamed).awaitTermination()
 
     for loaded in (warehouse, streamed):
-        assert rows_of(loaded.table("file_laps").read().select("series_id", "session_type", "driver")) == [(7, "FP1", "ÉVA")]
-        assert rows_of(loaded.table("quarantined_lines").read().select("file_path", "bad_text")) == [(damaged, BAD_LINES[0])]
-        assert_same_rows(rows_of(loaded.table("quarantined_files").read().select("status")), [("corrupt",), ("withheld",)])
+        laps, lines, files = (
+            loaded.table(name).read() for name in ("file_laps", "quarantined_lines", "quarantined_files")
+        )
+        assert rows_of(laps.select("series_id", "session_type", "driver")) == [(7, "FP1", "ÉVA")]
+        assert rows_of(lines.select("file_path", "bad_text")) == [(damaged, BAD_LINES[0])]
+        assert_same_rows(rows_of(files.select("status")), [("corrupt",), ("withheld",)])

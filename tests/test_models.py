@@ -13,7 +13,7 @@ from gridcast.queries import models
 from gridcast.queries.features import training_matrix
 from gridcast.racing import FEATURE_KEY, WEEKEND
 from gridcast.scratch import materialize
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import rows_of
 
 # Boosting runs several jobs per tree, and these tests are about everything but the last bit of accuracy.
 FEW_TREES = 10

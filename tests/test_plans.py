@@ -32,7 +32,8 @@ def test_all_session_metrics_and_the_pivot_share_one_shuffle_of_stints(spark, da
 
 
 def test_loading_laps_needs_no_join(spark, data_dir, plan_of):
-    plan = plan_of(lap_feed.storable_laps(*Inputs(spark, data_dir).tables("event_schedule", "lap_feed", "weather_feed")))
+    feeds = Inputs(spark, data_dir).tables("event_schedule", "lap_feed", "weather_feed")
+    plan = plan_of(lap_feed.storable_laps(*feeds))
     assert "Join" not in plan
     assert len(re.findall(r"PushedFilters: \[[^\n]*In\(season", plan)) == 3
 

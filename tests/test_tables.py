@@ -65,6 +65,19 @@ def test_replacing_drops_old_partitions_unless_nothing_came_in(table, frame):
     assert table.read().isEmpty()
 
 
+def test_replacing_a_season_leaves_the_others(table, frame):
+    table.replace(frame((9, 2024, "n", 0), (9, 2025, "n", 0)), season=2024)
+    assert_same_rows(rows_of(table.read()), [*STORED[:2], (9, 2024, "n", 0), STORED[4]])
+
+
+def test_compacting_keeps_every_row_in_fewer_files(table, frame):
+    table.append(frame(*STORED))
+    before = len(files_of(table))
+    table.compact()
+    assert len(files_of(table)) == before / 2
+    assert_same_rows(rows_of(table.read()), STORED * 2)
+
+
 def test_a_failed_write_leaves_the_old_rows(table):
     failing = table.read().withColumn("value", F.when(F.col("value") < 4, 0).otherwise(F.raise_error(F.lit("lost"))))
     with pytest.raises(Exception, match="lost"):

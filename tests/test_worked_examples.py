@@ -95,7 +95,13 @@ def test_a_round_missing_from_the_standings_leaks_unless_matched_as_of(table):
 
 
 def test_form_crosses_seasons_and_dropped_rows_still_count_as_history(table):
-    ranks = [(2022, 1, "North", 4), (2022, 2, "South", 2), (2023, 1, "North", 6), (2024, 1, "North", 1), (2024, 2, "South", 3)]
+    ranks = [
+        (2022, 1, "North", 4),
+        (2022, 2, "South", 2),
+        (2023, 1, "North", 6),
+        (2024, 1, "North", 1),
+        (2024, 2, "South", 3),
+    ]
     qualifyings = [
         (*weekend, "Q", "A" if place == rank else f"R{place}", 90 + place)
         for *weekend, rank in ranks
@@ -155,7 +161,8 @@ def test_a_weekend_without_its_pole_sitter_is_a_miss_but_is_not_reported(spark):
     scores = [("E1", "A", 1, 1.5), ("E1", "B", 2, 2.5), ("E2", "A", 4, 1.0), ("E2", "B", 1, 2.0), ("E3", "A", 2, 2.0)]
     predictions = spark.createDataFrame(
         [("model", 1, 2025, *score) for score in (*scores, ("E3", "B", 3, 2.0))],
-        "model_name string, series_id long, season int, event_name string, driver string, true_rank int, prediction double",
+        ["model_name", "series_id", "season", "event_name", "driver", "true_rank", "prediction"],
     )
     check(scoring.scorecard(predictions), "mae top_pick_mae hits hit_pct top3_pct", (1, 4 / 3, 1, 100 / 3, 200 / 3))
-    check(scoring.pole_report(predictions), "event_name pole_driver pick_label hit", ("E1", "A", "P1", 1), ("E2", "B", "P4", 0))
+    report = scoring.pole_report(predictions)
+    check(report, "event_name pole_driver pick_label hit", ("E1", "A", "P1", 1), ("E2", "B", "P4", 0))
