@@ -12,7 +12,7 @@ from gridcast.operators.joins import having_key
 from gridcast.operators.reshape import union_all
 from gridcast.plans.features import FeatureSources, feature_table
 from gridcast.plans.standings_feed import CHAMPIONSHIPS
-from gridcast.racing import DEFAULT_SEASONS, FEATURE_KEY
+from gridcast.racing import DEFAULT_SEASONS, FEATURE_KEY, SERIES
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.warehouse import Warehouse
@@ -48,14 +48,14 @@ def refresh_features(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int
         partial(laps.upsert_sessions, inputs, warehouse, seasons),
         *(partial(standings.upsert_standings, inputs, warehouse, kind, seasons) for kind in CHAMPIONSHIPS),
     )
-    series = materialize(union_all(units.select("series_id") for units in merged).distinct(), "series")
+    series = materialize(union_all(units.select(*SERIES) for units in merged).distinct(), "series")
     facts = together(
-        warehouse.spark, *(partial(warehouse.table(name).read_units, series, ["series_id"]) for name in _FACT_TABLES)
+        warehouse.spark, *(partial(warehouse.table(name).read_units, series, SERIES) for name in _FACT_TABLES)
     )
     fresh = materialize(feature_table(FeatureSources(*facts, *inputs.tables(*_LOOKUPS))), "features")
 
     stored = warehouse.table("features")
-    changed = materialize(_changed_keys(stored.read_units(series, ["series_id"]), fresh), "changed")
+    changed = materialize(_changed_keys(stored.read_units(series, SERIES), fresh), "changed")
     stored.replace_units(having_key(fresh, changed, FEATURE_KEY), FEATURE_KEY, changed)
 
 

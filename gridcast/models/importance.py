@@ -6,9 +6,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast import settings
 from gridcast.models.ensembles import RankModel, with_vector
-from gridcast.operators.groups import first_rows, number_rows
+from gridcast.operators.groups import first_rows
+from gridcast.operators.permutation import borrow_in_circle
 from gridcast.operators.reshape import from_records
 from gridcast.racing import FEATURE_KEY
 
@@ -33,29 +33,16 @@ def top_features(importances: DataFrame, count: int = 10) -> DataFrame:
 def permutation_importance(model: RankModel, test: DataFrame, seed: int = 1) -> DataFrame:
     """Per feature, the model's error on the test rows before and after the feature is scrambled among them.
 
-    The rows are put in a random circle and each borrows the value of the next. That is a true permutation,
-    and one join serves all features.
+    Each row is scored once per feature with that one value borrowed from another row, and once more, under a null
+    feature name, as it is.
     """
-    size = test.count()
-    if model.regressor is None or not size:
+    if model.regressor is None:
         schema = "feature string, test_rows bigint, base_mae double, shuffled_mae double, mae_increase double"
         return from_records(test.sparkSession, [], schema)
 
-    rows = with_vector(test, model.features).select(
-        *FEATURE_KEY,
-        "target",
-        vector_to_array("features").alias("own"),
-        F.xxhash64(F.lit(seed), *FEATURE_KEY).alias("lot"),
-        F.lit(True).alias("circle"),
-    )
-    circle = number_rows(rows, ["circle"], ["lot", *FEATURE_KEY], "seat")
-    lenders = circle.select((F.col("seat") % size + 1).alias("seat"), F.col("own").alias("borrowed"))
-    # Each row is scored once per feature, and once more, under a null name, with nothing replaced.
-    trials = (
-        circle.join(lenders, "seat")
-        .repartition(settings.compute_tasks(test.sparkSession), "seat")
-        .select("target", "own", "borrowed", F.posexplode(F.lit([*model.features, None])).alias("index", "feature"))
-    )
+    rows = with_vector(test, model.features).select(*FEATURE_KEY, "target", vector_to_array("features").alias("own"))
+    each_feature = F.posexplode(F.lit([*model.features, None])).alias("index", "feature")
+    trials = borrow_in_circle(rows, FEATURE_KEY, "own", seed).select("target", "own", "borrowed", each_feature)
     index = F.col("index")
     scrambled = F.transform("own", lambda value, at: F.when(at == index, F.get("borrowed", index)).otherwise(value))
     errors = (

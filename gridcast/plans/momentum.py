@@ -37,15 +37,7 @@ def with_team_points(rows: DataFrame, constructor_standings: DataFrame, team_slu
 
 def with_driver_points_asof(rows: DataFrame, driver_standings: DataFrame) -> DataFrame:
     """Add ``source_round`` and ``driver_points_last_3`` from the latest standings before ``round_number``."""
-    history = _rolling_points(driver_standings, "driver").select(
-        *SEASON,
-        "driver",
-        F.col("round_after").alias("round_number"),
-        F.col("round_after").alias("source_round"),
-        F.col("points_last_3").alias("driver_points_last_3"),
-    )
-    known = attach_latest_before(rows, history, [*SEASON, "driver"], "round_number")
-    return known.fillna({"driver_points_last_3": 0.0})
+    return _with_points_asof(rows, driver_standings, "driver", "driver_points_last_3")
 
 
 def driver_momentum(laps: DataFrame, driver_standings: DataFrame) -> DataFrame:
@@ -65,6 +57,18 @@ def driver_momentum_asof(laps: DataFrame, driver_standings: DataFrame) -> DataFr
     return with_driver_points_asof(drivers, driver_standings)
 
 
+def team_momentum_asof(laps: DataFrame, constructor_standings: DataFrame, team_slugs: DataFrame) -> DataFrame:
+    """Each team's momentum at each weekend, matched by round number so that it can never see the weekend itself."""
+    teams = attach(_attendance(laps, "team_name"), team_slugs, ["team_name"])
+    teams = teams.select(*WEEKEND, "team_name", "team_slug", "round_number")
+    # All unlisted teams have the same null slug. They have no history, and must not be sorted as if they shared one.
+    listed = _with_points_asof(
+        teams.where(F.isnotnull("team_slug")), constructor_standings, "team_slug", "team_points_last_3"
+    )
+    unlisted = teams.where(F.isnull("team_slug")).withColumn("team_points_last_3", F.lit(0.0))
+    return listed.unionByName(unlisted, allowMissingColumns=True)
+
+
 def _rolling_points(standings: DataFrame, competitor: str) -> DataFrame:
     in_order = Window.partitionBy(*SEASON, competitor).orderBy("round_after")
     return (
@@ -91,3 +95,14 @@ def _with_points(rows: DataFrame, standings: DataFrame, competitor: str, name: s
         *SEASON, competitor, "clean_round", F.col("points_last_3").alias(name)
     )
     return attach_previous(rows, history, [*SEASON, competitor], "clean_round").fillna({name: 0.0})
+
+
+def _with_points_asof(rows: DataFrame, standings: DataFrame, competitor: str, name: str) -> DataFrame:
+    history = _rolling_points(standings, competitor).select(
+        *SEASON,
+        competitor,
+        F.col("round_after").alias("round_number"),
+        F.col("round_after").alias("source_round"),
+        F.col("points_last_3").alias(name),
+    )
+    return attach_latest_before(rows, history, [*SEASON, competitor], "round_number").fillna({name: 0.0})

@@ -30,12 +30,22 @@ EARLY_FEATURES = (
 
 def pre_qualifying_features(laps: DataFrame, driver_standings: DataFrame) -> DataFrame:
     """One row per driver and weekend with a lap before qualifying; ``upcoming`` until qualifying has laps."""
-    return labelled_features(pace.stints(laps), driver_standings, laps).drop("target")
+    return labelled_features(laps, driver_standings).drop("target")
 
 
-def labelled_features(stints: DataFrame, driver_standings: DataFrame, laps: DataFrame | None = None) -> DataFrame:
-    """The same rows built from stints, with the qualifying rank as ``target`` where there is one."""
-    rows = _with_history(pace.over_stints(stints, _weekend_rows, laps)).where("ran_early")
+def labelled_features(laps: DataFrame, driver_standings: DataFrame) -> DataFrame:
+    """The same rows, with the qualifying rank as ``target`` where there is one."""
+    return from_driver_weekends(driver_weekends(pace.stints(laps), laps), driver_standings)
+
+
+def driver_weekends(stints: DataFrame, laps: DataFrame | None = None) -> DataFrame:
+    """The first half of the work: per driver and weekend, all that depends on that weekend's laps alone."""
+    return pace.over_stints(stints, _weekend_rows, laps)
+
+
+def from_driver_weekends(weekend_rows: DataFrame, driver_standings: DataFrame) -> DataFrame:
+    """The second half: add what each driver brings from earlier weekends and from the standings."""
+    rows = _with_history(weekend_rows).where("ran_early")
     return momentum.with_driver_points_asof(rows, driver_standings).select(
         *DRIVER_WEEKEND, "upcoming", *EARLY_FEATURES, F.col("q_rank").cast("double").alias("target")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.statistics import varies
-from gridcast.functions.values import nan_to_null, without_nan
+from gridcast.functions.values import flag, nan_to_null, without_nan
 from gridcast.operators.joins import lacking_key
 from gridcast.operators.reshape import union_all
 from gridcast.plans.standings_feed import CHAMPIONSHIPS, KINDS
@@ -26,27 +26,34 @@ def stacked_standings(driver_standings: DataFrame, constructor_standings: DataFr
 
 def validate_laps(laps: DataFrame) -> DataFrame:
     """Per weekend: nameless and untimed laps, doubled rows, drivers with two teams, and differing rounds."""
-    gaps = {"missing_driver": "driver", "missing_team": "team_name", "missing_time": "lap_time"}
-    copies = F.col("count")
-    entries = (
-        without_nan(laps)
-        .groupBy(*laps.columns)
-        .count()
-        .groupBy(*ENTRY)
-        .agg(
-            F.sum(copies).alias("laps"),
-            *(F.sum(F.when(F.isnull(column), copies).otherwise(0)).alias(name) for name, column in gaps.items()),
-            F.sum(copies - 1).alias("repeated_rows"),
-            varies("team_name").alias("mixed_teams"),
-        )
+    stints = laps.groupBy(*ENTRY, "team_name").agg(
+        F.count("*").alias("laps"), F.count(nan_to_null("lap_time")).alias("timed")
+    )
+    count = F.col("laps")
+    entries = stints.groupBy(*ENTRY).agg(
+        F.sum(count).alias("laps"),
+        F.sum(count * flag(F.isnull("driver"))).alias("missing_driver"),
+        F.sum(count * flag(F.isnull("team_name"))).alias("missing_team"),
+        F.sum(count - F.col("timed")).alias("missing_time"),
+        (F.isnotnull("driver") & (F.count("team_name") > 1)).alias("mixed_teams"),
     )
+    totals = ("laps", "missing_driver", "missing_team", "missing_time")
     counts = entries.groupBy(*WEEKEND).agg(
-        *(F.sum(name).alias(name) for name in ("laps", *gaps, "repeated_rows")),
-        F.count_if(F.isnotnull("driver") & F.col("mixed_teams")).alias("mixed_team_entries"),
+        *(F.sum(name).alias(name) for name in totals), F.count_if("mixed_teams").alias("mixed_team_entries")
+    )
+    distinct = (
+        without_nan(laps)
+        .distinct()
+        .groupBy(*WEEKEND)
+        .agg(F.count("*").alias("distinct_rows"), F.count_distinct("round_number").alias("round_count"))
     )
-    rounds = laps.groupBy(*WEEKEND).agg(F.count_distinct("round_number").alias("round_count"))
     faults = F.greatest("missing_driver", "missing_team", "repeated_rows", "mixed_team_entries")
-    return counts.join(rounds, list(WEEKEND)).withColumn("valid", (F.col("round_count") == 1) & (faults == 0))
+    return (
+        counts.join(distinct, list(WEEKEND))
+        .withColumn("repeated_rows", count - F.col("distinct_rows"))
+        .select(*WEEKEND, *totals, "repeated_rows", "mixed_team_entries", "round_count")
+        .withColumn("valid", (F.col("round_count") == 1) & (faults == 0))
+    )
 
 
 def validate_standings(driver_standings: DataFrame, constructor_standings: DataFrame) -> DataFrame:

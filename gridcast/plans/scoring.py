@@ -85,6 +85,7 @@ def accuracy(results: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataF
 def scorecard(predictions: DataFrame) -> DataFrame:
     """One row per model with its :func:`accuracy`, placed by hit rate."""
     models = accuracy(weekend_results(predictions))
+    # Only one row per model is left to be placed.
     place = F.row_number().over(Window.orderBy(F.desc("hit_pct"), "model_name"))
     return models.select("model_name", place.alias("place"), *models.columns[1:])
 

@@ -36,6 +36,12 @@ def driver_momentum_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return momentum.driver_momentum_asof(*Inputs(spark, data_dir).tables("raw_laps", "driver_standings"))
 
 
+def team_momentum_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's latest momentum known before a weekend, unharmed by rounds that a table lacks."""
+    tables = Inputs(spark, data_dir).tables("raw_laps", "constructor_standings", "team_slugs")
+    return momentum.team_momentum_asof(*tables)
+
+
 def qualifying_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualifying entry with the driver's mean rank over their previous three, across seasons."""
     return form.qualifying_form(Inputs(spark, data_dir).table("raw_laps"))

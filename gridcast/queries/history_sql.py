@@ -41,6 +41,11 @@ SELECT * FROM (SELECT DISTINCT {WEEKEND}, driver FROM raw_laps WHERE driver IS N
 JOIN ({WEEKEND_ROUNDS}) USING ({WEEKEND})
 """
 
+_TEAM_WEEKENDS = f"""
+SELECT * FROM (SELECT DISTINCT {WEEKEND}, team_name FROM raw_laps WHERE team_name IS NOT NULL)
+JOIN ({WEEKEND_ROUNDS}) USING ({WEEKEND}) LEFT JOIN team_slugs USING (team_name)
+"""
+
 DRIVER_MOMENTUM = f"""
 SELECT w.series_id, w.season, w.event_name, w.driver, w.clean_round, coalesce(points_last_3, 0) AS driver_points_last_3
 FROM ({_DRIVER_WEEKENDS}) w
@@ -51,10 +56,7 @@ LEFT JOIN ({DRIVER_ROUND_POINTS}) p
 TEAM_MOMENTUM = f"""
 SELECT w.series_id, w.season, w.event_name, w.team_name, w.team_slug, w.clean_round,
        coalesce(points_last_3, 0) AS team_points_last_3
-FROM (
-    SELECT * FROM (SELECT DISTINCT {WEEKEND}, team_name FROM raw_laps WHERE team_name IS NOT NULL)
-    JOIN ({WEEKEND_ROUNDS}) USING ({WEEKEND}) LEFT JOIN team_slugs USING (team_name)
-) w
+FROM ({_TEAM_WEEKENDS}) w
 LEFT JOIN ({TEAM_ROUND_POINTS}) p
   ON p.series_id = w.series_id AND p.season = w.season AND p.team_slug = w.team_slug
  AND p.clean_round = w.clean_round - 1
@@ -68,6 +70,14 @@ ASOF LEFT JOIN ({DRIVER_ROUND_POINTS}) p
   ON p.series_id = w.series_id AND p.season = w.season AND p.driver = w.driver AND w.round_number > p.round_after
 """
 
+TEAM_MOMENTUM_ASOF = f"""
+SELECT w.series_id, w.season, w.event_name, w.team_name, w.team_slug, w.round_number, p.round_after AS source_round,
+       coalesce(points_last_3, 0) AS team_points_last_3
+FROM ({_TEAM_WEEKENDS}) w
+ASOF LEFT JOIN ({TEAM_ROUND_POINTS}) p
+  ON p.series_id = w.series_id AND p.season = w.season AND p.team_slug = w.team_slug AND w.round_number > p.round_after
+"""
+
 QUALIFYING_FORM = f"""
 SELECT {WEEKEND}, driver, round_number, session_rank AS q_rank,
        avg(session_rank) OVER (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridcast.jobs import end_to_end, modelling
 from gridcast.models import backtests, explanation, forecast, importance, per_series, ridge
 from gridcast.models.ensembles import TREES, TrainingSet, booster, forest, standard_ensembles
-from gridcast.plans import pace
 from gridcast.plans.matrix import FEATURES, split
 from gridcast.plans.pre_qualifying import labelled_features
 from gridcast.queries.features import feature_table, training_matrix
@@ -67,7 +66,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_pole_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying order forecast from practice alone, also for debutants and weekends still under way."""
     laps, standings = Inputs(spark, data_dir).tables("raw_laps", "driver_standings")
-    labelled = materialize(labelled_features(pace.stints(laps), standings, laps), "features")
+    labelled = materialize(labelled_features(laps, standings), "features")
     return forecast.forecast(forecast.fit_forecaster(labelled, forest()), labelled)
 
 

@@ -1,13 +1,14 @@
 """The vocabulary of the sport: how rows are keyed and which rules a weekend follows."""
 
-SEASON = ("series_id", "season")
+SERIES = ("series_id",)
+SEASON = (*SERIES, "season")
 WEEKEND = (*SEASON, "event_name")
 SESSION = (*WEEKEND, "session_type")
 ENTRY = (*SESSION, "driver")
 TEAM_SESSION = (*SESSION, "team_name")
 
 # Driver codes recur across series, so a code alone identifies nobody.
-DRIVER = ("series_id", "driver")
+DRIVER = (*SERIES, "driver")
 DRIVER_WEEKEND = (*WEEKEND, "driver")
 FEATURE_KEY = (*DRIVER_WEEKEND, "team_name")
 

@@ -44,7 +44,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._write(rows, "append")
+        self._write(self._packed(rows), "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of units that have no stored row, so that repeating the call adds nothing."""
@@ -57,23 +57,32 @@ class StoredTable:
         if season is not None:
             folder, rows = f"{self.path}/season={season}", rows.where(F.col("season") == season)
         written = self._shard_count() and Location(self.spark, folder).exists()
-        self._overwrite([folder] if written else [], rows, keep_if_empty)
+        self._overwrite([folder] if written else [], self._packed(rows), keep_if_empty)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few large ones."""
         self.replace(self.read(), keep_if_empty=True)
 
-    def replace_units(self, rows: DataFrame, keys: Sequence[str], units: DataFrame) -> None:
-        """Make ``rows`` the only rows of the given units. A unit without a new row disappears."""
+    def replace_units(self, rows: DataFrame, keys: Sequence[str], units: DataFrame, *, repack: bool = True) -> None:
+        """Make ``rows`` the only rows of the given units. A unit without a new row disappears.
+
+        With ``repack``, the other rows of the touched partitions share files with the new ones, so frequent small
+        merges do not fragment the table. Without, they are copied file by file and need no shuffle.
+        """
         folders = self._folders_of(units.select(*keys))
         rows = rows.select(*self.columns)
-        self._overwrite(folders, rows.unionByName(lacking_key(self._scan(folders), units, keys)) if folders else rows)
+        if not folders:
+            content = self._packed(rows)
+        else:
+            kept = lacking_key(self._scan(folders), units, keys)
+            content = self._packed(rows.union(kept)) if repack else self._packed(rows).union(self._sharded(kept))
+        self._overwrite(folders, content)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace every unit that has a new row as a whole, keep all others, and return the replaced units."""
         rows = materialize(rows, "incoming")
-        units = rows.select(*keys).distinct()
-        self.replace_units(rows, keys, units)
+        units = materialize(rows.select(*keys).distinct(), "units")
+        self.replace_units(rows, keys, units, repack=False)
         return units
 
     def merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -84,10 +93,10 @@ class StoredTable:
         self.replace_units(combined, keys, units)
         return combined
 
-    def _overwrite(self, folders: list[str], rows: DataFrame, keep_if_empty: bool = False) -> None:
-        """Make ``rows`` the content of the partitions under ``folders``."""
+    def _overwrite(self, folders: list[str], sharded: DataFrame, keep_if_empty: bool = False) -> None:
+        """Make the rows the content of the partitions under ``folders``."""
         old_files = set(self._scan(folders).inputFiles()) if folders else set()
-        self._write(rows, "overwrite")
+        self._write(sharded, "overwrite")
         if not old_files:
             return
         files = set(self._scan(folders).inputFiles())
@@ -99,12 +108,18 @@ class StoredTable:
         for partition in {"/".join(file.split("/")[-1 - depth : -1]) for file in files & old_files}:
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        sharded = self._with_shard(rows.select(*self.columns).to(self._schema), self._shard_count() or self._create())
-        # Rebalancing gives each partition few, large files, and still splits a large one over many tasks.
-        writer = sharded.hint("rebalance", *self._partition_by).write.option("partitionOverwriteMode", "dynamic")
+    def _write(self, sharded: DataFrame, mode: str) -> None:
+        writer = sharded.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_by)
 
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns and types, with the shard that they belong to."""
+        return self._with_shard(rows.select(*self.columns).to(self._schema), self._shard_count() or self._create())
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """The same, shuffled so that each partition gets few, large files and a large one is split over many tasks."""
+        return self._sharded(rows).hint("rebalance", *self._partition_by)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema)
         if folders:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.concurrency import together
 from gridcast.jobs.progress import Progress
 from gridcast.models.ensembles import TREES, forest
 from gridcast.models.forecast import fit_forecaster, forecast
 from gridcast.models.registry import ModelBundle
 from gridcast.operators.joins import having_key
 from gridcast.plans import pace, scoring
-from gridcast.plans.pre_qualifying import labelled_features
-from gridcast.racing import DEFAULT_HOLDOUT, WEEKEND
+from gridcast.plans.pre_qualifying import driver_weekends, from_driver_weekends
+from gridcast.racing import DEFAULT_HOLDOUT, SERIES, WEEKEND
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming.runner import start
@@ -20,8 +19,6 @@ from gridcast.warehouse import Warehouse
 
 FORECASTER = "forecaster"
 
-_HISTORY_BATCH = -1
-
 
 def keep_pole_forecast(
     inputs: Inputs,
@@ -32,37 +29,38 @@ def keep_pole_forecast(
 ) -> StreamingQuery:
     """Keep the expected qualifying order of every weekend from ``first_season`` on in ``pole_forecast``.
 
-    The first start fits and saves the model on the earlier seasons; later starts only load it. New laps change
-    the form that drivers take to later weekends, so a batch revises the forecasts of the series it touches.
+    The first start condenses the earlier seasons, and fits and saves the model on them; later starts only load it.
+    A batch ranks the weekends it touches again. That changes the form which drivers take to later weekends, so
+    the forecasts of the whole series are revised, from one stored row per driver and weekend.
     """
     state = warehouse.private("pole_forecast")
-    stints, saved = state.table("landed_stints"), warehouse.models(FORECASTER)
-    history = inputs.table("raw_laps").where(F.col("season") < first_season)
+    stints, weekend_rows = state.table("landed_stints"), state.table("driver_weekends")
+    saved = warehouse.models(FORECASTER)
 
-    def land(laps: DataFrame, batch_id: int) -> None:
-        # Stored laps have no identifier and equal ones all count, so a repeated batch is known by its number.
-        stints.append_missing(pace.stints(laps).withColumn("batch_id", F.lit(batch_id)), [*pace.STINT, "batch_id"])
+    def condense_history() -> None:
+        laps = inputs.table("raw_laps").where(F.col("season") < first_season)
+        weekend_rows.replace(driver_weekends(pace.stints(laps), laps))
 
     def fit() -> None:
-        labelled = labelled_features(pace.stints(history), inputs.table("driver_standings"), history)
+        labelled = from_driver_weekends(weekend_rows.read(), inputs.table("driver_standings"))
         model = fit_forecaster(materialize(labelled, "training"), forest(trees), first_season)
         ModelBundle({FORECASTER: model}).save(saved)
 
     setup = Progress(state, "setup")
-    together(
-        warehouse.spark,
-        lambda: setup.run("history", lambda: land(history, _HISTORY_BATCH)),
-        lambda: setup.run("model", fit),
-    )
+    setup.run("history", condense_history)
+    setup.run("model", fit)
     forecaster = ModelBundle.load(saved).models[FORECASTER]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id)
-        series = batch.select("series_id").distinct()
-        standings = having_key(inputs.table("driver_standings"), series, ["series_id"])
-        labelled = materialize(labelled_features(stints.read_units(series, ["series_id"]), standings), "features")
-        order = forecast(forecaster, labelled, first_season)
-        warehouse.table("pole_forecast").replace_units(order, ["series_id"], series)
+        weekends, series = batch.select(*WEEKEND).distinct(), batch.select(*SERIES).distinct()
+        # Stored laps have no identifier and equal ones all count, so a repeated batch is known by its number.
+        stints.append_missing(pace.stints(batch).withColumn("batch_id", F.lit(batch_id)), [*pace.STINT, "batch_id"])
+        weekend_rows.replace_units(driver_weekends(stints.read_units(weekends, WEEKEND)), WEEKEND, weekends)
+
+        standings = having_key(inputs.table("driver_standings"), series, SERIES)
+        labelled = from_driver_weekends(weekend_rows.read_units(series, SERIES), standings)
+        order = forecast(forecaster, materialize(labelled, "features"), first_season)
+        warehouse.table("pole_forecast").replace_units(order, SERIES, series)
 
     return start(inputs.stream("raw_laps").where(F.col("season") >= first_season), state, merge, every)
 

@@ -57,6 +57,12 @@ TABLE_SCHEMAS = {
         best_lap double, best_sector1 double, best_sector2 double, best_sector3 double, top_speed double,
         rainfall boolean, temp_total double, temp_laps bigint
     """,
+    "driver_weekends": f"""
+        {_WEEKEND}, driver string, round_number int, upcoming boolean, is_sprint int,
+        session_rank_fp1 int, session_rank_fp2 int, session_rank_fp3 int, session_rank_sq int,
+        delta_to_leader_fp1 double, delta_to_leader_fp2 double, delta_to_leader_fp3 double, delta_to_leader_sq double,
+        max_speed_st double, avg_track_temp double, rain_flag int, ran_early boolean, qualified boolean, q_rank int
+    """,
     "lap_weather": f"""
         {_SESSION}, lap_id bigint, match_kind string, sample_id bigint, track_temp double, humidity double,
         air_temp double, wind_speed double, wind_direction double, rainfall boolean, pressure double

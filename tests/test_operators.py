@@ -12,6 +12,7 @@ from gridcast.operators.components import connected_components
 from gridcast.operators.effects import subject_effects
 from gridcast.operators.groups import SlicedGroups, WholeGroups, split_by_group_size
 from gridcast.operators.joins import attach
+from gridcast.operators.permutation import borrow_in_circle
 from gridcast.operators.reshape import from_records
 from tests.brute_force import dense_effects
 from tests.compare import assert_same_rows, rows_of
@@ -90,6 +91,15 @@ def test_a_hot_key_is_split_when_its_facts_are_too_large_to_broadcast(spark, con
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("size", [0, 1, 3, 500])
+def test_borrowing_forms_one_circle_through_all_rows(spark, size):
+    lender = dict(rows_of(borrow_in_circle(spark.range(size), ["id"], "id", seed=1)))
+    visited = [0]
+    for _ in range(size):
+        visited.append(lender[visited[-1]])
+    assert len(lender) == size and sorted(visited[1:]) == list(range(size))
+
+
 @pytest.mark.parametrize("max_rows", [1000, 20], ids=["in tasks", "by joins"])
 def test_connected_components(spark, configure, max_rows):
     configure(settings.MAX_GROUP_ROWS, max_rows)

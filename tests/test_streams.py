@@ -6,7 +6,6 @@ import pytest
 
 from gridcast.models.forecast import forecast
 from gridcast.models.registry import ModelBundle
-from gridcast.plans import pace
 from gridcast.plans.pre_qualifying import labelled_features
 from gridcast.queries import ingest_sql, live, live_sql
 from gridcast.sources.inputs import Inputs
@@ -79,5 +78,5 @@ def test_the_live_forecast_equals_a_batch_forecast_by_the_same_model(spark, odd_
     laps, standings = Inputs(spark, odd_dir).tables("raw_laps", "driver_standings")
     model = ModelBundle.load(saved).models[forecasts.FORECASTER]
     table = warehouse.table("pole_forecast")
-    expected = forecast(model, labelled_features(pace.stints(laps), standings, laps)).select(*table.columns)
+    expected = forecast(model, labelled_features(laps, standings)).select(*table.columns)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
