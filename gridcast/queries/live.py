@@ -1,4 +1,7 @@
-"""The tables that streams maintain, once each stream has caught up with its input."""
+"""The tables that streams maintain, once each stream has caught up with its input.
+
+Given the ``output_dir`` of an earlier call, a stream resumes from its checkpoint there and reads only new files.
+"""
 
 from collections.abc import Callable
 
@@ -13,58 +16,69 @@ from gridcast.streaming import forecasts, form, lap_files, laps, standings, weat
 from gridcast.warehouse import Warehouse
 
 
-def stream_lap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lap_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per session, how many laps were landed, each exactly once, and how many of them came late."""
-    return lateness_report(_caught_up(spark, data_dir, laps.land_laps).table("landed_laps").read())
+    warehouse = _caught_up(spark, data_dir, output_dir, laps.land_laps)
+    return lateness_report(warehouse.table("landed_laps").read())
 
 
-def stream_ingest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_laps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lap table as kept current from the live lap and weather feeds."""
-    return _caught_up(spark, data_dir, laps.keep_lap_table).table("raw_laps").read().drop("origin")
+    warehouse = _caught_up(spark, data_dir, output_dir, laps.keep_lap_table)
+    return warehouse.table("raw_laps").read().drop("origin")
 
 
-def stream_lap_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lap_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per session, whether its lap files were loaded as they landed, or withdrawn for a damaged one."""
-    warehouse = _caught_up(spark, data_dir, lap_files.keep_file_laps)
+    warehouse = _caught_up(spark, data_dir, output_dir, lap_files.keep_file_laps)
     return session_summary(warehouse.table("file_verdicts").read(), warehouse.table("file_laps").read())
 
 
-def stream_session_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live timing board of every session: best lap, ideal lap, rank and gap to the leader."""
-    return _caught_up(spark, data_dir, laps.keep_leaderboard).table("leaderboard").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, laps.keep_leaderboard)
+    return warehouse.table("leaderboard").read()
 
 
-def stream_lap_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lap_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every live lap matched with a live weather sample, whichever of the two arrived first."""
-    return _caught_up(spark, data_dir, laps.keep_lap_weather).table("lap_weather").read().drop(*SESSION)
+    warehouse = _caught_up(spark, data_dir, output_dir, laps.keep_lap_weather)
+    return warehouse.table("lap_weather").read().drop(*SESSION)
 
 
-def stream_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live weather of every session in ten-minute windows."""
-    return _caught_up(spark, data_dir, weather.keep_weather_windows).table("weather_windows").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, weather.keep_weather_windows)
+    return warehouse.table("weather_windows").read()
 
 
-def stream_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each championship's latest driver and team table, after all retries and amendments."""
-    return _caught_up(spark, data_dir, standings.keep_current_standings).table("current_standings").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, standings.keep_current_standings)
+    return warehouse.table("current_standings").read()
 
 
-def stream_qualifying_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_qualifying_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every driver's current qualifying form from the live lap feed."""
-    return _caught_up(spark, data_dir, form.keep_current_form).table("current_form").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, form.keep_current_form)
+    return warehouse.table("current_form").read()
 
 
-def stream_pole_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pole_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The forecast qualifying order of each recent weekend, as revised while its laps came in."""
-    return _caught_up(spark, data_dir, forecasts.keep_pole_forecast).table("pole_forecast").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, forecasts.keep_pole_forecast)
+    return warehouse.table("pole_forecast").read()
 
 
-def stream_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each outside model's accuracy per season, after all forecasts and their corrections."""
-    return _caught_up(spark, data_dir, forecasts.keep_season_scorecard).table("season_scorecard").read()
+    warehouse = _caught_up(spark, data_dir, output_dir, forecasts.keep_season_scorecard)
+    return warehouse.table("season_scorecard").read()
 
 
-def _caught_up(spark: SparkSession, data_dir: str, stream: Callable[[Inputs, Warehouse], StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+def _caught_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stream: Callable[[Inputs, Warehouse], StreamingQuery]
+) -> Warehouse:
+    warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.temporary(spark)
     stream(Inputs(spark, data_dir), warehouse).awaitTermination()
     return warehouse

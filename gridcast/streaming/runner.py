@@ -28,13 +28,13 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .trigger(**trigger)
-        .foreachBatch(partial(merge_batch, state.spark, merge))
+        .foreachBatch(partial(_merge_batch, state.spark, merge))
         .option("checkpointLocation", f"{state.folder}/checkpoint")
         .start()
     )
 
 
-def merge_batch(spark: SparkSession, merge: Merge, batch: DataFrame, batch_id: int) -> None:
+def _merge_batch(spark: SparkSession, merge: Merge, batch: DataFrame, batch_id: int) -> None:
     """Compute a batch once, and hand it over as a table of the application's own session, which plans adaptively."""
     with scratch.scope(spark):
         folder = scratch.new_folder(spark, "batch")

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,6 +7,8 @@ from gridcast import session, settings
 from gridcast.warehouse import Warehouse
 from tests import odd_tables
 
+_OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -65,3 +68,21 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Checks all selected cases of a parametrised test at once, and gives each case its own outcome.
+
+    On small tables a query mostly waits for Spark to plan it, so several at a time take little longer than one.
+    """
+
+    def run(check):
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

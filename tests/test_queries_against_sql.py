@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns and rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from gridcast import settings
@@ -19,9 +21,6 @@ from tests.compare import assert_matches_sql
 _MODULES = (ingest_sql, quality_sql, pace_sql, history_sql, features_sql, models_sql, scoring_sql, insights_sql)
 STATEMENTS = {name: getattr(sql, name.upper()) for name in QUERIES for sql in _MODULES if hasattr(sql, name.upper())}
 
-# These only chain jobs whose plans are each checked on the odd tables by another query.
-_CHAINS = ("append_new_sessions", "reload_season", "resume_lap_ingest", "feeds_to_features", "refresh_feature_table")
-
 # Between them, these use every plan that treats crowded groups differently.
 _SIZE_AWARE = (
     "ingest_laps",
@@ -37,17 +36,21 @@ _SIZE_AWARE = (
 )
 
 
+def check(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_given_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_on_the_given_tables(spark, data_dir, side_by_side, name):
+    side_by_side(partial(check, spark, data_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in (*_CHAINS, *_SIZE_AWARE)])
-def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in _SIZE_AWARE])
+def test_on_odd_tables(spark, odd_dir, side_by_side, name):
+    side_by_side(partial(check, spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", _SIZE_AWARE)
-def test_on_odd_tables_with_small_and_crowded_groups(spark, odd_dir, configure, name):
+def test_on_odd_tables_with_small_and_crowded_groups(spark, odd_dir, configure, side_by_side, name):
     configure(settings.MAX_GROUP_ROWS, 45)
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+    side_by_side(partial(check, spark, odd_dir))

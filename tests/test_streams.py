@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batch sizes and the restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from gridcast.models.registry import ModelBundle
 from gridcast.plans.pre_qualifying import labelled_features
 from gridcast.queries import ingest_sql, live, live_sql
 from gridcast.sources.inputs import Inputs
-from gridcast.streaming import forecasts, runner
+from gridcast.streaming import forecasts
 from gridcast.warehouse import Warehouse
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -29,49 +30,44 @@ CASES = [
 each_stream = pytest.mark.parametrize(("query", "feeds", "sql"), CASES, ids=[case[0].__name__ for case in CASES])
 
 
-@pytest.fixture
-def rough_delivery(spark, odd_rows, tmp_path, monkeypatch):
-    """Deliver shuffled feeds in two parts. The stream dies after merging the second but before committing it."""
-    folder, merge_batch = tmp_path / "inputs", runner.merge_batch
+def deliver_roughly(tables, feeds, folder, catch_up, is_history=lambda row: False):
+    """Deliver shuffled feeds in two parts, as if the stream died after merging the second but before committing it."""
+    early, late = dict(tables), {}
+    for name in feeds:
+        streamed = [row for row in tables[name] if not is_history(row)]
+        early[name], late[name] = [*filter(is_history, tables[name]), *streamed[::2]], streamed[1::2]
 
-    def merge_and_die(*arguments):
-        merge_batch(*arguments)
-        raise InterruptedError("died before the commit")
-
-    def deliver(feeds, catch_up, is_history=lambda row: False):
-        early, late = dict(odd_rows), {}
-        for name in feeds:
-            streamed = [row for row in odd_rows[name] if not is_history(row)]
-            early[name], late[name] = [*filter(is_history, odd_rows[name]), *streamed[::2]], streamed[1::2]
-        odd_tables.write(folder, early)
-        catch_up(str(folder))
-        odd_tables.write(folder, late, part=1)
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="died before the commit"):
-            patch.setattr(runner, "merge_batch", merge_and_die)
-            catch_up(str(folder))
-        return catch_up(str(folder))
-
-    return deliver
+    inputs, output = str(folder / "inputs"), str(folder / "warehouse")
+    for part, delivery in enumerate((early, late)):
+        odd_tables.write(inputs, delivery, part)
+        catch_up(inputs, output)
+    (commits,) = Path(output).glob("state/*/checkpoint/commits")
+    (commits / "1").unlink()
+    (commits / ".1.crc").unlink(missing_ok=True)
+    return catch_up(inputs, output)
 
 
 @each_stream
-def test_on_the_given_tables(spark, data_dir, query, feeds, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_on_the_given_tables(spark, data_dir, side_by_side, query, feeds, sql):
+    side_by_side(lambda query, feeds, sql: assert_matches_sql(query(spark, data_dir), data_dir, sql))
 
 
 @each_stream
 def test_after_late_rows_restarts_and_a_repeated_batch(
-    spark, odd_dir, warehouse, rough_delivery, monkeypatch, query, feeds, sql
+    spark, odd_rows, odd_dir, tmp_path, side_by_side, query, feeds, sql
 ):
-    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
-    assert_matches_sql(rough_delivery(feeds, lambda folder: query(spark, folder)), odd_dir, sql)
+    def check(query, feeds, sql):
+        result = deliver_roughly(odd_rows, feeds, tmp_path / query.__name__, partial(query, spark))
+        assert_matches_sql(result, odd_dir, sql)
+
+    side_by_side(check)
 
 
-def test_the_live_forecast_equals_a_batch_forecast_by_the_same_model(spark, odd_dir, warehouse, rough_delivery):
-    def catch_up(folder):
-        forecasts.keep_pole_forecast(Inputs(spark, folder), warehouse, trees=10).awaitTermination()
+def test_the_live_forecast_equals_a_batch_forecast_by_the_same_model(spark, odd_rows, odd_dir, tmp_path, warehouse):
+    def catch_up(inputs, output):
+        forecasts.keep_pole_forecast(Inputs(spark, inputs), Warehouse(spark, output), trees=10).awaitTermination()
 
-    rough_delivery(["raw_laps"], catch_up, is_history=lambda lap: lap["season"] < 2025)
+    deliver_roughly(odd_rows, ["raw_laps"], tmp_path, catch_up, is_history=lambda lap: lap["season"] < 2025)
     saved = warehouse.models(forecasts.FORECASTER)
     assert len(list(Path(saved.folder).iterdir())) == 1
 
