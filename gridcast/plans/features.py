@@ -83,14 +83,14 @@ def dropped_feature_rows(laps: DataFrame) -> DataFrame:
 def _lap_features(laps: DataFrame) -> DataFrame:
     """Every feature that the laps alone determine."""
     rows = pace.over_stints(pace.stints(laps), _weekend_rows, laps)
-    return _with_history(attach(rows, weekends.weekend_rounds(laps), WEEKEND))
+    return _with_history(attach(rows, weekends.weekend_facts(laps), WEEKEND))
 
 
 def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
-    entries = pace.session_metrics(weekends.with_conditions(stints, groups), groups)
+    entries = pace.session_metrics(stints, groups)
     return entries.groupBy(*FEATURE_KEY).agg(
         *widen(pace.SESSION_METRICS, "session_type", SESSION_TYPES),
-        *(F.max(name).alias(name) for name in (*weekends.FLAGS, "avg_pre_quali_temp", "top_speed")),
+        F.max("top_speed").alias("top_speed"),
         F.max(F.col("session_type") == QUALIFYING).alias("qualified"),
     )
 

@@ -65,7 +65,8 @@ def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
         "upcoming": F.min(~is_qualifying),
         "first_round": F.min("round_number"),
     }
-    weather = {"rain_flag": F.max(flag(early & F.col("rainfall"))), **weekends.temperature_aggregates("early", early)}
+    total, laps = weekends.temperature_sums(early)
+    weather = {"rain_flag": F.max(flag(early & F.col("rainfall"))), "early_temp_total": total, "early_temp_laps": laps}
     rows = groups.spread(stints, WEEKEND, calendar)
     rows = rows.withColumn("early_session", F.when(_is_early(), F.col("session_type")))
     rows = groups.spread(rows, WEEKEND, weather)
@@ -74,7 +75,7 @@ def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
         *widen(_METRICS, "early_session", _EARLY_SESSION_TYPES),
         *(F.max(name).alias(name) for name in ("is_sprint", "upcoming", "rain_flag")),
         F.max("first_round").alias("round_number"),
-        F.max(weekends.mean_temperature("early")).alias("avg_track_temp"),
+        F.max(F.try_divide("early_temp_total", "early_temp_laps")).alias("avg_track_temp"),
         F.max(F.when(early, F.col("top_speed"))).alias("max_speed_st"),
         F.max(early).alias("ran_early"),
         F.max(is_qualifying).alias("qualified"),

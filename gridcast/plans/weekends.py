@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import flag, nan_to_null, one_hot
-from gridcast.operators.groups import Groups
 from gridcast.operators.history import gapless_ordinal
 from gridcast.operators.joins import attach
 from gridcast.racing import FIRST_EARLY_SPRINT_SEASON, SEASON, SESSION, SPRINT_SESSIONS, TRACK_TYPES, WEEKEND
@@ -32,13 +31,9 @@ def flag_aggregates() -> dict[str, Column]:
     }
 
 
-def temperature_aggregates(label: str, sessions: Column) -> dict[str, Column]:
-    """The two sums behind the mean track temperature of some sessions; see :func:`mean_temperature`."""
-    return {f"_{label}_{part}": F.sum(F.when(sessions, F.col(part))) for part in ("temp_total", "temp_laps")}
-
-
-def mean_temperature(label: str) -> Column:
-    return F.try_divide(f"_{label}_temp_total", f"_{label}_temp_laps")
+def temperature_sums(sessions: Column) -> tuple[Column, Column]:
+    """Aggregates of :func:`weather_totals` over some sessions. Their ratio is the mean track temperature per lap."""
+    return F.sum(F.when(sessions, F.col("temp_total"))), F.sum(F.when(sessions, F.col("temp_laps")))
 
 
 def weekend_flags(laps: DataFrame) -> DataFrame:
@@ -46,27 +41,44 @@ def weekend_flags(laps: DataFrame) -> DataFrame:
     return laps.groupBy(*WEEKEND).agg(*(column.alias(name) for name, column in flag_aggregates().items()))
 
 
-def weekend_conditions(laps: DataFrame) -> DataFrame:
-    """One row per weekend: format, rain, and track temperature in the last session before qualifying."""
-    sessions = laps.groupBy(*SESSION).agg(*weather_totals())
-    totals = sessions.groupBy(*WEEKEND).agg(*(column.alias(name) for name, column in _condition_aggregates().items()))
-    return _conditions_from(totals)
+def weekend_facts(laps: DataFrame) -> DataFrame:
+    """:func:`weekend_rounds` and :func:`weekend_conditions` together, from one pass over the laps."""
+    flags = flag_aggregates()
+    session_before_qualifying = (
+        F.when(flags["is_sprint"].over(Window.partitionBy(*WEEKEND)) == 0, "FP3")
+        .when(F.col("season") < FIRST_EARLY_SPRINT_SEASON, "FP1")
+        .otherwise("SQ")
+    )
+    temperature_then = F.try_divide(*temperature_sums(F.col("session_type") == F.col("pre_quali_session")))
+    temperature_overall = F.try_divide(*temperature_sums(F.lit(True)))
+    return (
+        laps.groupBy(*SESSION, "round_number")
+        .agg(*weather_totals())
+        .withColumn("clean_round", gapless_ordinal(SEASON, "round_number"))
+        .withColumn("pre_quali_session", session_before_qualifying)
+        .groupBy(*WEEKEND, "pre_quali_session")
+        .agg(
+            *_lowest_round(),
+            *(aggregate.alias(name) for name, aggregate in flags.items()),
+            F.coalesce(temperature_then, temperature_overall).alias("avg_pre_quali_temp"),
+            temperature_then.isNull().alias("used_fallback"),
+        )
+    )
 
 
-def with_conditions(stints: DataFrame, groups: Groups) -> DataFrame:
-    """Add the columns of :func:`weekend_conditions` to every stint."""
-    return _conditions_from(groups.spread(stints, WEEKEND, _condition_aggregates()))
+def weekend_conditions(laps: DataFrame) -> DataFrame:
+    """One row per weekend: format, rain, and track temperature in the last session before qualifying.
+
+    If that session has no reading, the temperature is the mean over the whole weekend.
+    """
+    return weekend_facts(laps).select(*WEEKEND, *FLAGS, "pre_quali_session", "avg_pre_quali_temp", "used_fallback")
 
 
 def weekend_rounds(laps: DataFrame) -> DataFrame:
     """Each weekend's ``round_number``, and as ``clean_round`` its place among the rounds that have laps."""
-    return (
-        laps.select(*WEEKEND, "round_number")
-        .distinct()
-        .withColumn("clean_round", gapless_ordinal(SEASON, "round_number"))
-        .groupBy(*WEEKEND)
-        .agg(F.min("round_number").alias("round_number"), F.min("clean_round").alias("clean_round"))
-    )
+    rounds = laps.select(*WEEKEND, "round_number").distinct()
+    numbered = rounds.withColumn("clean_round", gapless_ordinal(SEASON, "round_number"))
+    return numbered.groupBy(*WEEKEND).agg(*_lowest_round())
 
 
 def weekend_calendar(laps: DataFrame) -> DataFrame:
@@ -90,29 +102,6 @@ def track_type_flags(laps: DataFrame, track_types: DataFrame) -> DataFrame:
     return with_track_flags(laps.select(*WEEKEND).distinct(), track_types)
 
 
-def _session_before_qualifying(is_sprint: Column) -> Column:
-    return F.when(~is_sprint, "FP3").when(F.col("season") < FIRST_EARLY_SPRINT_SEASON, "FP1").otherwise("SQ")
-
-
-def _condition_aggregates() -> dict[str, Column]:
-    # The format is only known after aggregating, so the temperature is summed for both formats in the same pass.
-    session_type = F.col("session_type")
-    return {
-        **flag_aggregates(),
-        **temperature_aggregates("sprint", session_type == _session_before_qualifying(F.lit(True))),
-        **temperature_aggregates("normal", session_type == _session_before_qualifying(F.lit(False))),
-        **temperature_aggregates("weekend", F.lit(True)),
-    }
-
-
-def _conditions_from(totals: DataFrame) -> DataFrame:
-    is_sprint = F.col("is_sprint") == 1
-    before_qualifying = F.when(is_sprint, mean_temperature("sprint")).otherwise(mean_temperature("normal"))
-    conditions = totals.withColumns(
-        {
-            "pre_quali_session": _session_before_qualifying(is_sprint),
-            "avg_pre_quali_temp": F.coalesce(before_qualifying, mean_temperature("weekend")),
-            "used_fallback": before_qualifying.isNull(),
-        }
-    )
-    return conditions.drop(*(name for name in totals.columns if name.startswith("_")))
+def _lowest_round() -> list[Column]:
+    """A weekend whose laps disagree about the round takes the lowest."""
+    return [F.min(name).alias(name) for name in ("round_number", "clean_round")]
