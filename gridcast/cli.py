@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast import session
+from gridcast.functions.text import fixed_point
 from gridcast.jobs import end_to_end, features, lap_files, laps, modelling, reports, standings
 from gridcast.models import backtests, importance
 from gridcast.models.ensembles import TREES, standard_ensembles
@@ -88,18 +89,19 @@ def train(warehouse: Warehouse, holdout: int, trees: int) -> None:
     """Fit and save the four models from the warehouse's features, and show what each leans on."""
     bundle = modelling.train_models(warehouse.table("features").read(), warehouse, standard_ensembles(trees), holdout)
     leading = importance.top_features(importance.gain_importances(warehouse.spark, bundle.models))
-    leading.orderBy("model_name", "place").show(leading.count(), truncate=False)
+    shown = leading.withColumn("importance", fixed_point("importance", 4)).orderBy("model_name", "place")
+    shown.show(shown.count(), truncate=False)
 
 
 def score(warehouse: Warehouse, holdout: int) -> None:
     """Score the warehouse's features with the saved models, and write their picks and reports."""
     modelling.score_features(warehouse.table("features").read(), warehouse, holdout)
     modelling.pick_poles(warehouse, holdout)
-    _publish_reports(modelling.judged_predictions(warehouse, holdout), warehouse)
+    _publish_reports(modelling.settled_predictions(warehouse, holdout), warehouse)
 
 
-def judge_forecasts(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Write the scorecard and the pole report for the forecasts that outside models delivered."""
+def evaluate_forecasts(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Write the scorecard, pole report and hit matrix for the forecasts that outside models delivered."""
     _publish_reports(scoring.delivered_predictions(*inputs.tables("model_scores", "raw_laps")), warehouse)
 
 
@@ -145,7 +147,7 @@ COMMANDS: dict[str, Command] = {
     "backtest": backtest,
     "train": train,
     "score": score,
-    "judge-forecasts": judge_forecasts,
+    "evaluate-forecasts": evaluate_forecasts,
     "stream": stream,
     "compact": compact,
     "query": query,
@@ -177,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    """The first sentence of a function's documentation."""
+    return inspect.getdoc(function).splitlines()[0].split(". ")[0].rstrip(".")
 
 
 def _show_reasons(report: DataFrame) -> None:
@@ -185,7 +188,10 @@ def _show_reasons(report: DataFrame) -> None:
 
 
 def _publish_reports(predictions: DataFrame, warehouse: Warehouse) -> None:
+    predictions = materialize(predictions, "predictions")
     scorecard = reports.publish_scorecard(predictions, warehouse)
-    reports.publish_pole_report(predictions, warehouse)
-    print(*(row.line for row in reports.scorecard_lines(scorecard).toLocalIterator()), sep="\n")
-    print(f"The pole report is in {warehouse.reports('poles').latest()}")
+    models = sorted(row.model_name for row in scorecard.select("model_name").collect())
+    reports.publish_hit_matrix(reports.publish_pole_report(predictions, warehouse), models, warehouse)
+    print(*(row.line for row in reports.scorecard_lines(scorecard).collect()), sep="\n")
+    for name in ("scorecard", "poles", "hits"):
+        print(f"Wrote {warehouse.reports(name).latest()}")

@@ -38,12 +38,12 @@ def score_features(features: DataFrame, warehouse: Warehouse, first_season: int
     warehouse.table("predictions").replace(predict(bundle, features, first_season))
 
 
-def judged_predictions(warehouse: Warehouse, season: int = DEFAULT_HOLDOUT) -> DataFrame:
+def settled_predictions(warehouse: Warehouse, season: int = DEFAULT_HOLDOUT) -> DataFrame:
     """The stored predictions of one season whose true rank is known."""
     return warehouse.table("predictions").read().where((F.col("season") == season) & F.isnotnull("true_rank"))
 
 
 def pick_poles(warehouse: Warehouse, season: int = DEFAULT_HOLDOUT) -> None:
     """Replace ``pole_picks`` with each model's pick for every weekend of the season whose result is known."""
-    picks = scoring.weekend_results(judged_predictions(warehouse, season))
+    picks = scoring.weekend_results(settled_predictions(warehouse, season))
     warehouse.table("pole_picks").replace(picks.withColumnRenamed("scores", "candidates"))

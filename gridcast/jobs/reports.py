@@ -1,5 +1,7 @@
 """Text reports for people. Spark formats, sorts and writes the lines, so a report may be of any length."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ def publish_pole_report(predictions: DataFrame, warehouse: Warehouse) -> DataFra
     return report
 
 
+def publish_hit_matrix(report: DataFrame, models: Sequence[str], warehouse: Warehouse) -> None:
+    """Write a new version of the ``hits`` report: the pole report as a weekend-by-model CSV, ready for a heat map."""
+    with warehouse.reports("hits").new() as folder:
+        scoring.hit_matrix(report, models).orderBy(*WEEKEND).write.csv(folder, header=True, escape='"')
+
+
 def scorecard_lines(scorecard: DataFrame) -> DataFrame:
     """A heading, then one line per model in order of place."""
     heading = _SCORECARD_LAYOUT % ("Place", "Model", *(title for _, title, _ in _SCORECARD_FIGURES))

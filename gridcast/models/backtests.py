@@ -1,4 +1,4 @@
-"""Chronological backtests: models are always fitted on seasons before the one they are judged on."""
+"""Chronological backtests: models are always fitted on seasons before the one they are evaluated on."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial

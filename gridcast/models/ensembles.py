@@ -112,7 +112,7 @@ class TrainingSet:
 
 
 def predict_all(models: Mapping[str, RankModel], rows: DataFrame) -> DataFrame:
-    """Every model's predictions for the rows, in the shape that :mod:`gridcast.plans.scoring` judges."""
+    """Every model's predictions for the rows, in the shape that :mod:`gridcast.plans.scoring` evaluates."""
     return union_all(
         model.predict(rows).select(
             F.lit(name).alias("model_name"), *FEATURE_KEY, F.col("target").alias("true_rank"), "prediction"

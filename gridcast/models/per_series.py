@@ -80,7 +80,7 @@ def _predict_in_task(rows: pd.DataFrame, trees: int, depth: int, seed: int) -> p
     weights = np.zeros((trees, len(rows)))
     weights[:, is_train] = np.random.default_rng(seed).multinomial(size, np.full(size, 1 / size), trees)
     bins = [_bin(column, column[is_train]) for column in features.T]
-    prediction = _grow_forest(bins, rows["target"].to_numpy(), weights, depth)
+    prediction = grow_forest(bins, rows["target"].to_numpy(), weights, depth)
     return rows[_RESULT].assign(prediction=prediction)[~is_train]
 
 
@@ -88,7 +88,7 @@ def _bin(values: np.ndarray, training_values: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.unique(np.quantile(training_values, np.arange(1, _BINS) / _BINS)), values)
 
 
-def _grow_forest(bins: list[np.ndarray], target: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+def grow_forest(bins: list[np.ndarray], target: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
     """Grow one tree per row of ``weights``, all a level at a time, and return each row's mean leaf value."""
     trees, rows = weights.shape
     weight, weighted_target = weights.ravel(), (weights * target).ravel()

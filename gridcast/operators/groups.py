@@ -108,10 +108,10 @@ class SlicedGroups(Groups):
         return attach(rows, materialize(totals, "totals"), keys)
 
     def row_number(self, rows, keys, order, name):
-        sliced, piece = self._slice(rows, keys, order), [*keys, _SLICE]
+        sliced, piece = _slice(rows, keys, order), [*keys, _SLICE]
         earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = sliced.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier_slices).alias("_offset"))
-        numbered = attach(self._within_slice.row_number(sliced, piece, order, name), offsets, piece)
+        numbered = attach(self._within_slice.row_number(_task_per_slice(sliced), piece, order, name), offsets, piece)
         return numbered.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop(_SLICE, "_offset")
 
     def dense_rank(self, rows, keys, value, name):
@@ -120,7 +120,7 @@ class SlicedGroups(Groups):
         return attach(rows, materialize(ranks, "ranks"), [*keys, value])
 
     def neighbours(self, rows, keys, order, value):
-        sliced, piece = self._slice(rows, keys, order), [*keys, _SLICE]
+        sliced, piece = _slice(rows, keys, order), [*keys, _SLICE]
         position = F.when(F.isnotnull(value), F.struct(*order))
         slices = Window.partitionBy(*keys).orderBy(_SLICE)
         beyond = (
@@ -134,17 +134,11 @@ class SlicedGroups(Groups):
         )
         previous, following = f"previous_{value}", f"next_{value}"
         return (
-            attach(self._within_slice.neighbours(sliced, piece, order, value), beyond, piece)
+            attach(self._within_slice.neighbours(_task_per_slice(sliced), piece, order, value), beyond, piece)
             .withColumns({previous: F.coalesce(previous, "_before"), following: F.coalesce(following, "_after")})
             .drop(_SLICE, "_before", "_after")
         )
 
-    @staticmethod
-    def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        # Range boundaries are sampled, so the slices are written out before anything relies on them twice.
-        in_ranges = rows.repartitionByRange(*keys, *order)
-        return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-
 
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], *, sized_by: DataFrame | None = None, max_rows: int | None = None
@@ -196,6 +190,17 @@ def first_rows(
     return leading.withColumnRenamed("_place", name) if name else leading.drop("_place")
 
 
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the slice of each row. Range boundaries are sampled, so the rows are written before they are read twice."""
+    in_ranges = rows.repartitionByRange(settings.compute_tasks(rows.sparkSession), *keys, *order)
+    return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """The rows of one group compress so well that adaptive execution would merge its slices again."""
+    return sliced.repartitionById(settings.compute_tasks(sliced.sparkSession), _SLICE)
+
+
 def _occurs_in(groups: Sequence[Row], key: str) -> Column:
     """A plain filter on one key, which lets a scan skip the files that hold none of the groups."""
     return F.col(key).isin(list({group[key] for group in groups})) | F.isnull(key)

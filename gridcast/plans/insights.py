@@ -1,6 +1,6 @@
 """Summaries of the stored laps for analysts: seasons, practice against qualifying, tyres and coverage."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.statistics import correlation, quantiles
@@ -86,7 +86,7 @@ def tyre_pace(laps: DataFrame, track_types: DataFrame) -> DataFrame:
         .where(F.isnotnull("compound") & (count > 0))
     )
 
-    def per_lap(value):
+    def per_lap(value: Column) -> Column:
         return F.sum(value * count) / F.sum(count)
 
     run_loss, run_age = F.greatest(F.col("mean_time") - F.col("best_lap"), F.lit(0.0)), F.col("mean_age")
@@ -116,12 +116,12 @@ def lap_time_quantiles(laps: DataFrame) -> DataFrame:
 def approx_participation(laps: DataFrame, track_types: DataFrame) -> DataFrame:
     """Laps, and estimated distinct drivers and entries, per season and track class, with subtotals.
 
-    The subtotals merge the sketches of the finest level, so the laps are aggregated once.
+    Only sketches of a fixed size are shuffled, and the subtotals merge those of the finest level.
     """
     identities = {"drivers": DRIVER, "entries": ENTRY}
-    entries = weekends.with_track_label(laps.groupBy(*ENTRY).count(), track_types)
-    sketches = entries.groupBy("season", "track_type").agg(
-        F.sum("count").alias("laps"),
+    labelled = weekends.with_track_label(laps, track_types)
+    sketches = labelled.groupBy("season", "track_type").agg(
+        F.count("*").alias("laps"),
         *(
             F.hll_sketch_agg(F.when(F.isnotnull("driver"), F.xxhash64(*key)), _SKETCH_BITS).alias(name)
             for name, key in identities.items()

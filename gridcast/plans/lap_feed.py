@@ -75,7 +75,7 @@ def storable_laps(
     """The quick laps of every sound, scheduled session, in the columns of the stored lap table plus ``lap_id``.
 
     Laps, samples and the calendar's own row for the session are stacked rather than joined. One shuffle by
-    session then serves for removing copies, matching weather, finding the best lap and judging the session.
+    session then serves for removing copies, matching weather, finding the best lap and vetting the session.
     """
 
     def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
@@ -107,8 +107,8 @@ def skipped_sessions(
     facts = (aggregate.alias(name) for name, aggregate in _lap_facts().items())
     delivered = _requested(laps, seasons).groupBy(*SESSION).agg(*facts)
     sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count("*").alias("samples"))
-    judged = _judge(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
-    return judged.where(F.col("status") != LOADED).select(*SESSION, "round_number", "status")
+    sessions = _with_status(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
+    return sessions.where(F.col("status") != LOADED).select(*SESSION, "round_number", "status")
 
 
 def session_load_report(
@@ -127,8 +127,9 @@ def session_load_report(
 
     timing = _requested(laps, seasons).select(*SESSION, "lap_id", "lap_time_ms", "fresh_tyre")
     sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count_distinct("sample_id").alias("samples"))
-    judged = _judge(scheduled_sessions(schedule, seasons), by_group_size(timing, SESSION, plan), sampled, percent)
-    return judged.fillna({"quick_laps": 0}).select(*SESSION, "round_number", "laps", "quick_laps", "samples", "status")
+    delivered = by_group_size(timing, SESSION, plan)
+    sessions = _with_status(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
+    return sessions.fillna(0, "quick_laps").select(*SESSION, "round_number", "laps", "quick_laps", "samples", "status")
 
 
 def leaderboard(laps: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def _stack(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return _TIMELINE.stack(laps, without_nan(weather.select(*SESSION, "sample_id", "sample_time", *WEATHER_READINGS)))
 
 
-def _judge(sessions: DataFrame, lap_facts: DataFrame, sample_counts: DataFrame, percent: int) -> DataFrame:
+def _with_status(sessions: DataFrame, lap_facts: DataFrame, sample_counts: DataFrame, percent: int) -> DataFrame:
     known = attach(attach(sessions, lap_facts, SESSION), sample_counts, SESSION)
     return known.fillna(0, ["laps", "samples"]).withColumn("status", _session_status(percent))
 

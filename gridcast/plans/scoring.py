@@ -1,4 +1,4 @@
-"""Judging forecasts against what happened in qualifying.
+"""Evaluating forecasts against what happened in qualifying.
 
 Everything here takes *predictions*: rows of ``model_name``, weekend, ``driver``, ``prediction`` and
 ``true_rank``. They may come from our own models, which add ``team_name``, or from outside ones.
@@ -36,7 +36,7 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def with_true_rank(latest: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The latest scores that can be judged: those with a prediction, for a driver who set a qualifying time."""
+    """The latest scores that can be evaluated: those with a prediction, for a driver who set a qualifying time."""
     return latest.where(F.isnotnull("prediction")).drop("score_id").join(ranks, list(DRIVER_WEEKEND))
 
 
@@ -126,10 +126,10 @@ def pole_report(predictions: DataFrame) -> DataFrame:
     )
 
 
-def hit_matrix(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The pole report with one row per weekend, and a hit and a label column per listed model."""
-    report = pole_report(predictions).withColumnRenamed("pick_label", "label")
-    return report.groupBy(*WEEKEND).agg(*widen(("hit", "label"), "model_name", models))
+def hit_matrix(report: DataFrame, models: Sequence[str]) -> DataFrame:
+    """A :func:`pole_report` as one row per weekend, with a hit and a label column for each listed model."""
+    labelled = report.withColumnRenamed("pick_label", "label")
+    return labelled.groupBy(*WEEKEND).agg(*widen(("hit", "label"), "model_name", models))
 
 
 def with_predicted_rank(rows: DataFrame, grid: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The delivered forecasts of outside models, judged against the stored qualifying laps."""
+"""The delivered forecasts of outside models, evaluated against the stored qualifying laps."""
 
 from collections.abc import Sequence
 
@@ -25,7 +25,7 @@ def pole_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pole_hit_matrix(spark: SparkSession, data_dir: str, models: Sequence[str] = OUTSIDE_MODELS) -> DataFrame:
     """Hits and the picks' real positions as a weekend-by-model matrix."""
-    return scoring.hit_matrix(_predictions(spark, data_dir), models)
+    return scoring.hit_matrix(scoring.pole_report(_predictions(spark, data_dir)), models)
 
 
 def predicted_order(spark: SparkSession, data_dir: str) -> DataFrame:

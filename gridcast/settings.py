@@ -7,8 +7,11 @@ TABLE_SHARDS = "spark.gridcast.tableShards"
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most input rows of one group (a session, a weekend, a series) that are left to a single task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+    """The most input rows of one group (a session, a weekend, a series) that are left to a single task.
+
+    The default is about as many laps as an ordinary shuffle partition holds.
+    """
+    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
 def table_shards(spark: SparkSession) -> int:

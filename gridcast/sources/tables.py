@@ -16,6 +16,11 @@ SHARD = "shard"
 _SHARD_COUNT_MARKER = "_shards-"
 
 
+def units_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some rows. They are written out, so that a join to a large table knows how few they are."""
+    return materialize(rows.select(*keys).distinct(), "units")
+
+
 class StoredTable:
     """A plain Parquet folder, partitioned by season and by a hash of the series, that any reader can open.
 
@@ -81,13 +86,14 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace every unit that has a new row as a whole, keep all others, and return the replaced units."""
         rows = materialize(rows, "incoming")
-        units = materialize(rows.select(*keys).distinct(), "units")
+        units = units_of(rows, keys)
         self.replace_units(rows, keys, units, repack=False)
         return units
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace every unit that has a new row by ``combine`` of its stored and new rows, and return the result."""
-        units = rows.select(*keys).distinct()
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], units: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the units of ``rows`` by ``combine`` of their stored and their new rows, and return the result."""
         stored_and_new = self.read_units(units, keys).unionByName(rows, allowMissingColumns=True)
         combined = materialize(combine(stored_and_new), "merged")
         self.replace_units(combined, keys, units)

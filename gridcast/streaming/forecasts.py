@@ -1,4 +1,4 @@
-"""Streams that make forecasts, and that judge the forecasts of others."""
+"""Streams that make forecasts, and that evaluate the forecasts of others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from gridcast.plans.pre_qualifying import driver_weekends, from_driver_weekends
 from gridcast.racing import DEFAULT_HOLDOUT, SERIES, WEEKEND
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def keep_pole_forecast(
     forecaster = ModelBundle.load(saved).models[FORECASTER]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        weekends, series = batch.select(*WEEKEND).distinct(), batch.select(*SERIES).distinct()
+        weekends = units_of(batch, WEEKEND)
+        series = weekends.select(*SERIES).distinct()
         # Stored laps have no identifier and equal ones all count, so a repeated batch is known by its number.
         stints.append_missing(pace.stints(batch).withColumn("batch_id", F.lit(batch_id)), [*pace.STINT, "batch_id"])
         weekend_rows.replace_units(driver_weekends(stints.read_units(weekends, WEEKEND)), WEEKEND, weekends)
@@ -68,7 +70,7 @@ def keep_pole_forecast(
 def keep_season_scorecard(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each outside model's accuracy per season in ``season_scorecard`` as forecasts and corrections arrive.
 
-    Only the touched weekends are judged again; a season's figures are summed from one stored row per model and
+    Only the touched weekends are evaluated again; a season's figures are summed from one stored row per model and
     weekend. The true ranks are worked out when the stream starts.
     """
     state = warehouse.private("season_scorecard")
@@ -76,8 +78,9 @@ def keep_season_scorecard(inputs: Inputs, warehouse: Warehouse, every: str | Non
     ranks.replace(scoring.true_ranks(inputs.table("raw_laps")))
 
     def merge(batch: DataFrame, _: int) -> None:
-        weekends, seasons = batch.select(*WEEKEND).distinct(), batch.select("season").distinct()
-        latest = scores.merge(batch, WEEKEND, scoring.latest_scores)
+        weekends = units_of(batch, WEEKEND)
+        seasons = weekends.select("season").distinct()
+        latest = scores.merge(batch, WEEKEND, weekends, scoring.latest_scores)
         predictions = scoring.with_true_rank(latest, ranks.read_units(weekends, WEEKEND))
         results.replace_units(scoring.weekend_results(predictions), WEEKEND, weekends)
         accuracy = scoring.accuracy(results.read_units(seasons, ["season"]), ["model_name", "season"])

@@ -9,6 +9,7 @@ from gridcast.operators.joins import attach
 from gridcast.plans import form, lap_feed, pace
 from gridcast.racing import DRIVER, DRIVER_WEEKEND, WEEKEND
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -24,7 +25,8 @@ def keep_current_form(inputs: Inputs, warehouse: Warehouse, every: str | None =
     def merge(batch: DataFrame, _: int) -> None:
         bests = batch.groupBy(*DRIVER_WEEKEND).agg(F.min("lap_time_ms").alias("best_lap_ms"))
         scheduled = attach(bests, lap_feed.scheduled_weekends(inputs.table("event_schedule")), WEEKEND, "inner")
-        drivers = ranks.merge(scheduled, WEEKEND, _rank_weekends).select(*DRIVER).distinct()
+        reranked = ranks.merge(scheduled, WEEKEND, units_of(batch, WEEKEND), _rank_weekends)
+        drivers = units_of(reranked, DRIVER)
         current = form.current_form(ranks.read_units(drivers, DRIVER))
         warehouse.table("current_form").replace_units(current, DRIVER, drivers)
 

@@ -9,6 +9,7 @@ from gridcast.operators.joins import lacking_key
 from gridcast.plans import lap_files
 from gridcast.plans.lap_files import FILE_SESSION
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def keep_file_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = Non
 
     def merge(lines: DataFrame, _: int) -> None:
         verdicts.append_missing(lap_files.file_verdicts(lines), ["file_id"])
-        sessions = lines.select(*FILE_SESSION).distinct()
+        sessions = units_of(lines, FILE_SESSION)
         files = verdicts.read_units(sessions, FILE_SESSION)
 
         def update_laps() -> None:

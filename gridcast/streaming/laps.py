@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.concurrency import together
 from gridcast.jobs.laps import as_table_rows
+from gridcast.operators.joins import lacking_key
 from gridcast.plans import lap_feed
 from gridcast.racing import DEFAULT_SEASONS, SESSION
 from gridcast.sources.inputs import Inputs
-from gridcast.sources.tables import StoredTable
+from gridcast.sources.tables import StoredTable, units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -20,8 +21,11 @@ from gridcast.warehouse import Warehouse
 def land_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Store every lap exactly once in ``landed_laps``, however late it or its copies come."""
     landed = warehouse.table("landed_laps")
-    state = warehouse.private("land_laps")
-    return start(inputs.stream("lap_feed"), state, lambda batch, _: _land(batch, landed, "lap_id"), every)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        _land_once(batch, units_of(batch, SESSION), landed)
+
+    return start(inputs.stream("lap_feed"), warehouse.private("landed_laps"), merge, every)
 
 
 def keep_leaderboard(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,8 +34,8 @@ def keep_leaderboard(inputs: Inputs, warehouse: Warehouse, every: str | None = N
     landed = state.table("landed_laps")
 
     def merge(batch: DataFrame, _: int) -> None:
-        _land(batch, landed, "lap_id")
-        sessions = batch.select(*SESSION).distinct()
+        sessions = units_of(batch, SESSION)
+        _land_once(batch, sessions, landed)
         board = lap_feed.leaderboard(landed.read_units(sessions, SESSION))
         warehouse.table("leaderboard").replace_units(board, SESSION, sessions)
 
@@ -68,15 +72,16 @@ def _keep_sessions(
     """Land both feeds, and replace each touched session of ``table`` by ``plan`` of all its laps and samples.
 
     The feeds are read as one stream, so that a single checkpoint covers both and the table has one writer.
+    The plan ignores copies, so rows are landed as they come, and a batch that is landed twice does no harm.
     """
     state = warehouse.private(table)
 
     def merge(batch: DataFrame, _: int) -> None:
-        sessions = batch.select(*SESSION).distinct()
+        sessions = units_of(batch, SESSION)
 
         def all_rows(name: str, identifier: str) -> DataFrame:
             landed = state.table(name)
-            _land(batch.where(F.isnotnull(identifier)), landed, identifier)
+            landed.append(batch.where(F.isnotnull(identifier)))
             return landed.read_units(sessions, SESSION)
 
         laps, weather = together(
@@ -90,5 +95,6 @@ def _keep_sessions(
     return start(both, state, merge, every)
 
 
-def _land(deliveries: DataFrame, landed: StoredTable, identifier: str) -> None:
-    landed.append_missing(deliveries.select(*landed.columns).distinct(), [identifier])
+def _land_once(laps: DataFrame, sessions: DataFrame, landed: StoredTable) -> None:
+    """Append the laps that are not stored yet. A copy belongs to the same session, so only those are searched."""
+    landed.append(lacking_key(laps.distinct(), landed.read_units(sessions, SESSION), ["lap_id"]))

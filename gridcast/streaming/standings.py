@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.plans import standings_feed
 from gridcast.plans.standings_feed import CHAMPIONSHIP
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -21,8 +22,8 @@ def keep_current_standings(inputs: Inputs, warehouse: Warehouse, every: str | No
     answers = state.table("standings_answers")
 
     def merge(batch: DataFrame, _: int) -> None:
-        championships = batch.select(*CHAMPIONSHIP).distinct()
-        latest = answers.merge(batch, CHAMPIONSHIP, standings_feed.latest_answers)
+        championships = units_of(batch, CHAMPIONSHIP)
+        latest = answers.merge(batch, CHAMPIONSHIP, championships, standings_feed.latest_answers)
         current = standings_feed.current_standings(latest)
         warehouse.table("current_standings").replace_units(current, CHAMPIONSHIP, championships)
 

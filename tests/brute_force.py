@@ -17,3 +17,18 @@ def dense_effects(observations, penalty):
         for (problem, side, name), count, effect in zip(unknowns, design.sum(axis=0), effects)
         if side == "subject"
     ]
+
+
+def exhaustive_tree(columns, target, weight, depth):
+    """Each row's leaf mean in the regression tree that tries every split of every node."""
+
+    def error(side):
+        return weight[side] @ (target[side] - np.average(target[side], weights=weight[side])) ** 2
+
+    fitted = np.full(len(target), np.average(target, weights=weight))
+    splits = [column <= value for column in columns for value in np.unique(column)[:-1]]
+    if depth and splits:
+        left = min(splits, key=lambda side: error(side) + error(~side))
+        for side in (left, ~left):
+            fitted[side] = exhaustive_tree([column[side] for column in columns], target[side], weight[side], depth - 1)
+    return fitted

@@ -104,8 +104,18 @@ def test_a_whole_run_restarts_at_the_first_unfinished_stage(run, warehouse, data
     means = picks.groupBy("model_name").agg(F.avg("pick_rank") / F.avg((F.col("candidates") + 1) / 2)).collect()
     assert len(means) == 4 and all(against_chance <= 0.8 for _, against_chance in means)
 
+    run("train --trees 2", source=None)
+    assert "recent_q_form" in capsys.readouterr().out
     run("score", source=None)
-    assert "boost_a" in capsys.readouterr().out
+    hits = warehouse.spark.read.csv(warehouse.reports("hits").latest(), header=True)
+    assert {"hit_forest", "label_boost_c"} <= set(hits.columns) and not hits.isEmpty()
+
+
+def test_the_backtest_command_takes_the_holdout_season(spark, data_dir, capsys):
+    cli.main(["backtest", "--input", data_dir, "--holdout", "2024", "--trees", "2", "--exclude", "max_speed_st"])
+    sql = f"SELECT count_if(season < 2024), count_if(season = 2024) FROM ({features_sql.TRAINING_MATRIX})"
+    ((train_rows, test_rows),) = rows_of(duck(data_dir, sql))
+    assert f"|forest|{train_rows}|{test_rows}|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_feature_command_shows_five_rows(run, capsys):
@@ -118,7 +128,7 @@ def test_reports_list_models_by_place_and_weekends_by_name(run, warehouse, data_
         parts = sorted(Path(warehouse.reports(name).latest()).glob("part-*"))
         return [line for part in parts for line in part.read_text().splitlines()]
 
-    run("judge-forecasts", data_dir)
+    run("evaluate-forecasts", data_dir)
     models = duck(data_dir, f"{scoring_sql.MODEL_SCORECARD} ORDER BY place").to_pylist()
     layout = "{place} {model_name} {mae:.2f} {top_pick_mae:.2f} {hits} {hit_pct:.1f} {top3_pct:.1f}"
     assert [line.split() for line in report("scorecard")[1:]] == [layout.format(**model).split() for model in models]

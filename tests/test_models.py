@@ -13,6 +13,7 @@ from gridcast.queries import models
 from gridcast.queries.features import training_matrix
 from gridcast.racing import FEATURE_KEY, WEEKEND
 from gridcast.scratch import materialize
+from tests.brute_force import exhaustive_tree
 from tests.compare import rows_of
 
 # Boosting runs several jobs per tree, and these tests are about everything but the last bit of accuracy.
@@ -156,6 +157,14 @@ def test_each_series_own_forest_beats_its_mean(matrix, sides, configure, max_row
     assert result.mae @ result.test_rows <= 0.8 * result.baseline_mae @ result.test_rows
 
 
+def test_in_task_trees_equal_an_exhaustive_search():
+    dice = np.random.default_rng(4)
+    bins, target = list(dice.integers(0, 6, (3, 200))), dice.normal(size=200)
+    weights = dice.integers(1, 4, (2, 200)).astype(float)
+    expected = np.mean([exhaustive_tree(bins, target, weight, depth=3) for weight in weights], axis=0)
+    assert np.allclose(per_series.grow_forest(bins, target, weights, depth=3), expected)
+
+
 def test_a_saved_model_predicts_what_the_fitted_one_did(spark, data_dir, baseline_mae):
     result = models.score_with_saved_model(spark, data_dir).toPandas()
     assert set(result.season) == {2025, 2026}
