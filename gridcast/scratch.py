@@ -41,9 +41,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute ``rows`` once, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, label: str = "rows", read_by: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return them as a scan of a scratch table, in their own session or in ``read_by``."""
+    spark = read_by or rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

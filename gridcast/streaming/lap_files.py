@@ -8,6 +8,7 @@ from gridcast.concurrency import together
 from gridcast.operators.joins import lacking_key
 from gridcast.plans import lap_files
 from gridcast.plans.lap_files import FILE_SESSION
+from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
@@ -21,7 +22,8 @@ def keep_file_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = Non
     """
     verdicts, laps = warehouse.table("file_verdicts"), warehouse.table("file_laps")
 
-    def merge(lines: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
+        lines = materialize(lap_files.parse_lines(batch).where(F.isnotnull("session_type")), "lines")
         verdicts.append_missing(lap_files.file_verdicts(lines), ["file_id"])
         sessions = units_of(lines, FILE_SESSION)
         files = verdicts.read_units(sessions, FILE_SESSION)
@@ -39,5 +41,4 @@ def keep_file_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = Non
             lambda: warehouse.table("quarantined_lines").append_missing(lap_files.bad_lines(lines), ["file_id"]),
         )
 
-    lines_of_sessions = lap_files.parse_lines(inputs.stream("lap_files")).where(F.isnotnull("session_type"))
-    return start(lines_of_sessions, warehouse.private("file_laps"), merge, every)
+    return start(inputs.stream("lap_files"), warehouse.private("file_laps"), merge, every)

@@ -1,42 +1,37 @@
 """Starting a stream whose batches are merged into tables."""
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import scratch
 from gridcast.warehouse import Warehouse
 
-Merge = Callable[[DataFrame, int], None]
-
 
 def start(
     stream: DataFrame,
     state: Warehouse,
-    merge: Merge,
+    merge: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``merge`` with each batch and its number, going on from the checkpoint in ``state``.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it ends once it has
-    caught up with what had arrived at its start.
+    caught up with what had arrived at its start. Every use of a batch computes it anew, so one that is more than
+    a scan should be materialized first.
     """
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(state.spark):
+            merge(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .trigger(**trigger)
-        .foreachBatch(partial(_merge_batch, state.spark, merge))
+        .foreachBatch(merge_batch)
         .option("checkpointLocation", f"{state.folder}/checkpoint")
         .start()
     )
-
-
-def _merge_batch(spark: SparkSession, merge: Merge, batch: DataFrame, batch_id: int) -> None:
-    """Compute a batch once, and hand it over as a table of the application's own session, which plans adaptively."""
-    with scratch.scope(spark):
-        folder = scratch.new_folder(spark, "batch")
-        batch.write.parquet(folder)
-        merge(spark.read.schema(batch.schema).parquet(folder), batch_id)

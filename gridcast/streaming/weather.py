@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.functions.values import flag, nan_to_null
 from gridcast.racing import SESSION
+from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
@@ -37,7 +38,9 @@ def keep_weather_windows(inputs: Inputs, warehouse: Warehouse, every: str | None
     """
     table = warehouse.table("weather_windows")
 
-    def merge(changed: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
+        # The session of a stateful stream has adaptive execution switched off, so the merge runs in the main one.
+        changed = materialize(batch, "windows", read_by=warehouse.spark)
         table.replace_units(changed, WINDOW, changed)
 
     windows = weather_windows(inputs.stream("weather_feed"))

@@ -11,6 +11,7 @@ from gridcast.plans.pre_qualifying import labelled_features
 from gridcast.queries import ingest_sql, live, live_sql
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming import forecasts
+from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -76,3 +77,15 @@ def test_the_live_forecast_equals_a_batch_forecast_by_the_same_model(spark, odd_
     table = warehouse.table("pole_forecast")
     expected = forecast(model, labelled_features(laps, standings)).select(*table.columns)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
+
+
+def test_batches_are_planned_adaptively_and_can_be_limited_in_size(spark, odd_rows, tmp_path, warehouse):
+    for part in range(3):
+        odd_tables.write(tmp_path, {"lap_feed": odd_rows["lap_feed"][part::3]}, part)
+    adaptive = []
+
+    def merge(batch, _):
+        adaptive.append("AdaptiveSparkPlan" in batch.distinct()._jdf.queryExecution().executedPlan().toString())
+
+    start(Inputs(spark, str(tmp_path), max_files_per_batch=1).stream("lap_feed"), warehouse, merge).awaitTermination()
+    assert adaptive == [True] * 3
