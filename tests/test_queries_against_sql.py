@@ -21,7 +21,7 @@ from tests.compare import assert_matches_sql
 _MODULES = (ingest_sql, quality_sql, pace_sql, history_sql, features_sql, models_sql, scoring_sql, insights_sql)
 STATEMENTS = {name: getattr(sql, name.upper()) for name in QUERIES for sql in _MODULES if hasattr(sql, name.upper())}
 
-# Between them, these use every plan that treats crowded groups differently.
+# Between them, these use every step that treats crowded groups differently.
 _SIZE_AWARE = (
     "ingest_laps",
     "session_load_report",
