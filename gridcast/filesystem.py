@@ -22,6 +22,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._path))
 
+    def read(self) -> bytes:
+        """The whole content of a small file."""
+        stream = self._storage.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty file. It has no content, so a crash cannot leave it half written."""
         self._storage.createNewFile(self._path)

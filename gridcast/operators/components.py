@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.groups import split_by_group_size
 from gridcast.operators.joins import attach
-from gridcast.scratch import materialize
+from gridcast.scratch import Succession, materialize
 from gridcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,14 +28,19 @@ def connected_components(links: DataFrame, graph: str, node: str, neighbour: str
     return components.toDF(graph, node, "component", "component_size")
 
 
-def _solve_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["other"]]), sort=True)
-    left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the least node that the links from ``left`` to ``right`` connect it to."""
+    root = np.arange(nodes)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _solve_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["other"]]), sort=True)
+    root = least_connected(len(nodes), *np.split(codes, 2))
     return pd.DataFrame(
         {
             "graph": edges["graph"].iloc[0],
@@ -53,9 +58,10 @@ def _solve_by_joins(edges: DataFrame) -> DataFrame:
     the logarithm of the size, however long the chains are, and the number of links never grows.
     """
     nodes = _both_ways(edges).select("graph", "node").distinct()
-    links = materialize(_both_ways(edges).where(F.col("node") > F.col("other")).distinct(), "stars")
+    stars = Succession("stars")
+    links = stars.replace(_both_ways(edges).where(F.col("node") > F.col("other")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "stars")), "stars")
+        links = stars.replace(_small_star(stars.replace(_large_star(links))))
     labelled = attach(nodes, links, ["graph", "node"]).select(
         "graph", "node", F.coalesce("other", "node").alias("component")
     )

@@ -8,15 +8,17 @@ creates and which goes away with it.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
@@ -31,6 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="gridcast-")
+        Location(spark, root).create_until_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -44,9 +47,41 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str = "rows", read_by: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them as a scan of a scratch table, in their own session or in ``read_by``."""
     spark = read_by or rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(spark, label), spark)
+
+
+class Succession:
+    """The state of an iterative job. Each version is written in full before the one that it replaces is removed."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        superseded, folder = self._folder, new_folder(spark, self._label)
+        version = _written(rows, folder, spark)
+        self._folder = folder
+        if superseded:
+            Location(spark, superseded).remove()
+        return version
+
+
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps, whose first argument is a DataFrame, leave nothing on disk but its result.
+
+    Each step's shuffle files go as soon as it has written its table, unless the session says otherwise, so the
+    job needs the space of its largest step rather than that of all steps together.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, job.__name__.strip("_"))
+        with _prompt_shuffle_cleanup(spark), scope(spark):
+            return _written(job(rows, *arguments, **options), folder, spark)
+
+    return run
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -67,6 +102,23 @@ def scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
+def _written(rows: DataFrame, folder: str, read_by: SparkSession) -> DataFrame:
+    rows.write.parquet(folder)
+    return read_by.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _application_folders_lock:

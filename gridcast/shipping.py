@@ -1,10 +1,32 @@
 """Getting the few functions that run in Python workers to the executors."""
 
 import sys
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+Tool = TypeVar("Tool")
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so that executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def once_per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments) -> Callable[[], Tool]:
+    """A getter for ``build(*arguments)``, which a Python worker calls once and keeps for the job's later tasks.
+
+    The arguments are broadcast, so their size must not depend on the data.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps((build, arguments))})
+
+    def get():
+        kept = shared.value
+        if "tool" not in kept:
+            make, inputs = cloudpickle.loads(kept["recipe"])
+            kept["tool"] = make(*inputs)
+        return kept["tool"]
+
+    return get
