@@ -92,21 +92,22 @@ class Fingerprinter:
         """The low bits of every bin. An empty bin copies the first filled one in a random order of its own.
 
         After a few probes the order goes on as that of ``hash(bin, probed bin)``. The first filled bin is then a
-        minimum over the filled ones, so no open-ended loop is needed.
+        minimum over the filled ones, so no open-ended loop is needed. Each bin hashes its value anew, so that the
+        copies of one value do not all agree, or all differ, by the same chance.
         """
-        low = (1 << self.bits) - 1
         every_bin = F.sequence(F.lit(0), F.lit(self.bins - 1))
 
-        def first_filled(slots: Column, own: Column) -> Column:
-            def turn_and_bits(value: Column) -> Column:
-                return F.xxhash64(own, self._bin(value)).bitwiseAND(~low).bitwiseOR(value.bitwiseAND(low))
+        def low_bits(own: Column, slots: Column, filled: Column) -> Column:
+            turns = F.transform(filled, lambda other: F.xxhash64(own, other).bitwiseAND(-self.bins) + other)
+            probes = [self._bin(F.xxhash64(own, F.lit(~turn))) for turn in range(_DIRECT_PROBES)]
+            order = [own, *probes, F.array_min(turns).bitwiseAND(self.bins - 1)]
+            return F.xxhash64(own, F.coalesce(*(slots[each] for each in order))).bitwiseAND((1 << self.bits) - 1)
 
-            probes = [slots[self._bin(F.xxhash64(own, F.lit(~turn)))] for turn in range(_DIRECT_PROBES)]
-            return F.coalesce(slots[own], *probes, F.array_min(F.transform(minima, turn_and_bits))).bitwiseAND(low)
+        def fill(by_bin: Column) -> Column:
+            sparse, filled = F.transform(every_bin, lambda own: by_bin[own]), F.map_keys(by_bin)
+            return let(sparse, lambda slots: F.transform(every_bin, lambda own: low_bits(own, slots, filled)))
 
-        by_bin = F.map_from_arrays(F.transform(minima, lambda value: self._bin(value)), minima)
-        sparse = let(by_bin, lambda filled: F.transform(every_bin, lambda own: filled[own]))
-        return let(sparse, lambda slots: F.transform(every_bin, lambda own: first_filled(slots, own)))
+        return let(F.map_from_arrays(F.transform(minima, lambda value: self._bin(value)), minima), fill)
 
     def _packed(self, values: Column) -> Column:
         per_word = _WORD_BITS // self.bits
