@@ -1,10 +1,12 @@
 """Ridge regression on two categorical factors, for many separate problems of which a few may be huge.
 
-An observation is modelled as the effect of its subject plus the effect of its context. The normal equations
-have one unknown per subject and per context, and one pair of entries per combination that occurs. They are
-sparse and positive definite, so conjugate gradients, scaled by the diagonal, solve them without a matrix.
+An observation is modelled as the effect of its subject plus the effect of its context. Given the contexts' effects,
+a subject's is a plain mean, so the subjects are eliminated from the normal equations. What is left has one unknown
+per context, and an entry for two contexts only if a subject saw both. It is sparse and positive definite, so
+conjugate gradients, scaled by the diagonal, solve it. A subject is taken to see few contexts, as a driver does cars.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,9 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast import settings
 from gridcast.operators.groups import split_by_group_size
 from gridcast.operators.joins import attach
-from gridcast.scratch import materialize
+from gridcast.scratch import Succession, materialize
 from gridcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,89 +26,107 @@ ship_with_tasks(__name__)
 TOLERANCE = 1e-10
 MAX_STEPS = 5000
 
-_UNKNOWN = ("problem", "is_subject", "name")
+_UNKNOWN = ["problem", "context"]
 
 
 def subject_effects(rows: DataFrame, problem: str, subject: str, context: str, value: str, penalty: float) -> DataFrame:
     """Each subject's number of ``observations`` and its ``effect``.
 
     The effects minimise the squared errors plus ``penalty`` times all squared effects. Subjects and contexts
-    are strings. A problem with few combinations is solved inside one task, the others by joins.
+    are strings. A problem with few equations left is solved inside one task, the others by joins.
     """
     if penalty <= 0:
         raise ValueError("The penalty must be positive, or the effects are not unique.")
     cells = rows.groupBy(problem, subject, context).agg(F.count("*"), F.sum(value))
     cells = materialize(cells.toDF("problem", "subject", "context", "weight", "total"), "cells")
-    small, crowded = split_by_group_size(cells, ["problem"])
-    schema = cells.select("problem", "subject").schema.add("observations", "long").add("effect", "double")
-    effects = small.groupBy("problem").applyInPandas(lambda group: _solve_in_task(group, penalty), schema)
+    equations = materialize(_context_equations(cells, penalty), "equations")
+
+    small, crowded = split_by_group_size(equations, ["problem"])
+    schema = equations.select(*_UNKNOWN).schema.add("effect", "double")
+    contexts = small.groupBy("problem").applyInPandas(lambda group: _solve_in_task(group, penalty * TOLERANCE), schema)
     if crowded is not None:
-        effects = effects.unionByName(_solve_by_joins(crowded, penalty))
+        contexts = contexts.unionByName(_solve_by_joins(crowded, penalty * TOLERANCE))
+
+    effect = F.sum(F.col("total") - F.col("weight") * F.col("effect")) / (F.sum("weight") + penalty)
+    effects = attach(cells, contexts, _UNKNOWN).groupBy("problem", "subject").agg(F.sum("weight"), effect)
     return effects.toDF(problem, subject, "observations", "effect")
 
 
-def _solve_in_task(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    subject_index, subjects = pd.factorize(cells["subject"])
-    context_index = pd.factorize(cells["context"])[0] + len(subjects)
-    own, other = np.concatenate([subject_index, context_index]), np.concatenate([context_index, subject_index])
-    weight = np.tile(cells["weight"].to_numpy(), 2)
-    observations = np.bincount(own, weight)
-    diagonal = observations + penalty
+def _context_equations(cells: DataFrame, penalty: float) -> DataFrame:
+    """The symmetric ``coefficient`` of each ``context`` and ``other``; on the diagonal also the right-hand ``side``."""
+    subjects = cells.groupBy("problem", "subject").agg(
+        F.collect_list(F.struct("context", "weight", "total")).alias("seen"),
+        (F.sum("weight") + penalty).alias("divisor"),
+        F.sum("total").alias("subject_total"),
+    )
+    pairs = subjects.select("*", F.inline("seen")).withColumn("second", F.explode("seen"))
+    share, diagonal = F.col("weight") / F.col("divisor"), F.col("context") == F.col("other")
+    own_weight = F.when(diagonal, F.sum("weight") + penalty).otherwise(0)
+    return (
+        pairs.withColumn("other", F.col("second.context"))
+        .groupBy(*_UNKNOWN, "other")
+        .agg(
+            (own_weight - F.sum(share * F.col("second.weight"))).alias("coefficient"),
+            F.when(diagonal, F.sum(F.col("total") - share * F.col("subject_total"))).alias("side"),
+        )
+    )
+
+
+def _solve_in_task(equations: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    unknowns = equations[equations["context"] == equations["other"]]
+    own, other = (pd.Index(unknowns["context"]).get_indexer(equations[end]) for end in ("context", "other"))
+    coefficient, diagonal = equations["coefficient"].to_numpy(), unknowns["coefficient"].to_numpy()
 
-    effect = np.zeros_like(diagonal)
-    residual = np.bincount(own, np.tile(cells["total"].to_numpy(), 2))
+    effect, residual = np.zeros_like(diagonal), unknowns["side"].to_numpy()
     direction = residual / diagonal
     for _ in _steps():
-        if np.linalg.norm(residual) <= penalty * TOLERANCE:
+        if np.linalg.norm(residual) <= tolerance:
             break
-        image = diagonal * direction + np.bincount(own, weight * direction[other])
+        image = np.bincount(own, coefficient * direction[other])
         energy = residual @ (residual / diagonal)
         step = energy / (direction @ image)
         effect, residual = effect + step * direction, residual - step * image
         direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    return pd.DataFrame(
-        {
-            "problem": cells["problem"].iloc[0],
-            "subject": subjects,
-            "observations": observations[: len(subjects)].astype("int64"),
-            "effect": effect[: len(subjects)],
-        }
-    )
+    return unknowns[_UNKNOWN].assign(effect=effect)
 
 
-def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
-    """The same iteration with the vectors as a table. All problems are solved as one block-diagonal system."""
-    of_subjects = cells.select("problem", F.lit(True), "subject", "context", "weight", "total")
-    of_contexts = cells.select("problem", F.lit(False), "context", "subject", "weight", "total")
-    entries = materialize(of_subjects.union(of_contexts).toDF(*_UNKNOWN, "other", "weight", "total"), "equations")
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    image, diagonal = F.col("image"), F.col("observations") + penalty
-    state = (
-        entries.groupBy(*_UNKNOWN)
-        .agg(F.sum("weight").alias("observations"), F.sum("total").alias("residual"))
-        .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    )
-    previous_energy = float("inf")
-    for _ in _steps():
-        norm, energy = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * residual / diagonal)).first()
-        if norm <= penalty * TOLERANCE:
-            break
-        state = state.withColumn("direction", residual / diagonal + energy / previous_energy * direction)
-        state = state.join(_neighbour_pull(entries, state), list(_UNKNOWN))
-        state = materialize(state.withColumn("image", diagonal * direction + F.col("pull")).drop("pull"), "gradient")
-        step = energy / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
-        previous_energy = energy
-    return state.where("is_subject").select("problem", F.col("name").alias("subject"), "observations", "effect")
+def _solve_by_joins(equations: DataFrame, tolerance: float) -> DataFrame:
+    """The same with the vectors as a table, and all problems as one block-diagonal system.
 
-
-def _neighbour_pull(entries: DataFrame, state: DataFrame) -> DataFrame:
-    """The off-diagonal part of the equations applied to the current direction."""
-    return (
-        attach(entries, state.select(*_UNKNOWN, "direction"), _UNKNOWN)
-        .groupBy("problem", (~F.col("is_subject")).alias("is_subject"), F.col("other").alias("name"))
-        .agg(F.sum(F.col("weight") * F.col("direction")).alias("pull"))
+    The equations are shuffled once, with a context that has many of them cut into slices, and only the vectors move
+    after that. The recurrences of Chronopoulos and Gear (1989) need one sum per step instead of two.
+    """
+    spark, is_diagonal = equations.sparkSession, F.col("context") == F.col("other")
+    versions, sliced_key = Succession("gradient"), [*_UNKNOWN, "slice"]
+    start = equations.groupBy(*_UNKNOWN).agg(
+        F.ceil(F.count("*") / settings.max_group_rows(spark)).alias("slices"),
+        F.max(F.when(is_diagonal, F.col("coefficient"))).alias("diagonal"),
+        F.max("side").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "image")),
     )
+    sliced = attach(equations, start.select(*_UNKNOWN, "slices"), _UNKNOWN)
+    sliced = sliced.select(*_UNKNOWN, F.pmod(F.hash("other"), "slices").alias("slice"), "other", "coefficient")
+    laid_out = sliced.repartition(settings.compute_tasks(spark), *sliced_key).sortWithinPartitions(sliced_key).persist()
+
+    residual, pull = F.col("residual"), F.col("pull")
+    scaled = residual / F.col("diagonal")
+    state, previous_energy, step = start, math.inf, 1.0
+    try:
+        for _ in _steps():
+            offers = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            terms = laid_out.join(offers, sliced_key).groupBy("problem", F.col("other").alias("context"))
+            pulls = terms.agg(F.sum(F.col("coefficient") * scaled).alias("pull"))
+            state = versions.replace(state.join(pulls, _UNKNOWN))
+            squares, energy, curvature = state.agg(*map(F.sum, (residual**2, residual * scaled, pull * scaled))).first()
+            if math.sqrt(squares) <= tolerance:
+                return state.select(*_UNKNOWN, "effect")
+            memory = energy / previous_energy
+            previous_energy, step = energy, energy / (curvature - memory * energy / step)
+            direction, image = scaled + memory * F.col("direction"), pull + memory * F.col("image")
+            moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+            state = state.withColumns({"direction": direction, "image": image, **moved}).drop("pull")
+    finally:
+        laid_out.unpersist()
 
 
 def _steps() -> Iterator[int]:
