@@ -1,32 +1,37 @@
 """A separate forest for every series.
 
-Most series have a few hundred rows, so a distributed fit for each would be all overhead. They are shuffled
-by series and fitted inside tasks, many at a time. A series too large for that gets a distributed fit.
+Most series have a few hundred rows, and are fitted inside tasks, many at a time. The series too large for that are cut
+into blocks, and grown together by one distributed sum of the blocks' histograms per level. Either way a series gets
+the very same :class:`~gridcast.models.forests.Forest`.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridcast import settings
-from gridcast.concurrency import together
-from gridcast.models.ensembles import DEPTH, MISSING, TREES, TrainingSet, forest
-from gridcast.operators.groups import split_by_group_size
+from gridcast.models.ensembles import DEPTH, MISSING, TREES
+from gridcast.models.forests import Forest, bootstrap_weights
+from gridcast.operators.groups import first_rows, split_by_group_size
 from gridcast.operators.joins import attach
-from gridcast.operators.reshape import union_all
 from gridcast.plans import scoring
 from gridcast.plans.matrix import FEATURES, TRAIN, split
-from gridcast.racing import FEATURE_KEY
+from gridcast.racing import FEATURE_KEY, SERIES
+from gridcast.scratch import Succession, materialize, self_contained
 from gridcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A fit inside a task keeps a few numbers per tree and row, which is some hundred megabytes at this size.
+# A task keeps a few numbers per tree and row, which is some hundred megabytes at this size.
 MAX_ROWS_IN_TASK = 50_000
-_BINS = 32
+# The bins of a series are the quantiles of this many of its training rows. The trees are fitted on all of them.
+BINNING_ROWS = 1000
 _RESULT = [*FEATURE_KEY, "target"]
 
 
@@ -34,7 +39,7 @@ def per_series_backtest(matrix: DataFrame, trees: int = TREES, depth: int = DEPT
     """One row per series with training and test rows: its own forest's accuracy against guessing its mean."""
     train, _ = split(matrix)
     training = train.groupBy("series_id").agg(F.count("*").alias("train_rows"), F.avg("target").alias("mean"))
-    predictions = attach(_predict_per_series(matrix, trees, depth, seed), training, ["series_id"])
+    predictions = attach(predict_per_series(matrix, trees, depth, seed), training, ["series_id"])
     rivals = predictions.withColumnsRenamed({"target": "true_rank", "prediction": "forest"}).unpivot(
         [*FEATURE_KEY, "true_rank"], ["forest", "mean"], "model_name", "prediction"
     )
@@ -51,62 +56,81 @@ def per_series_backtest(matrix: DataFrame, trees: int = TREES, depth: int = DEPT
     )
 
 
-def _predict_per_series(matrix: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
+def predict_per_series(matrix: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = 1) -> DataFrame:
+    """The key, ``target`` and ``prediction`` of each test row whose series has training rows."""
     spark = matrix.sparkSession
+    rows = matrix.select(
+        *_RESULT,
+        (F.col("split_name") == TRAIN).alias("is_train"),
+        F.xxhash64(F.lit(seed), *FEATURE_KEY).alias("draw"),
+        F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in FEATURES)).alias("features"),
+    )
     max_rows = min(MAX_ROWS_IN_TASK, settings.max_group_rows(spark))
-    small, crowded = split_by_group_size(matrix, ["series_id"], max_rows=max_rows)
-    schema = matrix.select(*_RESULT).schema.add("prediction", "double")
-    by_series = small.repartition(settings.compute_tasks(spark), "series_id").groupBy("series_id")
-    predictions = by_series.applyInPandas(lambda rows: _predict_in_task(rows, trees, depth, seed), schema)
-    if crowded is None:
-        return predictions
+    small, crowded = split_by_group_size(rows, SERIES, max_rows=max_rows)
+    by_series = small.repartition(settings.compute_tasks(spark), *SERIES).groupBy(*SERIES)
+    predictions = by_series.applyInPandas(lambda own: _predict_in_task(own, trees, depth), _result_schema(rows))
+    return predictions if crowded is None else predictions.union(_predict_by_blocks(crowded, trees, depth, max_rows))
 
-    def predict_distributed(series_id: int) -> DataFrame:
-        train, test = split(matrix.where(F.col("series_id") == series_id))
-        return TrainingSet(train, FEATURES).fit(forest(trees, depth, seed)).predict(test).select(*_RESULT, "prediction")
 
-    fits = (partial(predict_distributed, row.series_id) for row in crowded.select("series_id").distinct().collect())
-    return union_all([predictions, *together(spark, *fits)])
+def _predict_in_task(rows: pd.DataFrame, trees: int, depth: int) -> pd.DataFrame:
+    train, test = rows[rows["is_train"]], rows[~rows["is_train"]]
+    if train.empty or test.empty:
+        return pd.DataFrame()
+    forest = Forest.seeded(np.stack(train.nsmallest(BINNING_ROWS, "draw")["features"]), trees)
+    for _ in range(depth):
+        forest = forest.deepened(_histograms(forest, train))
+    return _predictions(forest, test)
 
 
-def _predict_in_task(rows: pd.DataFrame, trees: int, depth: int, seed: int) -> pd.DataFrame:
-    rows = rows.sort_values(list(FEATURE_KEY))
-    is_train = (rows["split_name"] == TRAIN).to_numpy()
-    if is_train.all() or not is_train.any():
-        return pd.DataFrame()
-    features = rows[list(FEATURES)].astype(float).fillna(MISSING).to_numpy()
-    # Test rows pass through the trees with weight 0, so they reach a leaf without affecting any split or mean.
-    size = is_train.sum()
-    weights = np.zeros((trees, len(rows)))
-    weights[:, is_train] = np.random.default_rng(seed).multinomial(size, np.full(size, 1 / size), trees)
-    bins = [_bin(column, column[is_train]) for column in features.T]
-    prediction = grow_forest(bins, rows["target"].to_numpy(), weights, depth)
-    return rows[_RESULT].assign(prediction=prediction)[~is_train]
-
-
-def _bin(values: np.ndarray, training_values: np.ndarray) -> np.ndarray:
-    return np.searchsorted(np.unique(np.quantile(training_values, np.arange(1, _BINS) / _BINS)), values)
-
-
-def grow_forest(bins: list[np.ndarray], target: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
-    """Grow one tree per row of ``weights``, all a level at a time, and return each row's mean leaf value."""
-    trees, rows = weights.shape
-    weight, weighted_target = weights.ravel(), (weights * target).ravel()
-    node = np.repeat(np.arange(trees), rows).reshape(trees, rows)
-    for level in range(depth):
-        nodes = trees << level
-        best_score, best_feature, best_bin = np.zeros(nodes), np.zeros(nodes, int), np.full(nodes, _BINS)
-        for feature, row_bins in enumerate(bins):
-            width = row_bins.max() + 1
-            cell = (node * width + row_bins).ravel()
-            count = np.bincount(cell, weight, nodes * width).reshape(nodes, width).cumsum(axis=1)
-            total = np.bincount(cell, weighted_target, nodes * width).reshape(nodes, width).cumsum(axis=1)
-            # The drop in squared error from splitting after each bin, up to a factor common to the node.
-            spread = count * (count[:, -1:] - count)
-            score = (total * count[:, -1:] - count * total[:, -1:]) ** 2 / np.maximum(spread, 1)
-            better = score.max(axis=1) > best_score
-            best_score[better], best_feature[better] = score[better].max(axis=1), feature
-            best_bin[better] = score[better].argmax(axis=1)
-        node = 2 * node + (np.stack(bins)[best_feature[node], np.arange(rows)] > best_bin[node])
-    leaf_mean = np.bincount(node.ravel(), weighted_target) / np.maximum(np.bincount(node.ravel(), weight), 1)
-    return leaf_mean[node].mean(axis=0)
+@self_contained
+def _predict_by_blocks(rows: DataFrame, trees: int, depth: int, block_rows: int) -> DataFrame:
+    def seeded(sample: pd.DataFrame) -> pd.DataFrame:
+        return sample[[*SERIES]].head(1).assign(forest=[Forest.seeded(np.stack(sample["features"]), trees).to_bytes()])
+
+    sizes = rows.groupBy(*SERIES).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    grouped = attach(rows, sizes, SERIES).groupBy(*SERIES, "is_train", F.pmod("draw", "blocks").alias("block"))
+    blocks = materialize(grouped.agg(F.collect_list(F.struct(*rows.columns)).alias("rows")), "blocks")
+
+    schema, levels = rows.select(*SERIES).schema.add("forest", "binary"), Succession("forests")
+    samples = first_rows(rows.where("is_train"), SERIES, ["draw"], BINNING_ROWS)
+    forests = levels.replace(samples.groupBy(*SERIES).applyInPandas(seeded, schema))
+    cell_schema = rows.select(*SERIES).schema.add("cell", "long").add("weight", "double").add("total", "double")
+    for _ in range(depth):
+        cells = blocks.where("is_train").join(forests, *SERIES).mapInArrow(partial(_per_block, _cells), cell_schema)
+        sums = cells.groupBy(*SERIES, "cell").agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+        forests = levels.replace(sums.groupBy(*SERIES).cogroup(forests.groupBy(*SERIES)).applyInPandas(_deepen, schema))
+    tests = blocks.where("NOT is_train").join(forests, *SERIES)
+    return tests.mapInArrow(partial(_per_block, _predictions), _result_schema(rows))
+
+
+def _per_block(function, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for forest, rows in zip(batch["forest"], batch["rows"]):
+            result = function(Forest.from_bytes(forest.as_py()), pa.Table.from_struct_array(rows.values).to_pandas())
+            yield pa.RecordBatch.from_pandas(result, preserve_index=False)
+
+
+def _histograms(forest: Forest, rows: pd.DataFrame) -> np.ndarray:
+    weights = bootstrap_weights(rows["draw"].to_numpy(), forest.trees)
+    return forest.histograms(np.stack(rows["features"]), rows["target"].to_numpy(), weights)
+
+
+def _cells(forest: Forest, rows: pd.DataFrame) -> pd.DataFrame:
+    weight, total = _histograms(forest, rows).reshape(2, -1)
+    cell = np.flatnonzero(weight)
+    return pd.DataFrame({"series_id": rows["series_id"][0], "cell": cell, "weight": weight[cell], "total": total[cell]})
+
+
+def _deepen(cells: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    forest = Forest.from_bytes(series["forest"][0])
+    histograms = np.zeros((2, *forest.histogram_shape))
+    histograms.reshape(2, -1)[:, cells["cell"]] = cells[["weight", "total"]].to_numpy().T
+    return series.assign(forest=[forest.deepened(histograms).to_bytes()])
+
+
+def _predictions(forest: Forest, rows: pd.DataFrame) -> pd.DataFrame:
+    return rows[_RESULT].assign(prediction=forest.predict(np.stack(rows["features"])))
+
+
+def _result_schema(rows: DataFrame) -> StructType:
+    return rows.select(*_RESULT).schema.add("prediction", "double")
