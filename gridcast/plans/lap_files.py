@@ -29,8 +29,9 @@ _FIELDS = (
     ("FreshTyre", "fresh_tyre", "flag"),
     ("SpeedST", "speed_st", "number"),
 )
+_SEAL = "_seal"
 # Fields are declared as variants, which keep their JSON type. As strings they would accept numbers too.
-_LINE_SCHEMA = f"struct<{', '.join(f'{field}: variant' for field, _, _ in _FIELDS)}>"
+_LINE_SCHEMA = f"struct<{', '.join(f'{field}: variant' for field, _, _ in _FIELDS)}, {_SEAL}: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -54,7 +55,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     lines = located.select(*_FILE, "unreadable", F.inline_outer(F.when(used, _numbered_lines("file_text"))))
     parsed = lines.withColumn("values", _json_values("text")).withColumn("lap", F.get("values", 0))
     fields = {column: _read_field(F.col("lap")[field], kind) for field, column, kind in _FIELDS}
-    one_object = (F.array_size("values") == 2) & F.get("values", 1).isNull() & F.col("text").rlike(r"\}\s*\z")
+    one_object = F.isnotnull("lap") & (F.get("values", 1)[_SEAL] == F.sha2("text", 256))
     good = F.coalesce(reduce(and_, (is_valid for is_valid, _ in fields.values()), one_object), F.lit(False))
     return parsed.select(
         *_FILE,
@@ -136,12 +137,13 @@ def _numbered_lines(text: str) -> Column:
 
 
 def _json_values(text: str) -> Column:
-    """The line parsed as the array ``[<line>,null]``.
+    """The line parsed as the first element of an array whose second is a seal: an object with the line's hash.
 
-    On its own, Spark's parser stops after the first value and overlooks the rest of the line. Inside an
-    array, whatever trails the object either breaks the syntax or displaces the closing null.
+    On its own, Spark's parser stops after the first value and overlooks the rest of the line. Inside an array,
+    whatever trails the object either breaks the syntax or displaces the seal, and no line can hold its own hash.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{_LINE_SCHEMA}>", _STRICT_JSON)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.sha2(text, 256), F.lit('"}]'))
+    return F.from_json(sealed, f"array<{_LINE_SCHEMA}>", _STRICT_JSON)
 
 
 def _read_field(field: Column, kind: str) -> tuple[Column, Column]:

@@ -21,6 +21,9 @@ BAD_LINES = (
     '{"Driver": "A"},{"Driver": "B"}',
     '{"Driver": "A"},{"Driver": "B"}]',
     '{"Driver": "A"},null]',
+    '{"Driver":"A"},null] junk {}',
+    "null,null]}",
+    '{"Driver": "A"},{"_seal": ""}]',
     '[{"Driver": "A"}]',
     "{'Driver': 'A'}",
     "null",
