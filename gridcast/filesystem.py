@@ -30,6 +30,14 @@ class Location:
         finally:
             stream.close()
 
+    def write(self, content: bytes) -> None:
+        """Make ``content`` the whole of a small file."""
+        stream = self._storage.create(self._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty file. It has no content, so a crash cannot leave it half written."""
         self._storage.createNewFile(self._path)

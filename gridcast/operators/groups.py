@@ -26,6 +26,9 @@ from gridcast.scratch import materialize
 # 1/50,000 of the rows, no more than an ordinary task's share, and windows give it the same exact result.
 MAX_CROWDED_GROUPS = 50_000
 
+# A column by which one row of ``sized_by`` can stand for many.
+GROUP_ROWS = "group_rows"
+
 _SLICE = "_slice"
 
 
@@ -149,13 +152,14 @@ def split_by_group_size(
     as ``sized_by`` cheaper rows in which every group is at least as large.
     """
     spark = rows.sparkSession
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    counted = rows if sized_by is None else sized_by
+    sizes = counted.groupBy(*keys).agg(F.sum(GROUP_ROWS if GROUP_ROWS in counted.columns else F.lit(1)).alias("count"))
     too_large = sizes.where(F.col("count") > (max_rows or settings.max_group_rows(spark)))
     listed = too_large.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS).collect()
     if not listed:
         return rows, None
     crowded = F.broadcast(from_records(spark, listed, sizes.schema))
-    return lacking_key(rows, crowded, keys), having_key(rows.where(_occurs_in(listed, keys[0])), crowded, keys)
+    return lacking_key(rows, crowded, keys), having_key(rows.where(occurs_in(listed, keys[0])), crowded, keys)
 
 
 def by_group_size(
@@ -201,6 +205,8 @@ def _task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(settings.compute_tasks(sliced.sparkSession), _SLICE)
 
 
-def _occurs_in(groups: Sequence[Row], key: str) -> Column:
+def occurs_in(groups: Sequence[Row], key: str) -> Column:
     """A plain filter on one key, which lets a scan skip the files that hold none of the groups."""
-    return F.col(key).isin(list({group[key] for group in groups})) | F.isnull(key)
+    values = {group[key] for group in groups}
+    listed = F.col(key).isin(list(values - {None}))
+    return listed | F.isnull(key) if None in values else listed

@@ -1,9 +1,14 @@
-"""Tuning settings, read from the Spark session so that ``--conf`` reaches them. None changes a result."""
+"""Tuning settings, read from the Spark session so that ``--conf`` reaches them.
+
+Only the number of training partitions changes a result. No default of a stored layout or of a model depends on the
+size of the cluster.
+"""
 
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gridcast.maxGroupRows"
 TABLE_SHARDS = "spark.gridcast.tableShards"
+TRAINING_PARTITIONS = "spark.gridcast.trainingPartitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -15,8 +20,16 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def table_shards(spark: SparkSession) -> int:
-    """How many folders a new table spreads the series of one season over; by default half the cores."""
-    return int(spark.conf.get(TABLE_SHARDS, str(max(1, spark.sparkContext.defaultParallelism // 2))))
+    """How many groups a table spreads its series over. Raise it with their number, and compact the table."""
+    return int(spark.conf.get(TABLE_SHARDS, "2"))
+
+
+def training_partitions(spark: SparkSession) -> int:
+    """How many tasks an MLlib tree model is fitted by; aim for up to a million rows each.
+
+    MLlib draws its samples partition by partition, so this is part of a model's definition, like its seed.
+    """
+    return int(spark.conf.get(TRAINING_PARTITIONS, "4"))
 
 
 def compute_tasks(spark: SparkSession) -> int:

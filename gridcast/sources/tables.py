@@ -1,19 +1,30 @@
 """Partitioned Parquet tables that can be appended to, replaced and merged into."""
 
+import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast import settings
+from gridcast.concurrency import together
 from gridcast.filesystem import Location
+from gridcast.operators.groups import occurs_in
 from gridcast.operators.joins import having_key, lacking_key
+from gridcast.racing import SESSION
 from gridcast.scratch import materialize
 
 SHARD = "shard"
 
-_SHARD_COUNT_MARKER = "_shards-"
+# The folders over which a table that is kept by weekend spreads one series' season: about one for each weekend.
+WEEKEND_SHARDS = 16
+
+_SHARD_COUNT_MARKER = "_series-shards-"
+_PENDING = "_pending"
+# Up to this many units are listed in a filter of the scan. More than that leave few files to skip anyway.
+_MAX_LISTED_UNITS = 256
 
 
 def units_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,47 +33,62 @@ def units_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class StoredTable:
-    """A plain Parquet folder, partitioned by season and by a hash of the series, that any reader can open.
+    """A plain Parquet folder that any reader can open, partitioned by season and by a hash of the series.
 
-    A merge reads and rewrites only the partitions that it touches. Every rewrite is one of Spark's dynamic
-    partition overwrites: the new files are staged, and take the place of the old ones only after all tasks
-    have succeeded. A job that fails therefore leaves the old rows in place. A table has one writer at a time.
+    With ``weekend``, the column that names a row's weekend, the weekends of a series are spread over several
+    partitions too. Files are sorted by session. A merge reads and rewrites only the partitions that it touches; its
+    unit is named by its ``keys``: a session, a round of standings, a whole series.
 
-    The unit of a merge is named by its ``keys``: a session, a round of standings, a whole series.
+    Every rewrite is one of Spark's dynamic partition overwrites: the new files are staged, and take the place of
+    the old ones only after all tasks have succeeded. A job that fails therefore leaves the old rows in place.
+    Partitions that get no new row have to be emptied afterwards, so the old files are noted beforehand: if the job
+    stops in between, :meth:`read` passes over them and the next write finishes the work. A table has one writer at a
+    time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, weekend: str | None = None):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
+        self._weekend = weekend
         self.columns = self._schema.fieldNames()
         sources = {"season": "season", SHARD: "series_id"}
         self._partition_by = [name for name, source in sources.items() if source in self.columns]
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        return self._scan([self.path] if self._shard_count() else [])
+        if superseded := self._superseded(self._pending()):
+            return self._scan([folder for folder in self._folders_below([self.path]) if folder not in superseded])
+        return self._scan(self._existing([self.path]))
 
     def read_units(self, units: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of the given units, read from their partitions alone."""
-        return having_key(self._scan(self._folders_of(units.select(*keys))), units, keys)
+        """The rows of the given units, read from their partitions alone. It is meant for the table's writer."""
+        rows = self._scan(self._existing(self._folders_of(units.select(*keys))))
+        listed = units.select(*keys).take(_MAX_LISTED_UNITS + 1)
+        if len(listed) <= _MAX_LISTED_UNITS:
+            for key in keys:
+                rows = rows.where(occurs_in(listed, key))
+        return having_key(rows, units, keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._write(self._packed(rows), "append")
+        self._write(self._packed(rows, self._open()), "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of units that have no stored row, so that repeating the call adds nothing."""
-        folders = self._folders_of(rows)
+        folders = self._existing(self._folders_of(rows))
         self.append(lacking_key(rows, self._scan(folders).select(*keys).distinct(), keys) if folders else rows)
 
     def replace(self, rows: DataFrame, *, season: int | None = None, keep_if_empty: bool = False) -> None:
-        """Make ``rows`` the whole table, or the whole of one season. With ``keep_if_empty``, no rows change nothing."""
-        folder = self.path
-        if season is not None:
-            folder, rows = f"{self.path}/season={season}", rows.where(F.col("season") == season)
-        written = self._shard_count() and Location(self.spark, folder).exists()
-        self._overwrite([folder] if written else [], self._packed(rows), keep_if_empty)
+        """Make ``rows`` the whole table, or the whole of one season. With ``keep_if_empty``, no rows change nothing.
+
+        A table that is replaced whole takes on the configured number of shards if that has grown.
+        """
+        if season is None:
+            folder, shards = self.path, max(self._open(), settings.table_shards(self.spark))
+        else:
+            folder, shards, rows = f"{self.path}/season={season}", self._open(), rows.where(F.col("season") == season)
+        self._overwrite([folder], self._packed(rows, shards), shards, keep_if_empty)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few large ones."""
@@ -74,14 +100,13 @@ class StoredTable:
         With ``repack``, the other rows of the touched partitions share files with the new ones, so frequent small
         merges do not fragment the table. Without, they are copied file by file and need no shuffle.
         """
-        folders = self._folders_of(units.select(*keys))
+        folders, shards = self._folders_of(units.select(*keys)), self._open()
         rows = rows.select(*self.columns)
-        if not folders:
-            content = self._packed(rows)
-        else:
-            kept = lacking_key(self._scan(folders), units, keys)
-            content = self._packed(rows.union(kept)) if repack else self._packed(rows).union(self._sharded(kept))
-        self._overwrite(folders, content)
+        content = self._packed(rows, shards)
+        if existing := self._existing(folders):
+            kept = lacking_key(self._scan(existing), units, keys)
+            content = self._packed(rows.union(kept), shards) if repack else content.union(self._sharded(kept, shards))
+        self._overwrite(folders, content, shards)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace every unit that has a new row as a whole, keep all others, and return the replaced units."""
@@ -99,32 +124,73 @@ class StoredTable:
         self.replace_units(combined, keys, units)
         return combined
 
-    def _overwrite(self, folders: list[str], sharded: DataFrame, keep_if_empty: bool = False) -> None:
-        """Make the rows the content of the partitions under ``folders``."""
-        old_files = set(self._scan(folders).inputFiles()) if folders else set()
-        self._write(sharded, "overwrite")
-        if not old_files:
+    def _overwrite(self, folders: list[str], sharded: DataFrame, shards: int, keep_if_empty: bool = False) -> None:
+        """Make the rows the content of the partitions under ``folders``, outside which none of them belongs."""
+        pending = {"folders": folders, "files": self._files(folders), "shards": shards, "written": False}
+        if not pending["files"] and shards == self._shard_count():
+            self._write(sharded, "overwrite")
             return
-        files = set(self._scan(folders).inputFiles())
-        if keep_if_empty and files == old_files:
+        self._note(pending)
+        self._write(sharded, "overwrite")
+        if not keep_if_empty and not self._took_effect(pending):
+            self._note(pending | {"written": True})
+        self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        """Complete an overwrite whose new files are in place, or forget one that wrote nothing."""
+        if not (pending := self._pending()):
             return
-        # A dynamic overwrite passes over partitions that get no row, so their new, empty content is written here.
-        depth = len(self._partition_by)
-        no_rows = self._scan([]).drop(*self._partition_by)
-        for partition in {"/".join(file.split("/")[-1 - depth : -1]) for file in files & old_files}:
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        if self._took_effect(pending):
+            self._record_shard_count(pending["shards"])
+            together(self.spark, *(partial(self._empty, folder) for folder in self._superseded(pending)))
+        self._note(None)
+
+    def _took_effect(self, pending: dict) -> bool:
+        return pending["written"] or self._files(pending["folders"]) != pending["files"]
+
+    def _superseded(self, pending: dict | None) -> set[str]:
+        """The partitions that still hold the files from before an overwrite."""
+        if not pending or not self._took_effect(pending):
+            return set()
+        left = set(pending["files"]) & set(self._files(pending["folders"]))
+        return {"/".join((self.path, *file.split("/")[-1 - len(self._partition_by) : -1])) for file in left}
+
+    def _empty(self, folder: str) -> None:
+        """Overwrite a partition with no rows. Partitioned output that has no rows has no data file either."""
+        writer = self._scan([]).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=self.columns[0])
+
+    def _pending(self) -> dict | None:
+        note = Location(self.spark, f"{self.path}/{_PENDING}")
+        return json.loads(note.read() or "null") if note.exists() else None
+
+    def _note(self, pending: dict | None) -> None:
+        Location(self.spark, f"{self.path}/{_PENDING}").write(json.dumps(pending).encode())
 
     def _write(self, sharded: DataFrame, mode: str) -> None:
-        writer = sharded.write.option("partitionOverwriteMode", "dynamic")
+        order = dict.fromkeys([*self._partition_by, *(name for name in SESSION if name in self.columns)])
+        writer = sharded.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_by)
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
+    def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
         """Rows in the table's columns and types, with the shard that they belong to."""
-        return self._with_shard(rows.select(*self.columns).to(self._schema), self._shard_count() or self._create())
+        return self._with_shard(rows.select(*self.columns).to(self._schema), shards)
 
-    def _packed(self, rows: DataFrame) -> DataFrame:
+    def _packed(self, rows: DataFrame, shards: int) -> DataFrame:
         """The same, shuffled so that each partition gets few, large files and a large one is split over many tasks."""
-        return self._sharded(rows).hint("rebalance", *self._partition_by)
+        return self._sharded(rows, shards).hint("rebalance", *self._partition_by)
+
+    def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
+        """Keys that name a series but no weekend get one row for each shard of that series."""
+        if "series_id" not in rows.columns:
+            return rows
+        series = F.col("series_id").cast("bigint")
+        shard = F.pmod(F.xxhash64(series), F.lit(shards)).cast("int")
+        if self._weekend in rows.columns:
+            shard = shard * WEEKEND_SHARDS + F.pmod(F.hash(series, self._weekend), F.lit(WEEKEND_SHARDS))
+        elif self._weekend:
+            shard = F.explode(F.sequence(shard * WEEKEND_SHARDS, (shard + 1) * WEEKEND_SHARDS - 1))
+        return rows.withColumn(SHARD, shard)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema)
@@ -132,45 +198,45 @@ class StoredTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns)
 
+    def _files(self, folders: list[str]) -> list[str]:
+        return sorted(self._scan(self._existing(folders)).inputFiles())
+
+    def _existing(self, folders: list[str]) -> list[str]:
+        return [folder for folder in folders if Location(self.spark, folder).exists()]
+
     def _folders_of(self, units: DataFrame) -> list[str]:
-        """The existing partitions that can hold the units; there are at most seasons times shards of them."""
-        shards = self._shard_count()
-        if not shards:
+        """The partitions that can hold the units; there are at most seasons times shards of them."""
+        if not self._shard_count():
             return []
-        units = self._with_shard(units, shards)
+        units = self._with_shard(units, self._open())
         known = [name for name in self._partition_by if name in units.columns]
-        touched = {tuple(f"{name}={row[name]}" for name in known) for row in units.select(*known).distinct().collect()}
-        return [
-            "/".join((self.path, *partition))
-            for partition in self._partitions()
-            if tuple(level for level in partition if level.split("=")[0] in known) in touched
-        ]
-
-    def _partitions(self) -> list[tuple[str, ...]]:
-        """Every existing partition as its folder names, such as ``("season=2024", "shard=3")``."""
-        partitions = [()]
-        for name in self._partition_by:
-            partitions = [
-                (*parent, child)
-                for parent in partitions
-                for child in Location(self.spark, "/".join((self.path, *parent))).names()
-                if child.startswith(f"{name}=")
-            ]
-        return partitions
-
-    def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
-        if "series_id" not in rows.columns:
-            return rows
-        return rows.withColumn(SHARD, F.expr(f"CAST(pmod(xxhash64(CAST(series_id AS bigint)), {shards}) AS int)"))
+        touched = ["/".join(map("{}={}".format, known, row)) for row in units.select(*known).distinct().collect()]
+        in_any_season = "season" in self._partition_by and "season" not in known
+        parents = self._children([self.path], "season") if in_any_season else [self.path]
+        return [f"{parent}/{partition}" for parent in parents for partition in touched]
 
-    def _shard_count(self) -> int | None:
-        """The shard count that the table was created with; ``None`` if it has not been."""
+    def _folders_below(self, folders: list[str]) -> list[str]:
+        for name in self._partition_by:
+            folders = self._children(folders, name)
+        return folders
+
+    def _children(self, folders: list[str], name: str) -> list[str]:
+        children = ((folder, child) for folder in folders for child in Location(self.spark, folder).names())
+        return [f"{folder}/{child}" for folder, child in children if child.startswith(f"{name}=")]
+
+    def _open(self) -> int:
+        """Make the table ready for writing, and return the number of shards that its series are spread over."""
+        if not self._shard_count():
+            if Location(self.spark, self.path).names():
+                raise FileExistsError(f"{self.path} holds files that were not written as this table.")
+            self._record_shard_count(settings.table_shards(self.spark))
+        self._finish_pending()
+        return self._shard_count()
+
+    def _shard_count(self) -> int:
+        """The highest count on record; 0 if the table has not been created."""
         markers = [name for name in Location(self.spark, self.path).names() if name.startswith(_SHARD_COUNT_MARKER)]
-        return int(markers[0].removeprefix(_SHARD_COUNT_MARKER)) if markers else None
+        return max((int(name.removeprefix(_SHARD_COUNT_MARKER)) for name in markers), default=0)
 
-    def _create(self) -> int:
-        if Location(self.spark, self.path).names():
-            raise FileExistsError(f"{self.path} holds files that were not written as this table; choose another path.")
-        shards = settings.table_shards(self.spark)
+    def _record_shard_count(self, shards: int) -> None:
         Location(self.spark, f"{self.path}/{_SHARD_COUNT_MARKER}{shards}").touch()
-        return shards

@@ -10,8 +10,8 @@ from gridcast.sources.schemas import INPUT_SCHEMAS, STANDINGS_ITEM
 from gridcast.sources.tables import StoredTable
 from gridcast.sources.versions import Versions
 
-# Values of ``origin``: rows taken over from an existing table, and rows loaded from a feed.
-STORED, FEED = "stored", "feed"
+# Values of ``origin``: rows taken over from an existing table, loaded from a feed, or filled in from landed files.
+STORED, FEED, FILE = "stored", "feed", "file"
 
 _SEASON = "series_id bigint, season int"
 _WEEKEND = f"{_SEASON}, event_name string"
@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
         lap_time double, sector1_time double, sector2_time double, sector3_time double,
         compound string, tyre_life double, fresh_tyre int, speed_st double
     """,
+    "skipped_file_sessions": f"{_FILE_SESSION}, status string",
     "file_verdicts": _FILE_VERDICT,
     "quarantined_files": _FILE_VERDICT,
     "quarantined_lines": f"file_id bigint, file_path string, {_FILE_SESSION}, line_number int, bad_text string",
@@ -49,8 +50,18 @@ TABLE_SCHEMAS = {
     "pole_picks": f"""
         model_name string, {_WEEKEND}, candidates bigint, pole_driver string, pick_driver string, pick_rank int, hit int
     """,
+    "pole_report": f"""
+        model_name string, {_WEEKEND}, event_code bigint, event_title string, pole_driver string,
+        pick_driver string, pick_team string, pick_rank int, pick_label string, hit int
+    """,
+    "pole_chances": f"{_WEEKEND}, driver string, upcoming boolean, on_pole int, pole_probability double",
     # Kept current by streams.
     "landed_laps": INPUT_SCHEMAS["lap_feed"],
+    "landed_times": f"""
+        lap_id bigint, {_SESSION}, driver string,
+        lap_time_ms bigint, sector1_ms bigint, sector2_ms bigint, sector3_ms bigint
+    """,
+    "loaded_sessions": _SESSION,
     "landed_weather": INPUT_SCHEMAS["weather_feed"],
     "landed_stints": f"""
         batch_id bigint, {_SESSION}, driver string, team_name string, round_number int,
@@ -94,6 +105,13 @@ TABLE_SCHEMAS = {
     """,
 }
 
+# The tables that are merged into by session or weekend, with the column that names the weekend.
+_KEPT_BY_WEEKEND = {
+    "file_laps": "round_number",
+    **dict.fromkeys(("raw_laps", "lap_weather", "leaderboard", "weather_windows", "latest_scores"), "event_name"),
+    **dict.fromkeys(("landed_laps", "landed_times", "landed_stints"), "event_name"),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -108,7 +126,8 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
+        path = f"{self.folder}/{name}.parquet"
+        return StoredTable(self.spark, path, TABLE_SCHEMAS[name], _KEPT_BY_WEEKEND.get(name))
 
     def models(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/models/{name}")

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,40 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert_same_rows(rows_of(table.read()), STORED)
 
 
+@pytest.mark.parametrize("step", ["_write", "_empty"])
+def test_a_replace_that_stops_halfway_shows_only_old_or_only_new_rows(spark, table, frame, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, step, Mock(side_effect=InterruptedError))
+        table.replace(frame((1, 2024, "n", 0)))
+    expected, restarted = STORED if step == "_write" else [(1, 2024, "n", 0)], StoredTable(spark, table.path, SCHEMA)
+    assert_same_rows(rows_of(restarted.read()), expected)
+
+    restarted.append(frame((2, 2025, "later", 5)))
+    assert_same_rows(rows_of(spark.read.parquet(table.path).select(*table.columns)), [*expected, (2, 2025, "later", 5)])
+    assert all(pq.read_metadata(file).num_rows for file in files_of(table))
+
+
+def test_compacting_spreads_a_table_over_more_shards(table, frame, configure):
+    many = [(series, 2025, "c", 0) for series in range(3, 30)]
+    table.append(frame(*many))
+    configure(settings.TABLE_SHARDS, 5)
+    table.compact()
+    assert len(files_of(table, "season=2025")) == 5
+    table.upsert(frame(*many), UNIT)
+    assert_same_rows(rows_of(table.read()), STORED + many)
+
+
+def test_units_are_read_from_their_own_files_with_the_keys_pushed_down(spark, tmp_path, frame, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    table, rows = StoredTable(spark, str(tmp_path), SCHEMA, weekend="unit"), [(1, 2024, unit, 0) for unit in "abcdef"]
+    table.append(frame(*rows))
+    one = table.read_units(frame(rows[2]), UNIT)
+    one.explain()
+    assert "EqualTo(unit,c)" in capsys.readouterr().out
+    assert rows_of(one) == [rows[2]] and len(one.inputFiles()) == 1 < len(files_of(table))
+    assert_same_rows(rows_of(table.read_units(frame(rows[2]), ["series_id"])), rows)
+
+
 def test_a_folder_with_other_content_is_not_taken_over(spark, tmp_path, frame):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -100,6 +135,22 @@ def test_a_scope_discards_its_own_scratch_tables_only(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+def test_a_long_job_keeps_one_version_at_a_time_and_then_only_its_result(spark):
+    files = []
+
+    @scratch.self_contained
+    def count_up(rows):
+        versions = scratch.Succession("numbers")
+        for _ in range(3):
+            rows = versions.replace(rows.withColumn("id", F.col("id") + 1))
+            files.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+            assert [file for file in files if file.exists()] == files[-1:]
+        return rows
+
+    assert rows_of(count_up(spark.range(1))) == [(3,)] and not files[-1].exists()
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
