@@ -11,7 +11,8 @@ from gridcast.operators.groups import Groups
 from gridcast.operators.joins import attach
 from gridcast.operators.reshape import widen
 from gridcast.plans import form, momentum, pace, weekends
-from gridcast.racing import FEATURE_KEY, QUALIFYING, SESSION_TYPES, WEEKEND
+from gridcast.racing import DRIVER, FEATURE_KEY, QUALIFYING, SESSION_TYPES, WEEKEND
+from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 
 FEATURE_TABLE_TYPES = {
@@ -81,9 +82,10 @@ def dropped_feature_rows(laps: DataFrame) -> DataFrame:
 
 
 def _lap_features(laps: DataFrame) -> DataFrame:
-    """Every feature that the laps alone determine."""
-    rows = pace.over_stints(pace.stints(laps), _weekend_rows, laps)
-    return _with_history(attach(rows, weekends.weekend_facts(laps), WEEKEND))
+    """Every feature that the laps alone determine. One narrow pass gives both the weekends' sizes and their facts."""
+    sessions = materialize(weekends.session_totals(laps), "sessions")
+    rows = pace.over_stints(pace.stints(laps), _weekend_rows, sessions)
+    return _with_history(attach(rows, weekends.weekend_facts(sessions), WEEKEND))
 
 
 def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
@@ -96,13 +98,14 @@ def _weekend_rows(stints: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _with_history(rows: DataFrame) -> DataFrame:
-    """Add what follows from a driver's other rows. All these windows share one shuffle by driver.
+    """Add what follows from a driver's other rows. All windows, and the points after them, share one shuffle.
 
     A driver who changed teams during a weekend has several rows, of which at most one holds the qualifying
     entry. Form and top speed belong to the driver, so they are spread over all of them.
     """
     entry_form = F.when(F.col("qualified"), form.mean_recent_rank("session_rank_q", form.career("qualified")))
-    return rows.withColumn("entry_form", entry_form).withColumns(
+    by_driver = rows.repartition(*DRIVER)
+    return by_driver.withColumn("entry_form", entry_form).withColumns(
         {
             "recent_q_form": form.at_this_event("entry_form", seasons_ago=0),
             "max_speed_st": form.at_this_event("top_speed", seasons_ago=0),

@@ -7,7 +7,7 @@ from gridcast.functions.values import nan_to_null
 from gridcast.operators.history import attach_latest_before, gapless_ordinal, increment, rolling
 from gridcast.operators.joins import attach, attach_previous
 from gridcast.plans.weekends import weekend_rounds
-from gridcast.racing import DRIVER_WEEKEND, RECENT_RESULTS, SEASON, WEEKEND
+from gridcast.racing import DRIVER, DRIVER_WEEKEND, RECENT_RESULTS, SEASON, SERIES, WEEKEND
 
 
 def round_ordinals(rows: DataFrame, round_column: str, name: str = "clean_round") -> DataFrame:
@@ -17,22 +17,35 @@ def round_ordinals(rows: DataFrame, round_column: str, name: str = "clean_round"
 
 def round_points(standings: DataFrame, competitor: str) -> DataFrame:
     """Cumulative standings turned into points per round and their sum over the latest three listed rounds."""
-    ordinals = round_ordinals(standings, "round_after")
-    numbered = attach(_rolling_points(standings, competitor), ordinals, [*SEASON, "round_after"])
-    return numbered.select(
+    numbered = attach(standings, round_ordinals(standings, "round_after"), [*SEASON, "round_after"])
+    return _rolling_points(numbered, competitor, "clean_round").select(
         *SEASON, "round_after", competitor, "clean_round", "points", "points_in_round", "points_last_3"
     )
 
 
 def with_driver_points(rows: DataFrame, driver_standings: DataFrame) -> DataFrame:
-    """Add ``driver_points_last_3`` to rows that have a driver and a ``clean_round``."""
-    return _with_points(rows, driver_standings, "driver", "driver_points_last_3")
+    """Add ``driver_points_last_3``: the momentum after the ordinal before ``clean_round``, or 0 if there is none.
+
+    Laps and standings are numbered separately, so a round that only one of them lacks shifts the rest of the
+    season. :func:`gridcast.plans.quality.round_alignment` shows where that happens.
+
+    A driver's whole history, which the calendar bounds, is joined as one map. Rows that are already partitioned by
+    driver thus stay where they are.
+    """
+    entry = F.struct(F.array("season", F.col("clean_round") + 1), "points_last_3")
+    by_driver = round_points(driver_standings, "driver").groupBy(*DRIVER)
+    careers = by_driver.agg(F.map_from_entries(F.collect_list(entry)).alias("career"))
+    points = F.coalesce(F.col("career")[F.array("season", "clean_round")], F.lit(0.0))
+    return rows.join(careers, list(DRIVER), "left").select(*rows.columns, points.alias("driver_points_last_3"))
 
 
 def with_team_points(rows: DataFrame, constructor_standings: DataFrame, team_slugs: DataFrame) -> DataFrame:
-    """Add ``team_slug`` and ``team_points_last_3``. Laps name a team in full, the standings by its slug."""
-    slugged = attach(rows, team_slugs, ["team_name"])
-    return _with_points(slugged, constructor_standings, "team_slug", "team_points_last_3")
+    """Add ``team_slug`` and, likewise, ``team_points_last_3``. Laps name a team in full, the standings by its slug."""
+    slugged, name = attach(rows, team_slugs, ["team_name"]), "team_points_last_3"
+    history = round_points(constructor_standings, "team_slug").select(
+        *SEASON, "team_slug", "clean_round", F.col("points_last_3").alias(name)
+    )
+    return attach_previous(slugged, history, [*SEASON, "team_slug"], "clean_round").fillna({name: 0.0})
 
 
 def with_driver_points_asof(rows: DataFrame, driver_standings: DataFrame) -> DataFrame:
@@ -69,11 +82,12 @@ def team_momentum_asof(laps: DataFrame, constructor_standings: DataFrame, team_s
     return listed.unionByName(unlisted, allowMissingColumns=True)
 
 
-def _rolling_points(standings: DataFrame, competitor: str) -> DataFrame:
+def _rolling_points(standings: DataFrame, competitor: str, *carried: str) -> DataFrame:
     in_order = Window.partitionBy(*SEASON, competitor).orderBy("round_after")
     return (
         standings.where(F.isnotnull(competitor))
-        .groupBy(*SEASON, "round_after", competitor)
+        .repartition(*SERIES, competitor)
+        .groupBy(*SEASON, "round_after", competitor, *carried)
         .agg(F.max(nan_to_null("points")).alias("points"))
         .withColumn("points_in_round", increment("points", in_order))
         .withColumn("points_last_3", rolling(F.sum("points_in_round"), in_order, RECENT_RESULTS))
@@ -85,18 +99,6 @@ def _attendance(laps: DataFrame, competitor: str) -> DataFrame:
     return attach(present, weekend_rounds(laps), WEEKEND)
 
 
-def _with_points(rows: DataFrame, standings: DataFrame, competitor: str, name: str) -> DataFrame:
-    """Add the momentum after the previous ordinal, or 0 if the competitor was not listed then.
-
-    Laps and standings are numbered separately, so a round that only one of them lacks shifts the rest of the
-    season. :func:`gridcast.plans.quality.round_alignment` shows where that happens.
-    """
-    history = round_points(standings, competitor).select(
-        *SEASON, competitor, "clean_round", F.col("points_last_3").alias(name)
-    )
-    return attach_previous(rows, history, [*SEASON, competitor], "clean_round").fillna({name: 0.0})
-
-
 def _with_points_asof(rows: DataFrame, standings: DataFrame, competitor: str, name: str) -> DataFrame:
     history = _rolling_points(standings, competitor).select(
         *SEASON,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import flag, nan_to_null, one_hot
+from gridcast.operators.groups import GROUP_ROWS
 from gridcast.operators.history import gapless_ordinal
 from gridcast.operators.joins import attach
 from gridcast.racing import FIRST_EARLY_SPRINT_SEASON, SEASON, SESSION, SPRINT_SESSIONS, TRACK_TYPES, WEEKEND
@@ -41,8 +42,13 @@ def weekend_flags(laps: DataFrame) -> DataFrame:
     return laps.groupBy(*WEEKEND).agg(*(column.alias(name) for name, column in flag_aggregates().items()))
 
 
-def weekend_facts(laps: DataFrame) -> DataFrame:
-    """:func:`weekend_rounds` and :func:`weekend_conditions` together, from one pass over the laps."""
+def session_totals(laps: DataFrame) -> DataFrame:
+    """The weather and the number of laps of each session and round."""
+    return laps.groupBy(*SESSION, "round_number").agg(*weather_totals(), F.count("*").alias(GROUP_ROWS))
+
+
+def weekend_facts(sessions: DataFrame) -> DataFrame:
+    """:func:`weekend_rounds` and :func:`weekend_conditions` together, from :func:`session_totals`."""
     flags = flag_aggregates()
     session_before_qualifying = (
         F.when(flags["is_sprint"].over(Window.partitionBy(*WEEKEND)) == 0, "FP3")
@@ -52,9 +58,7 @@ def weekend_facts(laps: DataFrame) -> DataFrame:
     temperature_then = F.try_divide(*temperature_sums(F.col("session_type") == F.col("pre_quali_session")))
     temperature_overall = F.try_divide(*temperature_sums(F.lit(True)))
     return (
-        laps.groupBy(*SESSION, "round_number")
-        .agg(*weather_totals())
-        .withColumn("clean_round", gapless_ordinal(SEASON, "round_number"))
+        sessions.withColumn("clean_round", gapless_ordinal(SEASON, "round_number"))
         .withColumn("pre_quali_session", session_before_qualifying)
         .groupBy(*WEEKEND, "pre_quali_session")
         .agg(
@@ -71,7 +75,8 @@ def weekend_conditions(laps: DataFrame) -> DataFrame:
 
     If that session has no reading, the temperature is the mean over the whole weekend.
     """
-    return weekend_facts(laps).select(*WEEKEND, *FLAGS, "pre_quali_session", "avg_pre_quali_temp", "used_fallback")
+    facts = weekend_facts(session_totals(laps))
+    return facts.select(*WEEKEND, *FLAGS, "pre_quali_session", "avg_pre_quali_temp", "used_fallback")
 
 
 def weekend_rounds(laps: DataFrame) -> DataFrame:

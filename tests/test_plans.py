@@ -1,10 +1,13 @@
 """The shape of the physical plans that matter at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.plans import lap_feed
+from gridcast.plans.features import FeatureSources, feature_table
 from gridcast.queries.catalog import QUERIES
 from gridcast.sources.inputs import Inputs
 
@@ -31,6 +34,16 @@ def test_all_session_metrics_and_the_pivot_share_one_shuffle_of_stints(spark, da
     assert plan_of(QUERIES["session_metrics_wide"](spark, data_dir)).count("Exchange") == 2
 
 
+def test_the_wide_rows_are_shuffled_three_times_and_all_history_shares_one(spark, data_dir, plan_of):
+    sources = FeatureSources.read(Inputs(spark, data_dir))
+    lookups = {name: F.broadcast(getattr(sources, name)) for name in ("track_types", "team_slugs")}
+    plan = plan_of(feature_table(replace(sources, **lookups)))
+    wide_steps = plan[: plan.index("Window [dense_rank(best_lap")]
+    assert wide_steps.count("Exchange") == 3
+    assert len(re.findall(r"Exchange hashpartitioning\(series_id#\w+, driver#", wide_steps)) == 1
+    assert plan.count("raw_laps.parquet") == 1
+
+
 def test_loading_laps_needs_no_join(spark, data_dir, plan_of):
     feeds = Inputs(spark, data_dir).tables("event_schedule", "lap_feed", "weather_feed")
     plan = plan_of(lap_feed.storable_laps(*feeds))
