@@ -8,13 +8,17 @@ from gridcast.jobs import features, laps, modelling, standings
 from gridcast.jobs.progress import Progress
 from gridcast.models.ensembles import TREES, standard_ensembles
 from gridcast.plans.standings_feed import CHAMPIONSHIPS
-from gridcast.racing import DEFAULT_HOLDOUT, DEFAULT_SEASONS
+from gridcast.racing import DEFAULT_HOLDOUT, DEFAULT_SEASONS, QUICK_LAP_PERCENT
 from gridcast.sources.inputs import Inputs
 from gridcast.warehouse import Warehouse
 
 
 def feeds_to_features(
-    inputs: Inputs, warehouse: Warehouse, run_id: str, seasons: Sequence[int] = DEFAULT_SEASONS
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_id: str,
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+    percent: int = QUICK_LAP_PERCENT,
 ) -> None:
     """Load laps and both standings side by side, then build the features from the written tables.
 
@@ -22,7 +26,7 @@ def feeds_to_features(
     """
     progress = Progress(warehouse, run_id)
     loads = {
-        "raw_laps": partial(laps.load_laps, inputs, warehouse, seasons),
+        "raw_laps": partial(laps.load_laps, inputs, warehouse, seasons, percent),
         **{kind.table: partial(standings.load_standings, inputs, warehouse, kind, seasons) for kind in CHAMPIONSHIPS},
     }
     together(warehouse.spark, *(partial(progress.run, stage, load) for stage, load in loads.items()))
@@ -36,12 +40,13 @@ def feeds_to_pole_picks(
     seasons: Sequence[int] = DEFAULT_SEASONS,
     holdout: int = DEFAULT_HOLDOUT,
     trees: int = TREES,
+    percent: int = QUICK_LAP_PERCENT,
 ) -> None:
     """Load the feeds, build the features, fit the four models, predict the holdout season and pick its poles.
 
     Called again with the same ``run_id``, it starts at the first unfinished stage.
     """
-    feeds_to_features(inputs, warehouse, run_id, seasons)
+    feeds_to_features(inputs, warehouse, run_id, seasons, percent)
     progress, table = Progress(warehouse, run_id), warehouse.table("features").read()
     progress.run("models", partial(modelling.train_models, table, warehouse, standard_ensembles(trees), holdout))
     progress.run("predictions", partial(modelling.score_features, table, warehouse, holdout))

@@ -12,9 +12,10 @@ from gridcast.operators.joins import having_key
 from gridcast.operators.reshape import union_all
 from gridcast.plans.features import FeatureSources, feature_table
 from gridcast.plans.standings_feed import CHAMPIONSHIPS
-from gridcast.racing import DEFAULT_SEASONS, FEATURE_KEY, SERIES
+from gridcast.racing import DEFAULT_SEASONS, FEATURE_KEY, QUICK_LAP_PERCENT, SERIES
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.warehouse import Warehouse
 
 _FACT_TABLES = ("raw_laps", "driver_standings", "constructor_standings")
@@ -37,18 +38,24 @@ def build_features(inputs: Inputs, warehouse: Warehouse) -> None:
     warehouse.table("features").replace(feature_table(sources))
 
 
-def refresh_features(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS) -> None:
-    """Merge the feeds into the laps and standings, then insert, update and delete the feature rows that follow.
-
-    A retimed qualifying changes its rivals' ranks and, through their form, later seasons; but nothing reaches
-    beyond its series. So the affected series are built again, and only rows that came out differently are written.
-    """
+def refresh_features(
+    inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> None:
+    """Merge the feeds into the laps and standings, then insert, update and delete the feature rows that follow."""
     merged = together(
         warehouse.spark,
-        partial(laps.upsert_sessions, inputs, warehouse, seasons),
+        partial(laps.upsert_sessions, inputs, warehouse, seasons, percent),
         *(partial(standings.upsert_standings, inputs, warehouse, kind, seasons) for kind in CHAMPIONSHIPS),
     )
-    series = materialize(union_all(units.select(*SERIES) for units in merged).distinct(), "series")
+    refresh_series(inputs, warehouse, units_of(union_all(units.select(*SERIES) for units in merged), SERIES))
+
+
+def refresh_series(inputs: Inputs, warehouse: Warehouse, series: DataFrame) -> None:
+    """Bring the features of some series in line with the warehouse's laps and standings.
+
+    A retimed qualifying changes its rivals' ranks and, through their form, later seasons; but nothing reaches
+    beyond its series. So these series are built again, and only rows that came out differently are written.
+    """
     facts = together(
         warehouse.spark, *(partial(warehouse.table(name).read_units, series, SERIES) for name in _FACT_TABLES)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.concurrency import together
 from gridcast.jobs.progress import Progress
 from gridcast.plans import lap_feed
-from gridcast.racing import DEFAULT_SEASONS, SEASON, SESSION
+from gridcast.racing import DEFAULT_SEASONS, QUICK_LAP_PERCENT, SEASON, SESSION
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.warehouse import FEED, STORED, Warehouse
@@ -17,9 +17,11 @@ from gridcast.warehouse import FEED, STORED, Warehouse
 FEEDS = ("event_schedule", "lap_feed", "weather_feed")
 
 
-def incoming_laps(inputs: Inputs, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
+def incoming_laps(
+    inputs: Inputs, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> DataFrame:
     """The feeds as validated rows of the lap table."""
-    return as_table_rows(lap_feed.storable_laps(*inputs.tables(*FEEDS), seasons))
+    return as_table_rows(lap_feed.storable_laps(*inputs.tables(*FEEDS), seasons, percent))
 
 
 def as_table_rows(laps: DataFrame) -> DataFrame:
@@ -40,43 +42,56 @@ def import_laps(laps: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table("raw_laps").replace(laps.withColumns({"lap_id": F.lit(None), "origin": F.lit(STORED)}))
 
 
-def load_laps(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS) -> None:
+def load_laps(
+    inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> None:
     """Replace the lap table with the feeds' sound sessions, and list the others in ``skipped_sessions``.
 
     The old table stays if a new row fails its check, or if no session loads at all.
     """
 
     def write_laps() -> None:
-        warehouse.table("raw_laps").replace(incoming_laps(inputs, seasons), keep_if_empty=True)
+        warehouse.table("raw_laps").replace(incoming_laps(inputs, seasons, percent), keep_if_empty=True)
 
     def write_report() -> None:
-        warehouse.table("skipped_sessions").replace(lap_feed.skipped_sessions(*inputs.tables(*FEEDS), seasons))
+        warehouse.table("skipped_sessions").replace(lap_feed.skipped_sessions(*inputs.tables(*FEEDS), seasons, percent))
 
     together(warehouse.spark, write_laps, write_report)
 
 
-def append_new_sessions(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS) -> None:
+def append_new_sessions(
+    inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> None:
     """Add the sessions that the lap table lacks. No stored file is touched."""
-    warehouse.table("raw_laps").append_missing(materialize(incoming_laps(inputs, seasons), "incoming"), SESSION)
+    incoming = materialize(incoming_laps(inputs, seasons, percent), "incoming")
+    warehouse.table("raw_laps").append_missing(incoming, SESSION)
 
 
-def upsert_sessions(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
+def upsert_sessions(
+    inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> DataFrame:
     """Add new sessions and replace retimed ones as a whole. Returns the keys of the sessions that came in."""
-    return warehouse.table("raw_laps").upsert(incoming_laps(inputs, seasons), SESSION)
+    return warehouse.table("raw_laps").upsert(incoming_laps(inputs, seasons, percent), SESSION)
 
 
-def reload_season(inputs: Inputs, warehouse: Warehouse, season: int) -> None:
+def reload_season(inputs: Inputs, warehouse: Warehouse, season: int, percent: int = QUICK_LAP_PERCENT) -> None:
     """Replace one season of every series that the feeds have laps for. Other seasons' files are not touched."""
-    warehouse.table("raw_laps").upsert(incoming_laps(inputs, [season]), SEASON)
+    warehouse.table("raw_laps").upsert(incoming_laps(inputs, [season], percent), SEASON)
 
 
-def load_season(inputs: Inputs, warehouse: Warehouse, season: int) -> None:
+def load_season(inputs: Inputs, warehouse: Warehouse, season: int, percent: int = QUICK_LAP_PERCENT) -> None:
     """Make the feeds' laps of one season all that the table holds of that season."""
-    warehouse.table("raw_laps").replace(incoming_laps(inputs, [season]), season=season, keep_if_empty=True)
+    warehouse.table("raw_laps").replace(incoming_laps(inputs, [season], percent), season=season, keep_if_empty=True)
 
 
-def load_by_season(inputs: Inputs, warehouse: Warehouse, run_id: str, seasons: Sequence[int] = DEFAULT_SEASONS) -> None:
+def load_by_season(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_id: str,
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+    percent: int = QUICK_LAP_PERCENT,
+) -> None:
     """Load the seasons in ascending order. Called again with the same ``run_id``, it goes on where it stopped."""
     progress = Progress(warehouse, run_id)
     for season in sorted(seasons):
-        progress.run(f"season-{season}", partial(load_season, inputs, warehouse, season))
+        progress.run(f"season-{season}", partial(load_season, inputs, warehouse, season, percent))

@@ -1,6 +1,7 @@
 """From the raw lap and weather feeds to the laps worth storing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from gridcast.functions.parsing import millis_to_seconds
 from gridcast.functions.values import nan_to_null, without_nan
 from gridcast.operators.groups import Groups, by_group_size
 from gridcast.operators.joins import attach
+from gridcast.operators.reshape import from_records
 from gridcast.operators.timeline import Timeline
 from gridcast.racing import DEFAULT_SEASONS, ENTRY, QUICK_LAP_PERCENT, SESSION, SESSION_TYPES, WEEKEND
 
@@ -72,25 +74,60 @@ def storable_laps(
     seasons: Sequence[int] = DEFAULT_SEASONS,
     percent: int = QUICK_LAP_PERCENT,
 ) -> DataFrame:
-    """The quick laps of every sound, scheduled session, in the columns of the stored lap table plus ``lap_id``.
+    """The quick laps of every sound, scheduled session, in the columns of the stored lap table plus ``lap_id``."""
 
-    Laps, samples and the calendar's own row for the session are stacked rather than joined. One shuffle by
-    session then serves for removing copies, matching weather, finding the best lap and vetting the session.
+    def plan(rows: DataFrame, groups: Groups) -> DataFrame:
+        needed = (_session_status(percent) == LOADED) & (_is_quick("lap_time_ms", percent) | F.isnotnull("sample"))
+        return _TIMELINE.match(rows.where(needed).drop(*_lap_facts(), "samples"), groups).select(*_stored_columns())
+
+    return _over_scheduled_sessions(schedule, laps, weather, seasons, plan)
+
+
+def limit_impact(
+    schedule: DataFrame,
+    laps: DataFrame,
+    weather: DataFrame,
+    limits: Sequence[int],
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+) -> DataFrame:
+    """Per quick-lap limit and session type: what :func:`storable_laps` would keep, and the entries that it would lose.
+
+    A wider limit can admit a lap without its tyre flag and so lose a session. One shuffle serves all the limits.
     """
+    limits, limit, temperature = sorted(set(limits)), F.col("limit_pct"), F.col("sample.track_temp")
+    quick, named, loaded = _is_quick("lap_time_ms", limit), F.isnotnull("driver"), F.col("laps") > 0
+    sums = ("laps", "time_total", "temp_total", "temp_laps")
 
-    def plan(stacked: DataFrame, groups: Groups) -> DataFrame:
-        facts = {**_lap_facts(), "samples": F.count("sample")}
-        rows = _TIMELINE.deduplicate(stacked, groups)
-        rows = groups.spread(rows, SESSION, {**facts, "round_number": F.min("scheduled_round")})
-        sound = F.isnotnull("round_number") & (_session_status(percent) == LOADED)
-        needed = rows.where(sound & (_is_quick("lap_time_ms", percent) | F.isnotnull("sample")))
-        return _TIMELINE.match(needed.drop(*facts, "scheduled_round"), groups).select(*_stored_columns())
+    def plan(rows: DataFrame, groups: Groups) -> DataFrame:
+        trials = _TIMELINE.match(rows, groups).withColumn("limit_pct", F.explode(F.lit(limits)))
+        return (
+            trials.where(_session_status(limit) == LOADED)
+            .groupBy(*ENTRY, "limit_pct")
+            .agg(
+                F.count_if(quick).alias("laps"),
+                F.sum(F.when(quick, millis_to_seconds("lap_time_ms"))).alias("time_total"),
+                F.sum(F.when(quick, temperature)).alias("temp_total"),
+                F.count(F.when(quick, temperature)).alias("temp_laps"),
+            )
+            .groupBy(*SESSION, "limit_pct")
+            .agg(
+                *(F.sum(name).alias(name) for name in sums),
+                F.count_if(named & loaded).alias("entries"),
+                F.count_if(named & ~loaded).alias("lost_entries"),
+            )
+        )
 
-    laps, weather = _requested(laps, seasons), _requested(weather, seasons)
-    calendar = scheduled_sessions(schedule, seasons).withColumnRenamed("round_number", "scheduled_round")
-    timed = laps.where(F.isnotnull("lap_time_ms")).drop("sent_at")
-    stacked = _stack(timed, weather).unionByName(calendar, allowMissingColumns=True)
-    return by_group_size(stacked, SESSION, plan, sized_by=_deliveries(laps, weather))
+    sessions = _over_scheduled_sessions(schedule, laps, weather, seasons, plan).withColumn("sessions", F.lit(1))
+    cases = from_records(laps.sparkSession, list(product(limits, SESSION_TYPES)), "limit_pct int, session_type string")
+    return (
+        cases.unionByName(sessions, allowMissingColumns=True)
+        .groupBy(*cases.columns)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("laps", "sessions", "entries", "lost_entries")),
+            F.try_divide(F.sum("time_total"), F.sum("laps")).alias("mean_lap"),
+            F.try_divide(F.sum("temp_total"), F.sum("temp_laps")).alias("mean_track_temp"),
+        )
+    )
 
 
 def skipped_sessions(
@@ -138,7 +175,7 @@ def leaderboard(laps: DataFrame) -> DataFrame:
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
         ranked = groups.dense_rank(groups.pin(rows), SESSION, "best_lap_ms", "session_rank")
         led = groups.spread(ranked, SESSION, {"leader_ms": F.min("best_lap_ms")})
-        return led.withColumn("gap_ms", F.col("best_lap_ms") - F.col("leader_ms")).drop("leader_ms")
+        return led.withColumn("gap_ms", F.try_subtract("best_lap_ms", "leader_ms")).drop("leader_ms")
 
     first, second, third = (F.min(sector) for sector in _SECTORS_MS)
     drivers = (
@@ -147,7 +184,7 @@ def leaderboard(laps: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("laps"),
             F.min("lap_time_ms").alias("best_lap_ms"),
-            (first + second + third).alias("ideal_lap_ms"),
+            F.try_add(F.try_add(first, second), third).alias("ideal_lap_ms"),
         )
     )
     return by_group_size(drivers, SESSION, plan, sized_by=laps)
@@ -165,6 +202,31 @@ def lateness_report(laps: DataFrame, late_after_minutes: int = 10) -> DataFrame:
     )
 
 
+def _over_scheduled_sessions(
+    schedule: DataFrame,
+    laps: DataFrame,
+    weather: DataFrame,
+    seasons: Sequence[int],
+    plan: Callable[[DataFrame, Groups], DataFrame],
+) -> DataFrame:
+    """Apply a plan to the timed laps and the samples of scheduled sessions, each once and with its session's facts.
+
+    Laps, samples and the calendar's own row for the session are stacked rather than joined. One shuffle by
+    session then serves for removing copies, matching weather, finding the best lap and vetting the session.
+    """
+
+    def with_facts(stacked: DataFrame, groups: Groups) -> DataFrame:
+        facts = {**_lap_facts(), "samples": F.count("sample"), "round_number": F.min("scheduled_round")}
+        rows = groups.spread(_TIMELINE.deduplicate(stacked, groups), SESSION, facts)
+        return plan(rows.where(F.isnotnull("round_number")).drop("scheduled_round"), groups)
+
+    laps, weather = _requested(laps, seasons), _requested(weather, seasons)
+    calendar = scheduled_sessions(schedule, seasons).withColumnRenamed("round_number", "scheduled_round")
+    timed = laps.where(F.isnotnull("lap_time_ms")).drop("sent_at")
+    stacked = _stack(timed, weather).unionByName(calendar, allowMissingColumns=True)
+    return by_group_size(stacked, SESSION, with_facts, sized_by=_deliveries(laps, weather))
+
+
 def _requested(feed: DataFrame, seasons: Sequence[int]) -> DataFrame:
     return feed.where(F.col("season").isin(*seasons) & F.col("session_type").isin(*SESSION_TYPES))
 
@@ -182,9 +244,9 @@ def _with_status(sessions: DataFrame, lap_facts: DataFrame, sample_counts: DataF
     return known.fillna(0, ["laps", "samples"]).withColumn("status", _session_status(percent))
 
 
-def _is_quick(time_ms: str, percent: int) -> Column:
-    """Compared in whole numbers, so that a lap exactly on the limit is never kept by a rounding error."""
-    return F.col(time_ms) * 100 < F.col("best_ms") * percent
+def _is_quick(time_ms: str, percent: int | Column) -> Column:
+    """Compared as wide whole numbers, so that no time overflows and none is let past the limit by rounding."""
+    return F.col(time_ms).cast("decimal(19,0)") * 100 < F.col("best_ms").cast("decimal(19,0)") * percent
 
 
 def _lap_facts() -> dict[str, Column]:
@@ -196,7 +258,7 @@ def _lap_facts() -> dict[str, Column]:
     }
 
 
-def _session_status(percent: int) -> Column:
+def _session_status(percent: int | Column) -> Column:
     return (
         F.when(F.col("laps") == 0, "no_laps")
         .when(F.isnull("best_ms") | ~_is_quick("best_ms", percent), "no_quick_laps")

@@ -5,11 +5,12 @@ from gridcast.queries.shared_sql import ENTRY, SESSION, SESSION_TYPES, WEEKEND,
 
 DELIVERED_LAPS = "(SELECT DISTINCT * FROM lap_feed)"
 
-_QUICK = f"""
+_QUICK_AT = f"""
 SELECT * FROM {DELIVERED_LAPS}
 JOIN (SELECT {SESSION}, min(lap_time_ms) AS best_ms FROM lap_feed GROUP BY ALL) USING ({SESSION})
-WHERE 100 * lap_time_ms < 107 * best_ms
+WHERE 100 * lap_time_ms::HUGEINT < {{percent}} * best_ms::HUGEINT
 """
+_QUICK = _QUICK_AT.format(percent=107)
 
 QUICK_LAPS = f"SELECT lap_id, {ENTRY}, lap_time_ms / 1000 AS lap_time, best_ms / 1000 AS session_best FROM ({_QUICK})"
 
@@ -27,7 +28,7 @@ LEFT JOIN (
 ) USING (lap_id)
 """
 
-SESSION_LOAD_REPORT = f"""
+_LOAD_REPORT_AT = f"""
 SELECT {SESSION}, round_number, coalesce(delivered, 0) AS laps, coalesce(quick, 0) AS quick_laps,
        coalesce(sampled, 0) AS samples,
        CASE WHEN delivered IS NULL THEN 'no_laps' WHEN quick IS NULL THEN 'no_quick_laps'
@@ -41,20 +42,38 @@ FROM (
 )
 LEFT JOIN (SELECT {SESSION}, count(DISTINCT lap_id) AS delivered FROM lap_feed GROUP BY ALL) USING ({SESSION})
 LEFT JOIN (SELECT {SESSION}, count(DISTINCT sample_id) AS sampled FROM weather_feed GROUP BY ALL) USING ({SESSION})
-LEFT JOIN (SELECT {SESSION}, count(*) AS quick, bool_or(fresh_tyre IS NULL) AS unflagged FROM ({_QUICK}) GROUP BY ALL)
-USING ({SESSION})
+LEFT JOIN (
+    SELECT {SESSION}, count(*) AS quick, bool_or(fresh_tyre IS NULL) AS unflagged FROM ({_QUICK_AT}) GROUP BY ALL
+) USING ({SESSION})
 """
 
-INGEST_LAPS = f"""
+LAPS_WITHIN_PERCENT = f"""
 SELECT lap_id, series_id, season, round_number, event_name, session_type, driver, team AS team_name,
        lap_time_ms / 1000 AS lap_time, sector1_ms / 1000 AS sector1_time, sector2_ms / 1000 AS sector2_time,
        sector3_ms / 1000 AS sector3_time, compound, {nan_as_null("tyre_life")}, fresh_tyre::INT AS fresh_tyre,
        {nan_as_null("speed_st")}, track_temp, humidity, air_temp, wind_speed, wind_direction, rainfall,
        pressure AS air_pressure
-FROM ({_QUICK}) JOIN ({SESSION_LOAD_REPORT}) USING ({SESSION}) LEFT JOIN ({LAP_WEATHER}) USING (lap_id)
+FROM ({_QUICK_AT}) JOIN ({_LOAD_REPORT_AT}) USING ({SESSION}) LEFT JOIN ({LAP_WEATHER}) USING (lap_id)
 WHERE status = 'loaded'
 """
 
+SESSION_LOAD_REPORT = _LOAD_REPORT_AT.format(percent=107)
+INGEST_LAPS = LAPS_WITHIN_PERCENT.format(percent=107)
+
+_IMPACT_AT = f"""
+WITH loaded AS MATERIALIZED ({LAPS_WITHIN_PERCENT}),
+     timed AS (SELECT DISTINCT {ENTRY} FROM lap_feed WHERE driver IS NOT NULL AND lap_time_ms IS NOT NULL),
+     lost AS (SELECT * FROM timed SEMI JOIN loaded USING ({SESSION}) ANTI JOIN loaded AS kept USING ({ENTRY}))
+SELECT {{percent}} AS limit_pct, kind AS session_type, count(lap_id) AS laps,
+       count(DISTINCT ({SESSION})) FILTER (lap_id IS NOT NULL) AS sessions,
+       count(DISTINCT ({ENTRY})) FILTER (driver IS NOT NULL) AS entries,
+       (SELECT count(*) FROM lost WHERE lost.session_type = kind) AS lost_entries,
+       avg(lap_time) AS mean_lap, avg(track_temp) AS mean_track_temp
+FROM (SELECT unnest({list(SESSION_TYPES)}) AS kind) LEFT JOIN loaded ON loaded.session_type = kind GROUP BY kind
+"""
+
+QUICK_LIMIT_IMPACT = " UNION ALL ".join(f"({_IMPACT_AT.format(percent=limit)})" for limit in (103, 105, 107, 110, 120))
+
 _REQUEST = "series_id, season, round_number, kind"
 
 # The items in the first list of each request's newest successful response.

@@ -30,6 +30,8 @@ DEFAULT_HOLDOUT = 2025
 
 # A lap is representative while it is strictly below this percentage of the session's best.
 QUICK_LAP_PERCENT = 107
+# The percentages that are weighed against each other when choosing that limit.
+COMPARED_LIMITS = (103, 105, 107, 110, 120)
 
 # Points momentum and qualifying form both look this many results back.
 RECENT_RESULTS = 3
