@@ -44,10 +44,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "rows", read_by: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and return them as a scan of a scratch table, in their own session or in ``read_by``."""
-    spark = read_by or rows.sparkSession
-    return _written(rows, new_folder(spark, label), spark)
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute ``rows`` once, and return them as a scan of a scratch table."""
+    return _written(rows, new_folder(rows.sparkSession, label))
 
 
 class Succession:
@@ -60,7 +59,7 @@ class Succession:
     def replace(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         superseded, folder = self._folder, new_folder(spark, self._label)
-        version = _written(rows, folder, spark)
+        version = _written(rows, folder)
         self._folder = folder
         if superseded:
             Location(spark, superseded).remove()
@@ -79,7 +78,7 @@ def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         spark = rows.sparkSession
         folder = new_folder(spark, job.__name__.strip("_"))
         with _prompt_shuffle_cleanup(spark), scope(spark):
-            return _written(job(rows, *arguments, **options), folder, spark)
+            return _written(job(rows, *arguments, **options), folder)
 
     return run
 
@@ -102,9 +101,9 @@ def scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
-def _written(rows: DataFrame, folder: str, read_by: SparkSession) -> DataFrame:
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return read_by.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

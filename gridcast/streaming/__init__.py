@@ -1,9 +1,9 @@
 """Streams that keep warehouse tables current.
 
 A lap can arrive days late and still change its whole session, so no stream has a watermark and none drops a
-late row. Except for the small weather feed, what a stream must remember is kept in partitioned tables rather
-than in the state store: a batch is merged into them, and the units it touches (sessions, weekends,
-championships) are computed again from their own partitions by the same plans that the batch jobs use.
+late row. What a stream must remember is kept in partitioned tables rather than in the state store: a batch is
+merged into them, and the units it touches (sessions, weekends, championships) are computed again from their own
+partitions by the same plans that the batch jobs use.
 Repeating a batch changes no result, so a stopped stream resumes from its checkpoint without losing or
 doubling rows.
 """

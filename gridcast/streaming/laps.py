@@ -11,7 +11,8 @@ from gridcast.concurrency import together
 from gridcast.jobs.laps import as_table_rows
 from gridcast.operators.joins import lacking_key
 from gridcast.plans import lap_feed
-from gridcast.racing import DEFAULT_SEASONS, SESSION
+from gridcast.racing import DEFAULT_SEASONS, QUICK_LAP_PERCENT, SESSION
+from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.sources.tables import StoredTable, units_of
 from gridcast.streaming.runner import start
@@ -31,7 +32,7 @@ def land_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = None) ->
 def keep_leaderboard(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a timing board per session in ``leaderboard``."""
     state = warehouse.private("leaderboard")
-    landed = state.table("landed_laps")
+    landed = state.table("landed_times")
 
     def merge(batch: DataFrame, _: int) -> None:
         sessions = units_of(batch, SESSION)
@@ -39,42 +40,52 @@ def keep_leaderboard(inputs: Inputs, warehouse: Warehouse, every: str | None = N
         board = lap_feed.leaderboard(landed.read_units(sessions, SESSION))
         warehouse.table("leaderboard").replace_units(board, SESSION, sessions)
 
-    return start(inputs.stream("lap_feed").where(F.isnotnull("driver")), state, merge, every)
+    return start(inputs.stream("lap_feed").where(F.isnotnull("driver")).select(*landed.columns), state, merge, every)
 
 
 def keep_lap_table(
-    inputs: Inputs, warehouse: Warehouse, every: str | None = None, seasons: Sequence[int] = DEFAULT_SEASONS
+    inputs: Inputs,
+    warehouse: Warehouse,
+    every: str | None = None,
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+    percent: int = QUICK_LAP_PERCENT,
 ) -> StreamingQuery:
     """Keep the fed sessions of ``raw_laps`` equal to a full load of everything delivered so far.
 
     A late faster lap removes laps that are no longer quick, a late sample changes the weather of stored laps,
-    and either can make a session load, or be withdrawn, after all.
+    and either can make a session load, or be withdrawn, after all. Only sessions that this stream has loaded are
+    ever withdrawn: a delivery that loads nothing leaves the laps that were stored in other ways as they are.
     """
+    state = warehouse.private("raw_laps")
+    loaded = state.table("loaded_sessions")
 
-    def plan(laps: DataFrame, weather: DataFrame) -> DataFrame:
-        return as_table_rows(lap_feed.storable_laps(inputs.table("event_schedule"), laps, weather, seasons))
+    def revise(laps: DataFrame, weather: DataFrame, sessions: DataFrame) -> None:
+        storable = lap_feed.storable_laps(inputs.table("event_schedule"), laps, weather, seasons, percent)
+        incoming = materialize(as_table_rows(storable), "incoming")
+        loaded.append_missing(incoming.select(*SESSION).distinct(), SESSION)
+        own = units_of(loaded.read_units(sessions, SESSION), SESSION)
+        warehouse.table("raw_laps").replace_units(incoming, SESSION, own)
 
-    return _keep_sessions(inputs, warehouse, "raw_laps", plan, every)
+    return _revise_sessions(inputs, state, revise, every)
 
 
 def keep_lap_weather(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each lap's weather sample in ``lap_weather``, whichever of the two arrives first."""
-    return _keep_sessions(inputs, warehouse, "lap_weather", lap_feed.lap_weather, every)
 
+    def revise(laps: DataFrame, weather: DataFrame, sessions: DataFrame) -> None:
+        warehouse.table("lap_weather").replace_units(lap_feed.lap_weather(laps, weather), SESSION, sessions)
 
-def _keep_sessions(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    table: str,
-    plan: Callable[[DataFrame, DataFrame], DataFrame],
-    every: str | None,
+    return _revise_sessions(inputs, warehouse.private("lap_weather"), revise, every)
+
+
+def _revise_sessions(
+    inputs: Inputs, state: Warehouse, revise: Callable[[DataFrame, DataFrame, DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Land both feeds, and replace each touched session of ``table`` by ``plan`` of all its laps and samples.
+    """Land both feeds, and call ``revise`` with all laps and all samples of the touched sessions, and their keys.
 
-    The feeds are read as one stream, so that a single checkpoint covers both and the table has one writer.
-    The plan ignores copies, so rows are landed as they come, and a batch that is landed twice does no harm.
+    The feeds are read as one stream, so that a single checkpoint covers both and a table has one writer.
+    The plans ignore copies, so rows are landed as they come, and a batch that is landed twice does no harm.
     """
-    state = warehouse.private(table)
 
     def merge(batch: DataFrame, _: int) -> None:
         sessions = units_of(batch, SESSION)
@@ -84,12 +95,8 @@ def _keep_sessions(
             landed.append(batch.where(F.isnotnull(identifier)))
             return landed.read_units(sessions, SESSION)
 
-        laps, weather = together(
-            warehouse.spark,
-            partial(all_rows, "landed_laps", "lap_id"),
-            partial(all_rows, "landed_weather", "sample_id"),
-        )
-        warehouse.table(table).replace_units(plan(laps, weather), SESSION, sessions)
+        landings = partial(all_rows, "landed_laps", "lap_id"), partial(all_rows, "landed_weather", "sample_id")
+        revise(*together(state.spark, *landings), sessions)
 
     both = inputs.stream("lap_feed").unionByName(inputs.stream("weather_feed"), allowMissingColumns=True)
     return start(both, state, merge, every)

@@ -10,11 +10,7 @@ from gridcast.warehouse import Warehouse
 
 
 def start(
-    stream: DataFrame,
-    state: Warehouse,
-    merge: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, state: Warehouse, merge: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Call ``merge`` with each batch and its number, going on from the checkpoint in ``state``.
 
@@ -29,8 +25,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .trigger(**trigger)
+        stream.writeStream.trigger(**trigger)
         .foreachBatch(merge_batch)
         .option("checkpointLocation", f"{state.folder}/checkpoint")
         .start()

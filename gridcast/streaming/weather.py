@@ -6,16 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.functions.values import flag, nan_to_null
 from gridcast.racing import SESSION
-from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
-WINDOW = (*SESSION, "window_start")
-
 
 def weather_windows(samples: DataFrame, length: str = "10 minutes") -> DataFrame:
-    """Track temperature, wind and rain per session and tumbling window. ``samples`` may be a stream."""
+    """Track temperature, wind and rain per session and tumbling window. Copies count once."""
     return (
         samples.dropDuplicates(["sample_id"])
         .groupBy(*SESSION, F.window("sample_time", length))
@@ -33,15 +31,16 @@ def weather_windows(samples: DataFrame, length: str = "10 minutes") -> DataFrame
 def keep_weather_windows(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``weather_windows`` current. A window is written whenever it changes, so open ones are never held back.
 
-    A sample affects one window only, and a session has a few dozen samples whatever the size of its field. So
-    unlike the lap streams, this one keeps its identifiers and running totals in Spark's state store.
+    Samples are landed as they come, and the windows of each touched session are worked out again from its few dozen
+    samples. A batch that is landed twice only adds copies.
     """
-    table = warehouse.table("weather_windows")
+    state = warehouse.private("weather_windows")
+    landed = state.table("landed_weather")
 
     def merge(batch: DataFrame, _: int) -> None:
-        # The session of a stateful stream has adaptive execution switched off, so the merge runs in the main one.
-        changed = materialize(batch, "windows", read_by=warehouse.spark)
-        table.replace_units(changed, WINDOW, changed)
+        sessions = units_of(batch, SESSION)
+        landed.append(batch)
+        windows = weather_windows(landed.read_units(sessions, SESSION))
+        warehouse.table("weather_windows").replace_units(windows, SESSION, sessions)
 
-    windows = weather_windows(inputs.stream("weather_feed"))
-    return start(windows, warehouse.private("weather_windows"), merge, every, output_mode="update")
+    return start(inputs.stream("weather_feed"), state, merge, every)

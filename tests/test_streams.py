@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from gridcast.jobs.laps import import_laps
 from gridcast.models.forecast import forecast
 from gridcast.models.registry import ModelBundle
 from gridcast.plans.pre_qualifying import labelled_features
 from gridcast.queries import ingest_sql, live, live_sql
+from gridcast.queries.shared_sql import SESSION as SESSION_KEYS
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming import forecasts
+from gridcast.streaming.laps import keep_lap_table
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 from tests import odd_tables
@@ -60,6 +63,7 @@ def test_after_late_rows_restarts_and_a_repeated_batch(
     def check(query, feeds, sql):
         result = deliver_roughly(odd_rows, feeds, tmp_path / query.__name__, partial(query, spark))
         assert_matches_sql(result, odd_dir, sql)
+        assert not list((tmp_path / query.__name__).glob("warehouse/state/*/checkpoint/state"))
 
     side_by_side(check)
 
@@ -79,6 +83,46 @@ def test_the_live_forecast_equals_a_batch_forecast_by_the_same_model(spark, odd_
     assert_same_rows(rows_of(table.read()), rows_of(expected))
 
 
+def test_the_lap_stream_withdraws_only_sessions_that_it_loaded(spark, odd_rows, odd_dir, tmp_path, warehouse):
+    table, folder = warehouse.table("raw_laps"), str(tmp_path / "inputs")
+    sql = f"SELECT {SESSION_KEYS} FROM raw_laps SEMI JOIN ({ingest_sql.SESSION_LOAD_REPORT}) USING ({SESSION_KEYS})"
+    sessions = duck(odd_dir, f"{sql} GROUP BY ALL ORDER BY ALL").to_pylist()
+    only_weather, skipped, retimed = [session for session in sessions if session["season"] == 2024][:3]
+    unrequested = next(session for session in sessions if session["season"] == 2023)
+    import_laps(Inputs(spark, odd_dir).table("raw_laps"), warehouse)
+    history = [row for row in table.read().collect() if any(row[key] != value for key, value in retimed.items())]
+
+    def lap(number, session, time_ms, fresh_tyre=True):
+        return odd_rows["lap_feed"][0] | session | {"lap_id": number, "lap_time_ms": time_ms, "fresh_tyre": fresh_tyre}
+
+    def deliver(part, **tables):
+        odd_tables.write(folder, tables, part)
+        keep_lap_table(Inputs(spark, folder), warehouse, seasons=[2024], percent=120).awaitTermination()
+        assert_same_rows(rows_of(table.read().where("origin = 'stored'")), history)
+        return sorted(row.lap_id for row in table.read().where("origin = 'feed'").collect())
+
+    touched = (only_weather, skipped, retimed, unrequested)
+    samples = [odd_rows["weather_feed"][0] | session | {"sample_id": number} for number, session in enumerate(touched)]
+    laps = [lap(1, retimed, 100), lap(2, retimed, 119), lap(3, retimed, 2**63 - 1)]
+    laps += [lap(4, skipped, 100, fresh_tyre=None), lap(5, unrequested, 100)]
+    assert deliver(0, event_schedule=odd_rows["event_schedule"], weather_feed=samples, lap_feed=laps) == [1, 2]
+    assert deliver(1, lap_feed=[lap(6, retimed, 101, fresh_tyre=None)]) == []
+
+
+def test_a_late_lap_rewrites_the_one_file_that_holds_its_weekend(spark, odd_rows, tmp_path, warehouse):
+    def files():
+        return set(Path(warehouse.table("raw_laps").path).rglob("part-*"))
+
+    folder = str(tmp_path / "inputs")
+    odd_tables.write(folder, odd_rows)
+    stored = live.stream_ingest_laps(spark, folder, warehouse.folder).collect()
+    before, twin = files(), next(lap for lap in odd_rows["lap_feed"] if lap["lap_id"] == stored[0].lap_id)
+    odd_tables.write(folder, {"lap_feed": [twin | {"lap_id": -1}]}, 1)
+    assert live.stream_ingest_laps(spark, folder, warehouse.folder).count() == len(stored) + 1
+    assert len(before - files()) == len(files() - before) == 1
+    assert len(before) >= 0.75 * len({(lap.series_id, lap.season, lap.event_name) for lap in stored})
+
+
 def test_batches_are_planned_adaptively_and_can_be_limited_in_size(spark, odd_rows, tmp_path, warehouse):
     for part in range(3):
         odd_tables.write(tmp_path, {"lap_feed": odd_rows["lap_feed"][part::3]}, part)
