@@ -1,7 +1,5 @@
 """Tree ensembles, fitted across the cluster by MLlib."""
 
-import math
-import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,8 +10,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast import settings
 from gridcast.concurrency import together
-from gridcast.operators.reshape import union_all
 from gridcast.racing import FEATURE_KEY
 from gridcast.scratch import checkpoint
 
@@ -24,12 +22,6 @@ LEARNING_RATE = 0.05
 # Stands in for an unknown feature. It is below every rank and gap, so one split can set the unknown apart.
 MISSING = -1
 
-# A task should have enough work to outweigh its own start, and few enough rows to keep them in memory. A pass
-# serves all trees of a forest but a single boosted tree, so boosting needs more rows to be worth a task.
-_MIN_ROWS_PER_TASK = 2_000
-_MIN_ROWS_PER_BOOSTING_TASK = 6_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
 
 def forest(trees: int = TREES, depth: int = DEPTH, seed: int = 1) -> RandomForestRegressor:
     """Bagged trees that may use every feature at every split."""
@@ -66,10 +58,14 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class RankModel:
-    """A fitted regressor and the columns it reads. Without training rows there is no regressor, and no prediction."""
+    """A fitted regressor, the columns it reads, and the number of partitions that it was fitted on.
+
+    Without training rows there is no regressor, and no prediction.
+    """
 
     regressor: Model | None
     features: Sequence[str]
+    training_partitions: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the expected qualifying rank."""
@@ -79,43 +75,39 @@ class RankModel:
 
 
 class TrainingSet:
-    """Rows with a ``target``, laid out once for any number of fits."""
+    """Rows with a ``target``, laid out once for any number of fits.
+
+    MLlib samples rows by partition and position. Both are fixed here by the rows' keys and one setting, so a fit is
+    the same on any cluster, and also when a lost task is rerun.
+    """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         self.features = tuple(features)
-        self.size, self.mean_target = rows.agg(F.count("*"), F.avg("target")).first()
-        self._rows = rows
-        self._layouts: dict[int, DataFrame] = {}
-        self._layouts_lock = threading.Lock()
+        self.partitions = settings.training_partitions(rows.sparkSession)
+        key = [name for name in FEATURE_KEY if name in rows.columns]
+        in_order = rows.repartition(self.partitions, *key).sortWithinPartitions(*key)
+        self._vectors = checkpoint(with_vector(in_order, self.features).select("features", "target"))
+        self.size, self.mean_target = self._vectors.agg(F.count("*"), F.avg("target")).first()
 
     def fit(self, estimator: Estimator) -> RankModel:
-        return RankModel(estimator.fit(self._vectors(self._tasks(estimator))) if self.size else None, self.features)
+        return RankModel(estimator.fit(self._vectors) if self.size else None, self.features, self.partitions)
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, RankModel]:
         """Fit the models side by side; one alone leaves the cluster idle between its many short jobs."""
         fits = (partial(self.fit, estimator) for estimator in estimators.values())
-        return dict(zip(estimators, together(self._rows.sparkSession, *fits)))
-
-    def _tasks(self, estimator: Estimator) -> int:
-        min_rows = _MIN_ROWS_PER_BOOSTING_TASK if isinstance(estimator, GBTRegressor) else _MIN_ROWS_PER_TASK
-        worthwhile = min(self._rows.sparkSession.sparkContext.defaultParallelism, self.size // min_rows)
-        return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
-
-    def _vectors(self, tasks: int) -> DataFrame:
-        """MLlib samples rows by position, so a fixed order makes fits repeatable, also when a lost task is rerun."""
-        with self._layouts_lock:
-            if tasks not in self._layouts:
-                key = [name for name in FEATURE_KEY if name in self._rows.columns]
-                in_order = self._rows.repartition(tasks, *key).sortWithinPartitions(*key)
-                self._layouts[tasks] = checkpoint(with_vector(in_order, self.features).select("features", "target"))
-            return self._layouts[tasks]
-
-
-def predict_all(models: Mapping[str, RankModel], rows: DataFrame) -> DataFrame:
-    """Every model's predictions for the rows, in the shape that :mod:`gridcast.plans.scoring` evaluates."""
-    return union_all(
-        model.predict(rows).select(
-            F.lit(name).alias("model_name"), *FEATURE_KEY, F.col("target").alias("true_rank"), "prediction"
-        )
-        for name, model in models.items()
-    )
+        return dict(zip(estimators, together(self._vectors.sparkSession, *fits)))
+
+
+def predict_all(models: Mapping[str, RankModel], rows: DataFrame, key: Sequence[str] = FEATURE_KEY) -> DataFrame:
+    """The predictions of models that were fitted together, in the shape that :mod:`gridcast.plans.scoring` evaluates.
+
+    The rows are read and assembled once, and pass through all the models.
+    """
+    fitted = {name: model.regressor for name, model in models.items() if model.regressor is not None}
+    rows = with_vector(rows, next(iter(models.values())).features)
+    scores = []
+    for number, (name, regressor) in enumerate(fitted.items()):
+        rows = regressor.transform(rows).withColumnRenamed("prediction", f"prediction_{number}")
+        scores += [F.lit(name), F.col(f"prediction_{number}")]
+    by_model = F.explode(F.create_map(*scores).cast("map<string,double>")).alias("model_name", "prediction")
+    return rows.select("*", by_model).select("model_name", *key, F.col("target").alias("true_rank"), "prediction")

@@ -1,17 +1,20 @@
 """Saving fitted models, so that another application can score with them without fitting again."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.concurrency import together
 from gridcast.filesystem import Location
 from gridcast.models.ensembles import RankModel, assembler
 from gridcast.sources.versions import Versions
 
+_PARTITIONS = "training-partitions.json"
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -29,23 +32,37 @@ class ModelBundle:
             if self.codes is not None:
                 writes.append(partial(self.codes.write.parquet, f"{folder}/codes"))
             together(versions.spark, *writes)
+            partitions = {name: model.training_partitions for name, model in self.models.items()}
+            Location(versions.spark, f"{folder}/{_PARTITIONS}").write(json.dumps(partitions).encode())
 
     @classmethod
     def load(cls, versions: Versions) -> "ModelBundle":
         """The newest complete version."""
-        spark, folder = versions.spark, versions.latest()
-        if folder is None:
-            raise FileNotFoundError(f"No model has been saved in {versions.folder}.")
-        names = Location(spark, f"{folder}/models").names()
-        models = together(spark, *(partial(_load_model, f"{folder}/models/{name}") for name in names))
-        has_codes = Location(spark, f"{folder}/codes").exists()
-        return cls(dict(zip(names, models)), spark.read.parquet(f"{folder}/codes") if has_codes else None)
+        spark, folder = versions.spark, _newest(versions)
+        partitions = json.loads(Location(spark, f"{folder}/{_PARTITIONS}").read())
+        loads = (partial(_load_model, f"{folder}/models/{name}", count) for name, count in partitions.items())
+        return cls(dict(zip(partitions, together(spark, *loads))), _load_codes(spark, folder))
+
+    @staticmethod
+    def load_codes(versions: Versions) -> DataFrame | None:
+        """The name codes of the newest complete version, without its models."""
+        return _load_codes(versions.spark, _newest(versions))
+
+
+def _newest(versions: Versions) -> str:
+    if (folder := versions.latest()) is None:
+        raise FileNotFoundError(f"No model has been saved in {versions.folder}.")
+    return folder
+
+
+def _load_codes(spark: SparkSession, folder: str) -> DataFrame | None:
+    return spark.read.parquet(f"{folder}/codes") if Location(spark, f"{folder}/codes").exists() else None
 
 
 def _as_pipeline(model: RankModel) -> PipelineModel:
     return PipelineModel([stage for stage in (assembler(model.features), model.regressor) if stage is not None])
 
 
-def _load_model(path: str) -> RankModel:
+def _load_model(path: str, training_partitions: int) -> RankModel:
     columns, *regressor = PipelineModel.load(path).stages
-    return RankModel(regressor[0] if regressor else None, tuple(columns.getInputCols()))
+    return RankModel(regressor[0] if regressor else None, tuple(columns.getInputCols()), training_partitions)
