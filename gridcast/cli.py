@@ -12,12 +12,12 @@ from gridcast.functions.text import fixed_point
 from gridcast.jobs import end_to_end, features, lap_files, laps, modelling, reports, standings
 from gridcast.models import backtests, importance
 from gridcast.models.ensembles import TREES, standard_ensembles
-from gridcast.plans import matrix, scoring
+from gridcast.plans import lap_feed, matrix, scoring
 from gridcast.plans.features import FeatureSources, feature_table, preview
 from gridcast.plans.standings_feed import CHAMPIONSHIPS, KINDS
 from gridcast.queries.catalog import QUERIES
 from gridcast.queries.features import training_matrix
-from gridcast.racing import DEFAULT_HOLDOUT, DEFAULT_SEASONS
+from gridcast.racing import COMPARED_LIMITS, DEFAULT_HOLDOUT, DEFAULT_SEASONS, QUICK_LAP_PERCENT, SESSION_TYPES
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
 from gridcast.streaming.catalog import STREAMS
@@ -31,6 +31,8 @@ _OPTIONS = {
     "warehouse": ("--output", {"required": True, "metavar": "FOLDER", "help": "warehouse folder"}),
     "seasons": ("--seasons", {"type": int, "nargs": "+", "default": DEFAULT_SEASONS, "help": "seasons to load"}),
     "season": ("--season", {"type": int, "required": True}),
+    "percent": ("--percent", {"type": int, "default": QUICK_LAP_PERCENT, "help": "quick-lap limit of a lap load"}),
+    "limits": ("--limits", {"type": int, "nargs": "+", "default": COMPARED_LIMITS, "metavar": "PERCENT"}),
     "holdout": ("--holdout", {"type": int, "default": DEFAULT_HOLDOUT, "help": "first season not trained on"}),
     "trees": ("--trees", {"type": int, "default": TREES, "help": "trees per model"}),
     "exclude": ("--exclude", {"nargs": "+", "default": (), "choices": matrix.FEATURES, "metavar": "FEATURE"}),
@@ -46,12 +48,18 @@ _OPTIONS = {
 }
 
 
-def load_laps(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int]) -> None:
+def load_laps(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int], percent: int) -> None:
     """Replace the lap table from the feeds, and count the skipped sessions by reason."""
-    laps.load_laps(inputs, warehouse, seasons)
+    laps.load_laps(inputs, warehouse, seasons, percent)
     _show_reasons(warehouse.table("skipped_sessions").read())
 
 
+def compare_limits(inputs: Inputs, limits: Sequence[int], seasons: Sequence[int]) -> None:
+    """Show what the lap load would keep and lose under each quick-lap limit."""
+    impact = lap_feed.limit_impact(*inputs.tables(*laps.FEEDS), limits, seasons)
+    impact.orderBy("session_type", "limit_pct").show(len(limits) * len(SESSION_TYPES))
+
+
 def load_standings(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int], kinds: Sequence[str]) -> None:
     """Replace the standings from the feed, and count the skipped rounds by reason."""
     for championship in CHAMPIONSHIPS:
@@ -71,6 +79,12 @@ def load_files(inputs: Inputs, warehouse: Warehouse) -> None:
     _show_reasons(lap_files.load_lap_files(inputs.table("lap_files"), warehouse))
 
 
+def backfill(inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int], percent: int) -> None:
+    """Fill missing sessions from the landed lap files, update the features, and show the weekends that gained."""
+    lap_files.backfill_sessions(inputs, warehouse, seasons, percent).where("added_laps > 0").show(truncate=False)
+    _show_reasons(warehouse.table("skipped_file_sessions").read())
+
+
 def build_features(inputs: Inputs, warehouse: Warehouse, keep_incomplete: bool) -> None:
     """Build the feature table from stored laps, standings and lookups, and show its first five rows."""
     table = warehouse.table("features")
@@ -100,14 +114,36 @@ def score(warehouse: Warehouse, holdout: int) -> None:
     _publish_reports(modelling.settled_predictions(warehouse, holdout), warehouse)
 
 
+def report(inputs: Inputs, warehouse: Warehouse, holdout: int, trees: int) -> None:
+    """Go from the stored tables to the four trained models' scorecard, pole report and hit matrix."""
+    _show_reports(modelling.train_and_report(inputs, warehouse, holdout, trees), warehouse)
+
+
+def pole_chances(inputs: Inputs, warehouse: Warehouse, holdout: int, trees: int) -> None:
+    """Estimate every driver's chance of pole before qualifying, and show the loss beside that of equal chances."""
+    modelling.estimate_pole_chances(inputs, warehouse, holdout, trees).show()
+
+
 def evaluate_forecasts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Write the scorecard, pole report and hit matrix for the forecasts that outside models delivered."""
     _publish_reports(scoring.delivered_predictions(*inputs.tables("model_scores", "raw_laps")), warehouse)
 
 
-def stream(stream_name: str, inputs: Inputs, warehouse: Warehouse, every: str | None, max_files: int | None) -> None:
-    """Run a stream from its last checkpoint, until it has caught up or, with --every, until it is stopped."""
-    STREAMS[stream_name](Inputs(inputs.spark, inputs.folder, max_files), warehouse, every).awaitTermination()
+def stream(
+    stream_name: str,
+    inputs: Inputs,
+    warehouse: Warehouse,
+    every: str | None,
+    max_files: int | None,
+    seasons: Sequence[int],
+    percent: int,
+) -> None:
+    """Run a stream from its last checkpoint, until it has caught up or, with --every, until it is stopped.
+
+    --seasons and --percent apply to the stream that loads raw_laps.
+    """
+    options = {"seasons": seasons, "percent": percent} if stream_name == "raw_laps" else {}
+    STREAMS[stream_name](Inputs(inputs.spark, inputs.folder, max_files), warehouse, every, **options).awaitTermination()
 
 
 def query(query_name: str, inputs: Inputs, save_to: str | None) -> None:
@@ -134,6 +170,7 @@ COMMANDS: dict[str, Command] = {
     "run": end_to_end.feeds_to_pole_picks,
     "feeds-to-features": end_to_end.feeds_to_features,
     "load-laps": load_laps,
+    "compare-limits": compare_limits,
     "load-by-season": laps.load_by_season,
     "append-sessions": laps.append_new_sessions,
     "upsert-sessions": laps.upsert_sessions,
@@ -141,12 +178,15 @@ COMMANDS: dict[str, Command] = {
     "load-standings": load_standings,
     "upsert-standings": upsert_standings,
     "load-files": load_files,
+    "backfill": backfill,
     "import-history": features.import_history,
     "features": build_features,
     "refresh-features": features.refresh_features,
     "backtest": backtest,
     "train": train,
     "score": score,
+    "report": report,
+    "pole-chances": pole_chances,
     "evaluate-forecasts": evaluate_forecasts,
     "stream": stream,
     "compact": compact,
@@ -188,10 +228,11 @@ def _show_reasons(report: DataFrame) -> None:
 
 
 def _publish_reports(predictions: DataFrame, warehouse: Warehouse) -> None:
-    predictions = materialize(predictions, "predictions")
-    scorecard = reports.publish_scorecard(predictions, warehouse)
-    models = sorted(row.model_name for row in scorecard.select("model_name").collect())
-    reports.publish_hit_matrix(reports.publish_pole_report(predictions, warehouse), models, warehouse)
+    scorecard, _ = reports.publish_all(predictions, warehouse)
+    _show_reports(scorecard, warehouse)
+
+
+def _show_reports(scorecard: DataFrame, warehouse: Warehouse) -> None:
     print(*(row.line for row in reports.scorecard_lines(scorecard).collect()), sep="\n")
     for name in ("scorecard", "poles", "hits"):
         print(f"Wrote {warehouse.reports(name).latest()}")

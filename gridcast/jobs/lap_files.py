@@ -1,11 +1,20 @@
 """Loading landed lap files, and putting the damaged ones aside to be fetched again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcast.concurrency import together
-from gridcast.plans import lap_files
+from gridcast.jobs.features import refresh_series
+from gridcast.plans import backfill, lap_files
+from gridcast.plans.lap_feed import LOADED
+from gridcast.plans.lap_files import FILE_SESSION
+from gridcast.racing import DEFAULT_SEASONS, QUICK_LAP_PERCENT, SERIES
 from gridcast.scratch import materialize
-from gridcast.warehouse import Warehouse
+from gridcast.sources.inputs import Inputs
+from gridcast.sources.tables import units_of
+from gridcast.warehouse import FILE, Warehouse
 
 
 def load_lap_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -30,3 +39,30 @@ def quarantine_lap_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     verdicts = materialize(lap_files.file_verdicts(lap_files.parse_lines(files)), "verdicts")
     warehouse.table("quarantined_files").replace(lap_files.quarantined(verdicts))
     return lap_files.withhold(verdicts)
+
+
+def backfill_sessions(
+    inputs: Inputs, warehouse: Warehouse, seasons: Sequence[int] = DEFAULT_SEASONS, percent: int = QUICK_LAP_PERCENT
+) -> DataFrame:
+    """Append the sessions that the lap table lacks from the landed files, and bring the features up to date.
+
+    Stored laps are not touched, and the new ones have no weather. ``skipped_file_sessions`` lists the other sessions
+    with their reasons. Running it again appends nothing, and finishes the features if it was stopped. Returns what each
+    weekend owes to the files, and how many of its feature rows this run changed.
+    """
+    files = load_lap_files(inputs.table("lap_files"), warehouse)
+    laps, features = warehouse.table("raw_laps"), warehouse.table("features")
+    file_laps, stored = warehouse.table("file_laps").read(), laps.read()
+    verdicts = backfill.session_verdicts(file_laps, inputs.table("event_schedule"), stored, seasons, percent)
+    verdicts, old_features = materialize(verdicts, "verdicts"), materialize(features.read(), "features")
+
+    added = backfill.missing_laps(file_laps, verdicts, percent).withColumn("origin", F.lit(FILE))
+    laps.append(stored.limit(0).unionByName(added, allowMissingColumns=True))
+    unread = lap_files.session_summary(files, file_laps).replace("skipped", "damaged", "status")
+    reasons = verdicts.select(*FILE_SESSION, "status").union(unread.select(*FILE_SESSION, "status"))
+    together(
+        warehouse.spark,
+        lambda: warehouse.table("skipped_file_sessions").replace(reasons.where(F.col("status") != LOADED)),
+        lambda: refresh_series(inputs, warehouse, units_of(laps.read().where(F.col("origin") == FILE), SERIES)),
+    )
+    return backfill.weekend_gains(laps.read(), F.col("origin") == FILE, old_features, features.read())

@@ -6,11 +6,16 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.models.ensembles import TrainingSet, predict_all
+from gridcast.jobs import reports
+from gridcast.models import chances
+from gridcast.models.ensembles import TREES, TrainingSet, predict_all, standard_ensembles
 from gridcast.models.registry import ModelBundle
 from gridcast.plans import matrix, scoring
-from gridcast.racing import DEFAULT_HOLDOUT
+from gridcast.plans.features import FeatureSources, feature_table
+from gridcast.plans.pre_qualifying import labelled_features
+from gridcast.racing import DEFAULT_HOLDOUT, SEASON
 from gridcast.scratch import materialize
+from gridcast.sources.inputs import Inputs
 from gridcast.warehouse import Warehouse
 
 QUALIFYING_MODELS = "qualifying"
@@ -22,7 +27,7 @@ def train_models(
     """Fit the models on the seasons before ``holdout``, and save them with their name codes and feature list."""
     codes = matrix.label_codes(features)
     train, _ = matrix.split(matrix.training_matrix(features, codes, holdout))
-    bundle = ModelBundle(TrainingSet(materialize(train, "training"), matrix.FEATURES).fit_all(estimators), codes)
+    bundle = ModelBundle(TrainingSet(train, matrix.FEATURES).fit_all(estimators), codes)
     bundle.save(warehouse.models(QUALIFYING_MODELS))
     return bundle
 
@@ -47,3 +52,35 @@ def pick_poles(warehouse: Warehouse, season: int = DEFAULT_HOLDOUT) -> None:
     """Replace ``pole_picks`` with each model's pick for every weekend of the season whose result is known."""
     picks = scoring.weekend_results(settled_predictions(warehouse, season))
     warehouse.table("pole_picks").replace(picks.withColumnRenamed("scores", "candidates"))
+
+
+def train_and_report(
+    inputs: Inputs, warehouse: Warehouse, holdout: int = DEFAULT_HOLDOUT, trees: int = TREES
+) -> DataFrame:
+    """From the stored tables to the four models' scorecard, pole report and hit matrix, fitting each model once.
+
+    The models score rows that name their event by its code alone, and the saved codes give the names back. The rows
+    of the report go to the table ``pole_report``. Returns the scorecard.
+    """
+    stored = warehouse.table("features")
+    stored.replace(feature_table(FeatureSources.read(inputs)))
+    models = train_models(stored.read(), warehouse, standard_ensembles(trees), holdout).models
+    codes = ModelBundle.load_codes(warehouse.models(QUALIFYING_MODELS))
+    _, test = matrix.split(matrix.training_matrix(stored.read(), codes, holdout))
+    coded = predict_all(models, test, [*SEASON, "event_code", "driver", "team_name"])
+    scorecard, report = reports.publish_all(matrix.decode(coded, codes, "event_name"), warehouse)
+    warehouse.table("pole_report").replace(matrix.with_code(report, codes, "event_name"))
+    return scorecard
+
+
+def estimate_pole_chances(
+    inputs: Inputs, warehouse: Warehouse, holdout: int = DEFAULT_HOLDOUT, trees: int = TREES
+) -> DataFrame:
+    """Replace ``pole_chances`` from the holdout season on, and write and return their loss beside equal chances'."""
+    labelled = materialize(labelled_features(*inputs.tables("raw_laps", "driver_standings")), "features")
+    table = warehouse.table("pole_chances")
+    table.replace(chances.pole_chances(labelled, chances.pole_forest(trees), holdout))
+    loss = chances.mean_loss(table.read())
+    with warehouse.reports("pole_loss").new() as folder:
+        loss.write.csv(folder, header=True)
+    return loss

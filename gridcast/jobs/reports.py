@@ -24,6 +24,14 @@ _SCORECARD_LAYOUT = "%5s  %-16s" + "%10s" * len(_SCORECARD_FIGURES)
 _PICK_LAYOUT = "    %-16s %-5s picked %s, who qualified %s"
 
 
+def publish_all(predictions: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Write new versions of all three reports, and return the rows of the scorecard and of the pole report."""
+    predictions = materialize(predictions, "predictions")
+    scorecard, report = publish_scorecard(predictions, warehouse), publish_pole_report(predictions, warehouse)
+    publish_hit_matrix(report, sorted(row.model_name for row in scorecard.select("model_name").collect()), warehouse)
+    return scorecard, report
+
+
 def publish_scorecard(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write a new version of the ``scorecard`` report, and return the scorecard behind it."""
     scorecard = materialize(scoring.scorecard(predictions), "scorecard")

@@ -49,10 +49,15 @@ def label_codes(features: DataFrame) -> DataFrame:
 def encode(features: DataFrame, codes: DataFrame) -> DataFrame:
     """Feature rows as key, ``target`` and model features. A name that the codes lack gets a null code."""
     for name in CODE_COLUMNS:
-        features = attach(features, _codes_of(codes, name), [name])
+        features = with_code(features, codes, name)
     return features.select(*FEATURE_KEY, F.col(TARGET).alias("target"), *FEATURES)
 
 
+def with_code(rows: DataFrame, codes: DataFrame, name: str) -> DataFrame:
+    """Add the code of the name column ``name``."""
+    return attach(rows, _codes_of(codes, name), [name])
+
+
 def decode(rows: DataFrame, codes: DataFrame, name: str) -> DataFrame:
     """Add the name column ``name`` to rows that hold only its code."""
     return attach(rows, _codes_of(codes, name), [CODE_COLUMNS[name]])

@@ -60,6 +60,8 @@ def weekend_results(predictions: DataFrame) -> DataFrame:
     )
     pick_rank = F.col("pick.true_rank").cast("int")
     picks = {"pick_driver": F.col("pick.driver"), "pick_rank": pick_rank, "hit": flag(pick_rank == 1)}
+    if "team_name" in predictions.columns:
+        picks["pick_team"] = F.col("pick.team_name")
     return totals.withColumns(picks).drop("pick")
 
 
@@ -108,17 +110,16 @@ def scorecard_by_conditions(predictions: DataFrame, laps: DataFrame, track_types
 
 def pole_report(predictions: DataFrame) -> DataFrame:
     """Each model's pick beside the real pole sitter, for the weekends whose pole sitter some model scored."""
-    pole_driver = F.min("pole_driver").over(Window.partitionBy(*WEEKEND))
+    results = weekend_results(predictions)
     return (
-        weekend_results(predictions)
-        .withColumn("pole_driver", pole_driver)
+        results.withColumn("pole_driver", F.min("pole_driver").over(Window.partitionBy(*WEEKEND)))
         .where(F.isnotnull("pole_driver"))
         .select(
             *WEEKEND,
             "model_name",
             F.upper("event_name").alias("event_title"),
             "pole_driver",
-            "pick_driver",
+            *(name for name in ("pick_driver", "pick_team") if name in results.columns),
             "pick_rank",
             position_label("pick_rank").alias("pick_label"),
             "hit",
@@ -129,7 +130,8 @@ def pole_report(predictions: DataFrame) -> DataFrame:
 def hit_matrix(report: DataFrame, models: Sequence[str]) -> DataFrame:
     """A :func:`pole_report` as one row per weekend, with a hit and a label column for each listed model."""
     labelled = report.withColumnRenamed("pick_label", "label")
-    return labelled.groupBy(*WEEKEND).agg(*widen(("hit", "label"), "model_name", models))
+    columns = widen(("hit", "label"), "model_name", models)
+    return labelled.groupBy(*WEEKEND).agg(*columns) if models else report.select(*WEEKEND).distinct()
 
 
 def with_predicted_rank(rows: DataFrame, grid: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of the feature queries."""
 
 from gridcast.queries import history_sql, ingest_sql, pace_sql
-from gridcast.queries.shared_sql import LAPS, SESSION, WEEKEND
+from gridcast.queries.shared_sql import LAPS, SESSION, SESSION_TYPES, WEEKEND
 
 _KEY = f"{WEEKEND}, driver, team_name"
 _METRICS = ", ".join(pace_sql.METRIC_COLUMNS)
@@ -60,6 +60,40 @@ SELECT * FROM (
 )
 """
 
+_FILE_LAPS_TO_ADD = f"""
+SELECT * EXCLUDE (file_id, line_number), true AS added
+FROM (
+    SELECT * FROM ({ingest_sql.READ_LAP_FILES})
+    JOIN (SELECT series_id, season, round_number, min(event_name) AS event_name FROM event_schedule GROUP BY ALL)
+    USING (series_id, season, round_number)
+    WHERE season BETWEEN 2022 AND 2025 AND session_type IN {SESSION_TYPES} AND round_number > 0
+    QUALIFY 100 * lap_time::DECIMAL(27, 9) < 107 * (min(lap_time) OVER (PARTITION BY {SESSION}))::DECIMAL(27, 9)
+)
+ANTI JOIN raw_laps USING ({SESSION})
+QUALIFY bool_and(fresh_tyre IS NOT NULL) OVER (PARTITION BY {SESSION})
+"""
+
+_NUMBERS = f"[{_WEEKEND_FEATURES}, {_METRICS}, q_rank_last_year, q_delta_last_year]"
+
+BACKFILL_FROM_FILES = f"""
+WITH filled AS MATERIALIZED (SELECT * FROM raw_laps UNION ALL BY NAME ({_FILE_LAPS_TO_ADD})),
+     earlier AS (SELECT {_KEY}, {_NUMBERS} AS old FROM ({FEATURE_TABLE})),
+     later AS (SELECT {_KEY}, {_NUMBERS} AS new FROM (WITH raw_laps AS (SELECT * FROM filled) {FEATURE_TABLE}))
+SELECT * REPLACE (coalesce(feature_rows, 0) AS feature_rows, coalesce(changed_rows, 0) AS changed_rows)
+FROM (
+    SELECT {WEEKEND}, count(*) AS laps, count(DISTINCT session_type) FILTER (added) AS added_sessions,
+           count(added) AS added_laps, avg(lap_time) FILTER (added) AS mean_added_lap
+    FROM filled GROUP BY ALL
+)
+LEFT JOIN (
+    SELECT {WEEKEND}, count(*) AS feature_rows,
+           count(*) FILTER (old IS NULL OR list_bool_or([
+               (pair[1] IS NULL) <> (pair[2] IS NULL) OR abs(pair[1] - pair[2]) > 1e-9 FOR pair IN list_zip(old, new)
+           ])) AS changed_rows
+    FROM later LEFT JOIN earlier USING ({_KEY}) GROUP BY {WEEKEND}
+) USING ({WEEKEND})
+"""
+
 _EARLY_METRICS = ", ".join(
     f"max({metric}) FILTER (session_type = '{session}') AS {metric}_{session.lower()}"
     for metric in ("session_rank", "delta_to_leader")

@@ -1,5 +1,6 @@
 """Loading feeds and landed files into stored tables, and what was loaded or skipped."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from gridcast.concurrency import together
 from gridcast.functions.values import nan_to_null
-from gridcast.jobs import lap_files, laps, standings
+from gridcast.jobs import features, lap_files, laps, standings
 from gridcast.plans import lap_feed, quality, standings_feed
 from gridcast.plans.standings_feed import CHAMPIONSHIPS, CONSTRUCTORS, DRIVERS, Championship
-from gridcast.racing import DEFAULT_SEASONS, SESSION
+from gridcast.racing import COMPARED_LIMITS, DEFAULT_SEASONS, SESSION
 from gridcast.sources.inputs import Inputs
 from gridcast.warehouse import Warehouse
 
@@ -48,6 +49,11 @@ def quick_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_feed.quick_laps(Inputs(spark, data_dir).table("lap_feed"))
 
 
+def quick_limit_impact(spark: SparkSession, data_dir: str, limits: Sequence[int] = COMPARED_LIMITS) -> DataFrame:
+    """How many laps, drivers and sessions the lap load would keep or lose under other quick-lap limits."""
+    return lap_feed.limit_impact(*Inputs(spark, data_dir).tables(*laps.FEEDS), limits)
+
+
 def lap_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered lap with the weather sample taken during it, or else the last one before it."""
     return lap_feed.lap_weather(*Inputs(spark, data_dir).tables("lap_feed", "weather_feed")).drop(*SESSION)
@@ -66,6 +72,13 @@ def quarantine_lap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "series_id", "file_path", "status", "good_lines", "bad_lines", "first_bad_line")
 
 
+def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekend gains in laps and features when missing sessions are filled from the landed files."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    features.import_history(inputs, warehouse)
+    return lap_files.backfill_sessions(inputs, warehouse)
+
+
 def append_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the stored lap table after those that it lacked were appended from the feeds."""
     inputs, warehouse = _with_stored_laps(spark, data_dir)

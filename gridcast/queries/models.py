@@ -36,6 +36,15 @@ def feeds_to_pole_picks(spark: SparkSession, data_dir: str, trees: int = TREES)
     return warehouse.table("pole_picks").read()
 
 
+def trained_pole_report(
+    spark: SparkSession, data_dir: str, holdout: int = DEFAULT_HOLDOUT, trees: int = TREES
+) -> DataFrame:
+    """The real pole sitter and each trained ensemble's pick for the holdout weekends, from the stored tables."""
+    warehouse = Warehouse.temporary(spark)
+    modelling.train_and_report(Inputs(spark, data_dir), warehouse, holdout, trees)
+    return warehouse.table("pole_report").read()
+
+
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying rank of the holdout season as predicted by a random forest."""
     return backtests.predicted_grids(_matrix(spark, data_dir), forest())
@@ -70,6 +79,13 @@ def upcoming_pole_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast(forecast.fit_forecaster(labelled, forest()), labelled)
 
 
+def pole_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's chance of pole as estimated before qualifying, beside who really took it."""
+    warehouse = Warehouse.temporary(spark)
+    modelling.estimate_pole_chances(Inputs(spark, data_dir), warehouse)
+    return warehouse.table("pole_chances").read()
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy with every season in turn as the holdout."""
     return backtests.walk_forward(_matrix(spark, data_dir), forest())

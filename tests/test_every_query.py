@@ -25,8 +25,8 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_and_no_error(spark, empty_dir, side_by_side, name):
     def check(name):
-        lists_every_feature = name == "feature_target_correlation"
-        assert len(QUERIES[name](spark, empty_dir).collect()) == (36 if lists_every_feature else 0)
+        always_listed = {"feature_target_correlation": 36, "quick_limit_impact": 30}
+        assert len(QUERIES[name](spark, empty_dir).collect()) == always_listed.get(name, 0)
 
     side_by_side(check)
 

@@ -9,7 +9,9 @@ from gridcast import cli
 from gridcast.jobs import laps, modelling
 from gridcast.plans import lap_feed
 from gridcast.queries import features_sql, ingest_sql, scoring_sql
+from gridcast.queries.ingest import quick_laps
 from gridcast.sources.inputs import Inputs
+from tests import odd_tables
 from tests.compare import assert_matches_sql, duck, rows_of
 
 
@@ -42,6 +44,30 @@ def test_a_full_load_can_be_repeated_and_survives_a_bad_or_empty_one(run, wareho
     assert_matches_sql(warehouse.table("raw_laps").read().drop("origin"), odd_dir, ingest_sql.INGEST_LAPS)
 
 
+def test_the_load_takes_another_limit_and_the_longest_possible_lap_is_just_slow(run, warehouse, odd_rows, tmp_path):
+    folder = str(tmp_path / "inputs")
+    endless = [lap | {"lap_id": -1 - lap["lap_id"], "lap_time_ms": 2**63 - 1} for lap in odd_rows["lap_feed"][::20]]
+    odd_tables.write(folder, odd_rows | {"lap_feed": odd_rows["lap_feed"] + endless})
+    run("load-laps --percent 103", folder)
+    expected = ingest_sql.LAPS_WITHIN_PERCENT.format(percent=103)
+    assert_matches_sql(warehouse.table("raw_laps").read().drop("origin"), folder, expected)
+    assert_matches_sql(quick_laps(warehouse.spark, folder), folder, ingest_sql.QUICK_LAPS)
+
+
+def test_a_backfill_touches_no_stored_lap_and_a_second_one_adds_none(run, warehouse, data_dir):
+    def skipped():
+        return dict(rows_of(warehouse.table("skipped_file_sessions").read().groupBy("status").count()))
+
+    run("import-history", data_dir)
+    imported = files_of(warehouse, "raw_laps")
+    run("backfill", data_dir)
+    filled, reasons = (files_of(warehouse, "raw_laps"), files_of(warehouse, "features")), skipped()
+    assert imported < filled[0] and reasons["damaged"]
+    run("backfill", data_dir)
+    assert (files_of(warehouse, "raw_laps"), files_of(warehouse, "features")) == filled
+    assert skipped()["already_stored"] > reasons.get("already_stored", 0)
+
+
 def test_standings_survive_a_load_that_brings_nothing(run, warehouse, odd_dir):
     for line in ("load-standings --kinds driver", "load-standings --seasons 1999", "upsert-standings --seasons 1999"):
         run(line)
@@ -53,8 +79,8 @@ def test_standings_survive_a_load_that_brings_nothing(run, warehouse, odd_dir):
 def test_a_restarted_load_redoes_only_the_unfinished_seasons(run, warehouse, odd_dir, monkeypatch):
     loaded, load_season = [], laps.load_season
 
-    def stop_after_first_2024(inputs, target, season):
-        load_season(inputs, target, season)
+    def stop_after_first_2024(inputs, target, season, percent):
+        load_season(inputs, target, season, percent)
         loaded.append(season)
         if loaded == [2023, 2024]:
             raise InterruptedError

@@ -1,22 +1,34 @@
 """The models: held-out accuracy, exact solutions where there are any, and what must never leak."""
 
+import json
+import subprocess
+import sys
+from pathlib import Path
+from unittest.mock import Mock
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast import settings
-from gridcast.models import backtests, explanation, importance, per_series, ridge
+from gridcast.jobs import modelling
+from gridcast.models import backtests, chances, explanation, importance, per_series, ridge
 from gridcast.models.ensembles import TrainingSet, booster, forest, standard_ensembles
+from gridcast.models.forests import Forest, bootstrap_weights
 from gridcast.models.registry import ModelBundle
-from gridcast.plans.matrix import FEATURES, decode, label_codes, split
-from gridcast.queries import models
-from gridcast.queries.features import training_matrix
-from gridcast.racing import FEATURE_KEY, WEEKEND
+from gridcast.plans.matrix import CODE_COLUMNS, FEATURES, decode, encode, label_codes, split
+from gridcast.plans.pre_qualifying import labelled_features
+from gridcast.queries import live, models
+from gridcast.queries.features import feature_table, training_matrix
+from gridcast.racing import DRIVER_WEEKEND, FEATURE_KEY, WEEKEND
 from gridcast.scratch import materialize
+from gridcast.sources.inputs import Inputs
+from gridcast.warehouse import Warehouse
 from tests.brute_force import exhaustive_tree
 from tests.compare import rows_of
 
-# Boosting runs several jobs per tree, and these tests are about everything but the last bit of accuracy.
+# Boosting runs several jobs per tree, so tests of anything but accuracy take few, and the others share one fit.
 FEW_TREES = 10
 KEY = list(FEATURE_KEY)
 
@@ -43,16 +55,93 @@ def fitted_forest(matrix):
     return TrainingSet(split(matrix)[0], FEATURES).fit(forest())
 
 
+@pytest.fixture(scope="module")
+def trained(spark, data_dir):
+    """A warehouse with the four models at their full size, and their reports."""
+    warehouse = Warehouse.temporary(spark)
+    modelling.train_and_report(Inputs(spark, data_dir), warehouse)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def full_models(trained):
+    return ModelBundle.load(trained.models(modelling.QUALIFYING_MODELS)).models
+
+
+@pytest.fixture(scope="module")
+def forecast_rows(spark, data_dir):
+    """The pre-qualifying rows that have both a target and a form."""
+    labelled = labelled_features(*Inputs(spark, data_dir).tables("raw_laps", "driver_standings"))
+    return labelled.select(*DRIVER_WEEKEND, "target", "recent_q_form").dropna().toPandas()
+
+
+def already_fitted(model):
+    return Mock(**{"fit.return_value": model.regressor})
+
+
 def test_the_features_hold_no_key_and_nothing_from_qualifying():
     assert len(FEATURES) == 36
     assert not [name for name in FEATURES if name.endswith("_q") or name in (*FEATURE_KEY, "target")]
     assert "session_rank_sq" in FEATURES
 
 
-def test_codes_decode_to_their_names(matrix):
-    codes = label_codes(matrix)
-    coded = codes.where("column_name = 'team_name'").selectExpr("label_text", "code AS team_code")
-    assert all(row.team_name == row.label_text for row in decode(coded, codes, "team_name").collect())
+def test_encoded_rows_decode_to_their_own_names(spark, data_dir):
+    features = materialize(feature_table(spark, data_dir))
+    codes = label_codes(features)
+    rows = encode(features, codes).select("series_id", "season", *CODE_COLUMNS.values())
+    for name in CODE_COLUMNS:
+        rows = decode(rows, codes, name)
+    assert sorted(rows_of(rows.select(KEY))) == sorted(rows_of(features.select(KEY)))
+
+
+def test_the_report_on_the_full_models_agrees_with_their_backtest(matrix, sides, baseline_mae, trained, full_models):
+    backtest = backtests.compare_models(matrix, {name: already_fitted(model) for name, model in full_models.items()})
+    backtest, report = backtest.toPandas().set_index("model_name"), trained.table("pole_report").read().toPandas()
+    assert len(backtest) == 4 and (backtest.mae <= 0.7 * baseline_mae).all()
+    assert report.groupby("model_name").hit.sum().to_dict() == backtest.hits.to_dict()
+
+    test, weekend = sides[1], [*WEEKEND, "event_code"]
+    poles = test[test.target == 1].groupby(weekend).driver.min()
+    assert len(report) == 4 * len(poles) and report.set_index(weekend).pole_driver.to_dict() == poles.to_dict()
+    picked = report.rename(columns={"pick_driver": "driver", "pick_team": "team_name"}).merge(test, on=KEY)
+    assert list(picked.pick_label) == [f"P{rank:.0f}" for rank in picked.target] and len(picked) == len(report)
+    by_chance = test.groupby(weekend).target.mean()[poles.index].mean()
+    assert (report.groupby("model_name").pick_rank.mean() <= 0.6 * by_chance).all()
+
+    hits = trained.spark.read.csv(trained.reports("hits").latest(), header=True, escape='"').toPandas()
+    assert {name: hits[f"hit_{name}"].astype(int).sum() for name in full_models} == backtest.hits.to_dict()
+
+
+def test_boosting_still_gains_after_fifty_trees(matrix, baseline_mae, full_models):
+    booster = already_fitted(full_models["boost_a"])
+    curve = backtests.boosting_error_curve(matrix, booster).toPandas().set_index("tree_count")
+    assert curve.train_rmse[150] < 0.99 * curve.train_rmse[50] < 0.95 * curve.train_rmse[1]
+    assert curve.test_mae[150] < min(curve.test_mae[1], 0.7 * baseline_mae)
+    grids = backtests.predicted_grids(matrix, booster).toPandas().sort_values(["prediction", "driver", "team_name"])
+    assert (grids.prediction - grids.target).abs().mean() == pytest.approx(curve.test_mae[150])
+    assert (grids.predicted_rank == grids.groupby(list(WEEKEND)).cumcount() + 1).all()
+
+
+def test_every_full_model_leans_on_form_or_a_session_rank(spark, full_models):
+    leading = importance.top_features(importance.gain_importances(spark, full_models)).where("place <= 3").collect()
+    telling = {row.model_name for row in leading if row.feature.startswith(("recent_q_form", "session_rank"))}
+    assert telling == set(full_models)
+
+
+def test_a_forest_is_the_same_on_one_core_as_on_many(matrix, fitted_forest, full_models, tmp_path):
+    script = """
+import sys
+from gridcast import session
+from gridcast.models import backtests, ensembles
+spark = session.builder().master("local[1]").config("spark.sql.shuffle.partitions", "3").getOrCreate()
+grids = backtests.predicted_grids(spark.read.parquet(sys.argv[1]), ensembles.forest())
+print(sorted(row.prediction for row in grids.collect()))
+"""
+    matrix.repartition(5).write.parquet(path := str(tmp_path / "matrix"))
+    alone = json.loads(subprocess.check_output([sys.executable, "-c", script, path], cwd=Path(__file__).parents[1]))
+    for model in (fitted_forest, full_models["forest"]):
+        assert sorted(row.prediction for row in model.predict(split(matrix)[1]).collect()) == alone
+        assert model.training_partitions == settings.training_partitions(matrix.sparkSession)
 
 
 def test_all_four_models_beat_the_mean(matrix, sides, baseline_mae):
@@ -126,8 +215,9 @@ def test_walk_forward_trains_on_earlier_seasons_only(matrix):
 
 
 def test_tuning_tests_only_the_setting_that_validated_best(matrix, baseline_mae):
-    result = backtests.tune_forest(matrix, depths=(1, 4), sizes=(5, FEW_TREES)).toPandas()
-    assert len(result) == 4 and list(result.index[result.chosen]) == [result.validation_mae.idxmin()]
+    result = backtests.tune_forest(matrix).toPandas()
+    assert sorted(zip(result.max_depth, result.trees)) == [(depth, size) for depth in (2, 4, 6) for size in (50, 150)]
+    assert list(result.index[result.chosen]) == [result.validation_mae.idxmin()]
     assert result.test_mae.notna().equals(result.chosen)
     assert result.test_mae.max() <= 0.7 * baseline_mae
 
@@ -145,9 +235,7 @@ def test_the_leakage_check_exposes_a_leak(matrix):
     assert mae["all_features"] < mae["early_features"] / 2
 
 
-@pytest.mark.parametrize("max_rows", [100_000, 500], ids=["all in tasks", "largest series distributed"])
-def test_each_series_own_forest_beats_its_mean(matrix, sides, configure, max_rows):
-    configure(settings.MAX_GROUP_ROWS, max_rows)
+def test_each_series_own_forest_beats_its_mean(matrix, sides):
     result = per_series.per_series_backtest(matrix).toPandas().set_index("series_id").sort_index()
     train, test = (side[side.series_id.isin(set(sides[0].series_id) & set(sides[1].series_id))] for side in sides)
     assert list(result.train_rows) == list(train.groupby("series_id").size())
@@ -157,12 +245,31 @@ def test_each_series_own_forest_beats_its_mean(matrix, sides, configure, max_row
     assert result.mae @ result.test_rows <= 0.8 * result.baseline_mae @ result.test_rows
 
 
-def test_in_task_trees_equal_an_exhaustive_search():
+def test_a_series_gets_the_same_forest_in_one_task_and_in_blocks(matrix, configure):
+    in_tasks = sorted(rows_of(per_series.predict_per_series(matrix, trees=20)))
+    configure(settings.MAX_GROUP_ROWS, 300)
+    assert sorted(rows_of(per_series.predict_per_series(matrix, trees=20))) == in_tasks
+
+    picks = pd.DataFrame(in_tasks, columns=[*KEY, "target", "prediction"])
+    picks = picks.sort_values(["prediction", "driver", "team_name"]).groupby(list(WEEKEND)).head(1)
+    hits = dict(rows_of(per_series.per_series_backtest(matrix, trees=20).select("series_id", "hits")))
+    assert hits == (picks.target == 1).groupby(picks.series_id).sum().to_dict()
+
+
+def test_trees_grown_from_histograms_equal_an_exhaustive_search():
     dice = np.random.default_rng(4)
-    bins, target = list(dice.integers(0, 6, (3, 200))), dice.normal(size=200)
+    columns, target = dice.integers(0, 6, (3, 200)), dice.normal(size=200)
     weights = dice.integers(1, 4, (2, 200)).astype(float)
-    expected = np.mean([exhaustive_tree(bins, target, weight, depth=3) for weight in weights], axis=0)
-    assert np.allclose(per_series.grow_forest(bins, target, weights, depth=3), expected)
+    grown = Forest.seeded(columns.T, trees=2)
+    for _ in range(3):
+        grown = grown.deepened(grown.histograms(columns.T, target, weights))
+    expected = np.mean([exhaustive_tree(columns, target, weight, depth=3) for weight in weights], axis=0)
+    assert np.allclose(grown.predict(columns.T), expected)
+
+
+def test_bootstrap_weights_have_a_mean_and_variance_of_one():
+    weights = bootstrap_weights(np.random.default_rng(1).integers(-(2**63), 2**63, 1000), trees=100)
+    assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.02)
 
 
 def test_a_saved_model_predicts_what_the_fitted_one_did(spark, data_dir, baseline_mae):
@@ -182,12 +289,27 @@ def test_a_half_saved_version_is_never_loaded(warehouse, fitted_forest):
     assert list(loaded.models) == ["forest"] and loaded.models["forest"].features == FEATURES
 
 
-def test_the_forecast_covers_weekends_that_have_not_qualified(spark, data_dir):
-    result = models.upcoming_pole_forecast(spark, data_dir).toPandas()
-    assert result.upcoming.any() and result.target[result.upcoming].isna().all()
+@pytest.mark.parametrize("query", [models.upcoming_pole_forecast, live.stream_pole_forecast])
+def test_the_forecast_beats_the_training_mean_and_covers_weekends_to_come(spark, data_dir, forecast_rows, query):
+    result = query(spark, data_dir).toPandas()
     assert result.prediction.notna().all() and result.season.min() == 2025
-    known = result.dropna()
-    assert (known.prediction - known.target).abs().mean() <= 0.7 * (known.target - known.target.mean()).abs().mean()
+    if "upcoming" in result:
+        assert result.upcoming.any() and result.target[result.upcoming].isna().all()
+    known = result[[*DRIVER_WEEKEND, "prediction"]].merge(forecast_rows)
+    training_mean = forecast_rows.target[forecast_rows.season < 2025].mean()
+    assert (known.prediction - known.target).abs().mean() <= 0.7 * (known.target - training_mean).abs().mean()
+
+
+def test_pole_chances_add_up_to_one_and_beat_equal_chances(spark, data_dir):
+    result = models.pole_probabilities(spark, data_dir)
+    rows = result.toPandas()
+    assert np.allclose(rows.groupby(list(WEEKEND)).pole_probability.sum(), 1) and (rows.pole_probability > 0).all()
+    assert rows.upcoming.any() and rows.on_pole[rows.upcoming].isna().all()
+    rows["equal"] = 1 / rows.groupby(list(WEEKEND)).driver.transform("size")
+    poles = rows[rows.on_pole == 1].groupby(list(WEEKEND))[["pole_probability", "equal"]].sum()
+    loss, equal_loss = -np.log(poles).mean()
+    assert loss <= 0.7 * equal_loss
+    assert rows_of(chances.mean_loss(result)) == [pytest.approx((len(poles), loss, equal_loss))]
 
 
 @pytest.mark.parametrize("side", ["train", "test"])

@@ -26,6 +26,7 @@ _SIZE_AWARE = (
     "ingest_laps",
     "session_load_report",
     "quick_laps",
+    "quick_limit_impact",
     "lap_weather",
     "enriched_laps",
     "feature_table_with_gaps",
