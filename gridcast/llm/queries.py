@@ -16,6 +16,7 @@ from gridcast.llm import (
     token_shards,
     url_filter,
 )
+from gridcast.llm.fingerprints import Fingerprinter
 from gridcast.llm.url_filter import ALLOW, BLOCK, Rule
 from gridcast.scratch import new_folder
 
@@ -71,6 +72,11 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which its likeness to any other can be estimated."""
+    return Fingerprinter().with_fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier document has, and the spans that were cut."""
     return passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
