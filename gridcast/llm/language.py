@@ -63,21 +63,22 @@ class LanguageModel:
 def fit(documents: DataFrame, sample_per_language: int = 4000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn the languages of the rows that have both a label and a letter; all other rows and columns are ignored.
 
-    A language with more than ``sample_per_language`` rows is sampled at the rate that leaves that many, by a hash of
-    the text, so the model does not depend on the layout of the table. The sample stays on the executors: only a
+    A language with more than ``sample_per_language`` rows is sampled down to about that many, by a hash of the
+    text, so the model does not depend on the layout of the table. The sample stays on the executors: only a
     fixed number of counts per language is collected. Without a usable row, the model knows no language.
     """
     spark = documents.sparkSession
     labelled = documents.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.isnotnull("lang"))
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column {lang} has more than {MAX_LANGUAGES} different labels.")
     sized = labelled.join(F.broadcast(from_records(spark, sizes, "lang string, size long")), "lang")
     draw = F.pmod(F.xxhash64("text"), F.lit(_SAMPLING_STEPS)) / _SAMPLING_STEPS
+    drawn = sized.where(F.when(draw * F.col("size") < sample_per_language, F.col("text").rlike(r"\p{L}")))
     with scope(spark):
         # Copies of a text are drawn together, and count once.
-        sample = materialize(sized.where(draw * F.col("size") < sample_per_language).drop("size").distinct(), "sample")
+        sample = materialize(drawn.drop("size").distinct(), "sample")
         languages, counts = _ngram_counts(sample)
         codewords = make_codewords(len(languages))
         if len(languages) < 2:
