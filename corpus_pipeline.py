@@ -20,7 +20,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A missing label is no reason to drop a document, and where no document has one, nothing is ambiguous.
     """
     lettered = docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(lettered, language.fit(lettered)).where(~F.col("ambiguous")).select(COLUMNS)
+    return language.identify(lettered, language.fit(docs)).where(~F.col("ambiguous")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
