@@ -49,12 +49,15 @@ def load_laps(
 
     The old table stays if a new row fails its check, or if no session loads at all.
     """
+    schedule, laps, weather = inputs.tables(*FEEDS)
+    delivered = materialize(lap_feed.delivered_sessions(laps, weather, seasons), "sessions")
 
     def write_laps() -> None:
-        warehouse.table("raw_laps").replace(incoming_laps(inputs, seasons, percent), keep_if_empty=True)
+        storable = lap_feed.storable_laps(schedule, laps, weather, seasons, percent, delivered)
+        warehouse.table("raw_laps").replace(as_table_rows(storable), keep_if_empty=True)
 
     def write_report() -> None:
-        warehouse.table("skipped_sessions").replace(lap_feed.skipped_sessions(*inputs.tables(*FEEDS), seasons, percent))
+        warehouse.table("skipped_sessions").replace(lap_feed.skipped_sessions(schedule, delivered, seasons, percent))
 
     together(warehouse.spark, write_laps, write_report)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.parsing import millis_to_seconds
 from gridcast.functions.values import nan_to_null, without_nan
-from gridcast.operators.groups import Groups, by_group_size
+from gridcast.operators.groups import GROUP_ROWS, Groups, by_group_size
 from gridcast.operators.joins import attach
 from gridcast.operators.reshape import from_records
 from gridcast.operators.timeline import Timeline
@@ -17,7 +17,7 @@ from gridcast.racing import DEFAULT_SEASONS, ENTRY, QUICK_LAP_PERCENT, SESSION,
 WEATHER_READINGS = ("track_temp", "humidity", "air_temp", "wind_speed", "wind_direction", "rainfall", "pressure")
 LOADED = "loaded"
 
-_SECTORS_MS = ("sector1_ms", "sector2_ms", "sector3_ms")
+SECTORS_MS = ("sector1_ms", "sector2_ms", "sector3_ms")
 _TIMELINE = Timeline(
     keys=SESSION,
     interval_id="lap_id",
@@ -73,14 +73,18 @@ def storable_laps(
     weather: DataFrame,
     seasons: Sequence[int] = DEFAULT_SEASONS,
     percent: int = QUICK_LAP_PERCENT,
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
-    """The quick laps of every sound, scheduled session, in the columns of the stored lap table plus ``lap_id``."""
+    """The quick laps of every sound, scheduled session, in the columns of the stored lap table plus ``lap_id``.
+
+    Passing :func:`delivered_sessions`, if it is at hand, saves the pass over the feeds that finds crowded sessions.
+    """
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
         needed = (_session_status(percent) == LOADED) & (_is_quick("lap_time_ms", percent) | F.isnotnull("sample"))
         return _TIMELINE.match(rows.where(needed).drop(*_lap_facts(), "samples"), groups).select(*_stored_columns())
 
-    return _over_scheduled_sessions(schedule, laps, weather, seasons, plan)
+    return _over_scheduled_sessions(schedule, laps, weather, seasons, plan, delivered)
 
 
 def limit_impact(
@@ -130,21 +134,24 @@ def limit_impact(
     )
 
 
+def delivered_sessions(laps: DataFrame, weather: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
+    """The size of each session of the feeds, and the facts that decide whether it loads.
+
+    Copies cannot change a verdict, so this shuffles one row per session and no laps.
+    """
+    both = _requested(laps, seasons).unionByName(_requested(weather, seasons), allowMissingColumns=True)
+    facts = {**_lap_facts(), "samples": F.count("sample_id"), GROUP_ROWS: F.count("*")}
+    return both.groupBy(*SESSION).agg(*(aggregate.alias(name) for name, aggregate in facts.items()))
+
+
 def skipped_sessions(
     schedule: DataFrame,
-    laps: DataFrame,
-    weather: DataFrame,
+    delivered: DataFrame,
     seasons: Sequence[int] = DEFAULT_SEASONS,
     percent: int = QUICK_LAP_PERCENT,
 ) -> DataFrame:
-    """The scheduled sessions that :func:`storable_laps` leaves out, and why.
-
-    Copies cannot change a verdict, so this shuffles one row per session and no laps.
-    """
-    facts = (aggregate.alias(name) for name, aggregate in _lap_facts().items())
-    delivered = _requested(laps, seasons).groupBy(*SESSION).agg(*facts)
-    sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count("*").alias("samples"))
-    sessions = _with_status(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
+    """The scheduled sessions that :func:`storable_laps` leaves out, and why, from :func:`delivered_sessions`."""
+    sessions = _with_status(attach(scheduled_sessions(schedule, seasons), delivered, SESSION), percent)
     return sessions.where(F.col("status") != LOADED).select(*SESSION, "round_number", "status")
 
 
@@ -164,30 +171,32 @@ def session_load_report(
 
     timing = _requested(laps, seasons).select(*SESSION, "lap_id", "lap_time_ms", "fresh_tyre")
     sampled = _requested(weather, seasons).groupBy(*SESSION).agg(F.count_distinct("sample_id").alias("samples"))
-    delivered = by_group_size(timing, SESSION, plan)
-    sessions = _with_status(scheduled_sessions(schedule, seasons), delivered, sampled, percent)
+    delivered = attach(scheduled_sessions(schedule, seasons), by_group_size(timing, SESSION, plan), SESSION)
+    sessions = _with_status(attach(delivered, sampled, SESSION), percent)
     return sessions.fillna(0, "quick_laps").select(*SESSION, "round_number", "laps", "quick_laps", "samples", "status")
 
 
-def leaderboard(laps: DataFrame) -> DataFrame:
-    """A timing board per session from laps without copies: best and ideal lap, rank and gap, in milliseconds."""
+def leaderboard(board: DataFrame, new_laps: DataFrame, batch_id: int) -> DataFrame:
+    """A timing board with new laps folded in: best and ideal lap, rank and gap, in milliseconds.
+
+    Rows that already carry this ``batch_id`` have counted these laps, so folding a batch twice changes nothing.
+    """
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
         ranked = groups.dense_rank(groups.pin(rows), SESSION, "best_lap_ms", "session_rank")
         led = groups.spread(ranked, SESSION, {"leader_ms": F.min("best_lap_ms")})
         return led.withColumn("gap_ms", F.try_subtract("best_lap_ms", "leader_ms")).drop("leader_ms")
 
-    first, second, third = (F.min(sector) for sector in _SECTORS_MS)
-    drivers = (
-        laps.where(F.isnotnull("driver"))
-        .groupBy(*ENTRY)
-        .agg(
-            F.count("*").alias("laps"),
-            F.min("lap_time_ms").alias("best_lap_ms"),
-            F.try_add(F.try_add(first, second), third).alias("ideal_lap_ms"),
-        )
+    arrivals = new_laps.withColumns({"laps": F.lit(1), "best_lap_ms": F.col("lap_time_ms")})
+    both = board.unionByName(arrivals, allowMissingColumns=True)
+    first, second, third = (F.min(sector) for sector in SECTORS_MS)
+    drivers = both.groupBy(*ENTRY).agg(
+        F.when(F.max("batch_id") == batch_id, F.max_by("laps", "batch_id")).otherwise(F.sum("laps")).alias("laps"),
+        *(F.min(time).alias(time) for time in ("best_lap_ms", *SECTORS_MS)),
+        F.try_add(F.try_add(first, second), third).alias("ideal_lap_ms"),
+        F.lit(batch_id).alias("batch_id"),
     )
-    return by_group_size(drivers, SESSION, plan, sized_by=laps)
+    return by_group_size(drivers, SESSION, plan, sized_by=both)
 
 
 def lateness_report(laps: DataFrame, late_after_minutes: int = 10) -> DataFrame:
@@ -208,6 +217,7 @@ def _over_scheduled_sessions(
     weather: DataFrame,
     seasons: Sequence[int],
     plan: Callable[[DataFrame, Groups], DataFrame],
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a plan to the timed laps and the samples of scheduled sessions, each once and with its session's facts.
 
@@ -224,7 +234,8 @@ def _over_scheduled_sessions(
     calendar = scheduled_sessions(schedule, seasons).withColumnRenamed("round_number", "scheduled_round")
     timed = laps.where(F.isnotnull("lap_time_ms")).drop("sent_at")
     stacked = _stack(timed, weather).unionByName(calendar, allowMissingColumns=True)
-    return by_group_size(stacked, SESSION, with_facts, sized_by=_deliveries(laps, weather))
+    sizes = _deliveries(laps, weather) if delivered is None else delivered
+    return by_group_size(stacked, SESSION, with_facts, sized_by=sizes)
 
 
 def _requested(feed: DataFrame, seasons: Sequence[int]) -> DataFrame:
@@ -239,9 +250,8 @@ def _stack(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return _TIMELINE.stack(laps, without_nan(weather.select(*SESSION, "sample_id", "sample_time", *WEATHER_READINGS)))
 
 
-def _with_status(sessions: DataFrame, lap_facts: DataFrame, sample_counts: DataFrame, percent: int) -> DataFrame:
-    known = attach(attach(sessions, lap_facts, SESSION), sample_counts, SESSION)
-    return known.fillna(0, ["laps", "samples"]).withColumn("status", _session_status(percent))
+def _with_status(sessions: DataFrame, percent: int) -> DataFrame:
+    return sessions.fillna(0, ["laps", "samples"]).withColumn("status", _session_status(percent))
 
 
 def _is_quick(time_ms: str, percent: int | Column) -> Column:
@@ -279,7 +289,7 @@ def _stored_columns() -> list[Column | str]:
         "driver",
         F.col("team").alias("team_name"),
         millis_to_seconds("lap_time_ms").alias("lap_time"),
-        *(millis_to_seconds(sector).alias(sector.replace("_ms", "_time")) for sector in _SECTORS_MS),
+        *(millis_to_seconds(sector).alias(sector.replace("_ms", "_time")) for sector in SECTORS_MS),
         "compound",
         nan_to_null("tyre_life").alias("tyre_life"),
         F.col("fresh_tyre").cast("int").alias("fresh_tyre"),

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.plans.lap_feed import lateness_report
+from gridcast.plans.lap_feed import SECTORS_MS, lateness_report
 from gridcast.plans.lap_files import session_summary
 from gridcast.racing import SESSION
 from gridcast.sources.inputs import Inputs
@@ -37,7 +37,7 @@ def stream_lap_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_session_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live timing board of every session: best lap, ideal lap, rank and gap to the leader."""
     warehouse = _caught_up(spark, data_dir, output_dir, laps.keep_leaderboard)
-    return warehouse.table("leaderboard").read()
+    return warehouse.table("leaderboard").read().drop(*SECTORS_MS, "batch_id")
 
 
 def stream_lap_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

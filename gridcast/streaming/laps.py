@@ -11,10 +11,10 @@ from gridcast.concurrency import together
 from gridcast.jobs.laps import as_table_rows
 from gridcast.operators.joins import lacking_key
 from gridcast.plans import lap_feed
-from gridcast.racing import DEFAULT_SEASONS, QUICK_LAP_PERCENT, SESSION
+from gridcast.racing import DEFAULT_SEASONS, ENTRY, QUICK_LAP_PERCENT, SESSION
 from gridcast.scratch import materialize
 from gridcast.sources.inputs import Inputs
-from gridcast.sources.tables import StoredTable, units_of
+from gridcast.sources.tables import units_of
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 
@@ -24,23 +24,35 @@ def land_laps(inputs: Inputs, warehouse: Warehouse, every: str | None = None) ->
     landed = warehouse.table("landed_laps")
 
     def merge(batch: DataFrame, _: int) -> None:
-        _land_once(batch, units_of(batch, SESSION), landed)
+        # A copy belongs to the same session, so only those are searched.
+        stored = landed.read_units(units_of(batch, SESSION), SESSION)
+        landed.append(lacking_key(batch.distinct(), stored, ["lap_id"]))
 
     return start(inputs.stream("lap_feed"), warehouse.private("landed_laps"), merge, every)
 
 
 def keep_leaderboard(inputs: Inputs, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep a timing board per session in ``leaderboard``."""
+    """Keep a timing board per session in ``leaderboard``.
+
+    New laps are folded into the board's own minima and counts. Of a lap, only its identifier is remembered, with the
+    batch that brought it, so that a later copy is not counted again and a repeated batch finds the same laps new.
+    """
     state = warehouse.private("leaderboard")
-    landed = state.table("landed_times")
+    counted, board = state.table("counted_laps"), warehouse.table("leaderboard")
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         sessions = units_of(batch, SESSION)
-        _land_once(batch, sessions, landed)
-        board = lap_feed.leaderboard(landed.read_units(sessions, SESSION))
-        warehouse.table("leaderboard").replace_units(board, SESSION, sessions)
+        earlier = counted.read_units(sessions, SESSION).where(F.col("batch_id") < batch_id)
+        new_laps = lacking_key(batch.distinct(), earlier, ["lap_id"])
+
+        def fold() -> None:
+            folded = lap_feed.leaderboard(board.read_units(sessions, SESSION), new_laps, batch_id)
+            board.replace_units(folded, SESSION, sessions)
 
-    return start(inputs.stream("lap_feed").where(F.isnotnull("driver")).select(*landed.columns), state, merge, every)
+        together(state.spark, fold, partial(counted.append, new_laps.withColumn("batch_id", F.lit(batch_id))))
+
+    times = inputs.stream("lap_feed").select("lap_id", *ENTRY, "lap_time_ms", *lap_feed.SECTORS_MS)
+    return start(times.where(F.isnotnull("driver")), state, merge, every)
 
 
 def keep_lap_table(
@@ -100,8 +112,3 @@ def _revise_sessions(
 
     both = inputs.stream("lap_feed").unionByName(inputs.stream("weather_feed"), allowMissingColumns=True)
     return start(both, state, merge, every)
-
-
-def _land_once(laps: DataFrame, sessions: DataFrame, landed: StoredTable) -> None:
-    """Append the laps that are not stored yet. A copy belongs to the same session, so only those are searched."""
-    landed.append(lacking_key(laps.distinct(), landed.read_units(sessions, SESSION), ["lap_id"]))

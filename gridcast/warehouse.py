@@ -57,10 +57,7 @@ TABLE_SCHEMAS = {
     "pole_chances": f"{_WEEKEND}, driver string, upcoming boolean, on_pole int, pole_probability double",
     # Kept current by streams.
     "landed_laps": INPUT_SCHEMAS["lap_feed"],
-    "landed_times": f"""
-        lap_id bigint, {_SESSION}, driver string,
-        lap_time_ms bigint, sector1_ms bigint, sector2_ms bigint, sector3_ms bigint
-    """,
+    "counted_laps": f"lap_id bigint, {_SESSION}, batch_id bigint",
     "loaded_sessions": _SESSION,
     "landed_weather": INPUT_SCHEMAS["weather_feed"],
     "landed_stints": f"""
@@ -79,7 +76,8 @@ TABLE_SCHEMAS = {
         air_temp double, wind_speed double, wind_direction double, rainfall boolean, pressure double
     """,
     "leaderboard": f"""
-        {_SESSION}, driver string, laps bigint, best_lap_ms bigint, ideal_lap_ms bigint, session_rank int, gap_ms bigint
+        {_SESSION}, driver string, laps bigint, best_lap_ms bigint, ideal_lap_ms bigint, session_rank int,
+        gap_ms bigint, sector1_ms bigint, sector2_ms bigint, sector3_ms bigint, batch_id bigint
     """,
     "weather_windows": f"""
         {_SESSION}, window_start timestamp_ntz, samples bigint, avg_track_temp double, max_wind_speed double,
@@ -109,7 +107,7 @@ TABLE_SCHEMAS = {
 _KEPT_BY_WEEKEND = {
     "file_laps": "round_number",
     **dict.fromkeys(("raw_laps", "lap_weather", "leaderboard", "weather_windows", "latest_scores"), "event_name"),
-    **dict.fromkeys(("landed_laps", "landed_times", "landed_stints"), "event_name"),
+    **dict.fromkeys(("landed_laps", "counted_laps", "landed_stints"), "event_name"),
 }
 
 

@@ -17,7 +17,7 @@ from gridcast.streaming.laps import keep_lap_table
 from gridcast.streaming.runner import start
 from gridcast.warehouse import Warehouse
 from tests import odd_tables
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 
 # Each query, the tables that it reads as streams, and its answer.
 CASES = [
