@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridcast.llm.arrays import bounds_of, cuts, flat_bytes, hash_spans, ranges
+from gridcast.llm.arrays import cuts, flat_bytes, hash_spans, ranges
 from gridcast.llm.perfect_hash import PerfectHash
 
 _NO_ID = -1

@@ -28,7 +28,7 @@ def by_all_cosines(records):
     ids, matrix, labels = map(np.array, zip(*records))
     linked = (unit(matrix) @ unit(matrix).T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     least = least_of_components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(own, links, least[own], own == least[own]) for own, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+    return [(own, int(links.sum()), least[own], own == least[own]) for own, links in zip(ids.tolist(), linked)]
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():

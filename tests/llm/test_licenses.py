@@ -41,7 +41,8 @@ def found(row):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     dice = random.Random(2)
-    damaged = [edited(text, dice.randint(0, 1 + text.count(" ") // 6), seed) for seed, (*_, text) in enumerate(TEMPLATES)]
+    wordings = [template.text for template in TEMPLATES]
+    damaged = [edited(text, dice.randint(0, 1 + text.count(" ") // 6), seed) for seed, text in enumerate(wordings)]
     texts = [*damaged, *(f"{prose(30, 1)}\n\n{one}\n\n{other}" for one, other in zip(damaged[::5], damaged[3::7]))]
     result = licenses.scan(numbered(spark, texts), threshold=threshold).collect()
     assert [found(row) for row in result] == [unpruned(row.text, threshold) for row in result]

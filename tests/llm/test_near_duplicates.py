@@ -121,6 +121,7 @@ def test_dropping_leaves_one_whole_row_of_each_class_and_id(spark):
 
 
 def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
-    expected = all_pairs_classes(dict(rows_of(queries.read_table(spark, data_dir, "documents").select("doc_id", "text"))))
+    documents = queries.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    expected = all_pairs_classes(dict(rows_of(documents)))
     assert len(set(expected.values())) < len(expected)
     assert dict(rows_of(queries.document_duplicates(spark, data_dir).drop("kept"))) == expected

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import passages, queries, verbatim
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.texts import ODD_TEXTS, edited, jaccard, least_of_components, numbered, prose, shingle_counts
+from tests.llm.texts import ODD_TEXTS, jaccard, least_of_components, numbered, prose, shingle_counts
 
 
 def words_in_repeated_windows(texts, window):

@@ -85,7 +85,8 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):
 def test_the_query_judges_every_page_without_python(spark, data_dir):
     def by_hand(url):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fits = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        of_host = [rule for rule in queries.URL_RULES if host == rule.host or host.endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if path.startswith(rule.path)]
         return host, path, max((rule.host + rule.path for rule in fits), key=len, default=None)
 
     result = queries.page_verdicts(spark, data_dir)
