@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.filesystem import Location
-from gridcast.llm.arrays import binary_array, cuts, flat_bytes, list_array, list_bounds, row_sums
+from gridcast.llm.arrays import binary_array, cuts, flat_bytes, list_array, list_bounds, record_array, row_sums
 from gridcast.llm.byte_merges import Merger
-from gridcast.llm.columns import SLICE_BYTES, map_texts
+from gridcast.llm.columns import SLICE_BYTES, map_texts, with_fields
 from gridcast.llm.piece_cache import Encoded, PieceCache
 from gridcast.shipping import once_per_worker
 
@@ -39,8 +39,7 @@ def encode(documents: DataFrame, ranks: Ranks, text: str = "text", ids: str = "t
     empty table stays empty. A column named like the new one is replaced, and all others pass through.
     """
     encoder = once_per_worker(documents.sparkSession, Encoder, ranks)
-    encoded = map_texts(lambda texts: encoder().encode(texts), "array<int>", text, limit=2 * SLICE_BYTES)
-    return documents.withColumn(ids, encoded)
+    return documents.withColumn(ids, map_texts(lambda texts: encoder().encode(texts), "array<int>", text))
 
 
 def decode(rows: DataFrame, ranks: Ranks, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -60,6 +59,18 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "token_ids", decoded: str =
     return rows.withColumn(decoded, token_bytes(ids))
 
 
+def round_trip(documents: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    codec = once_per_worker(documents.sparkSession, lambda: (Encoder(ranks), Decoder(ranks)))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = codec()
+        token_ids = encoder.encode(texts)
+        return record_array(token_ids=token_ids, decoded=decoder.decode(token_ids))
+
+    return with_fields(documents, map_texts(there_and_back, "token_ids array<int>, decoded binary", text))
+
+
 class Encoder:
     """Encodes batches of texts inside a task."""
 

@@ -37,17 +37,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def map_texts(function: Callable[..., pa.Array], returns: str, *columns: Column | str, limit=SLICE_BYTES) -> Column:
-    """Apply a function of Arrow arrays to slices that hold about ``limit`` bytes of text.
+def map_texts(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+    """Apply a function of Arrow arrays to slices that hold about ``SLICE_BYTES`` of text.
 
-    Its memory is then bounded by the limit or the longest text, whatever the session's batch size is.
+    Its memory is then bounded by that or the longest text, whatever the session's batch size is.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
             texts = [array for array in arrays if array.type in (pa.string(), pa.large_string())]
-            for rows in cuts(sum(map(text_sizes, texts)), limit):
+            for rows in cuts(sum(map(text_sizes, texts)), SLICE_BYTES):
                 yield function(*(array[rows] for array in arrays))
 
     # The optimizer copies a deterministic function into every filter and projection that uses its result.

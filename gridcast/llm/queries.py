@@ -54,8 +54,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "token_ids")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
