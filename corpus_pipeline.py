@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, and tell whether they decode to it. A null text counts as empty."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs.select(COLUMNS), ranks), ranks).select(
+    return byte_bpe.round_trip(docs.select(COLUMNS), ranks).select(
         "doc_id",
         "lang",
         "source",
