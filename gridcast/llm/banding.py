@@ -30,13 +30,13 @@ from gridcast.llm.arrays import (
     record_array,
     row_sums,
 )
-from gridcast.llm.columns import SLICE_BYTES, map_texts, with_fields
+from gridcast.llm.columns import map_texts, with_fields
 from gridcast.llm.components import connected_components
 from gridcast.llm.shingles import Shingles
-from gridcast.llm.tiles import compare_in_tiles, rows_and_columns
-from gridcast.operators.joins import attach
+from gridcast.llm.tiles import compare_in_tiles, meetings
 from gridcast.scratch import materialize
 
+_BLOCK_BYTES = 1 << 19
 _SHINGLES_AT_ONCE = 1 << 18
 _SHINGLES_PER_PAIR = 8
 _ROUNDING = 1e-9
@@ -86,11 +86,10 @@ class Banding:
     def link_tiles(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         """One link for each merger of two classes. Members of classes that have merged are not compared again."""
         shingles, text = self._shingled(batch["text"])
-        ids, lead, label = np.asarray(batch["id"]), np.asarray(batch["lead"]), np.array(batch["label"])
-        links = []
-        for rows, columns in rows_and_columns(batch, bounds):
-            for row in rows:
-                others = columns[(label[columns] != label[row]) & (~lead[columns] | (ids[columns] > ids[row]))]
+        label, links = np.array(batch["group"]), []
+        for rows, columns, due in meetings(batch, bounds):
+            for row, is_due in zip(rows, due):
+                others = columns[is_due & (label[columns] != label[row])]
                 linked = others[self._are_linked(shingles, np.full(len(others), text[row]), text[others])]
                 if len(linked):
                     joined = np.unique(label[linked])
@@ -155,16 +154,7 @@ def _links_to_pivots(colliding: DataFrame, texts: DataFrame, banding: Banding) -
 
 
 def _links_between_classes(colliding: DataFrame, texts: DataFrame, classes: DataFrame, banding: Banding) -> DataFrame:
-    """The members of a bucket's heaviest class need not meet each other, so all other members lead."""
     weighed = texts.select("id", (F.octet_length("text") + ROW_BYTES).alias("weight"))
-    labels = weighed.join(classes, "id", "left").select("id", "weight", F.coalesce("component", "id").alias("label"))
-    members = materialize(colliding.where("has_peers").select("bucket", "id").join(labels, "id"), "members")
-    weights = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    buckets = weights.groupBy("bucket").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("heaviest"),
-        (F.sum("weight") - F.max("weight")).alias("leading_weight"),
-        F.sum("weight").alias("total_weight"),
-    )
-    mixed = attach(members, buckets.where(F.col("leading_weight") > 0), ["bucket"], "inner")
-    mixed = mixed.withColumn("lead", F.col("label") != F.col("heaviest")).drop("heaviest").join(texts, "id")
-    return compare_in_tiles(mixed, ["bucket"], SLICE_BYTES // 2, banding.link_tiles, "label long, other long")
+    groups = weighed.join(classes, "id", "left").select("id", "weight", F.coalesce("component", "id").alias("group"))
+    members = colliding.where("has_peers").select("bucket", "id").join(groups, "id")
+    return compare_in_tiles(members, ["bucket"], texts, _BLOCK_BYTES, banding.link_tiles, "label long, other long")

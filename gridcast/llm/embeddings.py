@@ -1,18 +1,26 @@
-"""Near-duplicate vectors by cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015)."""
+"""Near-duplicate vectors by cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
+Vectors that share a bucket are verified in tiles, and each link is counted in the first bucket that has it. Two steps
+keep a large group of copies from costing a comparison per pair. Equal vectors are folded into one. And vectors within
+half the threshold's angle of a common pivot form a *clique*: by the triangle inequality each is linked to all the
+others, so they are counted rather than compared.
+"""
+
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import cuts, list_array, list_bounds, random_bits, run_bounds
 from gridcast.llm.components import connected_components
-from gridcast.llm.tiles import compare_in_tiles, rows_and_columns
+from gridcast.llm.tiles import compare_in_tiles, meetings
 from gridcast.operators.components import least_connected
+from gridcast.operators.joins import attach
 from gridcast.scratch import materialize, self_contained
 
 _BUCKET = ["dimensions", "label", "table", "code"]
@@ -21,6 +29,7 @@ _MIN_WIDTH = 64
 _ROTATION_ROUNDS = 3
 _VERTICES_PER_HASH = 3
 _VALUES_AT_ONCE = 1 << 18
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -28,14 +37,14 @@ class CrossPolytope:
     """A family of hash tables for unit vectors.
 
     One hash rotates a vector at random and takes the nearest of the axes' two ends. A table's code joins ``hashes``
-    of them. A vector lives in the bucket of its own code, and visits the next likeliest to make ``probes`` in all. Two
-    vectors are compared if either visits the other's home in some table.
+    of them. A vector probes the bucket of its own code and the next likeliest, ``probes`` in all, and is compared
+    with the others that probe one of those.
 
-    In 64 dimensions the defaults find about 99.9% of the pairs with a cosine of 0.93. Each further hash makes 128
+    In 64 dimensions the defaults find over 99.9% of the pairs with a cosine of 0.93. Each further hash makes 128
     times as many buckets, which suits a larger collection, and needs more tables for the same recall.
     """
 
-    tables: int = 10
+    tables: int = 7
     hashes: int = 3
     probes: int = 5
     seed: int = 0
@@ -45,7 +54,7 @@ class CrossPolytope:
             raise ValueError(f"{self.hashes} hashes allow from 1 to {_VERTICES_PER_HASH**self.hashes} probes.")
 
     def codes(self, units: np.ndarray) -> np.ndarray:
-        """The codes by vector, table and probe. Probe 0 is the home."""
+        """The codes by vector, table and probe. Probe 0 is the likeliest."""
         width = max(_MIN_WIDTH, 1 << (units.shape[1] - 1).bit_length())
         groups = cuts(np.full(len(units), width * self.tables * self.hashes), _VALUES_AT_ONCE)
         return np.concatenate([self._likeliest(self._rotated(units[group], width)) for group in groups])
@@ -116,51 +125,79 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 @self_contained
 def _linked(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFrame:
-    """``id``, ``n_links`` and ``component`` of the rows that can link. Equal vectors are compared as one."""
-    finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
+    """``id``, ``n_links`` and ``component`` of the rows that can link."""
+    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.dropna().where(finite & F.exists("vector", lambda value: value != 0))
     usable = usable.groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row")).select("id", "row.*")
     distinct = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("codes", _codes_function(hashing)("vector")), "distinct")
-
-    members = _members(distinct, hashing.probes).join(distinct.select("id", "copies", "vector"), "id")
-    compare = partial(_link_tiles, threshold, hashing)
-    found = compare_in_tiles(members, _BUCKET, _BLOCK_VECTORS, compare, "id long, other long, links long")
-    found = materialize(found, "links")
-    components = connected_components(found.select("id", "other"))
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-
-    originals = distinct.select("label", "vector", "id", "copies")
-    each = usable.withColumnRenamed("id", "own_id").join(originals, ["label", "vector"])
+    distinct = materialize(distinct.withColumn("codes", _codes(hashing, "vector")), "distinct")
+
+    colliding = _colliding(distinct, hashing.probes)
+    candidates = _with_cliques(colliding, distinct.select("id", "copies", "vector"), threshold)
+    members = colliding.drop("pivot").join(candidates.select("id", "group", F.lit(1).alias("weight")), "id")
+    compare, returns = partial(_link_tiles, threshold, hashing), "id long, other long, links long"
+    found = materialize(compare_in_tiles(members, _BUCKET, candidates.drop("group"), _BLOCK_VECTORS, compare, returns))
+
+    components = connected_components(found.select("id", "other").union(candidates.select("id", "group")))
+    cliques = attach(candidates, candidates.groupBy("group").agg(F.sum("copies").alias("size")), ["group"])
+    counts = found.select("id", "links").union(cliques.select("id", F.col("size") - F.col("copies")))
+    each = usable.withColumnRenamed("id", "own_id").join(distinct, ["label", "vector"])
     return (
-        each.join(links, "id", "left")
+        attach(each, counts.groupBy("id").agg(F.sum("links").alias("links")), ["id"])
         .join(components, "id", "left")
         .select("own_id", F.zeroifnull("links") + F.col("copies") - 1, F.coalesce("component", "id"))
         .toDF("id", "n_links", "component")
     )
 
 
-def _codes_function(hashing: CrossPolytope):
+def _colliding(distinct: DataFrame, probes: int) -> DataFrame:
+    """The members of shared buckets, with one that is drawn as the bucket's ``pivot``. No vector moves yet."""
+    entries = distinct.select("id", "label", F.size("vector").alias("dimensions"), F.posexplode("codes"))
+    entries = entries.selectExpr("id", "dimensions", "label", f"pos div {probes} AS table", "col AS code")
+    buckets = entries.groupBy(_BUCKET).agg(_drawn("id").alias("pivot"), F.count("*").alias("size"))
+    shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
+    return materialize(entries.join(shared, _BUCKET), "colliding")
+
+
+def _with_cliques(colliding: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The colliding vectors with their ``group``: the pivot drawn from their buckets if near enough, else their id."""
+    pivots = colliding.groupBy("id").agg(_drawn("pivot").alias("pivot"))
+    paired = vectors.join(pivots, "id").join(vectors.select("id", "vector").toDF("pivot", "centre"), "pivot")
+    is_near = _cosine("vector", "centre") >= math.sqrt((1 + threshold) / 2) + _ROUNDING
+    group = F.when(is_near, F.col("pivot")).otherwise(F.col("id"))
+    return materialize(paired.select(*vectors.columns, group.alias("group")), "candidates")
+
+
+def _drawn(ids: str) -> Column:
+    """The id of least hash. Unlike the least id, it most likely belongs to whatever group is the largest."""
+    return F.min_by(ids, F.xxhash64(ids))
+
+
+def _codes(hashing: CrossPolytope, column: str) -> Column:
     @F.arrow_udf("array<long>")
     def codes(vectors: pa.Array) -> pa.Array:
         found = np.zeros((len(vectors), hashing.tables, hashing.probes), np.int64)
-        lengths = np.diff(list_bounds(vectors))
-        for length in np.unique(lengths):
-            found[lengths == length] = hashing.codes(_unit_vectors(vectors.filter(lengths == length)))
+        for alike in _by_length(vectors):
+            found[alike] = hashing.codes(_unit_vectors(vectors.filter(alike)))
         return list_array(found.ravel(), np.arange(len(vectors) + 1) * hashing.tables * hashing.probes)
 
-    return codes
+    return codes(column)
 
 
-def _members(distinct: DataFrame, probes: int) -> DataFrame:
-    """The residents, who lead, and the visitors of each bucket in which a resident has company. No vector moves yet."""
-    entries = distinct.select("id", "label", F.size("vector").alias("dimensions"), F.posexplode("codes"))
-    entries = entries.selectExpr(
-        "id", "dimensions", "label", f"pos div {probes} AS table", "col AS code", f"pos % {probes} = 0 AS lead"
-    )
-    sizes = entries.groupBy(_BUCKET).agg(F.count_if("lead").alias("leading_weight"), F.count("*").alias("total_weight"))
-    shared = materialize(sizes.where("leading_weight > 0 AND total_weight > 1"), "buckets")
-    return entries.join(shared, _BUCKET).withColumn("weight", F.lit(1))
+def _cosine(*columns: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = np.zeros(len(left))
+        for alike in _by_length(left):
+            found[alike] = (_unit_vectors(left.filter(alike)) * _unit_vectors(right.filter(alike))).sum(axis=1)
+        return pa.array(found)
+
+    return cosine(*columns)
+
+
+def _by_length(vectors: pa.ListArray) -> list[np.ndarray]:
+    lengths = np.diff(list_bounds(vectors))
+    return [lengths == length for length in np.unique(lengths)]
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
@@ -179,32 +216,22 @@ def _link_tiles(
         members = batch[start:stop]
         units, ids, copies = _unit_vectors(members["vector"]), np.asarray(members["id"]), np.asarray(members["copies"])
         pairs = []
-        for rows, columns in rows_and_columns(members, bounds[(start <= bounds) & (bounds <= stop)] - start):
-            at_row, at_column = np.nonzero((units[rows] @ units[columns].T >= threshold) & (rows[:, None] != columns))
+        for rows, columns, due in meetings(members, bounds[(start <= bounds) & (bounds <= stop)] - start):
+            at_row, at_column = np.nonzero(due & (units[rows] @ units[columns].T >= threshold))
             pairs.append([rows[at_row], columns[at_column]])
-        resident, visitor = np.concatenate(pairs, axis=1)
-        if not len(resident):
-            continue
-        own = _first_meetings(hashing.codes(units), np.asarray(members["table"]), ids, resident, visitor)
-        ends, other_ends = np.append(resident[own], visitor[own]), np.append(visitor[own], resident[own])
-        links = np.bincount(ends, copies[other_ends], len(ids)).astype(np.int64)
-        found = {"id": ids, "other": ids[least_connected(len(ids), resident[own], visitor[own])], "links": links}
-        yield pa.record_batch(found).filter(links > 0)
-
-
-def _first_meetings(
-    codes: np.ndarray, table: np.ndarray, ids: np.ndarray, resident: np.ndarray, visitor: np.ndarray
-) -> np.ndarray:
-    """The pairs to be counted here: in the first table where they meet, and at the lesser id's home if at both."""
-
-    def visits(guest: np.ndarray, host: np.ndarray, number: int) -> np.ndarray:
-        home = codes[:, number, 0][host]
-        return np.logical_or.reduce([probe[guest] == home for probe in codes[:, number].T])
-
-    unmet, counted = np.arange(len(resident)), []
-    for number in range(codes.shape[1]):
-        host, guest = resident[unmet], visitor[unmet]
-        is_here, returns_visit = table[host] == number, visits(host, guest, number)
-        counted.append(unmet[is_here & (~returns_visit | (ids[host] < ids[guest]))])
-        unmet = unmet[~(is_here | returns_visit | visits(guest, host, number))]
-    return np.concatenate(counted)
+        pairs = np.concatenate(pairs, axis=1)
+        if pairs.size:
+            left, right = _first_meetings(hashing.codes(units), members, pairs)
+            links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(ids)).astype(np.int64)
+            found = {"id": ids, "other": ids[least_connected(len(ids), left, right)], "links": links}
+            yield pa.record_batch(found).filter(links > 0)
+
+
+def _first_meetings(codes: np.ndarray, members: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+    """The pairs that share no bucket of an earlier table, nor one with a lesser code in this table."""
+    table, code = np.asarray(members["table"])[:, None], np.asarray(members["code"])[:, None]
+    for number, probed in enumerate(codes.transpose(1, 0, 2)):
+        is_earlier = (number < table) | (number == table) & (probed < code)
+        is_shared = (probed[pairs[0], :, None] == probed[pairs[1], None, :]).any(axis=2)
+        pairs = pairs[:, ~(is_shared & is_earlier[pairs[0]]).any(axis=1)]
+    return pairs

@@ -1,8 +1,9 @@
 """Comparing the members of hash buckets of any size, in tasks of bounded size and without listing pairs.
 
-Some members of a bucket *lead*: they must meet every other member, whereas the others need not meet each other. The
-leaders are dealt into row blocks and all members into column blocks. A tile is one row block with one column block, so
-a leader meets a given member as a column in exactly one tile. Most buckets are a single tile.
+Members belong to groups, within which nothing is left to compare. So a bucket of one group is passed over, and in any
+other the members outside its heaviest group *lead*: only they must meet all the rest. The leaders are dealt into row
+blocks and all members into column blocks. A tile is one row block with one column block, so a leader meets a given
+member as a column in exactly one tile. Most buckets are a single tile.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,18 +15,21 @@ from pyspark.sql import functions as F
 
 from gridcast import settings
 from gridcast.llm.arrays import cuts, row_sums, run_bounds
+from gridcast.operators.joins import attach
+from gridcast.scratch import materialize
 
 Compare = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
 def compare_in_tiles(
-    members: DataFrame, bucket: Sequence[str], block: int, compare: Compare, returns: str
+    members: DataFrame, bucket: Sequence[str], payloads: DataFrame, block: int, compare: Compare, returns: str
 ) -> DataFrame:
     """Call ``compare`` on batches of whole tiles, together with the bounds of those tiles.
 
-    ``members`` need an ``id``, a ``weight``, whether they ``lead``, and their bucket's ``leading_weight`` and
-    ``total_weight``. Blocks weigh about ``block``. In a batch, ``is_row`` and ``is_column`` tell each member's roles.
+    ``members`` have the ``bucket`` columns, an ``id``, a ``group`` and a ``weight``; blocks weigh about ``block``.
+    ``payloads`` are joined by ``id`` to those that reach a tile.
     """
+    members = _with_leaders(materialize(members, "members"), bucket).join(payloads, "id")
     row_blocks, column_blocks = F.ceil(F.col("leading_weight") / block), F.ceil(F.col("total_weight") / block)
     own_row = F.when(F.col("lead"), F.pmod(F.xxhash64("id"), row_blocks))
     own_column = F.pmod(F.xxhash64("id"), column_blocks)
@@ -47,11 +51,29 @@ def compare_in_tiles(
     return dealt.sortWithinPartitions(*tile).mapInArrow(run, returns)
 
 
-def rows_and_columns(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tile, the places in the batch of its rows and of its columns."""
-    is_row, is_column = np.asarray(batch["is_row"]), np.asarray(batch["is_column"])
+def meetings(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile: the places of its rows and columns in the batch, and which of their pairs are due.
+
+    Over all tiles of a bucket, every pair of members of different groups is due exactly once.
+    """
+    is_row, is_column, lead, ids, group = (
+        np.asarray(batch[name]) for name in ("is_row", "is_column", "lead", "id", "group")
+    )
     for start, stop in zip(bounds, bounds[1:]):
-        yield start + np.flatnonzero(is_row[start:stop]), start + np.flatnonzero(is_column[start:stop])
+        rows, columns = start + np.flatnonzero(is_row[start:stop]), start + np.flatnonzero(is_column[start:stop])
+        in_turn = ~lead[columns] | (ids[rows, None] < ids[columns])
+        yield rows, columns, in_turn & (group[rows, None] != group[columns])
+
+
+def _with_leaders(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    weights = members.groupBy(*bucket, "group").agg(F.sum("weight").alias("weight"))
+    buckets = weights.groupBy(*bucket).agg(
+        F.max(F.struct("weight", "group"))["group"].alias("heaviest"),
+        (F.sum("weight") - F.max("weight")).alias("leading_weight"),
+        F.sum("weight").alias("total_weight"),
+    )
+    mixed = attach(members, buckets.where(F.col("leading_weight") > 0), bucket, "inner")
+    return mixed.withColumn("lead", F.col("group") != F.col("heaviest")).drop("heaviest")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

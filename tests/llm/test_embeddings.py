@@ -41,13 +41,13 @@ def test_probing_finds_nearly_all_pairs_on_the_threshold_and_hardly_any_stranger
     own, near = hashing.codes(units), hashing.codes(turned(units, 0.93, dice))
 
     def share_that_meets(left, right):
-        return ((left[..., :1] == right) | (left == right[..., :1])).any(axis=(1, 2)).mean()
+        return (left[..., None] == right[..., None, :]).any(axis=(1, 2, 3)).mean()
 
     assert share_that_meets(own, near) > 0.997 and share_that_meets(own[..., :1], near[..., :1]) < 0.9
     assert share_that_meets(own, near[::-1]) < 0.002
 
 
-def test_links_are_counted_once_across_tables_probes_tiles_and_copies(spark, monkeypatch, configure):
+def test_links_are_counted_once_across_buckets_tiles_cliques_and_copies(spark, monkeypatch, configure):
     monkeypatch.setattr(embeddings, "_BLOCK_VECTORS", 25)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
     dice = np.random.default_rng(2)
@@ -62,6 +62,17 @@ def test_links_are_counted_once_across_tables_probes_tiles_and_copies(spark, mon
     assert_same_rows(rows_of(embeddings.find_near_duplicates(vectors(spark, records))), by_all_cosines(records))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_reaching_a_tile(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A tile was compared.")
+
+    monkeypatch.setattr(embeddings, "_link_tiles", refuse)
+    dice = np.random.default_rng(4)
+    crowd = turned(np.tile(unit(dice.normal(size=64)), (3000, 1)), 0.999, dice)
+    result = embeddings.find_near_duplicates(vectors(spark, [(own, row, 1) for own, row in enumerate(crowd.tolist())]))
+    assert rows_of(result.select("n_links", "component_id")) == [(2999, 0)] * 3000
+
+
 def test_odd_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     long = np.random.default_rng(3).normal(size=3000)

@@ -83,7 +83,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle_across_many_tasks(spark,
 
 
 def test_no_link_is_lost_when_all_texts_share_one_bucket_of_many_tiles(spark, monkeypatch, configure):
-    monkeypatch.setattr(banding, "SLICE_BYTES", 30_000)
+    monkeypatch.setattr(banding, "_BLOCK_BYTES", 15_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     texts = [edited(prose(100, seed % 3), seed % 4, seed) for seed in range(90)]
     constant = banding.Banding(lambda own, _: np.zeros((len(own.sizes), 1), np.uint64), Shingles.jaccard, 0.8, 5, 1, 1)
