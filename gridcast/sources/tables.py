@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def units_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(rows.select(*keys).distinct(), "units")
 
 
+class _Overwrite(NamedTuple):
+    """What a table notes before an overwrite, so that it can be completed after a stop."""
+
+    folders: list[str]
+    old_files: list[str]
+    shards: int
+    wrote_nothing: bool = False
+
+    def took_effect(self, files: list[str]) -> bool:
+        return self.wrote_nothing or files != self.old_files
+
+
 class StoredTable:
     """A plain Parquet folder that any reader can open, partitioned by season and by a hash of the series.
 
@@ -57,7 +70,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        if superseded := self._superseded(self._pending()):
+        if pending := self._pending():
+            superseded = self._superseded(pending, self._files(pending.folders))
             return self._scan([folder for folder in self._folders_below([self.path]) if folder not in superseded])
         return self._scan(self._existing([self.path]))
 
@@ -126,33 +140,27 @@ class StoredTable:
 
     def _overwrite(self, folders: list[str], sharded: DataFrame, shards: int, keep_if_empty: bool = False) -> None:
         """Make the rows the content of the partitions under ``folders``, outside which none of them belongs."""
-        pending = {"folders": folders, "files": self._files(folders), "shards": shards, "written": False}
-        if not pending["files"] and shards == self._shard_count():
+        pending = _Overwrite(folders, self._files(folders), shards)
+        if not pending.old_files and shards == self._shard_count():
             self._write(sharded, "overwrite")
             return
         self._note(pending)
         self._write(sharded, "overwrite")
-        if not keep_if_empty and not self._took_effect(pending):
-            self._note(pending | {"written": True})
-        self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        """Complete an overwrite whose new files are in place, or forget one that wrote nothing."""
-        if not (pending := self._pending()):
-            return
-        if self._took_effect(pending):
-            self._record_shard_count(pending["shards"])
-            together(self.spark, *(partial(self._empty, folder) for folder in self._superseded(pending)))
+        files = self._files(folders)
+        if not keep_if_empty and not pending.took_effect(files):
+            self._note(pending := pending._replace(wrote_nothing=True))
+        self._finish(pending, files)
+
+    def _finish(self, pending: _Overwrite, files: list[str]) -> None:
+        """Complete an overwrite that has taken effect, or forget one that has not."""
+        if pending.took_effect(files):
+            self._record_shard_count(pending.shards)
+            together(self.spark, *(partial(self._empty, folder) for folder in self._superseded(pending, files)))
         self._note(None)
 
-    def _took_effect(self, pending: dict) -> bool:
-        return pending["written"] or self._files(pending["folders"]) != pending["files"]
-
-    def _superseded(self, pending: dict | None) -> set[str]:
+    def _superseded(self, pending: _Overwrite, files: list[str]) -> set[str]:
         """The partitions that still hold the files from before an overwrite."""
-        if not pending or not self._took_effect(pending):
-            return set()
-        left = set(pending["files"]) & set(self._files(pending["folders"]))
+        left = set(pending.old_files) & set(files) if pending.took_effect(files) else ()
         return {"/".join((self.path, *file.split("/")[-1 - len(self._partition_by) : -1])) for file in left}
 
     def _empty(self, folder: str) -> None:
@@ -160,11 +168,16 @@ class StoredTable:
         writer = self._scan([]).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=self.columns[0])
 
-    def _pending(self) -> dict | None:
+    def _pending(self) -> _Overwrite | None:
+        """A note that was cut short counts as none, since no file changes while one is being written."""
         note = Location(self.spark, f"{self.path}/{_PENDING}")
-        return json.loads(note.read() or "null") if note.exists() else None
+        try:
+            fields = json.loads(note.read()) if note.exists() else None
+        except ValueError:
+            return None
+        return fields and _Overwrite(*fields)
 
-    def _note(self, pending: dict | None) -> None:
+    def _note(self, pending: _Overwrite | None) -> None:
         Location(self.spark, f"{self.path}/{_PENDING}").write(json.dumps(pending).encode())
 
     def _write(self, sharded: DataFrame, mode: str) -> None:
@@ -230,7 +243,8 @@ class StoredTable:
             if Location(self.spark, self.path).names():
                 raise FileExistsError(f"{self.path} holds files that were not written as this table.")
             self._record_shard_count(settings.table_shards(self.spark))
-        self._finish_pending()
+        if pending := self._pending():
+            self._finish(pending, self._files(pending.folders))
         return self._shard_count()
 
     def _shard_count(self) -> int:
