@@ -56,14 +56,17 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
 
 @dataclass(frozen=True)
 class Banding:
-    """A similarity, a signature whose hashes agree with that probability, and its bands. The methods run in tasks."""
+    """A signature and its bands. The methods run in tasks.
+
+    The signature's hashes must agree with the probability Jaccard similarity if ``weighted``, else with the plain one.
+    """
 
     signature: Callable[[Shingles, int], np.ndarray]
-    similarity: Callable[[Shingles, np.ndarray, np.ndarray], np.ndarray]
     threshold: float
     shingle_words: int
     bands: int
     band_width: int
+    weighted: bool = False
 
     def sketch_texts(self, texts: pa.Array) -> pa.StructArray:
         shingles = Shingles(texts, self.shingle_words)
@@ -88,7 +91,9 @@ class Banding:
         shingles, text = self._shingled(batch["text"])
         label, links = np.array(batch["group"]), []
         for rows, columns, due in meetings(batch, bounds):
-            for row, is_due in zip(rows, due):
+            if due.sum() > len(rows) + len(columns):
+                due &= shingles.upper_bounds(text[rows], text[columns], self.weighted) >= self.threshold
+            for row, is_due in zip(rows[due.any(axis=1)], due[due.any(axis=1)]):
                 others = columns[is_due & (label[columns] != label[row])]
                 linked = others[self._are_linked(shingles, np.full(len(others), text[row]), text[others])]
                 if len(linked):
@@ -99,9 +104,10 @@ class Banding:
             yield pa.record_batch(list(np.array(links).T), ["label", "other"])
 
     def _are_linked(self, shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        similarity = shingles.probability_jaccard if self.weighted else shingles.jaccard
         linked = np.zeros(len(left), bool)
         for pairs in cuts(shingles.sizes[left] + shingles.sizes[right] + _SHINGLES_PER_PAIR, _SHINGLES_AT_ONCE):
-            linked[pairs] = self.similarity(shingles, left[pairs], right[pairs]) >= self.threshold - _ROUNDING
+            linked[pairs] = similarity(left[pairs], right[pairs]) >= self.threshold - _ROUNDING
         return linked
 
     def _shingled(self, texts: pa.Array) -> tuple[Shingles, np.ndarray]:

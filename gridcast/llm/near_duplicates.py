@@ -58,8 +58,8 @@ def find_copies(
     words is linked only to its exact copies. A null or blank text, or a null id, is linked to nothing. Rows with the
     same id are one document, which has the links of all its texts.
     """
-    shape = tune_bands(threshold, recall, max_hashes)
-    banding = Banding(prob_min_hash, Shingles.probability_jaccard, threshold, shingle_words, *shape)
+    bands = tune_bands(threshold, recall, max_hashes)
+    banding = Banding(prob_min_hash, threshold, shingle_words, *bands, weighted=True)
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
     sketches = materialize(sketch(rows, banding), "sketches")
     return similarity_classes(sketches, banding, lambda ids: rows.join(ids, "id", "left_semi").distinct())

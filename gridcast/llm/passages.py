@@ -47,7 +47,7 @@ def remove_repeats(
     """
     key = [F.col(doc_id).cast("long"), F.xxhash64(text)]
     texts = documents.select(*key, text).toDF(*TEXT_KEY, "text").dropna()
-    banding = Banding(min_hash, Shingles.jaccard, threshold, shingle_words, *tune_bands(threshold, recall, max_hashes))
+    banding = Banding(min_hash, threshold, shingle_words, *tune_bands(threshold, recall, max_hashes))
     paragraphs = repeated_paragraphs(texts, banding, min_words)
     runs = repeated_runs(texts, min_words).select(*TEXT_KEY, F.array("start", "end").alias("run"))
     listed = paragraphs.unionByName(runs, allowMissingColumns=True).groupBy(*TEXT_KEY)

@@ -22,6 +22,8 @@ from gridcast.llm.arrays import (
 # A sort key holds the number of a text or pair in its leading bits, and a shingle's hash in the others.
 _HASH_BITS = np.uint64(48)
 MAX_BATCH = 1 << 16
+_CELLS_PER_SHINGLE = 12
+_SINGLE_ROUNDING = 1e-3
 
 _INVERSE_OF_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
@@ -87,6 +89,23 @@ class Shingles:
         y_before_here = (self.totals[right] - y_totals[bounds[1:]])[pair] + y_totals[:-1]
         return np.bincount(pair, 1 / (x_from_here / x + y_before_here / y), minlength=len(left))
 
+    def upper_bounds(self, rows: np.ndarray, columns: np.ndarray, weighted: bool) -> np.ndarray:
+        """For every row and column text, a bound on their Jaccard or, if ``weighted``, probability Jaccard.
+
+        If their common shingles make up the shares a and b of the two, it is ``ab / (a + b - ab)``. Two matrix products
+        give those shares, with the shingles hashed into cells; a shared cell can only raise them.
+        """
+        texts = np.concatenate([rows, columns])
+        sizes, at = self.sizes[texts], ranges(self.bounds[texts], self.sizes[texts])
+        width = _CELLS_PER_SHINGLE * int(sizes.mean()) + 1
+        cells = owners(bounds_of(sizes)) * width + self.hashes[at].view(np.int64) % width
+        weights = np.zeros(len(texts) * width, np.float32)
+        np.add.at(weights, cells, self.counts[at].astype(np.float32) if weighted else np.float32(1))
+        left, right = np.split(weights.reshape(-1, width), [len(rows)])
+        a = left @ np.sign(right).T / np.maximum(left.sum(axis=1), 1)[:, None]
+        b = np.sign(left) @ right.T / np.maximum(right.sum(axis=1), 1)
+        return a * b / np.maximum(a + b - a * b, _SINGLE_ROUNDING) + _SINGLE_ROUNDING
+
     def _common(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every shingle that a pair has in common: the number of the pair, and the count on either side."""
         left_at, right_at = ranges(self.bounds[left], self.sizes[left]), ranges(self.bounds[right], self.sizes[right])

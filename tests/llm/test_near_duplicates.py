@@ -49,6 +49,16 @@ def test_exact_similarities_follow_their_definitions():
     assert np.allclose(shingles.jaccard(left, right), [jaccard(*pair) for pair in pairs])
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_the_bound_is_never_below_the_similarity_and_close_to_it_for_near_copies(weighted):
+    texts = [*bags_of_letters(), "", *(edited(prose(200, 1), 4, seed) for seed in range(9))]
+    shingles, every = Shingles(pa.array(texts), 2), np.arange(len(texts))
+    similarity = shingles.probability_jaccard if weighted else shingles.jaccard
+    exact = similarity(np.repeat(every, len(texts)), np.tile(every, len(texts))).reshape(len(texts), -1)
+    slack = shingles.upper_bounds(every, every, weighted) - exact
+    assert slack.min() >= 0 and slack[-9:, -9:].max() < 0.04
+
+
 def test_registers_agree_as_often_as_the_probability_jaccard_says():
     shingles, (left, right) = Shingles(pa.array(bags_of_letters()), 1), np.triu_indices(12, 1)
     signatures = near_duplicates.prob_min_hash(shingles, 4096)
@@ -86,7 +96,7 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket_of_many_tiles(spark, mo
     monkeypatch.setattr(banding, "_BLOCK_BYTES", 15_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     texts = [edited(prose(100, seed % 3), seed % 4, seed) for seed in range(90)]
-    constant = banding.Banding(lambda own, _: np.zeros((len(own.sizes), 1), np.uint64), Shingles.jaccard, 0.8, 5, 1, 1)
+    constant = banding.Banding(lambda own, _: np.zeros((len(own.sizes), 1), np.uint64), 0.8, 5, 1, 1)
     rows = numbered(spark, texts).toDF("id", "text")
     sketches = materialize(banding.sketch(rows, constant))
     result = banding.similarity_classes(sketches, constant, lambda ids: rows.join(ids, "id"))
