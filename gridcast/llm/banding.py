@@ -32,6 +32,7 @@ from gridcast.llm.arrays import (
 )
 from gridcast.llm.columns import map_texts, with_fields
 from gridcast.llm.components import connected_components
+from gridcast.llm.key_tables import key_table
 from gridcast.llm.shingles import Shingles
 from gridcast.llm.tiles import compare_in_tiles, meetings
 from gridcast.scratch import materialize
@@ -147,9 +148,9 @@ def _colliding(distinct: DataFrame) -> DataFrame:
     """The members of shared buckets but for the least, the ``pivot``, and whether they have peers besides it."""
     members = distinct.select("id", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1), "buckets")
+    shared = key_table(buckets.where(F.col("size") > 1), "buckets")
     colliding = members.join(shared, "bucket").where(F.col("id") != F.col("pivot"))
-    return materialize(colliding.select("bucket", "id", "pivot", (F.col("size") > 2).alias("has_peers")), "colliding")
+    return key_table(colliding.select("bucket", "id", "pivot", (F.col("size") > 2).alias("has_peers")), "colliding")
 
 
 def _links_to_pivots(colliding: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.key_tables import in_few_files
 from gridcast.operators.components import least_connected
 from gridcast.scratch import Succession
 
@@ -34,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _merged_in_tasks(links: DataFrame) -> DataFrame:
     """A link is ``at_home`` if it was made in its node's own task, so a node has at most one such link."""
     links = links.toDF("node", "parent", "moving").where(F.col("node") != F.col("parent"))
-    return links.repartition("node").mapInArrow(_merge, "node long, parent long, at_home boolean, moving boolean")
+    merged = links.repartition("node").mapInArrow(_merge, "node long, parent long, at_home boolean, moving boolean")
+    return in_few_files(merged)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

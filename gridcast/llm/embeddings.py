@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import cuts, list_array, list_bounds, random_bits, run_bounds
 from gridcast.llm.components import connected_components
+from gridcast.llm.key_tables import key_table
 from gridcast.llm.tiles import compare_in_tiles, meetings
 from gridcast.operators.components import least_connected
 from gridcast.operators.joins import attach
@@ -155,8 +156,8 @@ def _colliding(distinct: DataFrame, probes: int) -> DataFrame:
     entries = distinct.select("id", "label", F.size("vector").alias("dimensions"), F.posexplode("codes"))
     entries = entries.selectExpr("id", "dimensions", "label", f"pos div {probes} AS table", "col AS code")
     buckets = entries.groupBy(_BUCKET).agg(_drawn("id").alias("pivot"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    return materialize(entries.join(shared, _BUCKET), "colliding")
+    shared = key_table(buckets.where(F.col("size") > 1).drop("size"), "buckets")
+    return key_table(entries.join(shared, _BUCKET), "colliding")
 
 
 def _with_cliques(colliding: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:

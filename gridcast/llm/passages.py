@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.arrays import bounds_of, list_array, random_bits, record_array
 from gridcast.llm.banding import Banding, similarity_classes, sketch, tune_bands
 from gridcast.llm.columns import let, map_texts, unused_name, with_fields
+from gridcast.llm.key_tables import key_table
 from gridcast.llm.shingles import Shingles, word_edges
 from gridcast.llm.verbatim import TEXT_KEY, repeated_runs, with_first_document
 from gridcast.scratch import materialize, self_contained
@@ -80,7 +81,7 @@ def repeated_paragraphs(texts: DataFrame, banding: Banding, min_words: int) -> D
 
     classes = similarity_classes(sketches, banding, texts_of)
     members = classes.union(classes.select("class_id", "class_id").distinct())
-    classed = with_first_document(materialize(places.join(members, "id"), "classed"), "class_id")
+    classed = with_first_document(key_table(places.join(members, "id"), "classed"), "class_id")
     return classed.where(F.col("doc_id") > F.col("first_doc_id")).select(*TEXT_KEY, "paragraph")
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridcast import settings
 from gridcast.llm.arrays import cuts, row_sums, run_bounds
+from gridcast.llm.key_tables import key_table
 from gridcast.operators.joins import attach
-from gridcast.scratch import materialize
 
 Compare = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
@@ -29,7 +29,7 @@ def compare_in_tiles(
     ``members`` have the ``bucket`` columns, an ``id``, a ``group`` and a ``weight``; blocks weigh about ``block``.
     ``payloads`` are joined by ``id`` to those that reach a tile.
     """
-    members = _with_leaders(materialize(members, "members"), bucket).join(payloads, "id")
+    members = _with_leaders(key_table(members, "members"), bucket).join(payloads, "id")
     row_blocks, column_blocks = F.ceil(F.col("leading_weight") / block), F.ceil(F.col("total_weight") / block)
     own_row = F.when(F.col("lead"), F.pmod(F.xxhash64("id"), row_blocks))
     own_column = F.pmod(F.xxhash64("id"), column_blocks)

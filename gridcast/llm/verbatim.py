@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import bounds_of, list_array, list_bounds, owners, ranges, record_array, run_bounds
 from gridcast.llm.columns import map_texts
+from gridcast.llm.key_tables import key_table
 from gridcast.llm.shingles import Words
 from gridcast.operators.joins import attach
 from gridcast.scratch import materialize, self_contained
@@ -34,9 +35,9 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     anchors = stretches.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("content") < F.max("content")).alias("varies")
     )
-    shared = materialize(anchors.where("shared").select("anchor", "varies"), "anchors")
-    suspects = materialize(stretches.join(shared, "anchor").drop("anchor"), "suspects")
-    suspects = materialize(with_first_document(suspects, "content"), "suspects")
+    shared = key_table(anchors.where("shared").select("anchor", "varies"), "anchors")
+    suspects = key_table(stretches.join(shared, "anchor").drop("anchor"), "suspects")
+    suspects = key_table(with_first_document(suspects, "content"), "suspects")
     is_repeat = F.col("doc_id") > F.col("first_doc_id")
 
     unsettled = suspects.where(F.col("varies") & ~is_repeat).groupBy(*TEXT_KEY)
