@@ -1,8 +1,9 @@
 """Finding licences by the Dice coefficient of word bigrams, from built-in Spark functions alone.
 
-A licence may be a whole file, a header or a single line, so each text is compared with the templates as a whole, by
-paragraph and by line. Such a segment ``S`` and a template ``T`` have the coefficient ``2 |S ∩ T| / (|S| + |T|)``.
-It can reach ``t`` only if their common bigrams number at least ``t / (2 - t)`` of each. Two exact shortcuts follow:
+A licence may be a whole file, a header or a short notice, so each text is compared with the templates as a whole, by
+paragraph, by line and by sentence. Such a segment ``S`` and a template ``T`` have the coefficient
+``2 |S ∩ T| / (|S| + |T|)``. It can reach ``t`` only if their common bigrams number at least ``t / (2 - t)`` of each.
+Two exact shortcuts follow:
 
 * a template whose size is not within that ratio of the segment's is never intersected with it;
 * a match can lack only so many of a template's bigrams, so it has one of a few keywords. A text or segment without
@@ -21,8 +22,8 @@ from gridcast.operators.reshape import from_records
 # A copyright statement names a holder and a year, which differ from copy to copy.
 _COPYRIGHT_STATEMENT = r"copyright (?:\(c\)|©|\d{4})[^\n]*?(?=all rights|\. |\n|$)"
 _WORD = r"[\p{L}\p{N}]+"
-# A line without words parts paragraphs, also inside a comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# What parts paragraphs (a line without words, also inside a comment), lines and sentences.
+_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?] |\n")
 
 _MATCH = "struct<license:string,category:string,dice:double>"
 _ROUNDING = 1e-9
@@ -64,7 +65,7 @@ def scan(
         return F.when(has_keyword(words), let(_bigrams(words), nearest))
 
     def matches_in(normal: Column) -> Column:
-        segments = F.array_distinct(F.concat(F.array(normal), F.split(normal, _PARAGRAPH_BREAK), F.split(normal, "\n")))
+        segments = F.array_distinct(F.concat(F.array(normal), *(F.split(normal, pattern) for pattern in _BREAKS)))
         found = F.transform(segments, lambda segment: let(_words(segment), match_of))
         near = F.sort_array(F.filter(found, lambda match: -match["order"] >= threshold - _ROUNDING))
         nothing = F.array().cast(f"array<{_MATCH}>")

@@ -26,7 +26,8 @@ TEMPLATE_BIGRAMS = [(template.license, bigrams(template.text)) for template in T
 
 def unpruned(text, threshold):
     best = {}
-    for segment in map(bigrams, {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")}):
+    paragraphs, lines, sentences = re.split(r"\n[^\w\n]*\n", text), text.split("\n"), re.split(r"[.!?] |\n", text)
+    for segment in map(bigrams, {text, *paragraphs, *lines, *sentences}):
         dices = ((-2 * len(segment & own) / (len(segment) + len(own)), name) for name, own in TEMPLATE_BIGRAMS)
         order, name = min(dices)
         if -order >= threshold:
@@ -59,6 +60,7 @@ def test_notices_headers_and_full_texts_as_they_occur(spark):
         f"{prose(100_000, 2)}\nLICENCED UNDER CC-BY-NC 4.0!": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
         "Copyright 2020 Some Body. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        f"{prose(40, 3)}. Released under the MIT License. {prose(40, 4)}": "MIT",
         "The pilot was licensed under the old rules and released from duty.": None,
     }
     assert dict(rows_of(licenses.scan(numbered(spark, cases)).select("text", "license"))) == cases
