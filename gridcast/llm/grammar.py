@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridcast.llm.arrays import bounds_of, ranges, run_bounds
 
@@ -64,10 +65,13 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places that do not overlap, the number of the new rule for each, and the pair of each new rule."""
-    coded = pa.array(sequence[:-1] << 32 | sequence[1:]).dictionary_encode()
-    pair_at, pairs = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy()
-    rank = (np.bincount(pair_at) << 32 | np.arange(len(pairs)))[pair_at]
-    wins = rank >= MIN_USES << 32
+    pairs = sequence[:-1] << 32 | sequence[1:]
+    ordered = np.sort(pairs)
+    surplus = ordered[np.flatnonzero(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES])]
+    runs = run_bounds(surplus)
+    rarest_first = surplus[runs[:-1]][np.argsort(np.diff(runs), kind="stable")]
+    rank = pc.index_in(pairs, pa.array(rarest_first)).fill_null(-1).to_numpy()
+    wins = rank >= 0
     wins[1:] &= rank[1:] >= rank[:-1]
     wins[:-1] &= rank[:-1] >= rank[1:]
     places = np.flatnonzero(wins)
@@ -76,9 +80,9 @@ def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     place_in_run = ranges(0, np.diff(run_bounds(places - np.arange(len(places)))))
     places = places[place_in_run & 1 == 0]
 
-    pays = np.bincount(pair_at[places], minlength=len(pairs)) >= MIN_USES
-    places = places[pays[pair_at[places]]]
-    return places, (np.cumsum(pays) - 1)[pair_at[places]], pairs[pays]
+    pays = np.bincount(rank[places], minlength=len(rarest_first)) >= MIN_USES
+    places = places[pays[rank[places]]]
+    return places, (np.cumsum(pays) - 1)[rank[places]], rarest_first[pays]
 
 
 def pack(values: np.ndarray) -> bytes:

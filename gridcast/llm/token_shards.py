@@ -34,7 +34,7 @@ _SHARD_FIELDS = (
     "left binary, right binary, lengths binary, sequence binary"
 )
 _SHARDS_PER_FILE = 16
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 
 
 def write_shards(
@@ -148,13 +148,15 @@ class TextEncoder:
         return lists.flatten().to_numpy(), list_bounds(lists)
 
     def _encode_words(self, words: list[str]) -> Encoded:
-        ids, lengths = [], []
+        """A call costs far more than a word, so words go in a few at a time and are told apart by their offsets."""
+        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
+        ids, starts = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+            spaced, before = " " + " ".join(words[first : first + _WORDS_PER_CALL]), int(word_bounds[first])
+            encoding = self._tokenizer.encode(spaced, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [before + start for start, _ in encoding.offsets]
+        return np.array(ids), np.searchsorted(starts, word_bounds)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder, end_id: int) -> Iterator[pa.RecordBatch]:
