@@ -11,6 +11,8 @@ from gridcast.llm.key_tables import in_few_files
 from gridcast.operators.components import least_connected
 from gridcast.scratch import Succession
 
+_LINK = ["node", "parent", "moving"]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the least id that the two columns of ``links`` connect it to, where the two differ.
@@ -21,22 +23,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     step, and the links never become more.
     """
     versions = Succession("stars")
-    upward = links.select(F.greatest(*links.columns), F.least(*links.columns), F.lit(True))
-    stars = versions.replace(_merged_in_tasks(upward))
+    stars = versions.replace(_merged_at_home(without_hubs(links)))
     while not stars.where("moving").isEmpty():
         above = stars.where("at_home").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         lifted = stars.join(above, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent"), F.isnotnull("grandparent") | ~F.col("at_home")
         )
-        stars = versions.replace(_merged_in_tasks(lifted))
+        stars = versions.replace(_merged_at_home(lifted))
     return stars.select(F.col("node").alias("id"), F.col("parent").alias("component"))
 
 
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
+def without_hubs(links: DataFrame) -> DataFrame:
+    """Links from ``node`` to a lesser ``parent`` with the same components, at most one per node and task.
+
+    A node may be linked to any number of lesser ones, so these first links are dealt out by both of their ends.
+    """
+    upward = links.select(F.greatest(*links.columns), F.least(*links.columns), F.lit(True))
+    return _merged_in_tasks(upward, "node", "parent").select(_LINK)
+
+
+def _merged_at_home(links: DataFrame) -> DataFrame:
     """A link is ``at_home`` if it was made in its node's own task, so a node has at most one such link."""
-    links = links.toDF("node", "parent", "moving").where(F.col("node") != F.col("parent"))
-    merged = links.repartition("node").mapInArrow(_merge, "node long, parent long, at_home boolean, moving boolean")
-    return in_few_files(merged)
+    return in_few_files(_merged_in_tasks(links, "node"))
+
+
+def _merged_in_tasks(links: DataFrame, *dealt_by: str) -> DataFrame:
+    dealt = links.toDF(*_LINK).where(F.col("node") != F.col("parent")).repartition(*dealt_by)
+    return dealt.mapInArrow(_merge, "node long, parent long, at_home boolean, moving boolean")
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
