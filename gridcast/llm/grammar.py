@@ -3,10 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from gridcast.llm.arrays import bounds_of, ranges, run_bounds
+from gridcast.llm.arrays import bounds_of, owners, ranges, run_bounds
 
 # A rule is stored as three numbers, so it pays from its fourth use.
 MIN_USES = 4
@@ -26,15 +24,22 @@ class Grammar:
     sequence: np.ndarray
 
     def extract(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``. Only the symbols that overlap them are expanded."""
+        """The ids from ``start`` up to ``stop``. Only the symbols that overlap them are expanded, each of them once."""
         length = np.concatenate([np.ones(self.terminals, np.int64), self.lengths])
-        ids = np.empty(stop - start, "<u4")
-        symbols = self.sequence
-        places = bounds_of(length[symbols])[:-1] - start
+        bounds = bounds_of(length[self.sequence])
+        first = np.searchsorted(bounds, start, "right") - 1
+        symbols = self.sequence[first : np.searchsorted(bounds, stop)]
+        distinct, place = np.flatnonzero(np.bincount(symbols)), np.zeros(len(length), np.int64)
+        place[distinct] = bounds_of(length[distinct])[:-1]
+        ids = self._expanded(distinct, length).take(ranges(place[symbols], length[symbols]))
+        return ids[start - bounds[first] : stop - bounds[first]]
+
+    def _expanded(self, symbols: np.ndarray, length: np.ndarray) -> np.ndarray:
+        bounds = bounds_of(length[symbols])
+        ids, places = np.empty(bounds[-1], "<u4"), bounds[:-1]
         while len(symbols):
-            wanted = (places < len(ids)) & (places + length[symbols] > 0)
             is_id = symbols < self.terminals
-            leaves, inner = np.flatnonzero(wanted & is_id), np.flatnonzero(wanted & ~is_id)
+            leaves, inner = np.flatnonzero(is_id), np.flatnonzero(~is_id)
             ids[places[leaves]] = symbols[leaves]
             rules, places = symbols[inner] - self.terminals, places[inner]
             symbols = np.concatenate([self.left[rules], self.right[rules]])
@@ -46,16 +51,21 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols, pass after pass.
 
     Re-Pair takes pairs in order of frequency, but that order matters only between occurrences that overlap. So one
-    pass replaces every occurrence that outranks both of its neighbours.
+    pass replaces every occurrence that outranks both of its neighbours. No frequent pair can ever span the place of
+    a rare one, so each pass counts only at the places where the one before it found a frequent pair.
     """
     sequence = ids.astype(np.int64)
     terminals = int(sequence.max(initial=0)) + 1
     length = np.ones(terminals, np.int64)
     rules = np.zeros(0, np.int64)
-    while len(sequence) > MIN_USES:
-        places, rule_at_place, pairs = _replacements(sequence)
+    live = np.arange(len(sequence) - 1)
+    while len(live) >= MIN_USES:
+        live, rank, rarest_first = _frequent_pairs(sequence, live, len(length))
+        taken, rule_at_place, pairs = _replacements(live, rank, rarest_first)
+        places, spared = live[taken], _all_but(taken, len(live))
         sequence[places] = len(length) + rule_at_place
-        sequence = np.delete(sequence, places + 1)
+        sequence = sequence.take(_all_but(places + 1, len(sequence)))
+        live = live.take(spared) - (spared - np.arange(len(spared)))
         rules = np.concatenate([rules, pairs])
         length = np.concatenate([length, length[pairs >> 32] + length[pairs & 0xFFFFFFFF]])
         if len(places) < MIN_GAIN * len(sequence):
@@ -63,26 +73,52 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, rules >> 32, rules & 0xFFFFFFFF, length[terminals:], sequence)
 
 
-def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places that do not overlap, the number of the new rule for each, and the pair of each new rule."""
-    pairs = sequence[:-1] << 32 | sequence[1:]
-    ordered = np.sort(pairs)
-    surplus = ordered[np.flatnonzero(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES])]
-    runs = run_bounds(surplus)
-    rarest_first = surplus[runs[:-1]][np.argsort(np.diff(runs), kind="stable")]
-    rank = pc.index_in(pairs, pa.array(rarest_first)).fill_null(-1).to_numpy()
-    wins = rank >= 0
-    wins[1:] &= rank[1:] >= rank[:-1]
-    wins[:-1] &= rank[:-1] >= rank[1:]
-    places = np.flatnonzero(wins)
+def _frequent_pairs(sequence: np.ndarray, live: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the ``live`` places that start a frequent pair, the rank of each one's pair, and the pairs by rank."""
+    ordered, order = _sorted_with_order(sequence.take(live) * symbols + sequence[1:].take(live), symbols**2)
+    runs = run_bounds(ordered)
+    uses = np.diff(runs)
+    frequent = np.flatnonzero(uses >= MIN_USES)
+    frequent = frequent[_sorted_with_order(uses[frequent], len(live))[1]]
+    rank = np.full(len(live), -1, np.int32)
+    rank[order[ranges(runs[frequent], uses[frequent])]] = owners(bounds_of(uses[frequent]))
+    left, right = np.divmod(ordered[runs[frequent]], symbols)
+    ranked = np.flatnonzero(rank >= 0)
+    return live.take(ranked), rank.take(ranked), left << 32 | right
 
-    # Neighbours win together only in a run of one symbol, where every other pair is taken.
-    place_in_run = ranges(0, np.diff(run_bounds(places - np.arange(len(places)))))
-    places = places[place_in_run & 1 == 0]
 
-    pays = np.bincount(rank[places], minlength=len(rarest_first)) >= MIN_USES
-    places = places[pays[rank[places]]]
-    return places, (np.cumsum(pays) - 1)[rank[places]], rarest_first[pays]
+def _replacements(places: np.ndarray, rank: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the places are replaced, so that none overlap, the number of the new rule for each, and their pairs."""
+    apart, wins = np.diff(places) > 1, np.ones(len(places), bool)
+    wins[1:] &= apart | (rank[1:] >= rank[:-1])
+    wins[:-1] &= apart | (rank[:-1] >= rank[1:])
+    taken = np.flatnonzero(wins)
+
+    # Neighbours win together only in a run of one symbol, where every other pair is taken.
+    place_in_run = ranges(0, np.diff(run_bounds(places[taken] - np.arange(len(taken)))))
+    taken = taken[place_in_run & 1 == 0]
+
+    pays = np.bincount(rank[taken], minlength=len(pairs)) >= MIN_USES
+    taken = taken[pays[rank[taken]]]
+    return taken, (np.cumsum(pays) - 1)[rank[taken]], pairs[pays]
+
+
+def _sorted_with_order(values: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """A stable sort. Where there is room, each value carries its place in its low bits, which is much faster."""
+    bits = len(values).bit_length()
+    if largest.bit_length() + bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    tagged = values << bits
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    return tagged >> bits, tagged & (1 << bits) - 1
+
+
+def _all_but(places: np.ndarray, size: int) -> np.ndarray:
+    stays = np.ones(size, bool)
+    stays[places] = False
+    return np.flatnonzero(stays)
 
 
 def pack(values: np.ndarray) -> bytes:
