@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +24,8 @@ from gridcast.filesystem import Location
 from gridcast.llm import grammar
 from gridcast.llm.arrays import binary_array, bounds_of, cuts, list_array, list_bounds, text_sizes
 from gridcast.llm.columns import SLICE_BYTES
-from gridcast.llm.piece_cache import Encoded, PieceCache
+from gridcast.llm.piece_cache import Encoded
+from gridcast.llm.word_encoder import WordEncoder
 from gridcast.shipping import once_per_worker
 
 _PACKED_FIELDS = ("left", "right", "lengths", "sequence")
@@ -34,7 +34,6 @@ _SHARD_FIELDS = (
     "left binary, right binary, lengths binary, sequence binary"
 )
 _SHARDS_PER_FILE = 16
-_WORDS_PER_CALL = 32
 
 
 def write_shards(
@@ -136,32 +135,20 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = PieceCache(self._encode_words, capacity=1_000_000) if by_word else None
+        self._words = WordEncoder(self._tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> Encoded:
         texts = texts.fill_null("")
         if self._words:
-            words = pc.ascii_split_whitespace(texts)
-            return self._words.encode(words.flatten(), list_bounds(words))
+            return self._words.encode(texts)
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
         return lists.flatten().to_numpy(), list_bounds(lists)
 
-    def _encode_words(self, words: list[str]) -> Encoded:
-        """A call costs far more than a word, so words go in a few at a time and are told apart by their offsets."""
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
-        ids, starts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            spaced, before = " " + " ".join(words[first : first + _WORDS_PER_CALL]), int(word_bounds[first])
-            encoding = self._tokenizer.encode(spaced, add_special_tokens=False)
-            ids += encoding.ids
-            starts += [before + start for start, _ in encoding.offsets]
-        return np.array(ids), np.searchsorted(starts, word_bounds)
-
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in cuts(text_sizes(batch["text"]), 2 * SLICE_BYTES):
+        for rows in cuts(text_sizes(batch["text"]), SLICE_BYTES // 2):
             ids, bounds = encoder().encode(batch["text"][rows])
             ended = list_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ended})

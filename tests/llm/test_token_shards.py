@@ -1,6 +1,7 @@
 """Grammar-compressed shards: exact round trips, random access, and ids equal to the tokenizer's own."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from gridcast.filesystem import Location
 from gridcast.llm import grammar, queries, token_shards
+from gridcast.llm.word_encoder import WordEncoder
 from tests.compare import rows_of
 from tests.llm.texts import ODD_TEXTS, numbered, prose
 
@@ -25,8 +27,12 @@ def tokenizer_file():
 
 
 @pytest.fixture(scope="module")
-def encoders(spark, tokenizer_file):
-    definition = Location(spark, tokenizer_file).read().decode()
+def definition(tokenizer_file):
+    return Path(tokenizer_file.removeprefix("file://")).read_text(encoding="utf-8")
+
+
+@pytest.fixture(scope="module")
+def encoders(definition):
     return [token_shards.TextEncoder(definition, by_word) for by_word in (False, True)]
 
 
@@ -74,6 +80,24 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert all(map(np.array_equal, whole, by_word))
 
 
+def test_every_character_is_encoded_alike_alone_and_within_words(encoders):
+    texts = pa.array(["_ A_b __'LL 7_. _a, It's_ _'s. . _.,".replace("_", chr(code)) for code in range(0x600)])
+    whole, by_word = (encoder.encode(texts) for encoder in encoders)
+    assert all(map(np.array_equal, whole, by_word))
+
+
+@pytest.mark.parametrize("slot_bits", [1, 8])
+@pytest.mark.parametrize("normalises", [True, False])
+def test_words_that_share_a_slot_or_a_prefix_are_told_apart(definition, slot_bits, normalises):
+    tokenizer = Tokenizer.from_str(definition)
+    if not normalises:
+        tokenizer.normalizer = None
+    encoder = WordEncoder(tokenizer, slot_bits)
+    alike = [" ".join("abcdefghijklmnopqr"[:size] + end for end in ("", "\0", "z")) for size in range(1, 19)]
+    for text in [*alike, "a<|endoftext|>b <|ENDOFTEXT|>", "", *(prose(30, seed // 2) for seed in range(40)), *alike]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_odd_long_and_repeated_rows_are_read_back_whole_and_by_range(spark, tmp_path, tokenizer_file, by_word):
     texts = [*ODD_TEXTS, prose(30_000, 0), *(prose(40, seed) for seed in range(60))]
