@@ -5,11 +5,10 @@ Each source's documents are shuffled and cut into blocks, and the mix is a row o
 ``ceil((k + 1) / w)``. Every slot takes the released block with the earliest deadline. After any number of slots, each
 source is then less than one block away from its share.
 
-With rational weights the schedule repeats. So one period is worked out from the weights alone, and every block finds
-its slot by arithmetic, whatever the size of the corpus.
+Weights are never rounded. Their schedule is worked out from them alone by :mod:`gridcast.llm.fair_schedule`, up to the
+last block or to where it repeats, and every block looks its slot up there.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -19,14 +18,15 @@ from pyspark.sql import functions as F
 
 from gridcast import settings
 from gridcast.llm.columns import plain_values, unused_name, with_fields
+from gridcast.llm.fair_schedule import deadline_of, timetable
 from gridcast.operators.joins import attach
 from gridcast.operators.reshape import from_records
+from gridcast.scratch import materialize
 
 Source = str | None
 
-# These two bound everything that is collected or broadcast.
+# What is collected or broadcast grows with the number of sources, and not with their sizes.
 MAX_SOURCES = 10_000
-MAX_PERIOD = 1 << 16
 
 
 def mix(
@@ -43,9 +43,10 @@ def mix(
 
     The new columns are ``target_weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` (the order of
     the documents) and ``in_mix`` (whether the slot is among the first ``slots``). By default the mix ends where a
-    source first has no block for its turn; in a longer one, such turns stay empty.
+    source first has no block for its turn; in a longer one, such turns stay empty. Empty turns take time to
+    schedule too, so a tiny weight of many digits, which spreads its source over very many slots, is slow.
 
-    Weights are relative among the sources that occur, and are rounded if their period would exceed ``MAX_PERIOD``.
+    Weights are relative among the sources that occur, and count exactly as they are written.
     Null is a source like any other, with the key ``None``. Rows of a source without weight are not in the mix and
     have nulls. Equal deadlines go to the first source by name. Rows with equal or null ids take neighbouring
     positions, ordered by their other values. An empty table stays empty. Columns named like the new ones are
@@ -56,34 +57,41 @@ def mix(
     blocks = count_blocks(documents, block_size, source)
     names = sorted((name for name in blocks if weights.get(name)), key=lambda name: (name is None, name))
     shares = whole_shares([weights[name] for name in names])
-    period, turns = sum(shares), earliest_deadline_first(shares)
-    if slots is None:
-        first_missing = (divmod(blocks[name], share) for name, share in zip(names, shares))
-        slots = min((cycle * period + own[turn] for (cycle, turn), own in zip(first_missing, turns)), default=0)
+    period, sizes = sum(shares), [blocks[name] for name in names]
+    length = max((deadline_of(size, share, period) for size, share in zip(sizes, shares)), default=0)
+    if length * block_size >= 1 << 63:
+        raise ValueError("A weight is so small that the positions of its source do not fit into 64 bits.")
 
     spark = documents.sparkSession
-    plan = from_records(spark, list(zip(names, range(len(names)), shares)), "source string, lane long, share long")
-    timetable = [(lane, turn, slot) for lane, own in enumerate(turns) for turn, slot in enumerate(own)]
-    timetable = from_records(spark, timetable, "lane long, turn long, slot_in_period long")
+    # The turn after a source's last block tells where it runs out.
+    turns = [min(size + 1, share) for size, share in zip(sizes, shares)]
+    schedule = materialize(timetable(spark, shares, turns), "timetable")
+    lanes = list(zip(names, range(len(names)), (share / period for share in shares), turns, sizes))
+    plan = from_records(spark, lanes, "source string, lane long, target_weight double, turns long, size long")
+
+    def scheduled(rows: DataFrame) -> DataFrame:
+        # Rows without weight keep their block as turn, so that they do not all meet in one task.
+        turn = F.coalesce(F.col("block") % F.col("turns"), "block")
+        joined = rows.withColumn("turn", turn).join(schedule, ["lane", "turn"], "left")
+        start = F.expr("block div turns") * min(period, length)
+        return joined.withColumns({name: start + F.col(name) for name in ("release", "deadline", "slot")})
+
+    if slots is None:
+        slots = scheduled(plan.withColumn("block", F.col("size"))).agg(F.min("slot")).first()[0] or 0
 
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col(source).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), doc_id).alias("draw"),
     )
-    placed = (
-        _ranked(attach(rows, F.broadcast(plan), ["source"]))
-        .withColumn("block", F.expr(f"rank div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(timetable), ["lane", "turn"], "left")
-    )
-    slot = F.expr(f"(block div share) * {period} + slot_in_period")
+    ranked = _ranked(attach(rows, F.broadcast(plan), ["source"]))
+    placed, slot = scheduled(ranked.withColumn("block", F.expr(f"rank div {block_size}"))), F.col("slot")
     place = F.struct(
-        (F.col("share") / period).alias("target_weight"),
+        "target_weight",
         F.when(slot.isNotNull(), F.col("block")).alias("block"),
-        F.expr(f"(block * {period}) div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        slot.alias("slot"),
+        "release",
+        "deadline",
+        "slot",
         (slot * block_size + F.col("rank") % block_size).alias("position"),
         F.coalesce(slot < slots, F.lit(False)).alias("in_mix"),
     )
@@ -96,8 +104,7 @@ def balance(
 ) -> DataFrame:
     """:func:`mix` with each source weighted by its size, but by no more than ``cap`` times the mean size.
 
-    The mix is as long as the capped sizes together: a dominant source is cut down, and the others are used whole
-    but for the rounding of their weights.
+    The mix is as long as the capped sizes together: a dominant source is cut down, and the others are used whole.
     """
     blocks = count_blocks(documents, block_size, source)
     limit = math.ceil(cap * sum(blocks.values()) / max(len(blocks), 1))
@@ -114,26 +121,11 @@ def count_blocks(documents: DataFrame, block_size: int, source: str = "source")
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The slots per period of each positive weight: exact if such a period is short enough, and never none."""
+    """The least whole numbers in the exact proportion of some positive weights: their slots per period."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [max(1, round(weight / total * period)) for weight in exact]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets within one period."""
-    period = sum(shares)
-    turns: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, lane) for lane in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(turns[lane]) + 1) * period // shares[lane]), lane))
-        _, lane = heapq.heappop(released)
-        turns[lane].append(slot)
-        heapq.heappush(waiting, (len(turns[lane]) * period // shares[lane], lane))
-    return turns
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
 def _ranked(rows: DataFrame) -> DataFrame:

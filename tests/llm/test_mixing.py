@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from gridcast.llm import mixing, queries
+from gridcast.llm import fair_schedule, mixing, queries
 from gridcast.operators.reshape import from_records
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import plan_of
@@ -32,15 +32,27 @@ def slot_by_slot(weights, slots):
 @settings(deadline=None, database=None)
 @given(strategies.lists(strategies.integers(1, 60), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_from_its_share(shares):
-    period, turns = sum(shares), mixing.earliest_deadline_first(shares)
+    period, turns = sum(shares), [[] for _ in shares]
+    for lane, *_, slot in fair_schedule.run(shares, range(period), [0] * len(shares)):
+        turns[lane].append(slot)
     assert sorted(slot for own in turns for slot in own) == list(range(period))
     for share, own in zip(shares, turns):
         assert all(abs(sum(slot < now for slot in own) * period - now * share) < period for now in range(period + 1))
 
 
-def test_weights_are_exact_where_they_can_be_and_never_vanish():
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.integers(1, 3) | strategies.integers(1, 60), min_size=1, max_size=8))
+def test_the_schedule_can_be_taken_up_at_any_slot(shares):
+    period = sum(shares)
+    whole = list(fair_schedule.run(shares, range(period), [0] * len(shares)))
+    for start in range(period):
+        rooms = fair_schedule._rooms_within(shares, range(start))
+        assert list(fair_schedule.run(shares, range(start, period), rooms)) == whole[start:]
+
+
+def test_weights_are_exact_and_never_vanish():
     assert mixing.whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert mixing.whole_shares([math.pi, 1e-12]) == [mixing.MAX_PERIOD, 1]
+    assert mixing.whole_shares([math.pi, 1e-12]) == [3_141_592_653_589_793, 1000]
 
 
 def test_the_mix_is_the_slot_by_slot_schedule_until_a_source_runs_out(spark):
@@ -70,6 +82,33 @@ def test_balancing_cuts_down_only_the_dominant_source(spark):
     assert "SinglePartition" not in plan_of(result)
 
 
+def test_a_long_mix_keeps_uncapped_sources_whole_and_within_a_block_of_their_share(spark):
+    sizes = {"a": 20_011, "b": 15_013, "c": 9_001, "d": 7, "e": 2, "f": 1, "web": 70_000}
+    weights = sizes | {"web": math.ceil(2 * sum(sizes.values()) / len(sizes))}
+    total = sum(weights.values())
+    result = mixing.balance(corpus(spark, sizes), block_size=1).toPandas().sort_values("slot")
+    mixed = result[result.in_mix]
+    assert total > 65_536 and Counter(mixed.source) == weights
+    assert len(result) == sum(sizes.values()) and result.position.is_unique
+    assert list(zip(mixed.slot, mixed.source, mixed.block)) == list(slot_by_slot(weights, total))
+    for source, weight in weights.items():
+        own = mixed.source == source
+        assert ((own.cumsum() * total - (mixed.slot + 1) * weight).abs() < total).all()
+        assert set(mixed.target_weight[own]) == {weight / total}
+
+
+def test_weights_of_many_digits_are_followed_exactly(spark):
+    weights, rows = {"a": math.pi * 1e4, "b": 1e4 / 7, "c": 0.1 + 0.2}, corpus(spark, {"a": 300, "b": 40, "c": 1})
+    result = mixing.mix(rows, weights, block_size=1).toPandas()
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    schedule = list(slot_by_slot(exact, result.slot.max() + 1))
+    assert len(result) == 341 and set(zip(result.slot, result.source, result.block)) <= set(schedule)
+    assert result.in_mix.sum() == next(slot for slot, *block in schedule if block == ["a", 300])
+    assert set(result.target_weight) == {float(weight / sum(exact.values())) for weight in exact.values()}
+    with pytest.raises(ValueError, match="64 bits"):
+        mixing.mix(rows, {"a": 1, "b": 1e-30})
+
+
 def test_null_repeated_and_unweighted_rows_and_clashing_columns(spark):
     records = [(1, "a", "z"), (1, "a", "y"), (1, "a", "y"), (None, None, None), (2, "unlisted", ""), (3, "zero", "")]
     rows = from_records(spark, records, "doc_id long, source string, text string")
