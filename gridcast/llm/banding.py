@@ -117,11 +117,15 @@ class Banding:
         return Shingles(coded.dictionary, self.shingle_words), coded.indices.to_numpy()
 
 
-def sketch(rows: DataFrame, banding: Banding, min_words: int = 1) -> DataFrame:
-    """Replace ``text`` by a 128-bit ``digest`` of its shingles and its ``buckets``, and leave out shorter texts."""
+def sketch(rows: DataFrame, banding: Banding, counted: bool = False) -> DataFrame:
+    """Replace ``text`` by a 128-bit ``digest`` of its shingles, its ``buckets`` and, if ``counted``, ``n_words``.
+
+    Texts without words are left out.
+    """
     returns = "n_words long, digest binary, buckets array<long>"
     sketched = with_fields(rows, map_texts(banding.sketch_texts, returns, "text"))
-    return sketched.where(F.col("n_words") >= min_words).drop("text", "n_words")
+    worded = sketched.where(F.col("n_words") >= 1).drop("text")
+    return worded if counted else worded.drop("n_words")
 
 
 def similarity_classes(sketches: DataFrame, banding: Banding, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -6,6 +6,8 @@ resembles no whole paragraph. An exact check for repeated runs of words follows
 :mod:`gridcast.llm.verbatim`.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,8 +38,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out of each whole text what a document with a lesser integer id already has.
 
-    Cut are the paragraphs (lines) of ``min_words`` or more that a chain of similarities from ``threshold`` connects
-    to a paragraph of such a document, and every run of ``min_words`` words that such a document has too, whatever
+    A paragraph (line) of any length is repeated if a chain of similarities from ``threshold`` connects it to a
+    paragraph of such a document. Cut are the repeated paragraphs that have ``min_words`` or more, alone or in a row
+    with only blank lines between them, and every run of ``min_words`` words that such a document has too, whatever
     its case and white space. A pair of paragraphs exactly at the threshold is found with probability ``recall``.
     Shorter repeats, and those within a single document, stay.
 
@@ -49,27 +52,33 @@ def remove_repeats(
     key = [F.col(doc_id).cast("long"), F.xxhash64(text)]
     texts = documents.select(*key, text).toDF(*TEXT_KEY, "text").dropna()
     banding = Banding(min_hash, threshold, shingle_words, *tune_bands(threshold, recall, max_hashes))
-    paragraphs = repeated_paragraphs(texts, banding, min_words)
+    paragraphs = repeated_paragraphs(texts, banding)
     runs = repeated_runs(texts, min_words).select(*TEXT_KEY, F.array("start", "end").alias("run"))
     listed = paragraphs.unionByName(runs, allowMissingColumns=True).groupBy(*TEXT_KEY)
-    listed = listed.agg(F.collect_set("paragraph").alias("paragraphs"), F.collect_set("run").alias("runs"))
+    listed = listed.agg(
+        F.collect_set("paragraph").alias("paragraphs"),
+        F.collect_set("run").alias("runs"),
+        F.sum("n_words").alias("n_words"),
+    )
+    listed = listed.where((F.col("n_words") >= min_words) | (F.size("runs") > 0)).drop("n_words")
 
     name = unused_name(documents, "repeats")
     repeats = F.col(name)
     same_text = [own == repeats[field] for own, field in zip(key, TEXT_KEY)]
     joined = documents.join(listed.select(F.struct("*").alias(name)), same_text, "left")
     fields = "removed_spans array<struct<start:long,end:long>>, removed_words long, removed_paragraphs int"
-    cut = map_texts(_cut_texts, f"text string, {fields}", text, repeats["paragraphs"], repeats["runs"])
+    cut_texts = partial(_cut_texts, min_words)
+    cut = map_texts(cut_texts, f"text string, {fields}", text, repeats["paragraphs"], repeats["runs"])
     return with_fields(joined, cut.cast(f"struct<`{text}` string, {fields}>")).drop(name)
 
 
 @self_contained
-def repeated_paragraphs(texts: DataFrame, banding: Banding, min_words: int) -> DataFrame:
-    """The key and ``paragraph`` number of each paragraph whose class began in an earlier document."""
+def repeated_paragraphs(texts: DataFrame, banding: Banding) -> DataFrame:
+    """The key, ``paragraph`` number and ``n_words`` of each paragraph whose class began in an earlier document."""
     lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
-    sketches = sketch(lines.where(F.octet_length("text") >= 2 * min_words - 1), banding, min_words)
+    sketches = sketch(lines.where(F.col("text") != ""), banding, counted=True)
     sketches = materialize(sketches.withColumn("id", F.monotonically_increasing_id()), "sketches")
-    places = sketches.select("id", *TEXT_KEY, "paragraph")
+    places = sketches.select("id", *TEXT_KEY, "paragraph", "n_words")
 
     def texts_of(ids: DataFrame) -> DataFrame:
         wanted = places.join(ids, "id").groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("id", "paragraph")).alias("own"))
@@ -82,7 +91,7 @@ def repeated_paragraphs(texts: DataFrame, banding: Banding, min_words: int) -> D
     classes = similarity_classes(sketches, banding, texts_of)
     members = classes.union(classes.select("class_id", "class_id").distinct())
     classed = with_first_document(key_table(places.join(members, "id"), "classed"), "class_id")
-    return classed.where(F.col("doc_id") > F.col("first_doc_id")).select(*TEXT_KEY, "paragraph")
+    return classed.where(F.col("doc_id") > F.col("first_doc_id")).select(*TEXT_KEY, "paragraph", "n_words")
 
 
 def min_hash(shingles: Shingles, size: int) -> np.ndarray:
@@ -94,14 +103,15 @@ def min_hash(shingles: Shingles, size: int) -> np.ndarray:
     return signatures
 
 
-def _cut_texts(texts: pa.Array, paragraphs: pa.ListArray, runs: pa.ListArray) -> pa.StructArray:
+def _cut_texts(min_words: int, texts: pa.Array, paragraphs: pa.ListArray, runs: pa.ListArray) -> pa.StructArray:
     changed = paragraphs.is_valid()
-    span_counts, word_counts = np.zeros((2, len(texts)), np.int64)
+    span_counts, word_counts, paragraph_counts = np.zeros((3, len(texts)), np.int64)
     remains, spans = [], [np.zeros((0, 2), np.int64)]
     for row in np.flatnonzero(changed):
         text = texts[row].as_py()
         own_runs = runs[row].values.flatten().to_numpy().reshape(-1, 2)
-        own, word_counts[row] = _spans(text, paragraphs[row].values.to_numpy(), own_runs)
+        own_paragraphs = paragraphs[row].values.to_numpy()
+        own, word_counts[row], paragraph_counts[row] = _spans(text, own_paragraphs, own_runs, min_words)
         kept = np.concatenate([[0], own.ravel(), [len(text)]]).reshape(-1, 2)
         remains.append("".join(text[start:end] for start, end in kept))
         spans.append(own)
@@ -111,23 +121,28 @@ def _cut_texts(texts: pa.Array, paragraphs: pa.ListArray, runs: pa.ListArray) ->
         text=pc.replace_with_mask(texts, changed, pa.array(remains, texts.type)),
         removed_spans=list_array(record_array(start=starts, end=ends), bounds_of(span_counts)),
         removed_words=word_counts,
-        removed_paragraphs=pc.list_value_length(paragraphs).fill_null(0),
+        removed_paragraphs=paragraph_counts.astype(np.int32),
     )
 
 
-def _spans(text: str, paragraphs: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, int]:
-    """The disjoint spans of characters that cover some paragraphs and runs of words, and the number of their words.
+def _spans(text: str, paragraphs: np.ndarray, runs: np.ndarray, min_words: int) -> tuple[np.ndarray, int, int]:
+    """The disjoint spans of characters to cut, and the numbers of their words and of the paragraphs among them.
 
+    They cover the runs of words, and those of the paragraphs that have ``min_words`` or more in a row.
     A span takes along the white space after it, or that before it if it ends a line, and so leaves a single gap.
     """
     characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
     starts, ends = word_edges(characters)
     line = np.searchsorted(np.flatnonzero(characters == ord(_PARAGRAPH_BREAK)), starts)
     opened, closed = (np.bincount(edge, minlength=len(starts) + 1) for edge in runs.T)
-    goes = (np.cumsum(opened - closed)[:-1] > 0) | np.isin(line, paragraphs)
+    repeated = np.isin(line, paragraphs)
+    passage = np.cumsum(~repeated)
+    repeated &= np.bincount(passage, repeated)[passage] >= min_words
+    goes = (np.cumsum(opened - closed)[:-1] > 0) | repeated
     first, after = np.flatnonzero(np.diff(goes, prepend=False, append=False)).reshape(-1, 2).T
 
     gap_starts, gap_ends = np.append(0, ends), np.append(starts, len(text))
     ends_line = (np.append(line, -1)[after] != line[after - 1]) & (first > 0)
     start = np.where(ends_line | (first == 0), gap_starts[first], gap_ends[first])
-    return np.stack([start, np.where(ends_line, gap_starts[after], gap_ends[after])], axis=1), goes.sum()
+    end = np.where(ends_line, gap_starts[after], gap_ends[after])
+    return np.stack([start, end], axis=1), goes.sum(), len(np.unique(line[repeated]))

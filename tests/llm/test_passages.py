@@ -1,7 +1,8 @@
 """Repeated passages against looking at every window and every pair of paragraphs."""
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,14 +29,22 @@ def words_in_repeated_paragraphs(texts, min_words):
         start = 0
         for line in text.split("\n"):
             end = start + len(line.split())
-            if end - start >= min_words:
+            if end > start:
                 paragraphs[doc_id, start, end] = shingle_counts(line)
             start = end
-    hashed = {place: set(map(hash, counts)) for place, counts in paragraphs.items()}
-    overlapping = (pair for pair in combinations(paragraphs, 2) if not hashed[pair[0]].isdisjoint(hashed[pair[1]]))
+    holders = defaultdict(list)
+    for place, counts in paragraphs.items():
+        for shingle in counts:
+            holders[shingle].append(place)
+    overlapping = {pair for places in holders.values() for pair in combinations(places, 2)}
     links = (pair for pair in overlapping if jaccard(*map(paragraphs.get, pair)) >= 0.8)
     later = [place for place, least in least_of_components(paragraphs, links).items() if place[0] > least[0]]
-    return {(doc_id, word) for doc_id, start, end in later for word in range(start, end)}
+    repeated, cut = {(doc_id, word) for doc_id, start, end in later for word in range(start, end)}, set()
+    for doc_id, text in texts.items():
+        for is_repeated, run in groupby(((doc_id, word) for word in range(len(text.split()))), repeated.__contains__):
+            if is_repeated and len(passage := list(run)) >= min_words:
+                cut.update(passage)
+    return cut
 
 
 @pytest.mark.parametrize("window", [1, 11])
@@ -58,7 +67,9 @@ def test_worked_examples_with_odd_rows(spark):
         (21, f"Before é\n{reworded}\nafter", "Before é\nafter"),
         (22, f"😀 in the {rewrapped} middle", "😀 in the middle"),
         *[(23, f" {passage}\n", "")] * 2,
-        (24, f"{rewrapped} first", "first"),
+        # With one more word the last line is still a near copy, chained to the one that ends in "middle".
+        (24, f"{rewrapped} first", ""),
+        (24, f"{rewrapped} and own words", "and own words"),
         (24, f"last {rewrapped}", "last"),
         (25, f"{short}.", f"{short}."),
         *[(26, f"{own}\n{own}", f"{own}\n{own}")] * 2,
@@ -69,12 +80,29 @@ def test_worked_examples_with_odd_rows(spark):
     rows = rows.withColumns({name: F.lit(7) for name in ("repeats", "text_hash", "removed_words")})
     result = passages.remove_repeats(rows).collect()
     assert_same_rows([(row.doc_id, row.before, row.text) for row in result], cases)
+    counts = {(21, "Before é\nafter"): (90, 1), (22, "😀 in the middle"): (90, 0), (23, ""): (90, 1)}
+    counts |= {(24, ""): (91, 9), (24, "and own words"): (90, 8), (24, "last"): (90, 9), (27, f"{long} end"): (90, 0)}
     for row in result:
         left = row.before or ""
         for span in reversed(row.removed_spans):
             left = left[: span.start] + left[span.end :]
         assert left == (row.text or "") and (row.repeats, row.text_hash) == (7, 7)
-        assert (row.removed_words, row.removed_paragraphs) == (90 * (row.text != row.before), row.doc_id in (21, 23))
+        assert (row.removed_words, row.removed_paragraphs) == counts.get((row.doc_id, row.text), (0, 0))
+
+
+def test_an_edited_passage_of_short_paragraphs_is_cut_and_isolated_ones_stay(spark):
+    # The passage and its edit are made up for the test. No window of 50 words is left intact.
+    heading, first, second, third = (prose(count, seed) for seed, count in enumerate((1, 12, 25, 12)))
+    reworded = " ".join([*second.split()[:-1], "changed"])
+    apart, too_short = f"{heading}\n{first}\nbetween\n{reworded}\n{third}", f"{first}\n{reworded}\n{third}"
+    cases = [
+        (original := f"{heading}\n{first}\n{second}\n{third}", original, 0, 0),
+        (f"before\n{heading}\n{first}\n\n{reworded}\n \n{third}\nafter\n{first}", f"before\nafter\n{first}", 50, 4),
+        (apart, apart, 0, 0),
+        (too_short, too_short, 0, 0),
+    ]
+    result = passages.remove_repeats(numbered(spark, [case[0] for case in cases])).orderBy("doc_id")
+    assert rows_of(result.select("text", "removed_words", "removed_paragraphs")) == [case[1:] for case in cases]
 
 
 def test_an_empty_table_stays_empty(spark):
