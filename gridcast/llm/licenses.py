@@ -1,16 +1,17 @@
 """Finding licences by the Dice coefficient of word bigrams, from built-in Spark functions alone.
 
 A licence may be a whole file, a header or a short notice, so each text is compared with the templates as a whole, by
-paragraph, by line and by sentence. Such a segment ``S`` and a template ``T`` have the coefficient
-``2 |S ∩ T| / (|S| + |T|)``. It can reach ``t`` only if their common bigrams number at least ``t / (2 - t)`` of each.
-Two exact shortcuts follow:
+paragraph, by line, by sentence and by every run of lines, which includes the runs of paragraphs. Such a segment ``S``
+and a template ``T`` have the coefficient ``2 |S ∩ T| / (|S| + |T|)``. It can reach ``t`` only if their common bigrams
+number at least ``t / (2 - t)`` of each. Three exact shortcuts follow:
 
+* a template of which the whole text has too few bigrams is left out, and a run ends once it has outgrown the others;
 * a template whose size is not within that ratio of the segment's is never intersected with it;
 * a match can lack only so many of a template's bigrams, so it has one of a few keywords. A text or segment without
   any keyword is not looked at further.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _WORD = r"[\p{L}\p{N}]+"
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?] |\n")
 
 _MATCH = "struct<license:string,category:string,dice:double>"
+_OPEN_RUN = "struct<first:int,bigrams:array<string>>"
+_MATCHING_RUN = "struct<first:int,last:int,match:struct<order:double,license:string,category:string,doubt:int>>"
 _ROUNDING = 1e-9
 
 
@@ -37,7 +40,8 @@ def scan(
     Each segment counts for its nearest template if the coefficient reaches ``threshold``. ``matches`` lists every
     licence found with its ``category`` and best ``dice``, best first and then by name. ``license``, ``category``
     and ``dice`` repeat the first of them. Case, punctuation, copyright statements and the spelling "licence" do
-    not matter.
+    not matter. Of runs of lines that overlap, only the one with the most shared less other bigrams counts, so that
+    some clauses of one licence do not pass for another.
 
     A text that is null, empty or without a licence has no matches and nulls. Repeated rows stay repeated and an
     empty table stays empty. Columns named like the new ones are replaced, and all others pass through.
@@ -47,29 +51,53 @@ def scan(
     ratio = threshold / (2 - threshold) - _ROUNDING
     prepared = _prepare(documents.sparkSession, templates)
     table, keywords = _as_literal(prepared), _keywords(prepared, ratio)
+    known = sorted({bigram for template in prepared for bigram in template.bigrams})
 
     def has_keyword(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(keywords))
 
-    def nearest(bigrams: Column) -> Column:
+    def nearest(bigrams: Column, entries: Column) -> Column:
         size = F.size(bigrams)
 
         def compared(entry: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(bigrams, entry["bigrams"])) / (size + F.size(entry["bigrams"]))
-            return F.struct((-dice).alias("order"), *(entry[name].alias(name) for name in ("license", "category")))
+            def scored(shared: Column) -> Column:
+                dice = 2 * shared / (size + F.size(entry["bigrams"]))
+                names = (entry[name].alias(name) for name in ("license", "category"))
+                return F.struct((-dice).alias("order"), *names, (size - 2 * shared).alias("doubt"))
 
-        in_bounds = F.filter(table, lambda entry: F.size(entry["bigrams"]).between(size * ratio, size / ratio))
+            return let(F.size(F.array_intersect(bigrams, entry["bigrams"])), scored)
+
+        in_bounds = F.filter(entries, lambda entry: F.size(entry["bigrams"]).between(size * ratio, size / ratio))
         return F.array_min(F.transform(in_bounds, compared))
 
-    def match_of(words: Column) -> Column:
-        return F.when(has_keyword(words), let(_bigrams(words), nearest))
+    def is_near(match: Column) -> Column:
+        return -match["order"] >= threshold - _ROUNDING
+
+    def within_reach(bigrams: Column) -> Column:
+        def has_enough(entry: Column) -> Column:
+            return F.size(F.array_intersect(entry["bigrams"], bigrams)) >= F.size(entry["bigrams"]) * ratio
+
+        return F.filter(F.filter(table, lambda entry: F.size(entry["bigrams"]) * ratio <= F.size(bigrams)), has_enough)
+
+    def matches_among(normal: Column, entries: Column) -> Column:
+        def match_of(words: Column) -> Column:
+            return F.when(has_keyword(words), let(_bigrams(words), lambda bigrams: nearest(bigrams, entries)))
+
+        def in_runs(max_size: Column) -> Column:
+            return _matching_runs(normal, max_size, lambda bigrams: nearest(bigrams, entries), is_near)
 
-    def matches_in(normal: Column) -> Column:
         segments = F.array_distinct(F.concat(F.array(normal), *(F.split(normal, pattern) for pattern in _BREAKS)))
-        found = F.transform(segments, lambda segment: let(_words(segment), match_of))
-        near = F.sort_array(F.filter(found, lambda match: -match["order"] >= threshold - _ROUNDING))
-        nothing = F.array().cast(f"array<{_MATCH}>")
-        return F.when(has_keyword(_words(normal)), let(near, _best_of_each_license)).otherwise(nothing)
+        found = F.filter(F.transform(segments, lambda segment: let(_words(segment), match_of)), is_near)
+        runs = let(F.array_max(F.transform(entries, lambda entry: F.size(entry["bigrams"]))) / ratio, in_runs)
+        near = F.sort_array(F.concat(found, _without_overlaps(runs)["match"]))
+        return F.when(F.size(entries) > 0, let(near, _best_of_each_license))
+
+    def matches_in(normal: Column) -> Column:
+        def matches_of(words: Column) -> Column:
+            reachable = let(F.filter(_bigrams(words), lambda bigram: bigram.isin(known)), within_reach)
+            return F.when(has_keyword(words), let(reachable, lambda entries: matches_among(normal, entries)))
+
+        return F.coalesce(let(_words(normal), matches_of), F.array().cast(f"array<{_MATCH}>"))
 
     def summary(matches: Column) -> Column:
         best = [F.get(matches, 0)[field].alias(field) for field in ("license", "category", "dice")]
@@ -91,6 +119,65 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(later, lambda word, index: F.concat(words[index], F.lit(" "), word)))
 
 
+def _matching_runs(
+    normal: Column, max_size: Column, nearest: Callable[[Column], Column], is_near: Callable[[Column], Column]
+) -> Column:
+    """The ``first`` and ``last`` line and the ``match`` of the runs of lines with words that are near a template.
+
+    A run is given up when it has over ``max_size`` bigrams, or none more than the run that began after it. So at most
+    that many are open at any line, even in a text that repeats itself.
+    """
+
+    def scanned(lines: Column) -> Column:
+        def extended(runs: Column, line: Column) -> Column:
+            def grown(run: Column) -> Column:
+                return run.withField("bigrams", F.array_union(run["bigrams"], line["added"]))
+
+            begun = F.struct(line["number"], line["bigrams"]).cast(_OPEN_RUN)
+            fitting = F.filter(F.concat(F.transform(runs, grown), F.array(begun)), fits)
+            return F.when(fits(line), let(fitting, _distinct_runs)).otherwise(start["open"])
+
+        def recorded(found: Column, runs: Column, line: Column) -> Column:
+            ended = F.transform(runs, lambda run: F.struct(run["first"], line["number"], nearest(run["bigrams"])))
+            near = F.filter(ended.cast(f"array<{_MATCHING_RUN}>"), lambda run: is_near(run["match"]))
+            return F.struct(runs.alias("open"), F.concat(found, near).alias("found"))
+
+        def step(state: Column, line: Column) -> Column:
+            return let(extended(state["open"], line), lambda runs: recorded(state["found"], runs, line))
+
+        def described(words: Column, number: Column) -> Column:
+            bridge = F.concat(F.try_element_at(F.get(lines, number - 1), F.lit(-1)), F.lit(" "), words[0])
+            fields = "struct<number:int,bigrams:array<string>,added:array<string>>"
+            return let(_bigrams(words), lambda own: F.struct(number, own, F.concat(own, F.array(bridge))).cast(fields))
+
+        return F.aggregate(F.transform(lines, described), start, step)["found"]
+
+    def fits(run: Column) -> Column:
+        return F.size(run["bigrams"]) <= max_size
+
+    start = F.struct(F.array(), F.array()).cast(f"struct<open:array<{_OPEN_RUN}>,found:array<{_MATCHING_RUN}>>")
+    return let(F.filter(F.transform(F.split(normal, r"\n"), _words), lambda words: F.size(words) > 0), scanned)
+
+
+def _distinct_runs(runs: Column) -> Column:
+    """Of runs that end together and have the same bigrams, the shortest."""
+    return F.filter(runs, lambda run, at: ~F.size(run["bigrams"]).eqNullSafe(F.size(F.get(runs, at + 1)["bigrams"])))
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Take the runs by least ``doubt``, then the nearest, shortest and first, unless they overlap one already taken."""
+
+    def ranked(run: Column) -> Column:
+        length = run["last"] - run["first"]
+        return F.struct(run["match"]["doubt"], run["match"]["order"], length.alias("length"), run.alias("run"))
+
+    def take(taken: Column, run: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["first"] <= run["last"]) & (run["first"] <= other["last"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
+
+    return F.aggregate(F.sort_array(F.transform(runs, ranked))["run"], F.array().cast(f"array<{_MATCHING_RUN}>"), take)
+
+
 def _best_of_each_license(ordered: Column) -> Column:
     best = F.filter(ordered, lambda match, index: F.array_position(ordered["license"], match["license"]) == index + 1)
     return F.transform(best, lambda match: F.struct(match["license"], match["category"], -match["order"]).cast(_MATCH))

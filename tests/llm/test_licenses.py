@@ -22,14 +22,37 @@ def bigrams(text):
 
 
 TEMPLATE_BIGRAMS = [(template.license, bigrams(template.text)) for template in TEMPLATES]
+KNOWN_BIGRAMS = set().union(*(own for _, own in TEMPLATE_BIGRAMS))
+
+
+def nearest(segment):
+    """Minus the coefficient of the nearest template, its licence, and the segment's other less its shared bigrams."""
+    shared = ((len(segment & own), len(own), name) for name, own in TEMPLATE_BIGRAMS)
+    return min((-2 * count / (len(segment) + size), name, len(segment) - 2 * count) for count, size, name in shared)
+
+
+def best_runs(text, threshold):
+    lines, runs, taken = [line for line in text.split("\n") if re.search(r"[^\W_]", line)], [], set()
+    if KNOWN_BIGRAMS.isdisjoint(bigrams(text)):
+        return
+    for first in range(len(lines)):
+        segment = set()
+        for last in range(first, len(lines)):
+            segment |= bigrams(" ".join(lines[max(first, last - 1) : last + 1]))
+            order, _, doubt = nearest(segment)
+            if -order >= threshold:
+                runs.append((doubt, order, last + 1 - first, first))
+    for *_, length, first in sorted(runs):
+        if taken.isdisjoint(range(first, first + length)):
+            taken.update(range(first, first + length))
+            yield " ".join(lines[first : first + length])
 
 
 def unpruned(text, threshold):
     best = {}
     paragraphs, lines, sentences = re.split(r"\n[^\w\n]*\n", text), text.split("\n"), re.split(r"[.!?] |\n", text)
-    for segment in map(bigrams, {text, *paragraphs, *lines, *sentences}):
-        dices = ((-2 * len(segment & own) / (len(segment) + len(own)), name) for name, own in TEMPLATE_BIGRAMS)
-        order, name = min(dices)
+    for segment in map(bigrams, {text, *paragraphs, *lines, *sentences, *best_runs(text, threshold)}):
+        order, name, _ = nearest(segment)
         if -order >= threshold:
             best[name] = max(best.get(name, 0), -order)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
@@ -66,6 +89,21 @@ def test_notices_headers_and_full_texts_as_they_occur(spark):
     assert dict(rows_of(licenses.scan(numbered(spark, cases)).select("text", "license"))) == cases
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark):
+    two, three = (re.sub(r"\n(?=\d\. )", "\n\n", longest_text(f"BSD-{count}-Clause")) for count in (2, 3))
+    cases = {
+        f"\n{two}\n": ["BSD-2-Clause"],
+        f"\n{three}\n": ["BSD-3-Clause"],
+        "\n".join(f" * {line}" for line in three.splitlines()): ["BSD-3-Clause"],
+        three.replace(" ", "\n"): ["BSD-3-Clause"],
+        f"{two}\n\n{three}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "Released under\nthe MIT License": ["MIT"],
+    }
+    texts = [f"{prose(2000, 1)}\n{text}\n{prose(2000, 2)}" for text in cases]
+    result = sorted(licenses.scan(numbered(spark, texts)).collect())
+    assert [found(row) for row in result] == [[(name, 1.0) for name in names] for names in cases.values()]
+
+
 def test_odd_and_repeated_rows_ties_and_clashing_columns(spark):
     twins = [Template(name, "own", "use it as you like") for name in ("Second", "First")]
     rows = numbered(spark, ODD_TEXTS, [(None, "Use it as you like.")] * 2)
