@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.key_tables import in_few_files
+from gridcast.llm.key_tables import in_few_files, key_table
 from gridcast.operators.components import least_connected
 from gridcast.scratch import Succession
 
@@ -17,13 +17,36 @@ _LINK = ["node", "parent", "moving"]
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the least id that the two columns of ``links`` connect it to, where the two differ.
 
+    Among copies, most nodes are leaves: their only link is to one lesser node. They connect nothing else, so they stay
+    out of the repeated steps and take their parent's component in a single join at the end.
+    """
+    nodes = key_table(_by_node(without_hubs(links)), "nodes")
+    upward = nodes.select("node", F.explode("parents").alias("parent"), "is_leaf")
+    inner = _contracted(upward.where(~F.col("is_leaf")).select("node", "parent", F.lit(True)))
+    leaves = upward.where("is_leaf").join(inner.toDF("parent", "component"), "parent", "left")
+    return key_table(inner.union(leaves.select("node", F.coalesce("component", "parent"))), "components")
+
+
+def _by_node(links: DataFrame) -> DataFrame:
+    """Each node of :func:`without_hubs` with its ``parents`` and whether it ``is_leaf``."""
+    as_parent = F.struct(F.col("parent").alias("node"), F.lit(None).cast("long").alias("parent"))
+    ends = links.select(F.inline(F.array(F.struct("node", "parent"), as_parent)))
+    return ends.groupBy("node").agg(
+        F.collect_set("parent").alias("parents"),
+        ((F.size(F.collect_set("parent")) == 1) & F.every(F.isnotnull("parent"))).alias("is_leaf"),
+    )
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of each node that has a parent.
+
     Every link points from a node to a lesser parent. Each step moves links up to their parents' parents, deals them
     out by node, and lets each task merge what it holds. The links of a large component are thus spread over all
     tasks, and the only join on their common parent is one that adaptive execution splits. Paths halve with every
     step, and the links never become more.
     """
     versions = Succession("stars")
-    stars = versions.replace(_merged_at_home(without_hubs(links)))
+    stars = versions.replace(_merged_at_home(links))
     while not stars.where("moving").isEmpty():
         above = stars.where("at_home").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         lifted = stars.join(above, "parent", "left").select(

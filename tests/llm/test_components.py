@@ -1,9 +1,12 @@
 """Components of graphs in which one node has most of the links."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components, without_hubs
+from gridcast.scratch import Succession
 from tests.compare import rows_of
 
 NODES = 3000
@@ -23,3 +26,30 @@ def test_a_hub_keeps_at_most_one_link_per_task(spark, configure, hub):
 def test_a_star_that_is_spread_over_tasks_is_still_one_component(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert sorted(rows_of(connected_components(star(spark, NODES // 2)))) == [(node, 0) for node in range(1, NODES)]
+
+
+def test_copies_take_no_part_in_the_repeated_steps(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sizes, replace = [], Succession.replace
+
+    def counted(versions, rows):
+        sizes.append((version := replace(versions, rows)).count())
+        return version
+
+    monkeypatch.setattr(Succession, "replace", counted)
+    copies_along_a_chain = spark.range(1, NODES).selectExpr("id", "if(id < 10, id - 1, id % 10) AS other")
+    assert sorted(rows_of(connected_components(copies_along_a_chain))) == [(node, 0) for node in range(1, NODES)]
+    assert max(sizes) < NODES / 10
+
+
+def test_repeated_reversed_and_looping_links_give_the_least_connected_node(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    dice = random.Random(3)
+    links = [(dice.randrange(200), dice.randrange(200)) for _ in range(130)]
+    least = list(range(200))
+    for ends in links:
+        low, high = sorted(least[end] for end in ends)
+        least = [low if label == high else label for label in least]
+    links += [(right, left) for left, right in links[:40]] + [(node, node) for node in range(0, 200, 7)]
+    found = connected_components(spark.createDataFrame(links, "id long, other long"))
+    assert sorted(rows_of(found)) == [(node, label) for node, label in enumerate(least) if node != label]
