@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.concurrency import together
 from gridcast.models.ensembles import RankModel, TrainingSet, forest, predict_all, with_vector
+from gridcast.models.nodes import predict_at_depths
 from gridcast.operators.reshape import from_records, union_all
 from gridcast.plans import scoring
 from gridcast.plans.matrix import FEATURES, LATE_FEATURES, TARGET, split
@@ -83,7 +84,11 @@ def tune_forest(
     depths: Sequence[int] = (2, 4, 6),
     sizes: Sequence[int] = (50, 150),
 ) -> DataFrame:
-    """Each forest setting's error in the validation season. Only the best is refitted and sees the test rows."""
+    """Each forest setting's error in the validation season. Only the best is refitted and sees the test rows.
+
+    A split does not depend on those below it, so a shallower forest of the same size and seed is exactly the top of
+    the deepest. The levels that they share are grown once.
+    """
     spark = matrix.sparkSession
     schema = (
         "max_depth int, trees int, fit_rows bigint, validation_rows bigint,"
@@ -96,10 +101,13 @@ def tune_forest(
     if not earlier.size or not validation_rows:
         return from_records(spark, [], schema)
 
-    def trial(depth: int, trees: int) -> tuple[float, int, int]:
-        return _model_error(earlier.fit(forest(trees, depth)), validation), depth, trees
+    def errors_by_depth(trees: int) -> dict[int, float]:
+        predicted = predict_at_depths(earlier.fit(forest(trees, max(depths))), validation, depths)
+        misses = (F.abs(F.col("predictions")[index] - F.col("target")) for index in range(len(depths)))
+        return dict(zip(depths, predicted.agg(*map(F.avg, misses)).first()))
 
-    trials = together(spark, *(partial(trial, *setting) for setting in product(depths, sizes)))
+    errors = dict(zip(sizes, together(spark, *(partial(errors_by_depth, trees) for trees in sizes))))
+    trials = [(errors[trees][depth], depth, trees) for depth, trees in product(depths, sizes)]
     _, best_depth, best_trees = min(trials)
     test_mae = _model_error(TrainingSet(train, FEATURES).fit(forest(best_trees, best_depth)), test)
     records = []

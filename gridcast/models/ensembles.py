@@ -22,6 +22,11 @@ LEARNING_RATE = 0.05
 # Stands in for an unknown feature. It is below every rank and gap, so one split can set the unknown apart.
 MISSING = -1
 
+# MLlib fills the histograms of as many nodes in one pass as a memory budget holds. From this many rows on, more passes
+# with histograms that stay in a core's cache are faster than a few passes that miss it for every row.
+MANY_ROWS = 50_000
+_CORE_CACHE_MB = 1
+
 
 def forest(trees: int = TREES, depth: int = DEPTH, seed: int = 1) -> RandomForestRegressor:
     """Bagged trees that may use every feature at every split."""
@@ -90,6 +95,8 @@ class TrainingSet:
         self.size, self.mean_target = self._vectors.agg(F.count("*"), F.avg("target")).first()
 
     def fit(self, estimator: Estimator) -> RankModel:
+        if self.size >= MANY_ROWS:
+            estimator = _in_small_passes(estimator)
         return RankModel(estimator.fit(self._vectors) if self.size else None, self.features, self.partitions)
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, RankModel]:
@@ -111,3 +118,10 @@ def predict_all(models: Mapping[str, RankModel], rows: DataFrame, key: Sequence[
         scores += [F.lit(name), F.col(f"prediction_{number}")]
     by_model = F.explode(F.create_map(*scores).cast("map<string,double>")).alias("model_name", "prediction")
     return rows.select("*", by_model).select("model_name", *key, F.col("target").alias("true_rank"), "prediction")
+
+
+def _in_small_passes(estimator: Estimator) -> Estimator:
+    """The same forest, grown a few nodes at a time. One that draws features would draw others, and stays as it is."""
+    if isinstance(estimator, RandomForestRegressor) and estimator.getFeatureSubsetStrategy() == "all":
+        return estimator.copy({estimator.maxMemoryInMB: _CORE_CACHE_MB})
+    return estimator

@@ -5,35 +5,21 @@ feature that was split on, and averaging over the trees, divides a prediction ex
 ``prediction = baseline + the sum of the contributions``.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.models.ensembles import RankModel, with_vector
+from gridcast.models.nodes import Nodes, read_nodes
 from gridcast.plans import scoring
 from gridcast.racing import FEATURE_KEY, WEEKEND
-from gridcast.scratch import new_folder
 from gridcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-class _Nodes(NamedTuple):
-    """All nodes of a forest as parallel arrays. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    value: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-
-
 def explain_predictions(model: RankModel, rows: DataFrame) -> DataFrame:
     """One row per predicted row and feature, with the feature's value and what it added to the predicted rank.
 
@@ -43,7 +29,7 @@ def explain_predictions(model: RankModel, rows: DataFrame) -> DataFrame:
     predicted = scoring.with_predicted_rank(model.predict(rows.withColumn("values", values)), WEEKEND, rows)
     baseline, contributions = None, F.lit(None).cast("array<double>")
     if model.regressor is not None:
-        nodes = _read_nodes(rows.sparkSession, model.regressor)
+        nodes = read_nodes(rows.sparkSession, model.regressor)
 
         @F.pandas_udf("array<double>")
         def contributions_of(vectors: pd.Series) -> pd.Series:
@@ -67,24 +53,7 @@ def explain_predictions(model: RankModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> _Nodes:
-    """Python sees a model's inner nodes only in its saved form. Their number is bounded by trees and depth."""
-    folder = new_folder(spark, "forest")
-    forest.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    nodes = sorted(saved, key=lambda node: (node.treeID, node.id))
-    position = {(node.treeID, node.id): index for index, node in enumerate(nodes)}
-    return _Nodes(
-        roots=np.array([index for index, node in enumerate(nodes) if node.id == 0]),
-        value=np.array([node.prediction for node in nodes]),
-        feature=np.array([max(node.split.featureIndex, 0) for node in nodes]),
-        threshold=np.array([next(iter(node.split.leftCategoriesOrThreshold), 0.0) for node in nodes]),
-        left=np.array([position.get((node.treeID, node.leftChild), index) for index, node in enumerate(nodes)]),
-        right=np.array([position.get((node.treeID, node.rightChild), index) for index, node in enumerate(nodes)]),
-    )
-
-
-def _contributions(nodes: _Nodes, vectors: np.ndarray) -> np.ndarray:
+def _contributions(nodes: Nodes, vectors: np.ndarray) -> np.ndarray:
     """Walk all rows through all trees at once, a level at a time."""
     rows, features = vectors.shape
     row = np.arange(rows)[:, None]
