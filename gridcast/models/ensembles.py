@@ -82,13 +82,13 @@ class RankModel:
 class TrainingSet:
     """Rows with a ``target``, laid out once for any number of fits.
 
-    MLlib samples rows by partition and position. Both are fixed here by the rows' keys and one setting, so a fit is
-    the same on any cluster, and also when a lost task is rerun.
+    MLlib samples rows by partition and position. Both are fixed here by the rows' keys, their number and the settings,
+    so a fit is the same on any cluster, and also when a lost task is rerun.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         self.features = tuple(features)
-        self.partitions = settings.training_partitions(rows.sparkSession)
+        self.partitions = settings.training_partitions(rows.sparkSession, rows.count())
         key = [name for name in FEATURE_KEY if name in rows.columns]
         in_order = rows.repartition(self.partitions, *key).sortWithinPartitions(*key)
         self._vectors = checkpoint(with_vector(in_order, self.features).select("features", "target"))

@@ -4,11 +4,14 @@ Only the number of training partitions changes a result. No default of a stored
 size of the cluster.
 """
 
+import math
+
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gridcast.maxGroupRows"
 TABLE_SHARDS = "spark.gridcast.tableShards"
 TRAINING_PARTITIONS = "spark.gridcast.trainingPartitions"
+TRAINING_PARTITION_ROWS = "spark.gridcast.trainingPartitionRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,12 +27,14 @@ def table_shards(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_SHARDS, "2"))
 
 
-def training_partitions(spark: SparkSession) -> int:
-    """How many tasks an MLlib tree model is fitted by; aim for up to a million rows each.
+def training_partitions(spark: SparkSession, rows: int = 0) -> int:
+    """How many tasks an MLlib tree model is fitted by: a least number, or more if the ``rows`` would overfill them.
 
+    A forest of 150 trees holds nearly a kilobyte for each row, so the default keeps a task at about 100 MB.
     MLlib draws its samples partition by partition, so this is part of a model's definition, like its seed.
     """
-    return int(spark.conf.get(TRAINING_PARTITIONS, "4"))
+    needed = math.ceil(rows / int(spark.conf.get(TRAINING_PARTITION_ROWS, "131072")))
+    return max(int(spark.conf.get(TRAINING_PARTITIONS, "4")), needed)
 
 
 def compute_tasks(spark: SparkSession) -> int:

@@ -1,8 +1,11 @@
 """How the work of fitting trees is divided, and that this leaves the models as they are."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast import settings
 from gridcast.models import backtests, ensembles
 from gridcast.models.chances import pole_forest
 from gridcast.models.ensembles import TrainingSet, forest
@@ -53,3 +56,16 @@ def test_the_number_of_passes_changes_no_tree(matrix, monkeypatch, estimator, in
     many_rows = training.fit(estimator(12))
     assert trees_of(many_rows) == trees_of(few_rows)
     assert (many_rows.regressor.getMaxMemoryInMB() < few_rows.regressor.getMaxMemoryInMB()) == in_small_passes
+
+
+def test_a_training_task_gets_no_more_rows_as_the_table_grows(spark):
+    rows, estimator = spark.range(1_000_000).selectExpr("id AS series_id", "id % 9 AS pace", "1d AS target"), Mock()
+    model = TrainingSet(rows, ["pace"]).fit(estimator)
+    tasks = estimator.fit.call_args.args[0].groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == 1_000_000 and tasks.max() < 135_000 and len(tasks) == model.training_partitions
+
+
+def test_a_forest_on_many_tasks_does_not_depend_on_how_its_rows_arrive(matrix, configure):
+    configure(settings.TRAINING_PARTITION_ROWS, ROWS // 10)
+    one, other = (TrainingSet(matrix.repartition(parts), FEATURES).fit(forest(3)) for parts in (1, 7))
+    assert one.training_partitions == 10 and trees_of(one) == trees_of(other)
