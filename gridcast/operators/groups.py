@@ -11,6 +11,7 @@ split by the measured size of their group:
 A plan is written once against :class:`Groups`, and :func:`by_group_size` applies it to both parts.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
@@ -194,6 +195,16 @@ def first_rows(
     return leading.withColumnRenamed("_place", name) if name else leading.drop("_place")
 
 
+def in_bounded_tasks(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal the rows out over enough tasks that each gets about as many as a group may have, however many there are.
+
+    A file split unpacks to millions of rows, too many for a step that holds all it reads. This runs one counting job.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / settings.max_group_rows(spark))
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *by)
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the slice of each row. Range boundaries are sampled, so the rows are written before they are read twice."""
     in_ranges = rows.repartitionByRange(settings.compute_tasks(rows.sparkSession), *keys, *order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.statistics import varies
 from gridcast.functions.values import flag, nan_to_null, without_nan
+from gridcast.operators.groups import in_bounded_tasks
 from gridcast.operators.joins import lacking_key
 from gridcast.operators.reshape import union_all
 from gridcast.plans.standings_feed import CHAMPIONSHIPS, KINDS
@@ -41,8 +42,10 @@ def validate_laps(laps: DataFrame) -> DataFrame:
     counts = entries.groupBy(*WEEKEND).agg(
         *(F.sum(name).alias(name) for name in totals), F.count_if("mixed_teams").alias("mixed_team_entries")
     )
+    # The hash only brings equal rows into one task; they are still compared in every column.
+    hashed = without_nan(laps).withColumn("_row_hash", F.xxhash64("*"))
     distinct = (
-        without_nan(laps)
+        in_bounded_tasks(hashed, "_row_hash")
         .distinct()
         .groupBy(*WEEKEND)
         .agg(F.count("*").alias("distinct_rows"), F.count_distinct("round_number").alias("round_count"))
