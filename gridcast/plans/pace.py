@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import nan_to_null, without_nan
-from gridcast.operators.groups import Groups, by_group_size, first_rows
+from gridcast.operators.groups import Groups, by_group_size, first_rows, in_bounded_tasks
 from gridcast.operators.joins import attach
 from gridcast.operators.reshape import wide_names, widen
 from gridcast.plans import weekends
@@ -151,7 +151,9 @@ def fastest_lap_rows(laps: DataFrame) -> DataFrame:
     """Each entry's fastest lap as one whole row. Every column breaks ties, so the choice is repeatable."""
     details = (*SECTOR_TIMES, "compound", "tyre_life", "fresh_tyre", "speed_st", "track_temp")
     named = without_nan(laps.where(F.isnotnull("driver")).select(*ENTRY, "team_name", "lap_time", *details))
-    return first_rows(named, ENTRY, [F.asc_nulls_last(name) for name in ("lap_time", "team_name", *details)])
+    # An entry's laps from different splits stay apart until each part is down to its fastest.
+    dealt = in_bounded_tasks(named, *ENTRY, F.spark_partition_id())
+    return first_rows(dealt, ENTRY, [F.asc_nulls_last(name) for name in ("lap_time", "team_name", *details)])
 
 
 def enriched_laps(laps: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gridcast import settings
-from gridcast.plans import quality
+from gridcast.plans import pace, quality
 from tests.compare import rows_of
 
 LAPS = 2000
@@ -49,3 +49,9 @@ def test_repeated_laps_are_found_in_tasks_of_bounded_size(laps, shuffle_of_the_s
     report = quality.validate_laps(laps)
     assert shuffle_of_the_scan(report) >= LAPS / 10
     assert rows_of(report.select("laps", "repeated_rows", "round_count", "valid")) == [(LAPS, LAPS // 2, 1, False)]
+
+
+def test_fastest_laps_are_sorted_in_tasks_of_bounded_size(laps, shuffle_of_the_scan):
+    fastest = pace.fastest_lap_rows(laps)
+    assert shuffle_of_the_scan(fastest) >= LAPS / 10
+    assert sorted(rows_of(fastest.select("driver", "lap_time"))) == [(str(driver), 80 + driver) for driver in range(10)]
