@@ -1,4 +1,4 @@
-"""Tree ensembles, fitted across the cluster by MLlib."""
+"""MLlib's tree ensembles, fitted across the cluster."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast import settings
 from gridcast.concurrency import together
+from gridcast.models.boosting import fit_boosters, fits_in_blocks
 from gridcast.racing import FEATURE_KEY
 from gridcast.scratch import checkpoint
 
@@ -27,6 +28,9 @@ MISSING = -1
 MANY_ROWS = 50_000
 _CORE_CACHE_MB = 1
 
+# From this many rows on, boosting over cached blocks of columns saves more than its Python tasks cost.
+BLOCK_BOOSTING_ROWS = 100_000
+
 
 def forest(trees: int = TREES, depth: int = DEPTH, seed: int = 1) -> RandomForestRegressor:
     """Bagged trees that may use every feature at every split."""
@@ -95,14 +99,29 @@ class TrainingSet:
         self.size, self.mean_target = self._vectors.agg(F.count("*"), F.avg("target")).first()
 
     def fit(self, estimator: Estimator) -> RankModel:
+        if self._in_blocks(estimator):
+            return self._boost([estimator])[0]
         if self.size >= MANY_ROWS:
             estimator = _in_small_passes(estimator)
         return RankModel(estimator.fit(self._vectors) if self.size else None, self.features, self.partitions)
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, RankModel]:
-        """Fit the models side by side; one alone leaves the cluster idle between its many short jobs."""
-        fits = (partial(self.fit, estimator) for estimator in estimators.values())
-        return dict(zip(estimators, together(self._vectors.sparkSession, *fits)))
+        """Fit the models side by side; one alone leaves the cluster idle between its many short jobs.
+
+        On a large table the boosters share their passes instead.
+        """
+        shared = {name: estimator for name, estimator in estimators.items() if self._in_blocks(estimator)}
+        models = dict(zip(shared, self._boost(list(shared.values())))) if shared else {}
+        fits = {name: partial(self.fit, estimator) for name, estimator in estimators.items() if name not in shared}
+        models |= zip(fits, together(self._vectors.sparkSession, *fits.values()))
+        return {name: models[name] for name in estimators}
+
+    def _in_blocks(self, estimator: Estimator) -> bool:
+        return self.size >= BLOCK_BOOSTING_ROWS and fits_in_blocks(estimator)
+
+    def _boost(self, boosters: Sequence[GBTRegressor]) -> list[RankModel]:
+        regressors = fit_boosters(self._vectors, self.size, boosters)
+        return [RankModel(regressor, self.features, self.partitions) for regressor in regressors]
 
 
 def predict_all(models: Mapping[str, RankModel], rows: DataFrame, key: Sequence[str] = FEATURE_KEY) -> DataFrame:
