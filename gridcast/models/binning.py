@@ -50,13 +50,19 @@ class Binning(NamedTuple):
         word, shift, bits = self.fields[feature]
         return (words[word] & ((2**bits - 1) << shift)) > (last_bin << shift)
 
-    def histograms(self, words: np.ndarray, amounts: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
-        """For each group of rows, their count and the total of their amounts by feature and bin."""
+    def histograms(
+        self, words: np.ndarray, amounts: np.ndarray, group: np.ndarray, groups: int, repeats: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each group of rows, their count and the total of their amounts by feature and bin.
+
+        A row counts once, or as often as ``repeats`` says.
+        """
         size = 1 << max(self.word_bits)
+        summed = (None, amounts) if repeats is None else (repeats.astype(float), repeats * amounts)
         first_cells, cells, joint = group.astype(np.intp) * size, np.empty(len(group), np.intp), []
         for values in words:
             np.add(first_cells, values, out=cells)
-            joint.append(np.array([np.bincount(cells, weights, groups * size) for weights in (None, amounts)], float))
+            joint.append(np.array([np.bincount(cells, weights, groups * size) for weights in summed], float))
         sums = np.zeros((groups, 2, len(self.fields), max(2**bits for _, _, bits in self.fields)))
         for feature, (word, shift, bits) in enumerate(self.fields):
             by_field = joint[word].reshape(2, groups, -1, 2**bits, 2**shift)

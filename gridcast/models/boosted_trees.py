@@ -1,11 +1,11 @@
-"""A boosted tree that grows from histograms summed over the cluster, and such trees as an MLlib model."""
+"""A regression tree that grows from histograms summed over the cluster, and such trees as an MLlib model."""
 
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml import Estimator, Model
 from pyspark.sql import SparkSession
 
 from gridcast.filesystem import Location
@@ -52,13 +52,14 @@ class Tree:
         return vars(self) | {"_parents": {}}
 
     def histograms(self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-        """For each node to measure, the count and the total of the drawn rows by feature and bin."""
+        """For each node to measure, the count and the total by feature and bin, of each row as often as drawn."""
         places = np.full(2 << self.depth, -1, np.int8)
         places[self.to_measure] = range(len(self.to_measure))
-        place = places.take(self._nodes_of(bins) * drawn)
+        place = places.take(self._nodes_of(bins) * (drawn > 0))
         if len(rows := np.flatnonzero(place >= 0)) < len(residuals):
-            bins, residuals, place = bins.take(rows, axis=1), residuals.take(rows), place.take(rows)
-        return self.binning.histograms(bins, residuals * self.scale, place, len(self.to_measure))
+            bins, residuals, place, drawn = (values.take(rows, axis=-1) for values in (bins, residuals, place, drawn))
+        repeats = drawn if drawn.max(initial=0) > 1 else None
+        return self.binning.histograms(bins, residuals * self.scale, place, len(self.to_measure), repeats)
 
     def deepen(self, histograms: np.ndarray) -> None:
         """Split the measured nodes and their siblings."""
@@ -114,25 +115,35 @@ class Tree:
         return at
 
 
-def as_model(spark: SparkSession, booster: GBTRegressor, trees: Sequence[Tree]) -> GBTRegressionModel:
+def grows_plain_trees(ensemble: Estimator) -> bool:
+    """Whether a tree ensemble's settings are those of a :class:`Tree`: shallow, unweighted and with every feature."""
+    return (
+        ensemble.getFeatureSubsetStrategy() == "all"
+        and (ensemble.getFeaturesCol(), ensemble.getLabelCol()) == ("features", "target")
+        and 0 < ensemble.getMaxDepth() <= MAX_DEPTH
+        and not (ensemble.getMinInfoGain() or ensemble.getMinWeightFractionPerNode() or ensemble.isSet("weightCol"))
+    )
+
+
+def as_model(spark: SparkSession, ensemble: Estimator, model_class: type[Model], trees: Sequence[Tree]) -> Model:
     """A model that scores and saves like any other. Python can hand nodes to MLlib only in their saved form."""
 
     def metadata(kind: str, uid: str, params: dict, **sizes: int) -> str:
         identity = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": uid, "sparkVersion": spark.version}
         return json.dumps({**identity, "timestamp": 0, "paramMap": params, "defaultParamMap": {}, **sizes})
 
-    params = {param.name: value for param, value in booster.extractParamMap().items()}
+    params = {param.name: value for param, value in ensemble.extractParamMap().items()}
     sizes = {"numFeatures": len(trees[0].binning.thresholds), "numTrees": len(trees)}
     nodes = [(index, node) for index, tree in enumerate(trees) for node in tree.records()]
     members = [
-        (index, metadata("DecisionTreeRegressionModel", f"{booster.uid}_{index}", {}), tree.weight)
+        (index, metadata("DecisionTreeRegressionModel", f"{ensemble.uid}_{index}", {}), tree.weight)
         for index, tree in enumerate(trees)
     ]
     tables = {"data": (nodes, _NODE_SCHEMA), "treesMetadata": (members, "treeID int, metadata string, weights double")}
     with scope(spark):
-        folder = new_folder(spark, "booster")
+        folder = new_folder(spark, "trees")
         for name, (records, schema) in tables.items():
             spark.createDataFrame(spark.sparkContext.parallelize(records, 1), schema).write.parquet(f"{folder}/{name}")
-        description = metadata("GBTRegressionModel", booster.uid, params, **sizes)
+        description = metadata(model_class.__name__, ensemble.uid, params, **sizes)
         Location(spark, f"{folder}/metadata/part-00000").write(description.encode())
-        return GBTRegressionModel.load(folder)
+        return model_class.load(folder)

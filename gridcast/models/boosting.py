@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.models.binning import Binning, fit_binning
-from gridcast.models.boosted_trees import MAX_DEPTH, Tree, as_model
+from gridcast.models.boosted_trees import Tree, as_model, grows_plain_trees
 from gridcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -58,12 +58,10 @@ def fits_in_blocks(estimator: Estimator) -> bool:
     """Whether this is a booster of shallow trees on the plain squared error, with every feature at every split."""
     return (
         isinstance(estimator, GBTRegressor)
-        and (estimator.getLossType(), estimator.getFeatureSubsetStrategy()) == ("squared", "all")
-        and (estimator.getFeaturesCol(), estimator.getLabelCol()) == ("features", "target")
+        and grows_plain_trees(estimator)
+        and estimator.getLossType() == "squared"
         and estimator.getMaxIter() > 0
-        and 0 < estimator.getMaxDepth() <= MAX_DEPTH
-        and not (estimator.getMinInfoGain() or estimator.getMinWeightFractionPerNode())
-        and not (estimator.isSet("weightCol") or estimator.isSet("validationIndicatorCol"))
+        and not estimator.isSet("validationIndicatorCol")
     )
 
 
@@ -85,7 +83,8 @@ def fit_boosters(vectors: DataFrame, size: int, boosters: Sequence[GBTRegressor]
             _grow_from(blocks, ensembles, first)
     finally:
         blocks.unpersist()
-    return [as_model(vectors.sparkSession, booster, trees) for booster, trees in zip(boosters, ensembles)]
+    spark = vectors.sparkSession
+    return [as_model(spark, booster, GBTRegressionModel, trees) for booster, trees in zip(boosters, ensembles)]
 
 
 def _saplings(booster: GBTRegressor, binning: Binning) -> list[Tree]:

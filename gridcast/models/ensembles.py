@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast import settings
 from gridcast.concurrency import together
+from gridcast.models.bagging import bags_in_blocks, fit_forest
 from gridcast.models.boosting import fit_boosters, fits_in_blocks
 from gridcast.racing import FEATURE_KEY
 from gridcast.scratch import checkpoint
@@ -30,6 +31,8 @@ _CORE_CACHE_MB = 1
 
 # From this many rows on, boosting over cached blocks of columns saves more than its Python tasks cost.
 BLOCK_BOOSTING_ROWS = 100_000
+# The same for a forest.
+BLOCK_FOREST_ROWS = 100_000
 
 
 def forest(trees: int = TREES, depth: int = DEPTH, seed: int = 1) -> RandomForestRegressor:
@@ -101,6 +104,8 @@ class TrainingSet:
     def fit(self, estimator: Estimator) -> RankModel:
         if self._in_blocks(estimator):
             return self._boost([estimator])[0]
+        if self.size >= BLOCK_FOREST_ROWS and bags_in_blocks(estimator):
+            return RankModel(fit_forest(self._vectors, self.size, estimator), self.features, self.partitions)
         if self.size >= MANY_ROWS:
             estimator = _in_small_passes(estimator)
         return RankModel(estimator.fit(self._vectors) if self.size else None, self.features, self.partitions)
