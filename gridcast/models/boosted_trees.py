@@ -51,13 +51,20 @@ class Tree:
         """Tasks have no use for the parents' histograms."""
         return vars(self) | {"_parents": {}}
 
-    def histograms(self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-        """For each node to measure, the count and the total by feature and bin, of each row as often as drawn."""
+    def histograms(
+        self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, earlier: Sequence["Tree"] = ()
+    ) -> np.ndarray:
+        """For each node to measure, the count and the total by feature and bin, of each row as often as drawn.
+
+        The ``earlier`` trees are not yet part of the residuals. They are applied to the measured rows alone.
+        """
         places = np.full(2 << self.depth, -1, np.int8)
         places[self.to_measure] = range(len(self.to_measure))
         place = places.take(self._nodes_of(bins) * (drawn > 0))
         if len(rows := np.flatnonzero(place >= 0)) < len(residuals):
             bins, residuals, place, drawn = (values.take(rows, axis=-1) for values in (bins, residuals, place, drawn))
+        for tree in earlier:
+            residuals = residuals - tree.contributions(bins)
         repeats = drawn if drawn.max(initial=0) > 1 else None
         return self.binning.histograms(bins, residuals * self.scale, place, len(self.to_measure), repeats)
 

@@ -29,13 +29,16 @@ from gridcast.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The cached residuals are renewed after this many trees. In between, each pass applies the newest trees itself.
-_TREES_PER_CACHE = 10
+_TREES_PER_CACHE = 3
+# Each cache is made from the one before. After this many trees it is made from the targets again, which keeps short
+# the lineage that tasks carry and that a lost executor has to redo.
+_TREES_PER_LINEAGE = 10 * _TREES_PER_CACHE
 # The histograms of more tasks than this are added up on the executors first.
 _MAX_DIRECT_SUMS = 256
 
 
 class _Block(NamedTuple):
-    """One model's view of a partition: packed bins, residuals, and per tree a bit for each drawn row."""
+    """One model's view of a partition: packed bins, residuals, and if it samples, per tree a bit for each row."""
 
     bins: np.ndarray
     residuals: np.ndarray
@@ -46,12 +49,13 @@ class _Block(NamedTuple):
         residuals = self.residuals.copy()
         for tree in trees:
             residuals -= tree.contributions(self.bins)
-        return self._replace(residuals=residuals, drawn=self.drawn[len(trees) :][:_TREES_PER_CACHE])
+        return self._replace(residuals=residuals, drawn=self.drawn[len(trees) :][:_TREES_PER_LINEAGE])
 
     def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
         """The sums that the last of the trees needs for its next level."""
-        bins, residuals, drawn = self.after(trees[:-1])
-        return trees[-1].histograms(bins, residuals, np.unpackbits(drawn[0], count=len(residuals)))
+        rows = len(self.residuals)
+        drawn = np.unpackbits(self.drawn[len(trees) - 1], count=rows) if len(self.drawn) else np.ones(rows, np.uint8)
+        return trees[-1].histograms(self.bins, self.residuals, drawn, trees[:-1])
 
 
 def fits_in_blocks(estimator: Estimator) -> bool:
@@ -69,18 +73,16 @@ def fit_boosters(vectors: DataFrame, size: int, boosters: Sequence[GBTRegressor]
     """Fit the boosters in shared passes over ``size`` rows of ``features`` and ``target``, in bounded partitions."""
     binning_for = cache(partial(fit_binning, vectors, size))
     binnings = [binning_for(booster.getMaxBins(), booster.getSeed()) for booster in boosters]
-    counts = [booster.getMaxIter() for booster in boosters]
     draws = (_draws(booster).alias(f"drawn_{model}") for model, booster in enumerate(boosters))
     blocks = (
         vectors.select(vector_to_array("features").alias("features"), F.col("target").cast("double"), *draws)
-        .mapInArrow(partial(_pack, binnings, counts), "blocks binary")
+        .mapInArrow(partial(_pack, binnings), "blocks binary")
         .rdd.map(lambda row: pickle.loads(row.blocks))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ensembles = list(map(_saplings, boosters, binnings))
     try:
-        for first in range(0, max(counts), _TREES_PER_CACHE):
-            _grow_from(blocks, ensembles, first)
+        _grow(blocks, ensembles)
     finally:
         blocks.unpersist()
     spark = vectors.sparkSession
@@ -95,16 +97,14 @@ def _saplings(booster: GBTRegressor, binning: Binning) -> list[Tree]:
 
 
 def _draws(booster: GBTRegressor) -> Column:
-    """Per tree, whether it learns from the row; a single flag if all trees take all rows."""
+    """Per tree, whether it learns from the row; no flags if all trees take all rows."""
     rate, seed = booster.getSubsamplingRate(), booster.getSeed()
     if rate == 1:
-        return F.array(F.lit(True))
+        return F.array().cast("array<boolean>")
     return F.array(*(F.rand(seed + tree + 1) < rate for tree in range(booster.getMaxIter())))
 
 
-def _pack(
-    binnings: Sequence[Binning], counts: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _pack(binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition as one block per model. Models with the same binning share their bins."""
     if not (filled := [batch for batch in batches if batch.num_rows]):
         return
@@ -116,29 +116,42 @@ def _pack(
     features, target = columns("features"), rows["target"].to_numpy()
     distinct = {id(binning): binning for binning in binnings}
     bins = {key: binning.pack(features) for key, binning in distinct.items()}
-    blocks = []
-    for model, (binning, count) in enumerate(zip(binnings, counts)):
-        drawn = np.packbits(columns(f"drawn_{model}"), axis=1)
-        blocks.append((bins[id(binning)], target, drawn.repeat(count // len(drawn), axis=0)))
+    blocks = [
+        (bins[id(binning)], target, np.packbits(np.ascontiguousarray(columns(f"drawn_{model}")), axis=1))
+        for model, binning in enumerate(binnings)
+    ]
     yield pa.record_batch({"blocks": [pickle.dumps(blocks)]})
 
 
-def _grow_from(blocks: RDD, ensembles: Sequence[list[Tree]], first: int) -> None:
-    """Cache the residuals of the trees before ``first``, and grow each model's next few trees on them."""
-    grown = [trees[:first] for trees in ensembles]
-    current = blocks.map(lambda views: [tuple(_Block(*view).after(trees)) for view, trees in zip(views, grown)])
-    current.persist(StorageLevel.MEMORY_AND_DISK)
+def _grow(blocks: RDD, ensembles: Sequence[list[Tree]]) -> None:
+    """Grow each model's trees, a few at a time on the cached residuals of those before."""
+    caches = []
     try:
-        for last in range(first, first + _TREES_PER_CACHE):
-            recent = {model: trees[first : last + 1] for model, trees in enumerate(ensembles) if last < len(trees)}
-            while recent := {model: trees for model, trees in recent.items() if trees[-1].to_measure}:
-                for model, histograms in _summed_histograms(current, recent).items():
-                    recent[model][-1].deepen(histograms)
+        for first in range(0, max(map(len, ensembles)), _TREES_PER_CACHE):
+            source, applied = (caches[-1], first - _TREES_PER_CACHE) if first % _TREES_PER_LINEAGE else (blocks, 0)
+            caches.append(_cached_after(source, [trees[applied:first] for trees in ensembles]))
+            for last in range(first, first + _TREES_PER_CACHE):
+                recent = {model: trees[first : last + 1] for model, trees in enumerate(ensembles) if last < len(trees)}
+                while recent := {model: trees for model, trees in recent.items() if trees[-1].to_measure}:
+                    for model, histograms in _summed_histograms(caches[-1], recent).items():
+                        recent[model][-1].deepen(histograms)
+            if len(caches) > 1:
+                caches.pop(0).unpersist()
     finally:
-        current.unpersist()
+        for cached in caches:
+            cached.unpersist()
+
+
+def _cached_after(blocks: RDD, grown: Sequence[list[Tree]]) -> RDD:
+    def renew(views: list[tuple]) -> list[tuple]:
+        return [tuple(_Block(*view).after(trees)) for view, trees in zip(views, grown)]
+
+    return blocks.map(renew).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _summed_histograms(blocks: RDD, recent: dict[int, list[Tree]]) -> dict[int, np.ndarray]:
-    sums = blocks.map(lambda views: {model: _Block(*views[model]).histograms(trees) for model, trees in recent.items()})
-    depth = 1 if sums.getNumPartitions() <= _MAX_DIRECT_SUMS else 2
+    def measure(views: list[tuple]) -> dict[int, np.ndarray]:
+        return {model: _Block(*views[model]).histograms(trees) for model, trees in recent.items()}
+
+    sums, depth = blocks.map(measure), 1 if blocks.getNumPartitions() <= _MAX_DIRECT_SUMS else 2
     return sums.treeReduce(lambda one, other: {model: one[model] + other[model] for model in one}, depth)

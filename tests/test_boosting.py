@@ -1,6 +1,7 @@
 """Boosting over blocks of columns gives MLlib's models in fewer passes."""
 
 import uuid
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -48,6 +49,13 @@ def stages_of(spark, action):
     return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
 
 
+def fit_in_blocks(training, estimator, monkeypatch):
+    """The model, and for each pass the trees that it was sent."""
+    monkeypatch.setattr(ensembles, "BLOCK_BOOSTING_ROWS", 1)
+    monkeypatch.setattr(boosting, "_summed_histograms", passes := Mock(wraps=boosting._summed_histograms))
+    return training.fit(estimator), [call.args[1][0] for call in passes.call_args_list]
+
+
 def test_boosters_on_a_large_table_share_one_pass_per_level(spark):
     training, trees = TrainingSet(made_up_rows(spark, 300_000), FEATURES), 5
     boosters = {name: model for name, model in ensembles.standard_ensembles(trees).items() if name != "forest"}
@@ -85,3 +93,13 @@ def test_blocks_may_be_empty_or_pure_and_be_summed_on_the_executors(spark, monke
 @pytest.mark.parametrize("variation", [{"lossType": "absolute"}, {"featureSubsetStrategy": "sqrt"}, {"weightCol": "w"}])
 def test_other_kinds_of_boosting_are_left_to_mllib(spark, variation):
     assert boosting.fits_in_blocks(booster()) and not boosting.fits_in_blocks(booster(**variation))
+
+
+def test_a_pass_applies_at_most_two_earlier_trees_and_renewed_caches_change_nothing(spark, monkeypatch):
+    rows = made_up_rows(spark, 3000)
+    training, estimator = TrainingSet(rows, FEATURES), booster(8, subsamplingRate=0.8, maxDepth=2)
+    expected = training.fit(estimator)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 6, raising=False)
+    model, passes = fit_in_blocks(training, estimator, monkeypatch)
+    assert max(map(len, passes)) == 3
+    assert_same_model(model, expected, rows)
