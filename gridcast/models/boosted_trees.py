@@ -21,6 +21,8 @@ MAX_DEPTH = 7
 _ROOT = 1
 # Numbers that are relatively this close differ only by rounding.
 _ROUNDING = 1e-10
+# Each further guess at a root's split doubles the histograms of a tree's first pass.
+_GUESSES = 3
 _NODE_SCHEMA = """
     treeID int, nodeData struct<
         id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
@@ -35,6 +37,9 @@ class Tree:
 
     By node, ``splits`` holds the feature, the last bin on the left and the gain, and ``sums`` the number of rows and
     the total of what they learn. The next level needs the histograms of the nodes ``to_measure``.
+
+    ``guesses`` are splits that the root is likely to take. Its rows are summed apart for each side of each guess, so
+    if one is right, the first pass serves two levels. They never decide a split.
     """
 
     binning: Binning
@@ -45,11 +50,13 @@ class Tree:
     splits: dict[int, tuple[int, int, float]] = field(default_factory=dict)
     sums: dict[int, list[float]] = field(default_factory=dict)
     to_measure: list[int] = field(default_factory=lambda: [_ROOT])
+    guesses: Sequence[tuple[int, int]] = ()
     _parents: dict[int, np.ndarray] = field(default_factory=dict)
+    _remainder: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        """Tasks have no use for the parents' histograms."""
-        return vars(self) | {"_parents": {}}
+        """Tasks have no use for the histograms of earlier passes."""
+        return vars(self) | {"_parents": {}, "_remainder": None}
 
     def histograms(
         self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, earlier: Sequence["Tree"] = ()
@@ -65,19 +72,24 @@ class Tree:
             bins, residuals, place, drawn = (values.take(rows, axis=-1) for values in (bins, residuals, place, drawn))
         for tree in earlier:
             residuals = residuals - tree.contributions(bins)
-        repeats = drawn if drawn.max(initial=0) > 1 else None
-        return self.binning.histograms(bins, residuals * self.scale, place, len(self.to_measure), repeats)
+        for feature, last_bin in self.guesses:
+            place = 2 * place + self.binning.above(bins, feature, last_bin)
+        groups, repeats = len(self.to_measure) << len(self.guesses), drawn if drawn.max(initial=0) > 1 else None
+        return self.binning.histograms(bins, residuals * self.scale, place, groups, repeats)
 
     def deepen(self, histograms: np.ndarray) -> None:
-        """Split the measured nodes and their siblings."""
-        level = dict(zip(self.to_measure, histograms))
-        level |= {node ^ 1: self._parents[node // 2] - sums for node, sums in level.items() if node != _ROOT}
-        self.to_measure, self._parents = [], {}
-        for node in sorted(level):
-            self._split(node, level[node])
-            if node in self.splits and node.bit_length() < self.depth:
-                self._parents[node] = level[node]
-                self.to_measure.append(min(2 * node, 2 * node + 1, key=lambda child: self.sums[child][0]))
+        """Split the measured nodes and their siblings, and the root's children too if its split was guessed."""
+        guesses, self.guesses = self.guesses, ()
+        self._split_level(histograms.sum(axis=0, keepdims=True) if guesses else histograms)
+        if self.to_measure and (split := self.splits[_ROOT][:2]) in guesses:
+            by_side = histograms.reshape(2 ** guesses.index(split), 2, -1, *histograms.shape[1:]).sum(axis=(0, 2))
+            self._split_level(by_side[[node % 2 for node in self.to_measure]])
+
+    def next_guesses(self) -> list[tuple[int, int]]:
+        """The best splits of what this tree leaves to learn, as far as its own histograms tell."""
+        gains = self._gains(self._remainder.cumsum(axis=2))
+        best = np.argsort(-gains, axis=None, kind="stable")[:_GUESSES].tolist()
+        return [divmod(split, gains.shape[1]) for split in best if gains.flat[split] > 0]
 
     def contributions(self, bins: np.ndarray) -> np.ndarray:
         """What this tree adds to each row's prediction."""
@@ -97,20 +109,50 @@ class Tree:
                 fork = (gain, ids[2 * node], ids[2 * node + 1], (feature, [threshold], -1))
             yield index, self._mean(node), unknown, [count, total, unknown], int(count), *fork
 
+    def _split_level(self, histograms: np.ndarray) -> None:
+        level = dict(zip(self.to_measure, histograms))
+        level |= {node ^ 1: self._parents[node // 2] - sums for node, sums in level.items() if node != _ROOT}
+        self.to_measure, self._parents = [], {}
+        for node in sorted(level):
+            self._split(node, level[node])
+            self._deduct(node, level[node])
+            if node in self.splits and node.bit_length() < self.depth:
+                self._parents[node] = level[node]
+                self.to_measure.append(min(2 * node, 2 * node + 1, key=lambda child: self.sums[child][0]))
+
     def _split(self, node: int, histogram: np.ndarray) -> None:
         """Split where the variance drops most, if it can drop."""
         left = histogram.cumsum(axis=2)
-        right = left[:, :, -1:] - left
-        count, _ = self.sums.setdefault(node, left[:, 0, -1].tolist())
-        gap = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
-        useful = (np.minimum(left[0], right[0]) >= self.min_rows) & (abs(gap) > _ROUNDING * abs(self._mean(node)))
-        if useful.any():
-            gains = np.where(useful, left[0] * right[0] * (gap / count) ** 2, -1)
+        self.sums.setdefault(node, left[:, 0, -1].tolist())
+        if (gains := self._gains(left)).max() >= 0:
             feature, last_bin = np.argwhere(gains >= gains.max() * (1 - _ROUNDING))[0].tolist()
             self.splits[node] = feature, last_bin, float(gains[feature, last_bin])
-            for child, side in enumerate((left, right), start=2 * node):
+            for child, side in enumerate((left, left[:, :, -1:] - left), start=2 * node):
                 self.sums[child] = side[:, feature, last_bin].tolist()
 
+    def _gains(self, left: np.ndarray) -> np.ndarray:
+        """From the sums up to each bin, the drop in variance of a split after it; -1 if it is of no use."""
+        right, (count, total) = left[:, :, -1:] - left, left[:, 0, -1]
+        count, gap = max(count, 1), left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
+        useful = (np.minimum(left[0], right[0]) >= self.min_rows) & (abs(gap) > _ROUNDING * abs(total / count))
+        return np.where(useful, left[0] * right[0] * (gap / count) ** 2, -1)
+
+    def _deduct(self, node: int, histogram: np.ndarray) -> None:
+        """Take what a node predicts beyond its parent off the histogram of all rows.
+
+        The deepest leaves are never measured, so their share is known only along the feature that parts them.
+        """
+        if node == _ROOT:
+            self._remainder, step = histogram.copy(), self._mean(node)
+        else:
+            step = self._mean(node) - self._mean(node // 2)
+        steps = np.full(histogram[0].shape, step)
+        if node in self.splits and node.bit_length() == self.depth:
+            feature, last_bin, _ = self.splits[node]
+            for leaf, side in enumerate(np.split(steps[feature], [last_bin + 1]), start=2 * node):
+                side += self._mean(leaf) - self._mean(node)
+        self._remainder[1] -= self.scale * self.weight * steps * histogram[0]
+
     def _mean(self, node: int) -> float:
         count, total = self.sums[node]
         return total / count if count else 0.0

@@ -2,7 +2,7 @@
 
 MLlib builds several objects per row for every level of every tree. Here the rows are binned once and cached as blocks
 of columns. One job then sums a level's histograms for all the models, and only for the smaller side of each split:
-the other side is what remains of the parent.
+the other side is what remains of the parent. Most trees get their first two levels from one job.
 
 Bins and row samples are MLlib's. Of splits that are equally good the first is taken, where MLlib leaves the choice to
 rounding.
@@ -130,11 +130,7 @@ def _grow(blocks: RDD, ensembles: Sequence[list[Tree]]) -> None:
         for first in range(0, max(map(len, ensembles)), _TREES_PER_CACHE):
             source, applied = (caches[-1], first - _TREES_PER_CACHE) if first % _TREES_PER_LINEAGE else (blocks, 0)
             caches.append(_cached_after(source, [trees[applied:first] for trees in ensembles]))
-            for last in range(first, first + _TREES_PER_CACHE):
-                recent = {model: trees[first : last + 1] for model, trees in enumerate(ensembles) if last < len(trees)}
-                while recent := {model: trees for model, trees in recent.items() if trees[-1].to_measure}:
-                    for model, histograms in _summed_histograms(caches[-1], recent).items():
-                        recent[model][-1].deepen(histograms)
+            _grow_from(caches[-1], ensembles, first)
             if len(caches) > 1:
                 caches.pop(0).unpersist()
     finally:
@@ -142,6 +138,21 @@ def _grow(blocks: RDD, ensembles: Sequence[list[Tree]]) -> None:
             cached.unpersist()
 
 
+def _grow_from(blocks: RDD, ensembles: Sequence[list[Tree]], first: int) -> None:
+    """Grow the trees of one cache, from ``first`` on. A model that finishes a tree early goes on to its next."""
+    end = first + _TREES_PER_CACHE
+    at = dict.fromkeys(range(len(ensembles)), first)
+    while at := {model: index for model, index in at.items() if index < min(end, len(ensembles[model]))}:
+        recent = {model: ensembles[model][first : index + 1] for model, index in at.items()}
+        for model, histograms in _summed_histograms(blocks, recent).items():
+            trees, tree = ensembles[model], recent[model][-1]
+            tree.deepen(histograms)
+            if not tree.to_measure:
+                at[model] += 1
+                if at[model] < len(trees):
+                    trees[at[model]].guesses = tree.next_guesses()
+
+
 def _cached_after(blocks: RDD, grown: Sequence[list[Tree]]) -> RDD:
     def renew(views: list[tuple]) -> list[tuple]:
         return [tuple(_Block(*view).after(trees)) for view, trees in zip(views, grown)]

@@ -103,3 +103,12 @@ def test_a_pass_applies_at_most_two_earlier_trees_and_renewed_caches_change_noth
     model, passes = fit_in_blocks(training, estimator, monkeypatch)
     assert max(map(len, passes)) == 3
     assert_same_model(model, expected, rows)
+
+
+def test_a_guessed_root_saves_a_pass_and_changes_no_tree(spark, monkeypatch):
+    rows = made_up_rows(spark, 3000)
+    training, estimator = TrainingSet(rows, FEATURES), booster(5, maxDepth=3)
+    expected = training.fit(estimator)
+    model, passes = fit_in_blocks(training, estimator, monkeypatch)
+    assert len(passes) <= 12
+    assert_same_model(model, expected, rows)
