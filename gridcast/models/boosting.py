@@ -8,6 +8,7 @@ Bins and row samples are MLlib's. Of splits that are equally good the first is t
 rounding.
 """
 
+import gc
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import cache, partial
@@ -33,6 +34,8 @@ _TREES_PER_CACHE = 3
 # Each cache is made from the one before. After this many trees it is made from the targets again, which keeps short
 # the lineage that tasks carry and that a lost executor has to redo.
 _TREES_PER_LINEAGE = 10 * _TREES_PER_CACHE
+# A Python worker with more objects than this has loaded libraries; a pass itself leaves a few hundred.
+_MANY_OBJECTS = 20_000
 # The histograms of more tasks than this are added up on the executors first.
 _MAX_DIRECT_SUMS = 256
 
@@ -155,6 +158,7 @@ def _grow_from(blocks: RDD, ensembles: Sequence[list[Tree]], first: int) -> None
 
 def _cached_after(blocks: RDD, grown: Sequence[list[Tree]]) -> RDD:
     def renew(views: list[tuple]) -> list[tuple]:
+        _freeze_libraries()
         return [tuple(_Block(*view).after(trees)) for view, trees in zip(views, grown)]
 
     return blocks.map(renew).persist(StorageLevel.MEMORY_AND_DISK)
@@ -162,7 +166,18 @@ def _cached_after(blocks: RDD, grown: Sequence[list[Tree]]) -> RDD:
 
 def _summed_histograms(blocks: RDD, recent: dict[int, list[Tree]]) -> dict[int, np.ndarray]:
     def measure(views: list[tuple]) -> dict[int, np.ndarray]:
+        _freeze_libraries()
         return {model: _Block(*views[model]).histograms(trees) for model, trees in recent.items()}
 
     sums, depth = blocks.map(measure), 1 if blocks.getNumPartitions() <= _MAX_DIRECT_SUMS else 2
     return sums.treeReduce(lambda one, other: {model: one[model] + other[model] for model in one}, depth)
+
+
+def _freeze_libraries() -> None:
+    """Keep what a Python worker has loaded out of the garbage collection that follows each of its tasks.
+
+    With NumPy, pandas and Arrow loaded, that collection takes longer than one model's pass over a block.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()

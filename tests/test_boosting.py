@@ -1,5 +1,6 @@
 """Boosting over blocks of columns gives MLlib's models in fewer passes."""
 
+import gc
 import uuid
 from unittest.mock import Mock
 
@@ -112,3 +113,9 @@ def test_a_guessed_root_saves_a_pass_and_changes_no_tree(spark, monkeypatch):
     model, passes = fit_in_blocks(training, estimator, monkeypatch)
     assert len(passes) <= 12
     assert_same_model(model, expected, rows)
+
+
+def test_workers_do_not_collect_their_libraries_after_every_pass(spark, monkeypatch):
+    tasks = spark.sparkContext.parallelize(range(16), 16)
+    fit_in_blocks(TrainingSet(made_up_rows(spark, 3000), FEATURES), booster(3), monkeypatch)
+    assert any(tasks.map(lambda _: len(gc.get_objects()) < gc.get_freeze_count()).collect())
