@@ -67,6 +67,9 @@ def refresh_series(inputs: Inputs, warehouse: Warehouse, series: DataFrame) -> N
 
 
 def _changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys whose row is in only one of the two tables, or differs between them."""
-    sightings = old.unionByName(new).groupBy(*old.columns).count()
+    """The keys whose row is in only one of the two tables, or differs between them.
+
+    Equal rows come from different files, so grouping them before the shuffle would fill memory and merge nothing.
+    """
+    sightings = old.unionByName(new).repartition(*FEATURE_KEY).groupBy(*old.columns).count()
     return sightings.where(F.col("count") == 1).select(*FEATURE_KEY).distinct()

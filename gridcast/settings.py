@@ -8,12 +8,21 @@ import math
 
 from pyspark.sql import SparkSession
 
+MAX_BROADCAST_UNITS = "spark.gridcast.maxBroadcastUnits"
 MAX_GROUP_ROWS = "spark.gridcast.maxGroupRows"
 TABLE_SHARDS = "spark.gridcast.tableShards"
 TRAINING_PARTITIONS = "spark.gridcast.trainingPartitions"
 TRAINING_PARTITION_ROWS = "spark.gridcast.trainingPartitionRows"
 
 
+def max_broadcast_units(spark: SparkSession) -> int:
+    """The most keys (of sessions, rounds, series) that are sent to every executor to spare a stored table a shuffle.
+
+    The default is about 20 MB of session keys.
+    """
+    return int(spark.conf.get(MAX_BROADCAST_UNITS, "100000"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most input rows of one group (a session, a weekend, a series) that are left to a single task.
 

@@ -82,6 +82,8 @@ class StoredTable:
         if len(listed) <= _MAX_LISTED_UNITS:
             for key in keys:
                 rows = rows.where(occurs_in(listed, key))
+        elif self._are_few(units):
+            units = F.broadcast(units)
         return having_key(rows, units, keys)
 
     def append(self, rows: DataFrame) -> None:
@@ -112,14 +114,20 @@ class StoredTable:
         """Make ``rows`` the only rows of the given units. A unit without a new row disappears.
 
         With ``repack``, the other rows of the touched partitions share files with the new ones, so frequent small
-        merges do not fragment the table. Without, they are copied file by file and need no shuffle.
+        merges do not fragment the table. Without, they are copied file by file and need no shuffle, unless more
+        stored units are replaced than can be broadcast.
         """
         folders, shards = self._folders_of(units.select(*keys)), self._open()
         rows = rows.select(*self.columns)
         content = self._packed(rows, shards)
         if existing := self._existing(folders):
-            kept = lacking_key(self._scan(existing), units, keys)
-            content = self._packed(rows.union(kept), shards) if repack else content.union(self._sharded(kept, shards))
+            stored = self._scan(existing)
+            replaced = None if repack else self._few_replaced(stored, units, keys)
+            if replaced is None:
+                # Rows that a join has dealt out by key must be packed, or each task writes a file to each partition.
+                content = self._packed(rows.union(lacking_key(stored, units, keys)), shards)
+            else:
+                content = content.union(self._sharded(lacking_key(stored, F.broadcast(replaced), keys), shards))
         self._overwrite(folders, content, shards)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,6 +146,19 @@ class StoredTable:
         self.replace_units(combined, keys, units)
         return combined
 
+    def _few_replaced(self, stored: DataFrame, units: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """Units that cover all those with stored rows and are few enough to broadcast; ``None`` if too many have rows.
+
+        New units displace nothing, so a long list is cut down to the stored ones by a pass over the key columns.
+        """
+        if self._are_few(units):
+            return units
+        replaced = materialize(having_key(stored.select(*keys).distinct(), units, keys), "units")
+        return replaced if self._are_few(replaced) else None
+
+    def _are_few(self, units: DataFrame) -> bool:
+        return units.count() <= settings.max_broadcast_units(self.spark)
+
     def _overwrite(self, folders: list[str], sharded: DataFrame, shards: int, keep_if_empty: bool = False) -> None:
         """Make the rows the content of the partitions under ``folders``, outside which none of them belongs."""
         pending = _Overwrite(folders, self._files(folders), shards)

@@ -52,6 +52,31 @@ def test_an_upsert_replaces_whole_units_and_rewrites_only_their_partitions(table
     assert files_of(table, "season=2024") == other_season
 
 
+@pytest.mark.parametrize(("broadcast_units", "copied_as_is"), [(100, True), (3, True), (2, False)])
+def test_a_large_upsert_does_not_scatter_the_kept_rows(table, frame, configure, broadcast_units, copied_as_is):
+    """Of the 43 incoming units, three have stored rows."""
+    history = [(1, season, f"old {number}", number) for season in (2023, 2024) for number in range(100)]
+    table.replace(frame(*STORED, *history))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.gridcast.maxBroadcastUnits", broadcast_units)
+    amended = [(1, 2023, "a", -1), (1, 2024, "a", -1), (1, 2024, None, -1), (1, 2024, None, -1)]
+    incoming = amended + [(1, 2024, f"new {number}", -1) for number in range(40)]
+
+    table.upsert(frame(*incoming), UNIT)
+    assert_same_rows(rows_of(table.read()), [*history, *incoming, STORED[4]])
+    file_rows = sorted(pq.read_metadata(file).num_rows for file in files_of(table, "season=2024"))
+    assert file_rows == ([43, 100] if copied_as_is else [143])
+
+
+def test_reading_many_units_does_not_shuffle_the_table(table, frame, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = table.read_units(frame(*((series, 2025, "b", 0) for series in range(2, 1000))), ["series_id"])
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(rows) == [STORED[4]]
+
+
 def test_a_unit_without_new_rows_disappears_even_if_that_empties_its_partition(spark, table, frame):
     table.replace_units(frame(), UNIT, frame(STORED[0], STORED[3]))
     assert_same_rows(rows_of(spark.read.parquet(table.path).select(*table.columns)), [STORED[2], STORED[4]])
